@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.errors import InvalidInput
 from lendlake.jobs.marts import register_views
 from lendlake.plans.staging import staged
 
@@ -19,6 +20,11 @@ class Preview:
     rows: DataFrame | None = None
     error: str | None = None
 
+    def rows_or_raise(self) -> DataFrame:
+        if self.rows is None:
+            raise InvalidInput(f"{self.error}\nThe tables are: {', '.join(self.tables)}")
+        return self.rows
+
 
 def query_marts(
     spark: SparkSession, marts: dict[str, DataFrame], statement: str, size: int = 10

@@ -10,6 +10,7 @@ from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import enrich
 from lendlake.operators.days import application_days
 from lendlake.operators.metrics import credit_metrics
+from lendlake.operators.quality import profile_table
 from lendlake.operators.series import Calendar, calendar_dimension, daily_transactions
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import APPLICATION
@@ -125,6 +126,12 @@ def register_views(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return marts
 
 
+def profile_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The type and fill of each table's columns, apart from the landing number `seq`."""
+    profiles = (profile_table(rows.drop("seq"), name) for name, rows in marts.items())
+    return reduce(DataFrame.union, profiles)
+
+
 def summarize_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """For each table its rows, its applications and the dates it spans, where these apply."""
 

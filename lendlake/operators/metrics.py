@@ -86,7 +86,8 @@ def _with_series_weights(runs: DataFrame, calendar: Calendar) -> DataFrame:
     is a bit set of the application's week numbers that enter the weekly average.
     """
     week_bit = F.when(F.col("in_series") & (F.col("revenue") > 0), F.expr("shiftleft(1L, week)"))
-    start = F.greatest("run_start", F.date_sub("series_anchor", BALANCE_AVERAGE_DAYS - 1))
+    averaged_from = F.date_sub("series_anchor", BALANCE_AVERAGE_DAYS - 1)
+    start = F.greatest("date", "run_start", averaged_from)
     duration = F.array_size(series_days(start, F.col("run_end"), calendar))
     return runs.withColumns(
         {

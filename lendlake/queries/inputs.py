@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from lendlake import schemas
 from lendlake.jobs.underwriting import CURRENT_POLICY
 from lendlake.operators.days import application_days
 from lendlake.operators.enrich import anchored_transactions, cast_statement_types
@@ -9,7 +10,8 @@ from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.policy import Policy
 from lendlake.operators.scorecard import decide
 from lendlake.sources.lake import Lake
-from lendlake.sources.tables import read_documents, read_table
+from lendlake.sources.tables import read_documents, read_table, table_path
+from lendlake.streaming.runtime import file_stream
 
 
 class Inputs:
@@ -61,6 +63,21 @@ class Inputs:
     def tiers(self) -> DataFrame:
         return self._table("risk_tiers")
 
+    def _stream(self, name: str, schema: str, whole_backlog: bool = False) -> DataFrame:
+        return file_stream(self.spark, table_path(self.data_dir, name), schema, whole_backlog)
+
+    def bronze_stream(self, whole_backlog: bool = False) -> DataFrame:
+        return self._stream("bronze_transactions", schemas.BRONZE_SCHEMA, whole_backlog)
+
+    def response_stream(self) -> DataFrame:
+        return self._stream("statement_responses", schemas.STATEMENT_RESPONSE_SCHEMA)
+
+    def event_stream(self) -> DataFrame:
+        return self._stream("status_events", schemas.STATUS_EVENT_SCHEMA)
+
+    def reply_stream(self) -> DataFrame:
+        return self._stream("decision_responses", schemas.DECISION_REPLY_SCHEMA)
+
     def typed(self) -> DataFrame:
         return cast_statement_types(self.bronze())
 

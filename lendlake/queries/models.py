@@ -1,17 +1,13 @@
 """The model tables, from the enriched transactions to the credit metrics."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.errors import InvalidInput
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.jobs import ad_hoc, analysis, marts
 from lendlake.jobs.refresh import refresh_metrics
 from lendlake.operators import enrich, metrics, series
 from lendlake.operators.cleaning import fill_missing_by_type
-from lendlake.operators.quality import profile_table
 from lendlake.queries.inputs import Inputs, run_numbers
 from lendlake.queries.loading import split_off_last_load
 from lendlake.schemas import ANCHOR, APPLICATION, BRONZE_SCHEMA
@@ -98,17 +94,15 @@ def profile_marts(
 ) -> DataFrame:
     """The type of every column of the named model tables, and how many values are filled."""
     tables = marts.live_marts(_silver(spark, data_dir))
-    return reduce(DataFrame.union, (profile_table(tables[name], name) for name in names))
+    return marts.profile_marts({name: tables[name] for name in names})
 
 
 def query_marts(
     spark: SparkSession, data_dir: str, statement: str = OVERDRAWN_BY_REVENUE, size: int = 10
 ) -> DataFrame:
     """The first rows of an analyst's SQL; by default, the overdrawn applicants that earn most."""
-    preview = ad_hoc.query_marts(spark, marts.live_marts(_silver(spark, data_dir)), statement, size)
-    if preview.error:
-        raise InvalidInput(f"{preview.error}\nThe tables are: {', '.join(preview.tables)}")
-    return preview.rows
+    tables = marts.live_marts(_silver(spark, data_dir))
+    return ad_hoc.query_marts(spark, tables, statement, size).rows_or_raise()
 
 
 def run_analysis_csv_upload(spark: SparkSession, data_dir: str) -> DataFrame:

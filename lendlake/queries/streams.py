@@ -2,72 +2,61 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake import schemas
 from lendlake.operators.ledger import with_previous_status
 from lendlake.queries.inputs import Inputs
 from lendlake.queries.loading import ingested_rows, silver_with_status
 from lendlake.queries.models import stored_metrics
+from lendlake.schemas import APPLICATION
 from lendlake.sources.lake import Lake
-from lendlake.sources.tables import table_path
 from lendlake.streaming import decisions, metrics, statements
-from lendlake.streaming.runtime import file_stream
-
-_SCHEMAS = {
-    "bronze_transactions": schemas.BRONZE_SCHEMA,
-    "statement_responses": schemas.STATEMENT_RESPONSE_SCHEMA,
-    "status_events": schemas.STATUS_EVENT_SCHEMA,
-    "decision_responses": schemas.DECISION_REPLY_SCHEMA,
-}
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
-    return file_stream(spark, table_path(data_dir, name), _SCHEMAS[name], whole_backlog)
 
 
 def stream_ingest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after streaming the statement responses into it."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    responses = _stream(spark, data_dir, "statement_responses")
+    responses = inputs.response_stream()
     statements.stream_ingest_statements(lake, responses, inputs.accounts()).awaitTermination()
     return ingested_rows(lake, inputs, "fetched_at")
 
 
 def incremental_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and its ledger statuses after streaming the bronze loads into them."""
-    lake = Inputs(spark, data_dir).lake_with_ledger()
-    bronze = _stream(spark, data_dir, "bronze_transactions", whole_backlog=True)
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake_with_ledger()
+    bronze = inputs.bronze_stream(whole_backlog=True)
     statements.incremental_transform(lake, bronze).awaitTermination()
     return silver_with_status(lake, "seq", "batch_no")
 
 
 def stream_credit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table as maintained from streamed transactions."""
-    lake, bronze = Lake.scratch(spark), _stream(spark, data_dir, "bronze_transactions")
+    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream()
     metrics.stream_credit_metrics(lake, bronze).awaitTermination()
     return stored_metrics(lake)
 
 
 def stream_daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily money in and out from a stream in which statements are fetched repeatedly."""
-    lake, bronze = Lake.scratch(spark), _stream(spark, data_dir, "bronze_transactions")
+    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream()
     metrics.stream_daily_cash_flow(lake, bronze).awaitTermination()
     return metrics.cash_flow_table(lake).read()
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's latest balance and overdraft state, from streamed transactions."""
-    lake, bronze = Lake.scratch(spark), _stream(spark, data_dir, "bronze_transactions")
+    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream()
     metrics.stream_account_balances(lake, bronze).awaitTermination()
     return metrics.balances_table(lake).read()
 
 
 def stream_ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as maintained from streamed status events."""
-    lake = Inputs(spark, data_dir).lake_with_ledger()
-    before, events = lake.ledger.read(), _stream(spark, data_dir, "status_events")
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake_with_ledger()
+    before, events = lake.ledger.read(), inputs.event_stream()
     decisions.stream_ledger_status(lake, events).awaitTermination()
     return with_previous_status(before, lake.ledger.read()).selectExpr(
-        *schemas.APPLICATION,
+        *APPLICATION,
         "status",
         "updated_at",
         "zeroifnull(event_count) AS event_count",
@@ -77,8 +66,7 @@ def stream_ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_decision_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sending of an application with the answer that came within a minute, if any."""
-    lake = Lake.scratch(spark)
-    events = _stream(spark, data_dir, "status_events")
-    replies = _stream(spark, data_dir, "decision_responses")
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    events, replies = inputs.event_stream(), inputs.reply_stream()
     decisions.stream_decision_matching(lake, events, replies).awaitTermination()
     return decisions.matches_table(lake).read()
