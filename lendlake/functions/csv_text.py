@@ -2,18 +2,20 @@
 
 Spark's CSV reader matches the columns of many files by position, and needs files rather than
 values. Statements arrive inside tables and bundles, each with its own header, so they are split
-with two patterns instead. The quantifiers are possessive, which keeps matching linear and off
+with patterns instead. Their repeated groups are possessive, which keeps matching linear and off
 the stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
-_UP_TO_SECOND_RECORD = rf"\A\uFEFF?+(?:\r?\n)*+{_RECORD}(?:\r?\n)++(?!\z)"
-_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_QUOTED = r'"(?:[^"]+|"")*+"'
+_AT_FIELD_START = rf"(?<![^,\n{_BYTE_ORDER_MARK}])"
+# A quote opens a quoted field only at the start of a field, and a CR ends a line only before an LF.
+_RECORD = rf'(?!\A{_BYTE_ORDER_MARK})(?:[^"\r\n]+|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++'
+_UP_TO_SECOND_RECORD = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}(?:\r?\n)++(?!\z)"
+_FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*)"
 
 
 def records(text: Column | str) -> Column:
@@ -31,15 +33,28 @@ def has_second_record(text: Column | str) -> Column:
     return F.rlike(text, F.lit(_UP_TO_SECOND_RECORD))
 
 
-def _unquoted(field: Column) -> Column:
+def raw_fields(record: Column | str) -> Column:
+    """The fields of one record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+
+
+def unquoted(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def has_value(field: Column) -> Column:
+    """Whether a raw field holds anything. An empty one may be quoted or not."""
+    return ~field.isin("", '""')
+
+
+def value_or_null(field: Column) -> Column:
+    return F.when(has_value(field), unquoted(field))
+
+
 def fields(record: Column) -> Column:
     """The values of one record, unquoted and otherwise unchanged."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.transform(as_written, _unquoted)
+    return F.transform(raw_fields(record), unquoted)
 
 
 def _quoted_if_needed(value: Column) -> Column:

@@ -12,9 +12,9 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A Unicode noncharacter: reserved for a program's own use, so no real text contains it.
 NUMBER_MARK = chr(0xFDD0)
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)({_NUMBER})(?=\s*+[,}}\]])'
+_UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]+)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def is_json(text: Column | str) -> Column:

@@ -1,17 +1,18 @@
 """Exact money arithmetic.
 
 Amounts are decimals from the moment they are parsed, so a sum doesn't depend on how its rows
-were partitioned and half a cent always rounds the same way. They become doubles only when
-a result is published.
+were partitioned. Where many of them pass through shuffles and windows they are held as whole
+cents, which Spark adds much faster than wide decimals. They become doubles only when a result is
+published.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 AMOUNT = "decimal(14,2)"
-# Holds the sum of a trillion of the largest amounts, and leaves a quotient 14 decimal places.
-TOTAL = "decimal(26,2)"
 
 _AMOUNT_PATTERN = r"\A-?[0-9]{1,12}(?:\.[0-9]{1,2})?\z"
 
@@ -48,9 +49,19 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def divide_to_cents(amount: Column, count: Column) -> Column:
-    """`amount / count` rounded to cents, halves away from zero. Null if the count is 0."""
-    return F.round(F.try_divide(amount.cast(TOTAL), count), 2)
+def to_cents(amount: Column) -> Column:
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    return cents * Decimal("0.01")
+
+
+def divide_cents(cents: Column, count: Column) -> Column:
+    """`cents / count` in whole cents, halves away from zero. Null unless the count is positive."""
+    half = F.shiftright(count, 1)
+    nudged = F.when(cents < 0, cents - half).otherwise(cents + half)
+    return F.when(count > 0, F.call_function("div", nudged, count))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

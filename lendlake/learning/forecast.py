@@ -27,10 +27,10 @@ def _features(days_back: int) -> Column:
     age = F.col("age") - days_back
 
     def rate(amount: str, start: int, end: int) -> Column:
-        return total(amount, age.between(start, end - 1)).cast("double") / (end - start)
+        return total(f"{amount}_cents", age.between(start, end - 1)) / (end - start)
 
     def overall_rate(amount: str) -> Column:
-        return F.try_divide(total(amount, age >= 0).cast("double"), F.max(age) + 1)
+        return F.try_divide(total(f"{amount}_cents", age >= 0), F.max(age) + 1)
 
     rates = [
         rate("revenue", 0, 30),
@@ -41,7 +41,7 @@ def _features(days_back: int) -> Column:
         overall_rate("revenue"),
         overall_rate("debits"),
     ]
-    return F.array(*(F.sqrt(per_day * HORIZON_DAYS) for per_day in rates))
+    return F.array(*(F.sqrt(cents * (HORIZON_DAYS / 100)) for cents in rates))
 
 
 def forecast_examples(typed: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def forecast_examples(typed: DataFrame) -> DataFrame:
         .agg(
             F.max("age").alias("history_days"),
             F.date_sub(F.max("date"), HORIZON_DAYS).alias("cutoff_date"),
-            total("revenue", F.col("age") < HORIZON_DAYS).cast("double").alias("actual_revenue"),
+            (total("revenue_cents", F.col("age") < HORIZON_DAYS) / 100).alias("actual_revenue"),
             _features(HORIZON_DAYS).alias("backtest_features"),
             _features(0).alias("forecast_features"),
         )

@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.csv_text import value_or_null
 from lendlake.functions.money import parse_money
-from lendlake.functions.text import column_name, or_empty
+from lendlake.functions.text import or_empty
 from lendlake.schemas import STATEMENT_COLUMNS
-from lendlake.sources.records import align_columns, has_name, value_of
-from lendlake.sources.statement_csv import empty_as_null, split_records
+from lendlake.sources.records import align_columns, layout_of, value_at
+from lendlake.sources.statement_csv import header, split_records
 
 # The headers under which banks report money, in order of precedence.
 MONEY_IN = ("deposits", "credit")
 MONEY_OUT = ("withdrawals", "debit")
 
+# Columns that a file can supply itself, under exactly these headers.
+OWN_COLUMNS = ("Date", "Description", "Amount", "Type", "Balance")
+
 
 def parse_signed_amount(money_in: Column, money_out: Column) -> Column:
     """Money in if any text is there, else money out negated, else 0. Null if unreadable.
@@ -30,17 +34,17 @@ def classify_transaction_type(amount: Column) -> Column:
     return F.when(amount > 0, "credit").when(amount <= 0, "debit")
 
 
-def _loose_name(header: Column) -> Column:
-    return F.lower(F.regexp_replace(header, r"(?U)\A\s+|\s+\z", ""))
+def _loose_name(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
 
 
-def _first_filled(names: tuple[str, ...]) -> Column:
-    return F.coalesce(*(empty_as_null(value_of(name, "loose_names")) for name in names))
+def _first_filled(places: str, count: int) -> Column:
+    return F.coalesce(*(value_or_null(value_at(F.get(places, n))) for n in range(count)))
 
 
-def _own(header: str) -> Column:
-    """The value under exactly this header, or null if the file has no such column."""
-    return F.when(has_name(header, "exact_names"), or_empty(value_of(header, "exact_names")))
+def _own_value(place: Column) -> Column:
+    """Null only if the file has no such column."""
+    return F.when(place.isNotNull(), or_empty(value_or_null(value_at(place))))
 
 
 def standardize_transactions(files: DataFrame) -> DataFrame:
@@ -48,20 +52,31 @@ def standardize_transactions(files: DataFrame) -> DataFrame:
 
     A file's own `Amount` or `Type` column wins over the derived value.
     """
-    records = split_records(
-        files, names=column_name, loose_names=_loose_name, exact_names=lambda header: header
-    ).withColumns({"_in": _first_filled(MONEY_IN), "_out": _first_filled(MONEY_OUT)})
-    records = records.withColumns(
-        {"_derived": parse_signed_amount(F.col("_in"), F.col("_out")), "_own": _own("Amount")}
+    loose_names = F.transform(header(), _loose_name)
+    places = {
+        "_in": layout_of(loose_names, MONEY_IN)["places"],
+        "_out": layout_of(loose_names, MONEY_OUT)["places"],
+        "_own": layout_of(header(), OWN_COLUMNS)["places"],
+    }
+    texts = {
+        "_in": _first_filled("_in", len(MONEY_IN)),
+        "_out": _first_filled("_out", len(MONEY_OUT)),
+        "_own": F.transform("_own", _own_value),
+    }
+    derived = F.col("_derived")
+    date, description, amount, kind, balance = (F.get("_own", n) for n in range(len(OWN_COLUMNS)))
+    results = {
+        "date": or_empty(date),
+        "description": or_empty(description),
+        "amount": F.when(amount.isNull(), derived).otherwise(parse_money(amount)).cast("double"),
+        "type": F.coalesce(kind, classify_transaction_type(derived)),
+        "balance": F.coalesce(balance, F.lit("0")),
+    }
+    records = (
+        split_records(files.withColumns(places))
+        .withColumns(texts)
+        .withColumn("_derived", parse_signed_amount(F.col("_in"), F.col("_out")))
+        .withColumns(results)
+        .drop(*texts, "_derived")
     )
-    derived, own = F.col("_derived"), F.col("_own")
-    standard = records.withColumns(
-        {
-            "date": or_empty(_own("Date")),
-            "description": or_empty(_own("Description")),
-            "amount": F.when(own.isNull(), derived).otherwise(parse_money(own)).cast("double"),
-            "type": F.coalesce(_own("Type"), classify_transaction_type(derived)),
-            "balance": F.coalesce(_own("Balance"), F.lit("0")),
-        }
-    ).drop("loose_names", "exact_names", "_in", "_out", "_derived", "_own")
-    return align_columns(standard, STATEMENT_COLUMNS, empty_as_null)
+    return align_columns(records, STATEMENT_COLUMNS, value_or_null)

@@ -7,11 +7,11 @@ row, where a sliding window would add up the whole period again for each one.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import days_spanned, month_start, months_from_to
-from lendlake.functions.money import decimals_to_doubles, positive, ratio, total
+from lendlake.functions.money import from_cents, positive, ratio, to_cents, total
 from lendlake.operators.days import summarize_days
 from lendlake.operators.enrich import period_flags
 from lendlake.operators.metrics import PRIOR_QUARTER, RECENT_QUARTER, revenue_estimates
@@ -50,8 +50,8 @@ def daily_cash_flow(days: DataFrame) -> DataFrame:
         *APPLICATION,
         "date",
         f"CAST({ANCHOR} AS timestamp_ntz) AS {ANCHOR}",
-        "revenue AS daily_revenue",
-        "debits AS daily_debits",
+        "revenue_cents / 100 AS daily_revenue",
+        "debits_cents / 100 AS daily_debits",
         "transaction_count",
     )
 
@@ -60,7 +60,7 @@ def lookback_period_totals(days: DataFrame, periods: tuple[int, ...] = LOOKBACK_
     """Each application's activity in each of the periods that end on its anchor."""
     flags = ", ".join(f"{period:d}, is_{period}d_period" for period in periods)
     inside = F.col("inside")
-    amounts = ["transaction_count", "revenue", "debits"]
+    amounts = ["transaction_count", "revenue_cents", "debits_cents"]
     return (
         period_flags(days.repartition(*APPLICATION), periods)
         .selectExpr("*", f"stack({len(periods)}, {flags}) AS (period_days, inside)")
@@ -70,26 +70,30 @@ def lookback_period_totals(days: DataFrame, periods: tuple[int, ...] = LOOKBACK_
         .agg(
             F.sum("transaction_count").alias("transaction_count"),
             F.count("active_day").alias("active_days"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("debits").alias("debits"),
+            from_cents(F.sum("revenue_cents")).alias("revenue"),
+            from_cents(F.sum("debits_cents")).alias("debits"),
         )
     )
 
 
+def _on_every_day(days: DataFrame, calendar: Calendar) -> DataFrame:
+    return date_spine(application_date_range(days, calendar), calendar)
+
+
 def rolling_revenue(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Trailing 7, 30 and 90 day revenue and 30 day net flow on every day of the series."""
-    sums = {f"revenue_{n}d": ("revenue", 0, n - 1) for n in (7, 30, 90)}
-    sums["net_flow_30d"] = ("net_flow", 0, 29)
+    sums = {f"revenue_{n}d": ("revenue_cents", 0, n - 1) for n in (7, 30, 90)}
+    sums["net_flow_30d"] = ("net_cents", 0, 29)
     changes = (
         days.repartition(*APPLICATION)
-        .withColumn("net_flow", F.col("revenue") - F.col("debits"))
+        .withColumn("net_cents", F.expr("revenue_cents - debits_cents"))
         .select(*APPLICATION, ANCHOR, "date", _changes(sums))
         .where(" OR ".join(["delay = 0", *(f"{name} != 0" for name in sums)]))
         .withColumn("date", F.date_add("date", "delay"))
     )
     running = changes.withColumns({name: F.zeroifnull(F.sum(name).over(by_date())) for name in sums})
-    spine = date_spine(decimals_to_doubles(application_date_range(running, calendar)), calendar)
-    return spine.select(*APPLICATION, "date", *(carried_forward(name, 0.0) for name in sums))
+    amounts = (carried_forward(F.col(name) / 100, 0.0).alias(name) for name in sums)
+    return _on_every_day(running, calendar).select(*APPLICATION, "date", *amounts)
 
 
 def daily_balance_across_accounts(anchored: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
@@ -105,19 +109,29 @@ def daily_balance_across_accounts(anchored: DataFrame, calendar: Calendar = Cale
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     closings = (
         anchored.groupBy(*account, ANCHOR, "date")
-        .agg(F.max_by("balance", seq_with_balance).alias("closing"), F.max(seq_with_balance).alias("seq"))
+        .agg(
+            to_cents(F.max_by("balance", seq_with_balance)).alias("closing"),
+            F.max(seq_with_balance).alias("seq"),
+        )
         .withColumn("before", F.when(closing.isNotNull(), F.last(closing, True).over(earlier)))
     )
-    before = F.col("before")
-    changes = closings.groupBy(*APPLICATION, ANCHOR, "date").agg(
-        (F.sum(closing) - total(before)).alias("total_balance"),
-        (F.count(closing) - F.count(before)).alias("known_accounts"),
-        (F.count_if(closing < 0) - F.count_if(before < 0)).alias("overdrawn_accounts"),
+    effects = {
+        "cents": "sum(closing) - zeroifnull(sum(before))",
+        "known": "count(closing) - count(before)",
+        "overdrawn": "count_if(closing < 0) - count_if(before < 0)",
+    }
+    running = (
+        closings.groupBy(*APPLICATION, ANCHOR, "date")
+        .agg(*(F.expr(effect).alias(name) for name, effect in effects.items()))
+        .withColumns({name: F.sum(name).over(by_date()) for name in effects})
+    )
+    return _on_every_day(running, calendar).select(
+        *APPLICATION,
+        "date",
+        carried_forward(F.col("cents") / 100).alias("total_balance"),
+        carried_forward(F.col("known"), 0).alias("known_accounts"),
+        carried_forward(F.col("overdrawn"), 0).alias("overdrawn_accounts"),
     )
-    initial = {"total_balance": None, "known_accounts": 0, "overdrawn_accounts": 0}
-    running = changes.withColumns({name: F.sum(name).over(by_date()) for name in initial})
-    spine = date_spine(decimals_to_doubles(application_date_range(running, calendar)), calendar)
-    return spine.select(*APPLICATION, "date", *(carried_forward(*item) for item in initial.items()))
 
 
 def overdraft_spells(daily: DataFrame) -> DataFrame:
@@ -148,7 +162,7 @@ def overdraft_spells(daily: DataFrame) -> DataFrame:
     )
 
 
-def _by_month() -> Window:
+def _by_month() -> WindowSpec:
     return Window.partitionBy(APPLICATION).orderBy("month")
 
 
@@ -193,11 +207,11 @@ def monthly_cash_flow(typed: DataFrame, calendar: Calendar = Calendar()) -> Data
 def month_end_metrics_history(typed: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The main metrics as they stood at each month end, using nothing dated later."""
     sums = {
-        "revenue_total": ("revenue", 0, None),
-        "revenue_recent_90d": ("revenue", *RECENT_QUARTER),
-        "revenue_91_to_180d": ("revenue", *PRIOR_QUARTER),
-        "debits_total": ("debits", 0, None),
-        "debits_recent_90d": ("debits", *RECENT_QUARTER),
+        "revenue_total": ("revenue_cents", 0, None),
+        "revenue_recent_90d": ("revenue_cents", *RECENT_QUARTER),
+        "revenue_91_to_180d": ("revenue_cents", *PRIOR_QUARTER),
+        "debits_total": ("debits_cents", 0, None),
+        "debits_recent_90d": ("debits_cents", *RECENT_QUARTER),
     }
     own_date = F.when(F.col("delay") == 0, F.col("date"))
     months = (
@@ -213,7 +227,7 @@ def month_end_metrics_history(typed: DataFrame, calendar: Calendar = Calendar())
     )
     whole = _by_month().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = months.withColumns(
-        {name: F.sum(name).over(_by_month()) for name in sums}
+        {name: from_cents(F.sum(name).over(_by_month())) for name in sums}
         | {
             "most_recent_balance": F.max_by("last_balance", "last_date").over(_by_month()),
             "since": F.greatest("month", month_start(F.lit(calendar.first_day))),

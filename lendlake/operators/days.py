@@ -9,17 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.money import positive, total
+from lendlake.functions.money import positive, to_cents, total
 from lendlake.schemas import ANCHOR, APPLICATION
 
+_ADDITIVE = ["revenue_cents", "debits_cents", "transaction_count", "balances_cents", "balance_count"]
+
 
 def summarize_days(typed: DataFrame, by: Sequence[str]) -> DataFrame:
     """One summary per group and date: money in and out, balances and the day's last line."""
     return typed.groupBy(*by, "date").agg(
-        total(positive("deposits")).alias("revenue"),
-        total(positive("withdrawals")).alias("debits"),
+        total(to_cents(positive("deposits"))).alias("revenue_cents"),
+        total(to_cents(positive("withdrawals"))).alias("debits_cents"),
         F.count("*").alias("transaction_count"),
-        F.sum("balance").alias("balance_sum"),
+        F.sum(to_cents(F.col("balance"))).alias("balances_cents"),
         F.count("balance").alias("balance_count"),
         F.max("seq").alias("last_seq"),
         F.max_by("balance", "seq").alias("last_balance"),
@@ -28,9 +30,8 @@ def summarize_days(typed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def merge_days(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Combine summaries into what `summarize_days` gives for all of their transactions."""
-    additive = ["revenue", "debits", "transaction_count", "balance_sum", "balance_count"]
     return summaries.groupBy(*by, "date").agg(
-        *(F.sum(name).alias(name) for name in additive),
+        *(F.sum(name).alias(name) for name in _ADDITIVE),
         F.max("last_seq").alias("last_seq"),
         F.max_by("last_balance", "last_seq").alias("last_balance"),
     )

@@ -1,14 +1,23 @@
 """The credit metrics: one row per application with the figures that a decision rests on.
 
 Each metric is an aggregate expression over day summaries, so all of them are computed in
-a single aggregation that reuses the partitioning of the series' windows.
+a single aggregation that reuses the partitioning of the series' windows. The two averages over
+the daily series are worked out from its stretches, so the series itself is never built.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import days_spanned
-from lendlake.functions.money import divide_to_cents, greater, positive, ratio, total
+from lendlake.functions.money import (
+    divide_cents,
+    from_cents,
+    greater,
+    positive,
+    ratio,
+    to_cents,
+    total,
+)
 from lendlake.operators.days import summarize_days
 from lendlake.operators.series import Calendar, all_dates, balance_runs, series_days
 from lendlake.schemas import ANCHOR, APPLICATION
@@ -22,38 +31,44 @@ BALANCE_AVERAGE_DAYS = 180
 ANNUALIZATION_FACTOR = 2
 
 
-def _aged(days: tuple[int, int]) -> Column:
-    return F.datediff(ANCHOR, "date").between(*days)
+def _aged(least: int, greatest: int) -> Column:
+    return F.expr(f"date <= date_sub({ANCHOR}, {least}) AND date >= date_sub({ANCHOR}, {greatest})")
 
 
-def _by_period(amount: Column | str, whole: str, prefix: str) -> list[Column]:
+def _by_period(cents: Column, whole: str, prefix: str) -> list[Column]:
     return [
-        total(amount).alias(whole),
-        total(amount, _aged(RECENT_QUARTER)).alias(f"{prefix}_recent_90d"),
-        total(amount, _aged(PRIOR_QUARTER)).alias(f"{prefix}_91_to_180d"),
+        from_cents(total(cents)).alias(whole),
+        from_cents(total(cents, _aged(*RECENT_QUARTER))).alias(f"{prefix}_recent_90d"),
+        from_cents(total(cents, _aged(*PRIOR_QUARTER))).alias(f"{prefix}_91_to_180d"),
     ]
 
 
 def revenue_by_period() -> list[Column]:
     """Revenue over all history, in the recent quarter and in the quarter before."""
-    return _by_period("revenue", "revenue_total", "revenue")
+    return _by_period(F.col("revenue_cents"), "revenue_total", "revenue")
 
 
 def debits_by_period() -> list[Column]:
     """Spending over all history, in the recent quarter and in the quarter before."""
-    return _by_period("debits", "debits_total", "debits")
+    return _by_period(F.col("debits_cents"), "debits_total", "debits")
 
 
 def _history_days() -> Column:
     return days_spanned(F.min("date"), F.max("date"))
 
 
+def _mean(cents: Column, count: Column) -> Column:
+    return from_cents(divide_cents(cents, count))
+
+
 def average_daily_revenue() -> Column:
-    return divide_to_cents(F.sum("revenue"), _history_days())
+    """Revenue per day from the first transaction to the last."""
+    return _mean(F.sum("revenue_cents"), _history_days())
 
 
 def average_daily_expense() -> Column:
-    return divide_to_cents(F.sum("debits"), _history_days())
+    """Spending per day from the first transaction to the last."""
+    return _mean(F.sum("debits_cents"), _history_days())
 
 
 def most_recent_balance() -> Column:
@@ -61,16 +76,28 @@ def most_recent_balance() -> Column:
     return F.max_by("last_balance", "date")
 
 
+def _balance_days(calendar: Calendar) -> Column:
+    """For how many of the series' last 180 days a row's balance is the one shown."""
+    start = F.greatest("date", "run_start", F.date_sub("series_anchor", BALANCE_AVERAGE_DAYS - 1))
+    days = series_days(start, F.col("run_end"), calendar)
+    return F.when(F.isnotnull("balance_cents"), F.array_size(days))
+
+
 def average_daily_balance() -> Column:
     """The mean of the balance series over its last 180 days: each balance times its duration."""
-    balance, duration = F.col("revised_average_balance"), F.col("balance_days")
-    return divide_to_cents(F.sum(balance * duration), F.sum(duration))
+    return _mean(F.expr("sum(balance_cents * balance_days)"), F.sum("balance_days"))
+
+
+def _revenue_weeks() -> Column:
+    """A bit set of the ISO week numbers that have revenue on a day of the application's series."""
+    week_bit = "if(in_series AND revenue_cents > 0, shiftleft(1L, weekofyear(date)), 0L)"
+    return F.expr(f"bit_or({week_bit})").over(all_dates())
 
 
 def average_weekly_revenue() -> Column:
-    """Mean revenue of the ISO week numbers that have revenue on a day of the series."""
-    counts = F.bit_get("revenue_weeks", F.col("week")) == 1
-    return divide_to_cents(total("revenue", counts), F.bit_count(F.max("revenue_weeks")))
+    """The mean revenue of those week numbers, each over all years."""
+    counts = F.expr("revenue_cents > 0 AND bit_get(revenue_weeks, weekofyear(date)) = 1")
+    return _mean(total("revenue_cents", counts), F.bit_count(F.max("revenue_weeks")))
 
 
 def revenue_estimates(revenue: Column, latest_balance: Column) -> tuple[Column, Column]:
@@ -79,33 +106,15 @@ def revenue_estimates(revenue: Column, latest_balance: Column) -> tuple[Column,
     return annual, greater(annual, latest_balance)
 
 
-def _with_series_weights(runs: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add what the two series averages need, so that the series itself is never built.
-
-    `balance_days` counts the days for which a row's balance enters the average. `revenue_weeks`
-    is a bit set of the application's week numbers that enter the weekly average.
-    """
-    week_bit = F.when(F.col("in_series") & (F.col("revenue") > 0), F.expr("shiftleft(1L, week)"))
-    averaged_from = F.date_sub("series_anchor", BALANCE_AVERAGE_DAYS - 1)
-    start = F.greatest("date", "run_start", averaged_from)
-    duration = F.array_size(series_days(start, F.col("run_end"), calendar))
-    return runs.withColumns(
-        {
-            "revenue_weeks": F.bit_or(week_bit).over(all_dates()),
-            "balance_days": F.when(F.col("revised_average_balance").isNotNull(), duration),
-        }
-    )
-
-
 def credit_metrics(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The standard model, from `application_days`.
 
     It counts every deposit as revenue, doubles total revenue to get a year's, and leaves card
     and debt payments at 0. `corrected_metrics` and `debt_payment_metrics` offer other readings.
     """
-    runs = balance_runs(days.withColumn("week", F.weekofyear("date")), calendar)
+    runs = balance_runs(days, calendar, revenue_weeks=_revenue_weeks())
     figures = (
-        _with_series_weights(runs, calendar)
+        runs.withColumn("balance_days", _balance_days(calendar))
         .groupBy(APPLICATION)
         .agg(
             *revenue_by_period(),
@@ -150,20 +159,23 @@ def corrected_metrics(typed: DataFrame) -> DataFrame:
     long, weeks of different years stay apart, and revenue is annualized by the span covered.
     """
     days = summarize_days(typed.withColumn("email", F.lower("email")), APPLICATION)
-    earning = _aged((0, 364)) & (F.col("revenue") > 0)
-    # At most 53 weeks, so a set is cheaper than a distinct aggregation.
-    weeks = F.array_size(F.collect_set(F.when(earning, F.trunc("date", "week"))))
+    revenue = F.col("revenue_cents")
+    earning = _aged(0, 364) & (revenue > 0)
+    # At most 53 weeks, so a bit set counts them without a distinct aggregation.
+    weeks_back = f"datediff(trunc({ANCHOR}, 'week'), trunc(date, 'week')) div 7"
+    weeks = F.bit_count(F.bit_or(F.when(earning, F.expr(f"shiftleft(1L, {weeks_back})"))))
+    year_of_revenue = F.sum(revenue).cast("decimal(19)") * 365
     return (
         days.withColumn(ANCHOR, F.max("date").over(Window.partitionBy(APPLICATION)))
         .groupBy(APPLICATION)
         .agg(
             F.max("date").alias("anchor_date"),
             _history_days().alias("span_days"),
-            total("revenue").alias("revenue_total"),
-            total("revenue", _aged((0, 89))).alias("revenue_recent_90d"),
-            total("revenue", _aged((90, 179))).alias("revenue_91_to_180d"),
-            divide_to_cents(F.sum("revenue") * 365, _history_days()).alias("estimated_annual_revenue"),
-            divide_to_cents(total("revenue", earning), weeks).alias("average_weekly_revenue"),
+            from_cents(total(revenue)).alias("revenue_total"),
+            from_cents(total(revenue, _aged(0, 89))).alias("revenue_recent_90d"),
+            from_cents(total(revenue, _aged(90, 179))).alias("revenue_91_to_180d"),
+            _mean(year_of_revenue, _history_days()).alias("estimated_annual_revenue"),
+            _mean(total(revenue, earning), weeks).alias("average_weekly_revenue"),
         )
     )
 
@@ -176,7 +188,7 @@ def debt_payment_metrics(anchored: DataFrame) -> DataFrame:
 
     cards, loans = paid_as("credit_card_payment"), paid_as("loan_payment")
     return anchored.groupBy(APPLICATION).agg(
-        *_by_period(cards, "credit_card_payments", "credit_card"),
+        *_by_period(to_cents(cards), "credit_card_payments", "credit_card"),
         total(loans).alias("existing_debt_payments_consideration"),
         ratio(total(cards) + total(loans), total(positive("deposits"))).alias("debt_service_ratio"),
     )

@@ -3,19 +3,19 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import csv_text
 from lendlake.functions.dates import days_spanned
-from lendlake.functions.text import column_name, is_filled
+from lendlake.functions.text import is_filled, or_empty, quoted
 from lendlake.operators.cleaning import normalize_column_names
 from lendlake.operators.enrich import is_readable
-from lendlake.plans.joins import quoted
+from lendlake.plans.barriers import with_computed_once
 from lendlake.plans.ordering import compare_with_previous
 from lendlake.schemas import ANCHOR, APPLICATION, TRANSACTION_KEY
-from lendlake.sources.records import has_name, value_of
-from lendlake.sources.statement_csv import header
+from lendlake.sources.records import layout_of
+from lendlake.sources.statement_csv import column_names
 
 
 def _as_checks(inputs: DataFrame) -> DataFrame:
@@ -51,24 +51,25 @@ def validate_statements(rows: DataFrame, source: str = "bronze") -> DataFrame:
 
 def validate_files(files: DataFrame) -> DataFrame:
     """The same four checks on each uploaded file, including files without any record."""
-    is_data = F.col("record_no") > 0
-    records = files.select(
-        "file_name", "content", F.transform(header(), column_name).alias("names")
-    ).select(
-        "file_name",
-        "names",
-        F.posexplode_outer(csv_text.records("content")).alias("record_no", "record"),
+    files = with_computed_once(
+        files,
+        names=column_names(),
+        lines=csv_text.records(or_empty("content")),
+        place=layout_of(column_names(), ["request_id"])["places"][0],
     )
+
+    def is_identified(line: Column, line_no: Column) -> Column:
+        return (line_no > 0) & csv_text.has_value(F.get(csv_text.raw_fields(line), "place"))
+
     return _as_checks(
-        records.withColumn("values", csv_text.fields(F.col("record")))
-        .groupBy("file_name")
-        .agg(
-            F.count_if(is_data).alias("row_count"),
-            F.count_if(is_data & is_filled(value_of("request_id"))).alias("request_ids"),
-            F.bool_or(has_name("email")).alias("has_email"),
-            F.bool_or(has_name("request_id")).alias("has_request_id"),
+        files.select(
+            F.lit("upload").alias("source"),
+            "file_name",
+            F.expr("greatest(array_size(lines) - 1, 0) AS row_count"),
+            F.array_size(F.filter("lines", is_identified)).alias("request_ids"),
+            F.array_contains("names", "email").alias("has_email"),
+            F.array_contains("names", "request_id").alias("has_request_id"),
         )
-        .withColumn("source", F.lit("upload"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import days_from_to, month_start
-from lendlake.functions.money import AMOUNT, decimals_to_doubles, divide_to_cents, dollars
+from lendlake.functions.money import divide_cents, dollars
 from lendlake.operators.enrich import lookback_markers
 from lendlake.schemas import ANCHOR, APPLICATION
 
@@ -60,8 +60,8 @@ def all_dates() -> WindowSpec:
     return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _near_an_anchor(day: Column, calendar: Calendar) -> Column:
-    return F.exists("anchors", lambda a: F.datediff(a, day).between(0, calendar.series_days - 1))
+def _near_an_anchor(day: str, calendar: Calendar) -> str:
+    return f"exists(anchors, a -> {day} <= a AND datediff(a, {day}) < {calendar.series_days:d})"
 
 
 def application_date_range(days: DataFrame, calendar: Calendar) -> DataFrame:
@@ -71,24 +71,18 @@ def application_date_range(days: DataFrame, calendar: Calendar) -> DataFrame:
     from `run_start` to `run_end` that lasts until the next row. The first row also takes the days
     before it. Of several rows on one date only the last has that date in its stretch.
     """
-    first_day = F.date_sub(F.array_min("anchors"), calendar.series_days - 1)
-    own_start = F.when(F.col("_has_earlier"), F.col("date"))
-    return (
-        days.withColumns(
-            {
-                "anchors": F.collect_set(ANCHOR).over(all_dates()),
-                "_has_earlier": F.lag("date").over(by_date()).isNotNull(),
-                "_eve_of_next": F.date_sub(F.lead("date").over(by_date()), 1),
-            }
-        )
-        .withColumns(
-            {
-                "in_series": calendar.holds(F.col("date")) & _near_an_anchor(F.col("date"), calendar),
-                "run_start": F.greatest(own_start, first_day, F.lit(calendar.first_day)),
-                "run_end": F.least("_eve_of_next", F.array_max("anchors"), F.lit(calendar.last_day)),
-            }
-        )
-        .drop("_has_earlier", "_eve_of_next")
+    first_day, last_day = f"DATE '{calendar.first_day}'", f"DATE '{calendar.last_day}'"
+    earliest = f"date_sub(array_min(anchors), {calendar.series_days - 1:d})"
+    neighbours = {
+        "anchors": F.collect_set(ANCHOR).over(all_dates()),
+        "_before": F.lag("date").over(by_date()),
+        "_next": F.lead("date").over(by_date()),
+    }
+    return days.withColumns(neighbours).selectExpr(
+        "* EXCEPT (_before, _next)",
+        f"date BETWEEN {first_day} AND {last_day} AND {_near_an_anchor('date', calendar)} AS in_series",
+        f"greatest(nvl2(_before, date, NULL), {earliest}, {first_day}) AS run_start",
+        f"least(date_sub(_next, 1), array_max(anchors), {last_day}) AS run_end",
     )
 
 
@@ -99,7 +93,8 @@ def series_days(first: Column, last: Column, calendar: Calendar) -> Column:
     """
     days = days_from_to(first, last)
     unbroken = F.datediff(F.array_max("anchors"), F.array_min("anchors")) <= calendar.series_days
-    return F.when(unbroken, days).otherwise(F.filter(days, lambda d: _near_an_anchor(d, calendar)))
+    outside_holes = F.call_function("filter", days, F.expr(f"d -> {_near_an_anchor('d', calendar)}"))
+    return F.when(unbroken, days).otherwise(outside_holes)
 
 
 def date_spine(ranged: DataFrame, calendar: Calendar) -> DataFrame:
@@ -109,64 +104,66 @@ def date_spine(ranged: DataFrame, calendar: Calendar) -> DataFrame:
     It is negative for the days before an application's first row.
     """
     day = F.explode(series_days(F.col("run_start"), F.col("run_end"), calendar))
-    return (
-        ranged.withColumn("_day", day)
-        .withColumns({"days_since": F.datediff("_day", "date"), "date": F.col("_day")})
-        .drop("_day")
+    return ranged.withColumn("_day", day).selectExpr(
+        "* EXCEPT (date, _day)", "_day AS date", "datediff(_day, date) AS days_since"
     )
 
 
-def daily_average_balance(days: DataFrame) -> DataFrame:
-    """Add the mean balance of the date's lines over all accounts, and its last line's balance."""
-    balances = F.sum("balance_sum").over(same_date())
-    lines = F.sum("balance_count").over(same_date())
-    closing = F.max_by("last_balance", "last_seq").over(same_date())
+def carried_forward(value: Column, before_first: object = None) -> Column:
+    """A value on the days of `date_spine`, with another on those before the first transaction."""
+    return F.when(F.expr("days_since >= 0"), value).otherwise(before_first)
+
+
+def _over_all_logins(days: DataFrame) -> DataFrame:
+    """Give the rows of one date, of which each anchor has its own, the figures of them all."""
+    peers = same_date()
     return days.withColumns(
-        {"balance_sum": balances, "balance_count": lines, "last_balance": closing}
+        {
+            "balances_cents": F.sum("balances_cents").over(peers),
+            "balance_count": F.sum("balance_count").over(peers),
+            "last_balance": F.max_by("last_balance", "last_seq").over(peers),
+            "date_revenue_cents": F.sum("revenue_cents").over(peers),
+        }
     )
 
 
-def forward_fill_balance(ranged: DataFrame) -> DataFrame:
-    """Add `revised_average_balance`: the latest mean balance, from within the series only."""
-    balances, lines = F.col("balance_sum"), F.col("balance_count")
-    # Most days have a single line, and decimal division is the dearest step of the whole row.
-    mean = F.when(lines == 1, balances.cast(AMOUNT)).otherwise(
-        divide_to_cents(balances, lines).cast(AMOUNT)
-    )
-    latest = F.last("_mean", ignorenulls=True).over(by_date())
-    return (
-        ranged.withColumn("_mean", F.when(F.col("in_series"), mean))
-        .withColumn("revised_average_balance", latest)
-        .drop("_mean")
-    )
+def daily_average_balance() -> Column:
+    """The mean balance of a date's lines over all accounts, in cents. Null if none has one."""
+    return divide_cents(F.col("balances_cents"), F.col("balance_count"))
+
+
+def forward_fill_balance() -> Column:
+    """The latest mean balance in cents. Dates outside the series don't supply one."""
+    return F.last(F.when(F.col("in_series"), daily_average_balance()), True).over(by_date())
 
 
-def propagate_anchor(ranged: DataFrame) -> DataFrame:
-    """Add `series_anchor`: the latest anchor among the rows in the series, null without any."""
-    anchor = F.max(F.when(F.col("in_series"), F.col(ANCHOR))).over(all_dates())
-    return ranged.withColumn("series_anchor", anchor)
+def propagate_anchor() -> Column:
+    """The latest anchor among the application's rows in the series, null without any."""
+    return F.expr(f"max(if(in_series, {ANCHOR}, NULL))").over(all_dates())
 
 
-def balance_runs(days: DataFrame, calendar: Calendar) -> DataFrame:
-    """Day summaries with the balance that the series shows throughout each one's stretch."""
-    ranged = application_date_range(daily_average_balance(days), calendar)
-    return propagate_anchor(forward_fill_balance(ranged))
+def balance_runs(days: DataFrame, calendar: Calendar, **more: Column) -> DataFrame:
+    """Day summaries with their stretch, the `balance_cents` shown in it and the `series_anchor`.
+
+    Windows given in `more` can use the columns of `application_date_range`, at no extra pass.
+    """
+    return application_date_range(_over_all_logins(days), calendar).withColumns(
+        {"balance_cents": forward_fill_balance(), "series_anchor": propagate_anchor(), **more}
+    )
 
 
 def _revenue_sharing(period: Column) -> Column:
-    return F.sum("revenue").over(Window.partitionBy(*APPLICATION, period))
+    return F.sum("revenue_cents").over(Window.partitionBy(*APPLICATION, period))
 
 
-def daily_revenue(days: DataFrame, year_aware: bool = False) -> DataFrame:
-    """Add the revenue of all dates with the same day-of-year number, or of that date alone."""
-    period = F.col("date") if year_aware else F.dayofyear("date")
-    return days.withColumn("daily_revenue", _revenue_sharing(period))
+def daily_revenue(year_aware: bool = False) -> Column:
+    """The revenue in cents of all dates with a row's day-of-year number, or of its date alone."""
+    return _revenue_sharing(F.col("date") if year_aware else F.dayofyear("date"))
 
 
-def weekly_revenue(days: DataFrame, year_aware: bool = False) -> DataFrame:
-    """Add the revenue of all weeks with the same ISO number, or of that week alone."""
-    period = F.trunc("date", "week") if year_aware else F.weekofyear("date")
-    return days.withColumn("weekly_revenue", _revenue_sharing(period))
+def weekly_revenue(year_aware: bool = False) -> Column:
+    """The revenue in cents of all weeks with a row's ISO week number, or of its week alone."""
+    return _revenue_sharing(F.trunc("date", "week") if year_aware else F.weekofyear("date"))
 
 
 def daily_transactions(
@@ -177,25 +174,17 @@ def daily_transactions(
     By default, days and weeks of different years that share a number are added together, as the
     standard credit model has it. `year_aware` keeps them apart.
     """
-    days = weekly_revenue(daily_revenue(days.repartition(*APPLICATION), year_aware), year_aware)
-    days = days.withColumn("_date_revenue", F.max("revenue").over(same_date()))
-    runs = balance_runs(days, calendar).withColumn(ANCHOR, F.col("series_anchor"))
-    marked = lookback_markers(runs).withColumn(ANCHOR, F.col(ANCHOR).cast("timestamp_ntz"))
-
-    is_revenue_day = (F.col("days_since") == 0) & (F.col("_date_revenue") > 0)
-    return date_spine(decimals_to_doubles(marked), calendar).select(
+    revenues = {"daily": daily_revenue(year_aware), "weekly": weekly_revenue(year_aware)}
+    runs = balance_runs(days.repartition(*APPLICATION).withColumns(revenues), calendar)
+    is_revenue_day = "days_since = 0 AND date_revenue_cents > 0"
+    daily = date_spine(runs, calendar).select(
         *APPLICATION,
         "date",
-        carried_forward("revised_average_balance"),
-        F.when(is_revenue_day, F.col("daily_revenue")).alias("daily_revenue"),
-        F.when(is_revenue_day, F.col("weekly_revenue")).alias("weekly_revenue"),
-        *(name for name in marked.columns if name.startswith(ANCHOR)),
+        carried_forward(F.expr("balance_cents / 100")).alias("revised_average_balance"),
+        *(F.expr(f"if({is_revenue_day}, {name} / 100, NULL) AS {name}_revenue") for name in revenues),
+        F.col("series_anchor").alias(ANCHOR),
     )
-
-
-def carried_forward(name: str, before_first: object = None) -> Column:
-    """A column of `date_spine`, with another value on the days before the first transaction."""
-    return F.when(F.col("days_since") >= 0, F.col(name)).otherwise(before_first).alias(name)
+    return lookback_markers(daily).withColumn(ANCHOR, F.col(ANCHOR).cast("timestamp_ntz"))
 
 
 def balance_series(daily: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import json_text
 from lendlake.functions.dates import whole_seconds
+from lendlake.plans.barriers import with_computed_once
 from lendlake.plans.ordering import first_rows
 from lendlake.schemas import APPLICATION, DECISION_FIELDS, DEFAULT_YEARS_IN_BUSINESS
 from lendlake.sources.decision_service import MAX_POLLS
@@ -108,9 +109,7 @@ def _with_decision_fields(replies: DataFrame) -> DataFrame:
         else f"data.{name}"
         for name, kind in declared.items()
     ]
-    # As the output of a generator the body is parsed once, even if a filter follows.
-    parsed = replies.withColumn("data", F.explode(F.array(_decision_data(declared))))
-    return parsed.selectExpr(
+    return with_computed_once(replies, data=_decision_data(declared)).selectExpr(
         "reply_id", *APPLICATION, "received_at", "data IS NULL AS unexpected", *fields
     )
 

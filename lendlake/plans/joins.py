@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-
+from lendlake.functions.text import quoted
 
-def quoted(name: str) -> str:
-    """A column name as SQL. Banks put dots and spaces into the names of their own columns."""
-    return "`" + name.replace("`", "``") + "`"
+_KEY_HASH = "_key_hash"
 
 
 def lookup_join(

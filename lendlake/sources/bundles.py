@@ -27,7 +27,7 @@ def encode_content(text: Column | str) -> Column:
 def decode_content(encoded: Column | str) -> Column:
     """The text in padded, possibly line-wrapped base64. Null unless that is valid UTF-8."""
     unwrapped = F.replace(F.replace(encoded, F.lit("\r")), F.lit("\n"))
-    is_base64 = (F.octet_length(unwrapped) % 4 == 0) & unwrapped.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+    is_base64 = (F.octet_length(unwrapped) % 4 == 0) & unwrapped.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z")
     return F.when(is_base64, F.try_validate_utf8(F.unbase64(unwrapped).cast("string")))
 
 

@@ -1,8 +1,8 @@
 """Records whose columns differ from row to row, and their alignment into one table.
 
-The CSV and JSON readers both produce *records*: rows with an array of `names` and a parallel array
-of `values`. Aligning by name within each row means that no pass over the data is needed to find
-a common schema, however many layouts there are.
+The CSV and JSON readers both produce *records*: rows with an array of `values` and a `layout` that
+says where in it each column stands. A layout is worked out once per document. Since it travels
+with the rows, no pass over the data is needed to find a common schema, however many there are.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,36 +10,49 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.text import quoted
+from lendlake.plans.barriers import bind
 from lendlake.schemas import EXTRAS
 
 
-def has_name(name: str, names: str = "names") -> Column:
-    return F.array_contains(names, name)
+def layout_of(names: Column, columns: Sequence[str]) -> Column:
+    """Where each of `columns` stands among `names`, and likewise each name that isn't listed.
 
+    A place is null if the name is absent. Of equal names the last counts.
+    """
+    listed = F.expr(f"array({', '.join(map(repr, columns))})")
+
+    def layout(backwards: Column) -> Column:
+        def place(name: Column) -> Column:
+            from_end = F.array_position(backwards, name).cast("int")
+            return F.when(from_end > 0, F.array_size(backwards) - from_end)
 
-def _lookup_sql(name_sql: str, names: str) -> str:
-    from_end = f"nullif(array_position(reverse({names}), {name_sql}), 0)"
-    return f"get(values, int(array_size({names}) - {from_end}))"
+        unlisted = F.array_except(backwards, listed)
+        return F.struct(
+            F.transform(listed, place).alias("places"),
+            F.map_from_arrays(unlisted, F.transform(unlisted, place)).alias("unlisted"),
+        )
 
+    return bind(F.reverse(names), layout)
 
-def value_of(name: str, names: str = "names") -> Column:
-    """A record's value under a name, or null without one. Of equal names the last wins."""
-    return F.expr(_lookup_sql(repr(name), names))
+
+def value_at(place: Column) -> Column:
+    return F.get("values", place)
 
 
 def align_columns(
     records: DataFrame, columns: Sequence[str], clean: Callable[[Column], Column]
 ) -> DataFrame:
-    """Spread records into the given columns, and keep their other values in the `extras` map.
+    """Spread records into their layout's columns, and keep their other values in a map, `extras`.
 
     `clean` is applied to each value. Columns that the caller has already derived are left alone.
     """
-    listed = F.expr(f"array({', '.join(map(repr, columns))})")
-    unlisted_values = F.expr(f"transform(_unlisted, name -> {_lookup_sql('name', 'names')})")
-    present = set(records.columns)
-    return (
-        records.withColumn("_unlisted", F.array_except("names", listed))
-        .withColumns({name: clean(value_of(name)) for name in columns if name not in present})
-        .withColumn(EXTRAS, F.map_from_arrays("_unlisted", F.transform(unlisted_values, clean)))
-        .drop("names", "values", "_unlisted")
+    # One loop over the places, because cleaning each column by itself would generate a method too
+    # large for the JVM to compile.
+    listed = F.transform(F.transform("layout.places", value_at), clean)
+    extras = F.transform_values("layout.unlisted", lambda _, place: clean(value_at(place)))
+    kept = [name for name in records.columns if name not in ("layout", "values")]
+    spread = (f"_listed[{n}] AS {name}" for n, name in enumerate(columns) if name not in kept)
+    return records.withColumns({"_listed": listed, EXTRAS: extras}).selectExpr(
+        *map(quoted, kept), *spread, EXTRAS
     )

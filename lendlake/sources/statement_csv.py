@@ -3,15 +3,14 @@
 Files are rows with their whole text in `content`. Each is parsed where it lies, without a shuffle.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import csv_text
 from lendlake.functions.text import column_name, or_empty
+from lendlake.plans.barriers import with_computed_once
 from lendlake.schemas import STATEMENT_COLUMNS
-from lendlake.sources.records import align_columns
+from lendlake.sources.records import align_columns, layout_of
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,28 +30,27 @@ def has_data() -> Column:
     return csv_text.has_second_record("content")
 
 
-def split_records(files: DataFrame, **spellings: Callable[[Column], Column]) -> DataFrame:
-    """One row per data record, with its `record_no` and `values`, and the file's other columns.
+def column_names() -> Column:
+    """A file's normalized column names, or null if it is empty."""
+    return F.transform(header(), column_name)
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """One record per data line, with its `record_no` and the file's other columns.
 
-    Each keyword adds a column with the file's header in one spelling, worked out once per file.
+    Its `values` are raw fields, and its `layout` is that of the statement columns.
     """
-    headers = {name: F.transform(header(), spell) for name, spell in spellings.items()}
-    return (
-        files.withColumns(headers)
-        .select("*", F.posexplode(csv_text.records("content")).alias("record_no", "_record"))
+    lines = (
+        files.withColumn("layout", layout_of(column_names(), STATEMENT_COLUMNS))
+        .select("*", F.posexplode(csv_text.records("content")).alias("record_no", "_line"))
         .where(F.col("record_no") > 0)
-        .withColumn("values", csv_text.fields(F.col("_record")))
-        .drop("content", "_record")
     )
-
-
-def empty_as_null(value: Column) -> Column:
-    return F.nullif(value, F.lit(""))
+    return with_computed_once(lines, values=csv_text.raw_fields("_line")).drop("content", "_line")
 
 
 def read_statement_csvs(files: DataFrame) -> DataFrame:
     """The records of all files as one table of text, aligned by normalized column name."""
-    return align_columns(split_records(files, names=column_name), STATEMENT_COLUMNS, empty_as_null)
+    return align_columns(split_records(files), STATEMENT_COLUMNS, csv_text.value_or_null)
 
 
 def header_inventory(files: DataFrame) -> DataFrame:
@@ -77,9 +75,6 @@ def rewrite_statement_csvs(files: DataFrame) -> DataFrame:
 
     That is CRLF line ends, minimal quoting, and every record as wide as the header.
     """
-    # Exploding a single element makes the header a value of its own. As a plain column Spark
-    # would inline it into the loop over records and parse it again for each of them.
-    with_header = files.select("*", F.explode(F.array(header())).alias("_header"))
 
     def rewritten(values: Column) -> Column:
         fitted = F.transform("_header", lambda _, i: or_empty(F.get(values, i)))
@@ -88,7 +83,7 @@ def rewrite_statement_csvs(files: DataFrame) -> DataFrame:
     lines = F.transform(F.transform(csv_text.records("content"), csv_text.fields), rewritten)
     record_count = F.array_size("_lines").cast("bigint") - 1
     return (
-        with_header.where(has_data())
+        with_computed_once(files.where(has_data()), _header=header())
         .withColumn("_lines", lines)
         .withColumns({"record_count": record_count, "content": F.array_join("_lines", "")})
         .drop("_header", "_lines")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import json_text
 from lendlake.functions.text import column_name, or_empty
+from lendlake.plans.barriers import bind, with_computed_once
 from lendlake.plans.ordering import first_rows
 from lendlake.schemas import STATEMENT_COLUMNS
-from lendlake.sources.records import align_columns, value_of
+from lendlake.sources.records import align_columns, layout_of, value_at
 
 HTTP_OK = 200
 
@@ -45,31 +46,34 @@ def _response_transactions(body: Column) -> Column:
         as_declared = document["Statements"]["Transactions"]
         return F.when(document["_misfit"].isNull(), as_declared).otherwise(_salvaged_lists(body))
 
-    # Passing the parsed body through a lambda lets it be used twice but parsed once.
-    return F.array_compact(F.flatten(F.array_compact(F.transform(F.array(parsed), lists)[0])))
+    return F.array_compact(F.flatten(F.array_compact(bind(parsed, lists))))
 
 
 def _feed_transactions(body: Column) -> Column:
     """The objects of a feed, or null if it is anything but a list of objects."""
-    parsed = F.array(F.from_json(body, FEED_BODY))
-    return F.get(F.filter(parsed, lambda objects: F.forall(objects, F.isnotnull)), 0)
+    parsed = F.from_json(body, FEED_BODY)
+    return bind(parsed, lambda objects: F.when(F.forall(objects, F.isnotnull), objects))
 
 
-def _records(replies: DataFrame, objects: Column) -> DataFrame:
+def _records(replies: DataFrame, objects: Column, columns: list[str]) -> DataFrame:
     """One record per object of each successful, complete reply, with its `position` from 1."""
+
+    def layout(keys: Column) -> Column:
+        return layout_of(F.transform(keys, column_name), columns)
+
     complete = F.when(json_text.is_json("body"), objects)
-    return (
-        replies.where(_succeeded())
-        .select("*", F.posexplode(complete).alias("position", "_object"))
-        .withColumns(
-            {
-                "position": F.col("position") + 1,
-                "names": F.transform(F.map_keys("_object"), column_name),
-                "values": F.map_values("_object"),
-            }
-        )
-        .drop("http_status", "body", "_object")
+    lines = (
+        with_computed_once(replies.where(_succeeded()), _objects=complete)
+        .withColumn("_first_keys", F.map_keys(F.get("_objects", 0)))
+        .withColumn("_first_layout", layout(F.col("_first_keys")))
+        .select("*", F.posexplode("_objects").alias("position", "_object"))
+        .withColumn("position", F.col("position") + 1)
     )
+    # The objects of one reply nearly always have the same keys, and so share the first's layout.
+    keys = F.map_keys("_object")
+    own_layout = F.when(keys == F.col("_first_keys"), F.col("_first_layout")).otherwise(layout(keys))
+    records = with_computed_once(lines, layout=own_layout, values=F.map_values("_object"))
+    return records.drop("http_status", "body", "_objects", "_object", "_first_keys", "_first_layout")
 
 
 def flatten_statement_responses(responses: DataFrame) -> DataFrame:
@@ -77,19 +81,17 @@ def flatten_statement_responses(responses: DataFrame) -> DataFrame:
 
     The response's other columns are kept; the number asked for becomes `requested_number`.
     """
+    columns = ["amount", "type", *STATEMENT_COLUMNS]
     responses = responses.withColumnRenamed("account_number", "requested_number")
-    records = _records(responses, _response_transactions(json_text.mark_numbers("body")))
-    return align_columns(
-        records.withColumn("amount", json_text.as_number(value_of("amount"))),
-        [*STATEMENT_COLUMNS, "amount", "type"],
-        json_text.as_written,
-    )
+    records = _records(responses, _response_transactions(json_text.mark_numbers("body")), columns)
+    amount = json_text.as_number(value_at(F.get("layout.places", columns.index("amount"))))
+    return align_columns(records.withColumn("amount", amount), columns, json_text.as_written)
 
 
 def parse_transaction_feed(feeds: DataFrame) -> DataFrame:
     """One row per line of each feed. The email asked for becomes `requested_email`."""
     feeds = feeds.withColumnRenamed("email", "requested_email")
-    records = _records(feeds, _feed_transactions(json_text.mark_numbers("body")))
+    records = _records(feeds, _feed_transactions(json_text.mark_numbers("body")), STATEMENT_COLUMNS)
     return align_columns(records, STATEMENT_COLUMNS, json_text.as_written)
 
 
@@ -101,9 +103,8 @@ def _with_outcome(replies: DataFrame, count_if_well_formed: Column) -> DataFrame
         .when(count == 0, "empty")
         .otherwise("ok")
     )
-    # As the output of a generator the count is computed once, even if a filter follows.
-    counted = F.explode(F.array(F.when(_succeeded(), count_if_well_formed)))
-    return replies.withColumn("transaction_count", counted).withColumn("outcome", outcome)
+    counted = F.when(_succeeded(), count_if_well_formed)
+    return with_computed_once(replies, transaction_count=counted).withColumn("outcome", outcome)
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
