@@ -20,8 +20,12 @@ CURRENT_POLICY = "current"
 UNDERWRITING, DECISIONS = "underwriting", "decisions"
 
 
-def _decisions(anchored: DataFrame, policy: Policy, calendar: Calendar) -> DataFrame:
-    return decimals_to_doubles(decide(credit_metrics(application_days(anchored), calendar), policy))
+def _days(bronze: DataFrame) -> DataFrame:
+    return application_days(anchored_transactions(bronze))
+
+
+def _decisions(days: DataFrame, policy: Policy, calendar: Calendar) -> DataFrame:
+    return decimals_to_doubles(decide(credit_metrics(days, calendar), policy))
 
 
 def underwrite_applications(
@@ -39,8 +43,7 @@ def underwrite_applications(
 
     def write_decisions() -> DataFrame:
         policy = Policy.load(policy_name, bands, tiers)
-        decisions = _decisions(anchored_transactions(bronze), policy, calendar)
-        return lake.table(UNDERWRITING).replace(decisions)
+        return lake.table(UNDERWRITING).replace(_decisions(_days(bronze), policy, calendar))
 
     def report_ranges() -> DataFrame:
         problems = range_problems(bands, tiers).where(F.col("policy") == policy_name)
@@ -68,8 +71,8 @@ def decide_pending_applications(
         undecided = pending.join(decisions.read(), APPLICATION, "left_anti")
 
     # Anchors come from all rows, since a decided application may share a login with a pending one.
-    rows = anchored_transactions(bronze).join(undecided, APPLICATION, "left_semi")
-    decisions.append(_decisions(rows, policy, calendar))
+    days = _days(bronze).join(undecided, APPLICATION, "left_semi")
+    decisions.append(_decisions(days, policy, calendar))
     scored = pending.join(decisions.read(), APPLICATION, "left_semi")
     lake.ledger.upsert(scored.withColumn("status", F.lit(SCORED)))
     return ledger

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import salted_join
 from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
 
@@ -11,7 +11,7 @@ from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
 def merge_transactions(silver: DataFrame, load: DataFrame) -> DataFrame:
     """The rows that an insert-only merge adds: all those of the load whose key silver lacks."""
     stored = silver.select(TRANSACTION_KEY).distinct()
-    return lookup_join(load, stored, TRANSACTION_KEY, "left_anti")
+    return salted_join(load, stored, TRANSACTION_KEY, "left_anti")
 
 
 def pending_applications(rows: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def collapse_loads(loads: DataFrame) -> DataFrame:
     """
     kept = F.col("kept_batch_no")
     return (
-        lookup_join(loads, _relanded_keys(loads), TRANSACTION_KEY, "left")
+        salted_join(loads, _relanded_keys(loads), TRANSACTION_KEY, "left")
         .where(kept.isNull() | (F.col("batch_no") == kept))
         .drop("kept_batch_no")
     )
@@ -55,7 +55,7 @@ def with_first_batch(load: DataFrame, history: DataFrame | None) -> DataFrame:
         history = with_first_batch(history, None)
     seen = F.coalesce("first_batch_no", "batch_no")
     first_seen = history.groupBy(TRANSACTION_KEY).agg(F.min(seen).alias("first_batch_no"))
-    return lookup_join(load, first_seen, TRANSACTION_KEY, "left").withColumn(
+    return salted_join(load, first_seen, TRANSACTION_KEY, "left").withColumn(
         "first_batch_no", F.least("first_batch_no", "batch_no")
     )
 
@@ -70,14 +70,14 @@ def merge_losses(bronze: DataFrame) -> DataFrame:
     line = [*account, "withdrawals", "deposits"]
     rows = bronze.select("seq", "batch_no", *line).na.fill("")
     # Few keys land twice. Their rows are used three times below, so they are set apart once.
-    contested = staged(lookup_join(rows, _relanded_keys(rows), TRANSACTION_KEY), "relanded")
+    contested = staged(salted_join(rows, _relanded_keys(rows), TRANSACTION_KEY), "relanded")
 
     is_kept = F.col("batch_no") == F.col("kept_batch_no")
     kept = contested.where(is_kept)
-    lost = lookup_join(contested.where(~is_kept), kept.select(line).distinct(), line, "left_anti")
+    lost = salted_join(contested.where(~is_kept), kept.select(line).distinct(), line, "left_anti")
     kept_accounts = kept.select(account).distinct().withColumn("reason", F.lit("amount_changed"))
     return (
-        lookup_join(lost, kept_accounts, account, "left")
+        salted_join(lost, kept_accounts, account, "left")
         .na.fill("other_account", ["reason"])
         .select("seq", "batch_no", "kept_batch_no", *line, "reason")
     )

@@ -1,4 +1,8 @@
-"""Joins of many rows to one row per key."""
+"""Joins of many rows to one row per key, where one key may hold a large share of the rows.
+
+In both joins the keys must have the same types on either side, and the lookup's columns come after
+those of the rows.
+"""
 
 from collections.abc import Sequence
 
@@ -7,7 +11,17 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import quoted
 
-_KEY_HASH = "_key_hash"
+_KEY_HASH, _SALT = "_key_hash", "_salt"
+
+# A sample picks the commonest keys for salting. It has no influence on the result.
+_SAMPLE_FRACTION = 0.01
+_SALTED_KEYS = 100
+
+
+def _join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    joined = rows.join(lookup, on, how)
+    in_order = dict.fromkeys(rows.columns + joined.columns)
+    return joined.selectExpr(*(quoted(name) for name in in_order if name not in (_KEY_HASH, _SALT)))
 
 
 def lookup_join(
@@ -20,12 +34,40 @@ def lookup_join(
     and all rows of a hot key then meet in one task. Joining on a hash of the keys as well gives
     the small side a shuffle of its own, and the sort an integer to compare first.
 
-    No broadcast is forced: Spark chooses one if it finds the lookup small. The keys must have
-    the same types on both sides. The lookup's columns come after those of the rows.
+    No broadcast is forced: Spark chooses one if it finds the lookup small.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    in_order = dict.fromkeys(rows.columns + joined.columns)
-    return joined.selectExpr(*(quoted(name) for name in in_order if name != _KEY_HASH))
+    rows, lookup = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, lookup))
+    return _join(rows, lookup, [_KEY_HASH, *keys], how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def salted_join(
+    lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Equi-join stored statement lines to a lookup, dealing hot keys out over all tasks.
+
+    A small lookup is broadcast, and the lines aren't shuffled at all. Otherwise the key columns
+    are scanned for the commonest keys. Their lines get a salt, and their lookup rows a copy for
+    each salt. This costs a narrow scan, so it is for joins of whole transaction tables.
+    """
+    if fits_broadcast(lookup):
+        return _join(lines, lookup, list(keys), how)
+
+    lines, lookup = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (lines, lookup))
+    sampled = lines.select(_KEY_HASH).sample(_SAMPLE_FRACTION, seed=0).groupBy(_KEY_HASH).count()
+    commonest = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
+    is_hot = F.col(_KEY_HASH).isin([key_hash for key_hash, _ in commonest])
+
+    # Several salts per partition, because salts are hashed to partitions and some collide.
+    salts = 8 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Neither choice changes when a lost task is run again.
+    origin = F.hash("seq") if "seq" in lines.columns else F.spark_partition_id()
+    own_salt = F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0)
+    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    on = [_KEY_HASH, _SALT, *keys]
+    return _join(lines.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, each_salt), on, how)

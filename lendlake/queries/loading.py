@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendlake.jobs import ingest, transform
 from lendlake.operators import ingestion, merge, quality
 from lendlake.operators.ledger import with_previous_status
+from lendlake.plans.joins import salted_join
 from lendlake.queries.inputs import Inputs, run_numbers
 from lendlake.schemas import APPLICATION, INGESTED_COLUMNS
 from lendlake.sources.lake import Lake
@@ -24,7 +25,7 @@ def split_off_last_load(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def silver_with_status(lake: Lake, *leading: str) -> DataFrame:
     statuses = lake.ledger.read().selectExpr(*APPLICATION, "status AS ledger_status")
-    silver = lake.silver.read().join(statuses, APPLICATION, "left")
+    silver = salted_join(lake.silver.read(), statuses, APPLICATION, "left")
     return silver.selectExpr(*leading, *INGESTED_COLUMNS, "ledger_status")
 
 

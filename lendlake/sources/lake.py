@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.errors import InvalidInput
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import lookup_join, salted_join
 from lendlake.plans.staging import new_folder
 from lendlake.schemas import APPLICATION, TRANSACTION_KEY
 from lendlake.sources.folders import discard_own_folder, matching_paths
@@ -66,9 +66,12 @@ class Table:
             return self._scan(writes)
         upserts = self._numbered([write for write in writes if write.kind == "upsert"])
         newest = upserts.groupBy(self.key).agg(F.max("_write").alias("_newest"))
+        rows = self._numbered(writes)
+        # Only statement lines can repeat a key. The other keyed tables have one row for each.
+        join = salted_join if self.key == TRANSACTION_KEY else lookup_join
         return (
-            lookup_join(self._numbered(writes), newest, self.key, "left")
-            .where(F.col("_newest").isNull() | (F.col("_write") >= F.col("_newest")))
+            join(rows, newest, self.key, "left")
+            .where("_newest IS NULL OR _write >= _newest")
             .drop("_write", "_newest")
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import enrich
 from lendlake.plans import graph, ordering, staging
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import lookup_join, salted_join
 from lendlake.queries.inputs import Inputs
 from tests.support import final_plan, frame, settings, values_of
 
@@ -36,6 +36,22 @@ def test_a_lookup_on_a_hot_key_is_split(spark):
         assert "skew=true" in final_plan(lookup_join(rows, counts, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_is_even_and_exact(spark, how):
+    lines = spark.range(90_000).selectExpr("id AS seq", "if(id % 3 < 2, id % 3, id) AS key")
+    lookup = spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
+    with settings(spark, AS_IF_LARGE):
+        joined = salted_join(lines, lookup, ["key"], how)
+        tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 4
+    assert values_of(joined, "*") == values_of(lines.join(lookup, "key", how), *joined.columns)
+
+
+def test_a_small_lookup_spares_the_lines_a_shuffle(spark):
+    joined = salted_join(spark.range(10**7).toDF("key"), spark.range(5).toDF("key"), ["key"])
+    assert "hashpartitioning" not in final_plan(joined)
+
+
 def test_a_hot_login_is_spread_evenly_for_its_anchor(spark):
     typed = spark.range(600_000).selectExpr(
         "id AS seq", "'one' AS login_id", "date_add(date '2024-01-01', int(id % 9)) AS date"
