@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import is_filled, or_empty
 from lendlake.operators.cleaning import REPEAT_KEY
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import lookup_join, salted_join
 from lendlake.plans.ordering import first_rows, number_within
 from lendlake.schemas import STATEMENT_COLUMNS
 from lendlake.sources.bundles import encode_content
@@ -87,7 +87,7 @@ def account_by_number(lookups: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each lookup by number with the first entry that has exactly that number, if any."""
     asked = _of_kind(lookups, BY_NUMBER).selectExpr("lookup_id", "lookup_key AS account_number")
     entries = _first_entries(accounts, "account_number", "account_id")
-    return lookup_join(asked, entries, ["account_number"], "left").select(
+    return salted_join(asked, entries, ["account_number"], "left", "lookup_id").select(
         "lookup_id", "account_number", "entry_no", "account_id"
     )
 
@@ -156,7 +156,7 @@ def unresolved_requests(lookups: DataFrame, accounts: DataFrame, files: DataFram
         .otherwise("no_transactions")
     )
     return (
-        lookup_join(asked, holders.union(numbers), ["kind", "match_key"], "left")
+        salted_join(asked, holders.union(numbers), ["kind", "match_key"], "left", "lookup_id")
         .where(~F.col("is_served").eqNullSafe(True))
         .select(
             "lookup_id",

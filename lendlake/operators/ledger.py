@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import month_start, whole_seconds
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import salted_join
 from lendlake.plans.ordering import number_rows, number_within
 from lendlake.schemas import APPLICATION, COMPLETED, FAILED, PENDING, SCORED, SENT, STATUSES
 
@@ -45,8 +45,7 @@ def stray_events(ledger: DataFrame, events: DataFrame) -> DataFrame:
         F.col("known").isNull(), "unknown_application"
     )
     return (
-        events.na.fill("", APPLICATION)
-        .join(known, APPLICATION, "left")
+        salted_join(events.na.fill("", APPLICATION), known, APPLICATION, "left", "event_id")
         .select(*events.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -95,7 +94,7 @@ def turnaround(events: DataFrame) -> DataFrame:
     sent = events.where(status == SENT).groupBy(APPLICATION).agg(F.min(occurred_at).alias("sent_at"))
     wait = whole_seconds(F.col("sent_at"), F.min(F.when(status == SCORED, occurred_at)))
     applications = (
-        lookup_join(events, sent, APPLICATION)
+        salted_join(events, sent, APPLICATION, row_id="event_id")
         .where(occurred_at >= F.col("sent_at"))
         .groupBy(*APPLICATION, "sent_at")
         .agg(

@@ -47,13 +47,14 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(
-    lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_id: str = "seq"
 ) -> DataFrame:
-    """Equi-join stored statement lines to a lookup, dealing hot keys out over all tasks.
+    """Equi-join the lines of a stored table to a lookup, dealing hot keys out over all tasks.
 
     A small lookup is broadcast, and the lines aren't shuffled at all. Otherwise the key columns
-    are scanned for the commonest keys. Their lines get a salt, and their lookup rows a copy for
-    each salt. This costs a narrow scan, so it is for joins of whole transaction tables.
+    are scanned for the commonest keys. Their lines get a salt from `row_id`, or without that column
+    from their partition, and their lookup rows a copy for each salt. This costs a second, narrow
+    scan, so it is for lines that are read from storage rather than computed.
     """
     if fits_broadcast(lookup):
         return _join(lines, lookup, list(keys), how)
@@ -66,7 +67,7 @@ def salted_join(
     # Several salts per partition, because salts are hashed to partitions and some collide.
     salts = 8 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Neither choice changes when a lost task is run again.
-    origin = F.hash("seq") if "seq" in lines.columns else F.spark_partition_id()
+    origin = F.hash(row_id) if row_id in lines.columns else F.spark_partition_id()
     own_salt = F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0)
     each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     on = [_KEY_HASH, _SALT, *keys]

@@ -12,6 +12,7 @@ from lendlake.plans.staging import staged
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
+_BLOCK_BITS = 15
 
 
 def first_rows(
@@ -52,13 +53,17 @@ def number_within(
     A large group spans several ranges of one overall sort, so no task holds all of it.
     """
     numbered = number_rows(rows, [*group, *order], name)
-    groups = numbered.groupBy(*group).agg(
-        F.min(name).alias("_group_start"), F.count("*").alias("group_size")
+    # The overall numbers are dense, so these blocks cut any group into pieces of bounded size.
+    numbered = numbered.withColumn("_block", F.shiftright(name, _BLOCK_BITS))
+    whole_group = Window.partitionBy(*group)
+    blocks = numbered.groupBy(*group, "_block").agg(
+        F.min(F.min(name)).over(whole_group).alias("_group_start"),
+        F.sum(F.count("*")).over(whole_group).alias("group_size"),
     )
     return (
-        lookup_join(numbered, groups, group)
+        lookup_join(numbered, blocks, [*group, "_block"])
         .withColumn(name, F.col(name) - F.col("_group_start") + 1)
-        .drop("_group_start")
+        .drop("_block", "_group_start")
     )
 
 
