@@ -21,11 +21,6 @@ def days_spanned(first: Column | str, last: Column | str) -> Column:
     return F.datediff(last, first) + 1
 
 
-def days_from_to(first: Column, last: Column) -> Column:
-    """The days from `first` to `last` as an array, or null if there are none."""
-    return F.when(first <= last, F.sequence(first, last))
-
-
 def months_from_to(first: Column, last: Column) -> Column:
     """The month starts from `first` to `last` as an array, or null if there are none."""
     return F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))

@@ -17,10 +17,13 @@ from lendlake.operators.enrich import period_flags
 from lendlake.operators.metrics import PRIOR_QUARTER, RECENT_QUARTER, revenue_estimates
 from lendlake.operators.series import (
     Calendar,
+    all_dates,
     application_date_range,
+    balance_runs,
+    balance_timeline,
     by_date,
-    carried_forward,
     date_spine,
+    timeline,
 )
 from lendlake.schemas import ANCHOR, APPLICATION, LOOKBACK_DAYS
 
@@ -58,42 +61,52 @@ def daily_cash_flow(days: DataFrame) -> DataFrame:
 
 def lookback_period_totals(days: DataFrame, periods: tuple[int, ...] = LOOKBACK_DAYS) -> DataFrame:
     """Each application's activity in each of the periods that end on its anchor."""
-    flags = ", ".join(f"{period:d}, is_{period}d_period" for period in periods)
-    inside = F.col("inside")
+    # A date counts once even if it occurs under several anchors, so dates are grouped first.
     amounts = ["transaction_count", "revenue_cents", "debits_cents"]
+    per_date = (
+        F.expr(f"sum(if(is_{period:d}d_period, {amount}, 0)) AS {amount}_{period}")
+        for period in periods
+        for amount in amounts
+    )
+    per_period = (
+        f"""struct(
+            {period} AS period_days,
+            sum(transaction_count_{period}) AS transaction_count,
+            count_if(transaction_count_{period} > 0) AS active_days,
+            sum(revenue_cents_{period}) / 100 AS revenue,
+            sum(debits_cents_{period}) / 100 AS debits
+        )"""
+        for period in periods
+    )
     return (
         period_flags(days.repartition(*APPLICATION), periods)
-        .selectExpr("*", f"stack({len(periods)}, {flags}) AS (period_days, inside)")
-        .groupBy(*APPLICATION, "period_days", F.when(inside, F.col("date")).alias("active_day"))
-        .agg(*(total(name, inside).alias(name) for name in amounts))
-        .groupBy(*APPLICATION, "period_days")
-        .agg(
-            F.sum("transaction_count").alias("transaction_count"),
-            F.count("active_day").alias("active_days"),
-            from_cents(F.sum("revenue_cents")).alias("revenue"),
-            from_cents(F.sum("debits_cents")).alias("debits"),
-        )
+        .groupBy(*APPLICATION, "date")
+        .agg(*per_date)
+        .groupBy(APPLICATION)
+        .agg(F.array(*map(F.expr, per_period)).alias("periods"))
+        .select(*APPLICATION, F.inline("periods"))
     )
 
 
-def _on_every_day(days: DataFrame, calendar: Calendar) -> DataFrame:
-    return date_spine(application_date_range(days, calendar), calendar)
-
-
 def rolling_revenue(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Trailing 7, 30 and 90 day revenue and 30 day net flow on every day of the series."""
     sums = {f"revenue_{n}d": ("revenue_cents", 0, n - 1) for n in (7, 30, 90)}
     sums["net_flow_30d"] = ("net_cents", 0, 29)
+    figures = {
+        "revenue_cents": F.sum("revenue_cents"),
+        "net_cents": F.expr("sum(revenue_cents - debits_cents)"),
+    }
     changes = (
-        days.repartition(*APPLICATION)
-        .withColumn("net_cents", F.expr("revenue_cents - debits_cents"))
-        .select(*APPLICATION, ANCHOR, "date", _changes(sums))
-        .where(" OR ".join(["delay = 0", *(f"{name} != 0" for name in sums)]))
-        .withColumn("date", F.date_add("date", "delay"))
+        timeline(days, calendar, figures)
+        .select(*APPLICATION, "date", _changes(sums | {"opened": ("opened", 0, None)}))
+        .where(" OR ".join(f"{name} != 0" for name in ("opened", *sums)))
+        .groupBy(*APPLICATION, F.date_add("date", "delay").alias("date"))
+        .agg(*(total(name).alias(name) for name in ("opened", *sums)))
+    )
+    running = changes.withColumns({name: F.sum(name).over(by_date()) for name in sums})
+    return date_spine(application_date_range(running)).selectExpr(
+        *APPLICATION, "date", *(f"{name} / 100 AS {name}" for name in sums)
     )
-    running = changes.withColumns({name: F.zeroifnull(F.sum(name).over(by_date())) for name in sums})
-    amounts = (carried_forward(F.col(name) / 100, 0.0).alias(name) for name in sums)
-    return _on_every_day(running, calendar).select(*APPLICATION, "date", *amounts)
 
 
 def daily_balance_across_accounts(anchored: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
@@ -116,45 +129,44 @@ def daily_balance_across_accounts(anchored: DataFrame, calendar: Calendar = Cale
         .withColumn("before", F.when(closing.isNotNull(), F.last(closing, True).over(earlier)))
     )
     effects = {
-        "cents": "sum(closing) - zeroifnull(sum(before))",
-        "known": "count(closing) - count(before)",
-        "overdrawn": "count_if(closing < 0) - count_if(before < 0)",
+        "cents": "closing - zeroifnull(before)",
+        "known": "int(closing IS NOT NULL) - int(before IS NOT NULL)",
+        "overdrawn": "if(closing < 0, 1, 0) - if(before < 0, 1, 0)",
     }
-    running = (
-        closings.groupBy(*APPLICATION, ANCHOR, "date")
-        .agg(*(F.expr(effect).alias(name) for name, effect in effects.items()))
-        .withColumns({name: F.sum(name).over(by_date()) for name in effects})
+    changes = closings.groupBy(*APPLICATION, ANCHOR, "date").agg(
+        *(F.expr(f"sum({effect}) AS {name}") for name, effect in effects.items())
+    )
+    running = timeline(changes, calendar, {name: F.sum(name) for name in effects}).withColumns(
+        {name: F.sum(name).over(by_date()) for name in effects}
     )
-    return _on_every_day(running, calendar).select(
+    return date_spine(application_date_range(running)).selectExpr(
         *APPLICATION,
         "date",
-        carried_forward(F.col("cents") / 100).alias("total_balance"),
-        carried_forward(F.col("known"), 0).alias("known_accounts"),
-        carried_forward(F.col("overdrawn"), 0).alias("overdrawn_accounts"),
+        "cents / 100 AS total_balance",
+        "zeroifnull(known) AS known_accounts",
+        "zeroifnull(overdrawn) AS overdrawn_accounts",
     )
 
 
-def overdraft_spells(daily: DataFrame) -> DataFrame:
-    """Each unbroken run of days on which the daily table's balance is below zero."""
-    balance = F.col("revised_average_balance")
-    # Days in credit matter only for where the series ends, so they collapse into one row.
-    days = daily.groupBy(*APPLICATION, F.when(balance < 0, F.col("date")).alias("overdrawn_on")).agg(
-        F.max("date").alias("date"), F.min(balance).alias("balance")
+def overdraft_spells(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each unbroken stretch of days on which the daily series shows a balance below zero."""
+    runs = balance_runs(
+        balance_timeline(days, calendar),
+        series_end=F.expr("max(if(in_series, run_end, NULL))").over(all_dates()),
     )
-    in_order = Window.partitionBy(APPLICATION).orderBy("overdrawn_on")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Within a run the date and the row number rise together, so their difference names the run.
-    spell = F.date_sub("overdrawn_on", F.row_number().over(in_order))
-    start, end, lowest = F.min("date"), F.max("date"), F.min(F.struct("balance", "date"))
+    is_overdrawn = F.expr("(in_series AND balance_cents < 0) IS TRUE")
+    start, end = F.min("date"), F.max("run_end")
+    lowest = F.min(F.struct("balance_cents", "date"))
     return (
-        days.withColumns({"spell": spell, "series_end": F.max("date").over(whole)})
-        .where(F.col("spell").isNotNull())
+        # The runs of one spell have the same number of other runs before them.
+        runs.withColumn("spell", F.count_if(~is_overdrawn).over(by_date()))
+        .where(is_overdrawn)
         .groupBy(*APPLICATION, "spell")
         .agg(
             start.alias("start_date"),
             end.alias("end_date"),
             days_spanned(start, end).alias("days"),
-            lowest["balance"].alias("lowest_balance"),
+            (lowest["balance_cents"] / 100).alias("lowest_balance"),
             lowest["date"].alias("lowest_date"),
             (end == F.max("series_end")).alias("is_open"),
         )

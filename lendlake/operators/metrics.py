@@ -1,8 +1,8 @@
 """The credit metrics: one row per application with the figures that a decision rests on.
 
-Each metric is an aggregate expression over day summaries, so all of them are computed in
-a single aggregation that reuses the partitioning of the series' windows. The two averages over
-the daily series are worked out from its stretches, so the series itself is never built.
+Each metric is an aggregate expression over the application's timeline, so all of them are computed
+in a single aggregation that reuses its partitioning. The two averages over the daily series are
+worked out from the timeline's date ranges, so the series itself is never built.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from lendlake.functions.money import (
     total,
 )
 from lendlake.operators.days import summarize_days
-from lendlake.operators.series import Calendar, all_dates, balance_runs, series_days
+from lendlake.operators.series import Calendar, all_dates, balance_runs, balance_timeline
 from lendlake.schemas import ANCHOR, APPLICATION
 
 # Days before the anchor. The recent quarter includes both ends, so it is 91 days long.
@@ -35,26 +35,47 @@ def _aged(least: int, greatest: int) -> Column:
     return F.expr(f"date <= date_sub({ANCHOR}, {least}) AND date >= date_sub({ANCHOR}, {greatest})")
 
 
-def _by_period(cents: Column, whole: str, prefix: str) -> list[Column]:
-    return [
-        from_cents(total(cents)).alias(whole),
-        from_cents(total(cents, _aged(*RECENT_QUARTER))).alias(f"{prefix}_recent_90d"),
-        from_cents(total(cents, _aged(*PRIOR_QUARTER))).alias(f"{prefix}_91_to_180d"),
-    ]
+def _quarters(cents: Column, name: str) -> dict[str, Column]:
+    """Aggregates: the cents in the recent quarter and the one before, by each row's own anchor."""
+    return {
+        f"{name}_recent_90d": total(cents, _aged(*RECENT_QUARTER)),
+        f"{name}_91_to_180d": total(cents, _aged(*PRIOR_QUARTER)),
+    }
+
+
+def _metric_timeline(days: DataFrame, calendar: Calendar) -> DataFrame:
+    points = balance_timeline(
+        days,
+        calendar,
+        **_quarters(F.col("revenue_cents"), "revenue"),
+        **_quarters(F.col("debits_cents"), "debits"),
+        debits_cents=F.sum("debits_cents"),
+        last_balance=F.max_by("last_balance", "last_seq"),
+        active_date=F.expr("if(count(transaction_count) > 0, date, NULL)"),
+    )
+    # A bit set of the ISO week numbers that have revenue on a day of the series.
+    week_bit = "if(in_series AND revenue_cents > 0, shiftleft(1L, weekofyear(date)), 0L)"
+    return balance_runs(points, revenue_weeks=F.expr(f"bit_or({week_bit})").over(all_dates()))
+
+
+def _by_period(name: str) -> list[Column]:
+    quarters = (f"{name}_recent_90d", f"{name}_91_to_180d")
+    whole = from_cents(F.sum(f"{name}_cents")).alias(f"{name}_total")
+    return [whole, *(from_cents(F.sum(quarter)).alias(quarter) for quarter in quarters)]
 
 
 def revenue_by_period() -> list[Column]:
     """Revenue over all history, in the recent quarter and in the quarter before."""
-    return _by_period(F.col("revenue_cents"), "revenue_total", "revenue")
+    return _by_period("revenue")
 
 
 def debits_by_period() -> list[Column]:
     """Spending over all history, in the recent quarter and in the quarter before."""
-    return _by_period(F.col("debits_cents"), "debits_total", "debits")
+    return _by_period("debits")
 
 
-def _history_days() -> Column:
-    return days_spanned(F.min("date"), F.max("date"))
+def _history_days(date: str = "active_date") -> Column:
+    return days_spanned(F.min(date), F.max(date))
 
 
 def _mean(cents: Column, count: Column) -> Column:
@@ -73,29 +94,19 @@ def average_daily_expense() -> Column:
 
 def most_recent_balance() -> Column:
     """The balance on the application's last line, even if that line has none."""
-    return F.max_by("last_balance", "date")
-
-
-def _balance_days(calendar: Calendar) -> Column:
-    """For how many of the series' last 180 days a row's balance is the one shown."""
-    start = F.greatest("date", "run_start", F.date_sub("series_anchor", BALANCE_AVERAGE_DAYS - 1))
-    days = series_days(start, F.col("run_end"), calendar)
-    return F.when(F.isnotnull("balance_cents"), F.array_size(days))
+    return F.max_by("last_balance", "active_date")
 
 
 def average_daily_balance() -> Column:
     """The mean of the balance series over its last 180 days: each balance times its duration."""
-    return _mean(F.expr("sum(balance_cents * balance_days)"), F.sum("balance_days"))
-
-
-def _revenue_weeks() -> Column:
-    """A bit set of the ISO week numbers that have revenue on a day of the application's series."""
-    week_bit = "if(in_series AND revenue_cents > 0, shiftleft(1L, weekofyear(date)), 0L)"
-    return F.expr(f"bit_or({week_bit})").over(all_dates())
+    start = f"greatest(date, {ANCHOR} - {BALANCE_AVERAGE_DAYS - 1})"
+    counts = f"in_series AND balance_cents IS NOT NULL AND {start} <= run_end"
+    duration = F.expr(f"if({counts}, datediff(run_end, {start}) + 1, 0)")
+    return _mean(F.sum(duration * F.col("balance_cents")), F.sum(duration))
 
 
 def average_weekly_revenue() -> Column:
-    """The mean revenue of those week numbers, each over all years."""
+    """The mean revenue, over all years, of the ISO week numbers with revenue in the series."""
     counts = F.expr("revenue_cents > 0 AND bit_get(revenue_weeks, weekofyear(date)) = 1")
     return _mean(total("revenue_cents", counts), F.bit_count(F.max("revenue_weeks")))
 
@@ -112,9 +123,8 @@ def credit_metrics(days: DataFrame, calendar: Calendar = Calendar()) -> DataFram
     It counts every deposit as revenue, doubles total revenue to get a year's, and leaves card
     and debt payments at 0. `corrected_metrics` and `debt_payment_metrics` offer other readings.
     """
-    runs = balance_runs(days, calendar, revenue_weeks=_revenue_weeks())
     figures = (
-        runs.withColumn("balance_days", _balance_days(calendar))
+        _metric_timeline(days, calendar)
         .groupBy(APPLICATION)
         .agg(
             *revenue_by_period(),
@@ -127,7 +137,8 @@ def credit_metrics(days: DataFrame, calendar: Calendar = Calendar()) -> DataFram
         )
     )
     annual, smart = revenue_estimates(F.col("revenue_total"), F.col("latest_balance"))
-    return figures.withColumns({"estimated_annual_revenue": annual, "smart_revenue": smart}).selectExpr(
+    estimates = {"estimated_annual_revenue": annual, "smart_revenue": smart}
+    return figures.withColumns(estimates).selectExpr(
         "request_id",
         "email",
         "revenue_total AS revenue_total_credit",
@@ -159,7 +170,7 @@ def corrected_metrics(typed: DataFrame) -> DataFrame:
     long, weeks of different years stay apart, and revenue is annualized by the span covered.
     """
     days = summarize_days(typed.withColumn("email", F.lower("email")), APPLICATION)
-    revenue = F.col("revenue_cents")
+    revenue, span = F.col("revenue_cents"), _history_days("date")
     earning = _aged(0, 364) & (revenue > 0)
     # At most 53 weeks, so a bit set counts them without a distinct aggregation.
     weeks_back = f"datediff(trunc({ANCHOR}, 'week'), trunc(date, 'week')) div 7"
@@ -170,11 +181,11 @@ def corrected_metrics(typed: DataFrame) -> DataFrame:
         .groupBy(APPLICATION)
         .agg(
             F.max("date").alias("anchor_date"),
-            _history_days().alias("span_days"),
+            span.alias("span_days"),
             from_cents(total(revenue)).alias("revenue_total"),
             from_cents(total(revenue, _aged(0, 89))).alias("revenue_recent_90d"),
             from_cents(total(revenue, _aged(90, 179))).alias("revenue_91_to_180d"),
-            _mean(year_of_revenue, _history_days()).alias("estimated_annual_revenue"),
+            _mean(year_of_revenue, span).alias("estimated_annual_revenue"),
             _mean(total(revenue, earning), weeks).alias("average_weekly_revenue"),
         )
     )
@@ -187,8 +198,10 @@ def debt_payment_metrics(anchored: DataFrame) -> DataFrame:
         return F.when(F.col("subcategory") == label, positive("withdrawals"))
 
     cards, loans = paid_as("credit_card_payment"), paid_as("loan_payment")
+    card_quarters = _quarters(to_cents(cards), "credit_card")
     return anchored.groupBy(APPLICATION).agg(
-        *_by_period(to_cents(cards), "credit_card_payments", "credit_card"),
+        total(cards).alias("credit_card_payments"),
+        *(from_cents(cents).alias(name) for name, cents in card_quarters.items()),
         total(loans).alias("existing_debt_payments_consideration"),
         ratio(total(cards) + total(loans), total(positive("deposits"))).alias("debt_service_ratio"),
     )

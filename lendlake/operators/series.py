@@ -1,18 +1,19 @@
 """Gap-free daily series per application.
 
 A series is built without a calendar join and without windows over its own rows. Everything is
-worked out on the application's transaction days, from `application_days`; as the last step each
-of them is repeated over the quiet days that follow it. All windows here partition by application,
-so they share one shuffle.
+worked out on a *timeline*: the dates on which an application has transactions, or on which its
+series starts or stops. Nothing changes between two of these, so as the last step each is repeated
+over the quiet days that follow it. All steps partition by application and share one shuffle.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendlake.functions.dates import days_from_to, month_start
+from lendlake.functions.dates import days_spanned, month_start
 from lendlake.functions.money import divide_cents, dollars
 from lendlake.operators.enrich import lookback_markers
 from lendlake.schemas import ANCHOR, APPLICATION
@@ -47,94 +48,73 @@ def calendar_dimension(spark: SparkSession, calendar: Calendar = Calendar()) ->
 
 
 def by_date() -> WindowSpec:
-    """An application's rows up to and including the current date."""
+    """An application's rows in date order; as a frame, up to and including the current date."""
     return Window.partitionBy(APPLICATION).orderBy("date")
 
 
-def same_date() -> WindowSpec:
-    return by_date().rangeBetween(Window.currentRow, Window.currentRow)
-
-
 def all_dates() -> WindowSpec:
-    """All of an application's rows. Ordered like the others so that Spark makes a single pass."""
+    """All of an application's rows. Ordered like `by_date` so that Spark makes a single pass."""
     return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _near_an_anchor(day: str, calendar: Calendar) -> str:
-    return f"exists(anchors, a -> {day} <= a AND datediff(a, {day}) < {calendar.series_days:d})"
-
-
-def application_date_range(days: DataFrame, calendar: Calendar) -> DataFrame:
-    """Work out which part of the series each row of an application, anchor and date stands for.
+def timeline(days: DataFrame, calendar: Calendar, figures: Mapping[str, Column]) -> DataFrame:
+    """Turn rows per application, anchor and date into one row per application and date.
 
-    Adds the application's `anchors`, whether the row's own date is `in_series`, and the stretch
-    from `run_start` to `run_end` that lasts until the next row. The first row also takes the days
-    before it. Of several rows on one date only the last has that date in its stretch.
+    `figures` are aggregates over a date's rows. Each row also opens its anchor's period on that
+    period's first day and closes it after the last, which `opened` counts. A date that only marks
+    such an edge has nothing but nulls to aggregate.
     """
-    first_day, last_day = f"DATE '{calendar.first_day}'", f"DATE '{calendar.last_day}'"
-    earliest = f"date_sub(array_min(anchors), {calendar.series_days - 1:d})"
-    neighbours = {
-        "anchors": F.collect_set(ANCHOR).over(all_dates()),
-        "_before": F.lag("date").over(by_date()),
-        "_next": F.lead("date").over(by_date()),
-    }
-    return days.withColumns(neighbours).selectExpr(
-        "* EXCEPT (_before, _next)",
-        f"date BETWEEN {first_day} AND {last_day} AND {_near_an_anchor('date', calendar)} AS in_series",
-        f"greatest(nvl2(_before, date, NULL), {earliest}, {first_day}) AS run_start",
-        f"least(date_sub(_next, 1), array_max(anchors), {last_day}) AS run_end",
-    )
 
+    def clipped(day: str) -> str:
+        return f"least(greatest({day}, DATE '{calendar.first_day}'), DATE '{calendar.last_day}' + 1)"
+
+    start, stop = clipped(f"{ANCHOR} - {calendar.series_days - 1:d}"), clipped(f"{ANCHOR} + 1")
+    measures = (name for name in days.columns if name not in (*APPLICATION, "date"))
+    return (
+        days.repartition(*APPLICATION)
+        .selectExpr("*", "explode(array(0, 1, -1)) AS opened")
+        .selectExpr(
+            *APPLICATION,
+            f"CASE opened WHEN 0 THEN date WHEN 1 THEN {start} ELSE {stop} END AS date",
+            "opened",
+            *(f"if(opened = 0, {name}, NULL) AS {name}" for name in measures),
+        )
+        .groupBy(*APPLICATION, "date")
+        .agg(F.sum("opened").alias("opened"), *(f.alias(name) for name, f in figures.items()))
+    )
 
-def series_days(first: Column, last: Column, calendar: Calendar) -> Column:
-    """The days of the series within part of a row's stretch, or null if the part is empty.
 
-    Only anchors that lie further apart than the series is long leave holes to filter out.
-    """
-    days = days_from_to(first, last)
-    unbroken = F.datediff(F.array_max("anchors"), F.array_min("anchors")) <= calendar.series_days
-    outside_holes = F.call_function("filter", days, F.expr(f"d -> {_near_an_anchor('d', calendar)}"))
-    return F.when(unbroken, days).otherwise(outside_holes)
+def application_date_range(points: DataFrame) -> DataFrame:
+    """Add to a timeline the `run_end` of each date's quiet days, and whether all are `in_series`."""
+    window = by_date()
+    return points.withColumns(
+        {
+            "run_end": F.date_sub(F.lead("date").over(window), 1),
+            "in_series": F.sum("opened").over(window) > 0,
+        }
+    )
 
 
-def date_spine(ranged: DataFrame, calendar: Calendar) -> DataFrame:
+def date_spine(ranged: DataFrame) -> DataFrame:
     """Repeat the rows of `application_date_range` into one row per application and series day.
 
     `date` becomes the series day, and `days_since` says how long after its row's date that is.
-    It is negative for the days before an application's first row.
     """
-    day = F.explode(series_days(F.col("run_start"), F.col("run_end"), calendar))
-    return ranged.withColumn("_day", day).selectExpr(
-        "* EXCEPT (date, _day)", "_day AS date", "datediff(_day, date) AS days_since"
-    )
-
-
-def carried_forward(value: Column, before_first: object = None) -> Column:
-    """A value on the days of `date_spine`, with another on those before the first transaction."""
-    return F.when(F.expr("days_since >= 0"), value).otherwise(before_first)
-
-
-def _over_all_logins(days: DataFrame) -> DataFrame:
-    """Give the rows of one date, of which each anchor has its own, the figures of them all."""
-    peers = same_date()
-    return days.withColumns(
-        {
-            "balances_cents": F.sum("balances_cents").over(peers),
-            "balance_count": F.sum("balance_count").over(peers),
-            "last_balance": F.max_by("last_balance", "last_seq").over(peers),
-            "date_revenue_cents": F.sum("revenue_cents").over(peers),
-        }
+    return (
+        ranged.where("in_series")
+        .selectExpr("*", "explode(sequence(0, datediff(run_end, date))) AS days_since")
+        .withColumn("date", F.date_add("date", "days_since"))
     )
 
 
 def daily_average_balance() -> Column:
-    """The mean balance of a date's lines over all accounts, in cents. Null if none has one."""
-    return divide_cents(F.col("balances_cents"), F.col("balance_count"))
+    """Aggregate over day summaries: the mean balance of their lines, in cents."""
+    return divide_cents(F.sum("balances_cents"), F.sum("balance_count"))
 
 
 def forward_fill_balance() -> Column:
     """The latest mean balance in cents. Dates outside the series don't supply one."""
-    return F.last(F.when(F.col("in_series"), daily_average_balance()), True).over(by_date())
+    return F.expr("last(if(in_series, balance_cents, NULL), true)").over(by_date())
 
 
 def propagate_anchor() -> Column:
@@ -142,27 +122,38 @@ def propagate_anchor() -> Column:
     return F.expr(f"max(if(in_series, {ANCHOR}, NULL))").over(all_dates())
 
 
-def balance_runs(days: DataFrame, calendar: Calendar, **more: Column) -> DataFrame:
-    """Day summaries with their stretch, the `balance_cents` shown in it and the `series_anchor`.
+def balance_timeline(days: DataFrame, calendar: Calendar, **figures: Column) -> DataFrame:
+    """The timeline of day summaries, with each date's mean balance, revenue and latest anchor."""
+    usual = {
+        "balance_cents": daily_average_balance(),
+        "revenue_cents": F.sum("revenue_cents"),
+        ANCHOR: F.max(ANCHOR),
+    }
+    return timeline(days, calendar, usual | figures)
+
 
-    Windows given in `more` can use the columns of `application_date_range`, at no extra pass.
+def balance_runs(points: DataFrame, **windows: Column) -> DataFrame:
+    """A `balance_timeline` with its date ranges, and the balance and anchor shown throughout each.
+
+    Further `windows` can use `in_series`, and cost no extra pass.
     """
-    return application_date_range(_over_all_logins(days), calendar).withColumns(
-        {"balance_cents": forward_fill_balance(), "series_anchor": propagate_anchor(), **more}
+    return application_date_range(points).withColumns(
+        {"balance_cents": forward_fill_balance(), ANCHOR: propagate_anchor(), **windows}
     )
 
 
 def _revenue_sharing(period: Column) -> Column:
-    return F.sum("revenue_cents").over(Window.partitionBy(*APPLICATION, period))
+    shared = F.sum("revenue_cents").over(Window.partitionBy(*APPLICATION, period))
+    return F.when(F.expr("revenue_cents > 0"), shared / 100)
 
 
 def daily_revenue(year_aware: bool = False) -> Column:
-    """The revenue in cents of all dates with a row's day-of-year number, or of its date alone."""
+    """On a date with revenue: that of all dates with its day-of-year number, or its own alone."""
     return _revenue_sharing(F.col("date") if year_aware else F.dayofyear("date"))
 
 
 def weekly_revenue(year_aware: bool = False) -> Column:
-    """The revenue in cents of all weeks with a row's ISO week number, or of its week alone."""
+    """On a date with revenue: that of all weeks with its ISO week number, or its own alone."""
     return _revenue_sharing(F.trunc("date", "week") if year_aware else F.weekofyear("date"))
 
 
@@ -174,25 +165,36 @@ def daily_transactions(
     By default, days and weeks of different years that share a number are added together, as the
     standard credit model has it. `year_aware` keeps them apart.
     """
-    revenues = {"daily": daily_revenue(year_aware), "weekly": weekly_revenue(year_aware)}
-    runs = balance_runs(days.repartition(*APPLICATION).withColumns(revenues), calendar)
-    is_revenue_day = "days_since = 0 AND date_revenue_cents > 0"
-    daily = date_spine(runs, calendar).select(
+    points = balance_timeline(days, calendar).withColumns(
+        {"daily": daily_revenue(year_aware), "weekly": weekly_revenue(year_aware)}
+    )
+    daily = date_spine(balance_runs(points)).selectExpr(
         *APPLICATION,
         "date",
-        carried_forward(F.expr("balance_cents / 100")).alias("revised_average_balance"),
-        *(F.expr(f"if({is_revenue_day}, {name} / 100, NULL) AS {name}_revenue") for name in revenues),
-        F.col("series_anchor").alias(ANCHOR),
+        "balance_cents / 100 AS revised_average_balance",
+        "if(days_since = 0, daily, NULL) AS daily_revenue",
+        "if(days_since = 0, weekly, NULL) AS weekly_revenue",
+        ANCHOR,
     )
     return lookback_markers(daily).withColumn(ANCHOR, F.col(ANCHOR).cast("timestamp_ntz"))
 
 
-def balance_series(daily: DataFrame) -> DataFrame:
+def balance_series(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The points of each application's balance chart, together and in date order."""
-    return daily.select(
+    runs = balance_runs(balance_timeline(days, calendar)).where("in_series")
+    length, balance = days_spanned("date", "run_end"), F.expr("balance_cents / 100")
+    labelled = runs.withColumns(
+        {
+            "points_before": (F.sum(length).over(by_date()) - length).cast("int"),
+            "revised_average_balance": balance,
+            "balance_text": dollars(balance),
+        }
+    )
+    # The window has left each application's runs in date order, and repeating them keeps it.
+    return date_spine(labelled).selectExpr(
         *APPLICATION,
-        F.row_number().over(by_date()).alias("point_no"),
+        "points_before + days_since + 1 AS point_no",
         "date",
         "revised_average_balance",
-        dollars("revised_average_balance").alias("balance_text"),
-    ).sortWithinPartitions(*APPLICATION, "date")
+        "balance_text",
+    )

@@ -10,17 +10,17 @@ from lendlake.sources.lake import Lake
 
 def daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in and out per application and transaction day."""
-    return decimals_to_doubles(cash_flow.daily_cash_flow(Inputs(spark, data_dir).days()))
+    return cash_flow.daily_cash_flow(Inputs(spark, data_dir).days())
 
 
 def lookback_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity over the last 30, 60, 90, 180 and 365 days."""
-    return decimals_to_doubles(cash_flow.lookback_period_totals(Inputs(spark, data_dir).days()))
+    return cash_flow.lookback_period_totals(Inputs(spark, data_dir).days())
 
 
 def balance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, ordered series behind each application's balance chart."""
-    points = series.balance_series(series.daily_transactions(Inputs(spark, data_dir).days()))
+    points = series.balance_series(Inputs(spark, data_dir).days())
     return Lake.scratch(spark).report("balance_series").replace(points)
 
 
@@ -46,7 +46,7 @@ def month_end_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdraft_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of days in which the balance stayed below zero."""
-    return cash_flow.overdraft_spells(series.daily_transactions(Inputs(spark, data_dir).days()))
+    return cash_flow.overdraft_spells(Inputs(spark, data_dir).days())
 
 
 def revenue_net_of_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,9 @@ def period_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of each application's series."""
-    calendar = series.Calendar()
     anchors = Inputs(spark, data_dir).anchored().select(*APPLICATION, ANCHOR).distinct()
-    ranges = series.application_date_range(anchors.withColumn("date", F.col(ANCHOR)), calendar)
-    return series.date_spine(ranges, calendar).select(*APPLICATION, "date")
+    points = series.timeline(anchors.withColumn("date", F.col(ANCHOR)), series.Calendar(), {})
+    return series.date_spine(series.application_date_range(points)).select(*APPLICATION, "date")
 
 
 def daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
