@@ -169,6 +169,7 @@ def _sql(lake: Lake, statement: str, size: int) -> None:
     """Show the first rows of a statement over the model tables."""
     preview = ad_hoc.query_marts(lake.spark, marts.stored_marts(lake), statement, size)
     preview.rows_or_raise().show(size, truncate=False)
+    print("Tables:", ", ".join(preview.tables))
 
 
 @_command("profile")

@@ -46,7 +46,7 @@ def train_classifier(train: DataFrame, hash_buckets: int = HASH_BUCKETS) -> Pipe
     labels = StringIndexer(inputCol="label", outputCol="class").fit(train)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=hash_buckets),
-        NaiveBayes(labelCol="class", smoothing=0.05),
+        NaiveBayes(labelCol="class", rawPredictionCol="", smoothing=0.05),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(_with_tokens(train)))

@@ -17,12 +17,12 @@ from lendlake.operators.enrich import period_flags
 from lendlake.operators.metrics import PRIOR_QUARTER, RECENT_QUARTER, revenue_estimates
 from lendlake.operators.series import (
     Calendar,
-    all_dates,
     application_date_range,
     balance_runs,
     balance_timeline,
     by_date,
     date_spine,
+    series_end,
     timeline,
 )
 from lendlake.schemas import ANCHOR, APPLICATION, LOOKBACK_DAYS
@@ -150,10 +150,7 @@ def daily_balance_across_accounts(anchored: DataFrame, calendar: Calendar = Cale
 
 def overdraft_spells(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Each unbroken stretch of days on which the daily series shows a balance below zero."""
-    runs = balance_runs(
-        balance_timeline(days, calendar),
-        series_end=F.expr("max(if(in_series, run_end, NULL))").over(all_dates()),
-    )
+    runs = balance_runs(balance_timeline(days, calendar), series_end=series_end())
     is_overdrawn = F.expr("(in_series AND balance_cents < 0) IS TRUE")
     start, end = F.min("date"), F.max("run_end")
     lowest = F.min(F.struct("balance_cents", "date"))

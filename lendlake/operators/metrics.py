@@ -205,3 +205,9 @@ def debt_payment_metrics(anchored: DataFrame) -> DataFrame:
         total(loans).alias("existing_debt_payments_consideration"),
         ratio(total(cards) + total(loans), total(positive("deposits"))).alias("debt_service_ratio"),
     )
+
+
+def with_observed_debt(metrics: DataFrame, debts: DataFrame) -> DataFrame:
+    """Credit metrics with the figures of `debt_payment_metrics` in place of their zeros."""
+    observed = [name for name in debts.columns if name not in APPLICATION]
+    return metrics.drop(*observed).join(debts, APPLICATION).selectExpr(*metrics.columns)

@@ -58,6 +58,11 @@ class Policy:
         tier_rules = () if tiers is None else _load_rules(tiers, name, "tier_id")
         return cls(name, _load_rules(bands, name, "band_id"), tier_rules)
 
+    def best_scores(self) -> dict[str, int]:
+        """The lowest score that each factor can get."""
+        worst_first = sorted(self.bands, key=lambda band: -band.score)
+        return {band.factor: band.score for band in worst_first}
+
     def _band(self, factor: str, subject: Column, matches: Callable[[Row], Column]) -> Column:
         bands = [band for band in self.bands if band.factor == factor]
         return _first_match(

@@ -1,7 +1,7 @@
 """From credit metrics to a risk tier, a credit line and two cash-advance offers.
 
 Each stage adds columns to the rows it is given, so the last one holds the whole reasoning behind
-a decision. All of them are plain projections. A missing figure stays missing: no cap or default
+a decision. None of them joins or shuffles. A missing figure stays missing: no cap or default
 ever stands in for it.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.money import greater, lesser, ratio, round_down
 from lendlake.operators.policy import Policy
+from lendlake.plans.barriers import with_computed_once
 from lendlake.schemas import APPLICATION, DEFAULT_YEARS_IN_BUSINESS, RISK_FACTORS
 
 YEARS_IN_BUSINESS = "years_in_business"
@@ -57,7 +58,7 @@ def score_risk_factors(factors: DataFrame, policy: Policy) -> DataFrame:
         *(policy.band_of_value(name, F.col(f"_{name}")).alias(name) for name in RISK_FACTORS),
         policy.band_of_label(YEARS_IN_BUSINESS, F.col(YEARS_IN_BUSINESS)).alias(YEARS_IN_BUSINESS),
     )
-    return factors.withColumns(rounded).withColumn("bands", bands).drop(*rounded)
+    return with_computed_once(factors.withColumns(rounded), bands=bands).drop(*rounded)
 
 
 def factor_scores(scored: DataFrame) -> DataFrame:
@@ -76,16 +77,14 @@ def factor_scores(scored: DataFrame) -> DataFrame:
 
 def assign_risk_tier(scored: DataFrame, policy: Policy) -> DataFrame:
     """Add the mean of the scores that exist, and the name and terms of the tier that holds it."""
-    scores = F.array_compact(F.array(*(f"bands.{name}.score" for name in SCORED_FACTORS)))
-    count = F.array_size("_scores")
-    points = F.aggregate("_scores", F.lit(0), lambda so_far, score: so_far + score)
-    return (
-        scored.withColumn("_scores", scores)
-        .withColumns({"scored_factors": count, "average_risk_score": ratio(points, count)})
-        .withColumn("_tier", policy.tier_of(F.col("average_risk_score")))
-        .select("*", "_tier.*")
-        .drop("_scores", "_tier")
+    scores = [f"bands.{name}.score" for name in SCORED_FACTORS]
+    count = F.expr(" + ".join(f"int({score} IS NOT NULL)" for score in scores))
+    points = F.expr(" + ".join(f"coalesce({score}, 0L)" for score in scores))
+    averaged = with_computed_once(
+        scored, scored_factors=count, average_risk_score=ratio(points, count)
     )
+    tiered = with_computed_once(averaged, _tier=policy.tier_of(F.col("average_risk_score")))
+    return tiered.select("*", "_tier.*").drop("_tier")
 
 
 def credit_approval(amount: Column) -> Column:

@@ -122,6 +122,11 @@ def propagate_anchor() -> Column:
     return F.expr(f"max(if(in_series, {ANCHOR}, NULL))").over(all_dates())
 
 
+def series_end() -> Column:
+    """The last day of the application's series."""
+    return F.expr("max(if(in_series, run_end, NULL))").over(all_dates())
+
+
 def balance_timeline(days: DataFrame, calendar: Calendar, **figures: Column) -> DataFrame:
     """The timeline of day summaries, with each date's mean balance, revenue and latest anchor."""
     usual = {

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.jobs import underwriting
-from lendlake.operators import scorecard
+from lendlake.operators import review, scorecard
 from lendlake.operators.ledger import with_previous_status
+from lendlake.operators.metrics import credit_metrics, debt_payment_metrics, with_observed_debt
 from lendlake.operators.policy import Policy
+from lendlake.plans.staging import staged
 from lendlake.queries.inputs import Inputs
 from lendlake.schemas import APPLICATION, DECISION_FIELDS, RISK_FACTORS
 from lendlake.sources.lake import Lake
@@ -85,6 +87,31 @@ def underwrite_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.selectExpr(*APPLICATION, *DECISION_FIELDS)
 
 
+def underwrite_with_observed_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions that result if labelled loan payments count as existing debt."""
+    inputs = Inputs(spark, data_dir)
+    metrics = with_observed_debt(inputs.metrics(), debt_payment_metrics(inputs.anchored()))
+    decisions = scorecard.decide(metrics, inputs.policy())
+    return decimals_to_doubles(decisions.selectExpr(*APPLICATION, *DECISION_FIELDS))
+
+
+def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to four factors that weighed most against each application."""
+    inputs = Inputs(spark, data_dir)
+    policy = Policy.load(underwriting.CURRENT_POLICY, inputs.bands())
+    scored = scorecard.score_risk_factors(scorecard.risk_factors(inputs.metrics()), policy)
+    return review.decision_reasons(scored, policy)
+
+
+def advance_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether repaying its card advance would have overdrawn each applicant."""
+    inputs = Inputs(spark, data_dir)
+    days = staged(inputs.days(), "days")
+    decisions = scorecard.decide(credit_metrics(days), inputs.policy())
+    offers = staged(decisions.select(*APPLICATION, "card_approval_amount", "card_term_days"), "offers")
+    return decimals_to_doubles(review.advance_affordability(days, offers))
+
+
 def decide_pending_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after deciding every PENDING application, with the decisions made."""
     inputs = Inputs(spark, data_dir)

@@ -1,20 +1,20 @@
-"""The two file-system calls that Spark's Python API lacks. They work on any Hadoop path."""
+"""File-system calls that Spark's Python API lacks. They work on any Hadoop path."""
 
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple:
+    """A path's Hadoop `FileSystem`, and the `Path` to use with it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, in name order."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
-def discard_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has just created."""
-    file_system, path = _resolve(spark, folder)
-    file_system.delete(path, True)
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isFile(hadoop_path)

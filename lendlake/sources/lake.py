@@ -20,7 +20,7 @@ from lendlake.errors import InvalidInput
 from lendlake.plans.joins import lookup_join, salted_join
 from lendlake.plans.staging import new_folder
 from lendlake.schemas import APPLICATION, TRANSACTION_KEY
-from lendlake.sources.folders import discard_own_folder, matching_paths
+from lendlake.sources.folders import locate, matching_paths
 
 # Readers resolve upserts on the fly. After this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
@@ -91,7 +91,9 @@ class Table:
         """Append, but leave the table as it was, or absent, if there turn out to be no rows."""
         write = self._write(rows, "append", tag)
         if write and self._scan([write]).isEmpty():
-            discard_own_folder(self.spark, self._folder(write))
+            # This removes only the folder that the write above has just created.
+            file_system, just_written = locate(self.spark, self._folder(write))
+            file_system.delete(just_written, True)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Replace all stored rows of each key in `rows`. Only the new rows are written."""
@@ -99,7 +101,11 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         self._write(rows, "upsert" if self.exists() else "replace", tag)
         if sum(write.kind == "upsert" for write in self._current()) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table in one piece, which speeds up reading after many small writes."""
+        self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use. Removing them is left to a retention policy."""

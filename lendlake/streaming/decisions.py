@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.operators.ledger import has_known_status, latest_event
 from lendlake.operators.service import DONE, match_answers
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import salted_join
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import APPLICATION, SENT
 from lendlake.sources.lake import Lake, Table
@@ -79,7 +79,8 @@ def stream_decision_matching(
             .agg((F.min(at) - limit).alias("since"), F.max(at).alias("until"))
         )
         since, until = F.col("since"), F.col("until")
-        near = lookup_join(logged, touched, APPLICATION).where(at.between(since, until + limit))
+        near = salted_join(logged, touched, APPLICATION, row_id="at")
+        near = near.where(at.between(since, until + limit))
         sent = near.where(F.col("event_id").isNotNull() & (at <= until))
         matches = match_answers(
             sent.selectExpr("event_id", *APPLICATION, "at AS sent_at").distinct(),

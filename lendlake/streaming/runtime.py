@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlake.sources.folders import is_file
 from lendlake.sources.lake import Lake
 
 # A micro-batch takes about one full file split per core, so a backlog is worked off in steps.
@@ -31,13 +32,16 @@ def file_stream(
 
     With `whole_backlog` a micro-batch takes all waiting files, so it never cuts a load in two.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default the source ignores files that are a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if not whole_backlog:
         limit = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", limit)
-    # The source takes a single file only as a glob, and by default ignores files a week old.
-    folder, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
+    if is_file(spark, path):
+        # The source takes a single file only in the form of a glob.
+        folder, slash, name = path.rpartition("/")
+        path = folder + slash + "{" + name + "}"
+    return reader.parquet(path)
 
 
 @contextmanager

@@ -8,6 +8,8 @@ from lendlake.jobs import underwriting
 from lendlake.operators import policy as policy_module
 from lendlake.operators import scorecard
 from lendlake.operators.policy import Policy, range_problems
+from lendlake.queries.inputs import Inputs
+from lendlake.queries.underwriting import underwrite_with_observed_debt
 from lendlake.schemas import RISK_FACTORS
 from tests.support import bronze, frame, rows_of, values_of
 
@@ -115,6 +117,12 @@ def test_unusual_tier_terms(terms, expected):
     assert in_order(decided, "tier_id", "credit_limit", *amounts) == [(1, *expected)]
 
 
+def test_a_filter_on_the_offers_does_not_multiply_the_policy(spark, landed):
+    approved = Inputs(spark, landed.path).decisions().where("capital_approval_amount > 0")
+    plan = approved._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("round(") <= len(RISK_FACTORS)
+
+
 def test_gaps_and_overlaps_are_found():
     rules = bands(
         {"lo": 0.0, "hi": 5.0},
@@ -151,6 +159,23 @@ def test_underwriting_leaves_an_audit_trail(lake):
     assert values_of(lake.quarantine("transactions").read(), "deposits") == [("lots",)]
 
 
+def test_observed_debt_takes_up_capacity(spark, landed):
+    def by_application(rows):
+        return {(row["email"], row["request_id"]): row for row in rows}
+
+    debts = by_application(landed.defined("debt_payment_metrics"))
+    standard = by_application(landed.defined("underwrite_applications"))
+    decisions = by_application(rows_of(underwrite_with_observed_debt(spark, landed.path)))
+    assert decisions.keys() == standard.keys()
+    for application, decision in decisions.items():
+        loans = debts[application]["existing_debt_payments_consideration"]
+        assert decision["debt_used"] == loans
+        if not loans:
+            assert decision == pytest.approx(standard[application])
+        elif (capacity := decision["debt_maximum_capacity"]) is not None:
+            assert decision["debt_remaining_capacity"] == pytest.approx(max(capacity - loans, 0))
+
+
 def test_no_application_is_decided_twice(lake):
     policy = Policy.load("current", bands({}), tiers({}))
     lake.ledger.replace(frame("application_ledger", [("ada@shop.example", "sent", "SENT")]))

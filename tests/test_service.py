@@ -124,11 +124,11 @@ def test_every_reported_number_reads_back_as_its_field(spark, landed):
 
 def test_exported_text_and_numbers_read_back_unchanged(spark, tmp_path):
     emails = ["", " padded ", 'a,"b"', "x\r\ny\nz\r", "back\\slash\\", "#é🧾", "null", "\ttab", '"']
-    rows = [(email, "", 0.1 + n * 1e15, email or None) for n, email in enumerate(emails)]
+    rows = [(email, "", 0.1 + n * 1e15, email) for n, email in enumerate(emails)]
     results = frame("email string, request_id string, amount double, tier string", rows)
     export = export_results_csv(results, str(tmp_path / "out"), buckets=3)
 
-    assert_same_rows(export.read(spark), rows_of(results))
+    assert_same_rows(export.read(spark), rows_of(results.replace("", None, "tier")))
     for email in emails[:3]:
         assert values_of(export.read(spark, email), "email") == [(email,)]
 
