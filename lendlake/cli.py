@@ -49,7 +49,11 @@ _OPTIONS = {
     "table": {"required": True, "choices": marts.MARTS},
     "name": {"required": True, "help": "one of the names that the command `queries` lists"},
     "every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "first_day": {"type": date.fromisoformat, "default": Calendar.first_day},
+    "last_day": {"type": date.fromisoformat, "default": Calendar.last_day},
+    "series_days": {"type": int, "default": Calendar.series_days},
 }
+_CALENDAR_OPTIONS = ["first_day", "last_day", "series_days"]
 
 _COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -244,14 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendlake")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in _COMMANDS.items():
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for parameter in inspect.signature(run).parameters:
-            if parameter == "calendar":
-                options.add_argument("--first-day", type=date.fromisoformat, default=Calendar.first_day)
-                options.add_argument("--last-day", type=date.fromisoformat, default=Calendar.last_day)
-                options.add_argument("--series-days", type=int, default=Calendar.series_days)
-            else:
-                options.add_argument("--" + parameter.replace("_", "-"), **_OPTIONS[parameter])
+            for option in _CALENDAR_OPTIONS if parameter == "calendar" else [parameter]:
+                command.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
     return parser
 
 

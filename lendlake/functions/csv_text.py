@@ -39,8 +39,8 @@ def raw_fields(record: Column | str) -> Column:
 
 
 def unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def has_value(field: Column) -> Column:

@@ -32,9 +32,10 @@ def close_ledger(lake: Lake, replies: DataFrame) -> DataFrame:
     results = call_results(calls)
     before = ledger.selectExpr(*APPLICATION, "status AS previous_status")
     changes = results.join(before, APPLICATION).where("status != previous_status")
+    unknown = calls.join(ledger, APPLICATION, "left_anti")
     run_together(
         lake.spark,
         lambda: lake.ledger.upsert(changes.select(*APPLICATION, "status")),
-        lambda: lake.quarantine("decision_calls").replace(calls.join(ledger, APPLICATION, "left_anti")),
+        lambda: lake.quarantine("decision_calls").replace(unknown),
     )
     return results

@@ -48,11 +48,15 @@ def _anchored_for_reuse(silver: DataFrame) -> DataFrame:
     return enrich.statement_anchor(typed, staged(enrich.login_anchors(typed), "anchors"))
 
 
-def write_enriched(lake: Lake, silver: DataFrame) -> DataFrame:
+def _write_enriched(lake: Lake, anchored: DataFrame) -> DataFrame:
+    return mart(lake, ENRICHED).replace(enrich.transactions_enriched(anchored))
+
+
+def refresh_enriched(lake: Lake, silver: DataFrame) -> DataFrame:
     """Refresh the enriched table alone, and the quarantine with it."""
     enriched, _ = run_together(
         lake.spark,
-        lambda: mart(lake, ENRICHED).replace(enrich.transactions_enriched(_anchored_for_reuse(silver))),
+        lambda: _write_enriched(lake, _anchored_for_reuse(silver)),
         lambda: quarantine_unreadable(lake, silver),
     )
     return enriched
@@ -89,7 +93,7 @@ def materialize_marts(
         run_together(
             spark,
             lambda: write_facts(anchored),
-            lambda: mart(lake, ENRICHED).replace(enrich.transactions_enriched(anchored)),
+            lambda: _write_enriched(lake, anchored),
         )
 
     run_together(

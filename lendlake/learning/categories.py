@@ -66,7 +66,9 @@ def _with_baseline(rows: DataFrame, train: DataFrame) -> DataFrame:
     counts = train.groupBy(first_word.alias("first_word"), "label").count()
     overall = counts.groupBy("label").agg(F.sum("count").alias("count")).agg(commonest).scalar()
     by_word = counts.groupBy("first_word").agg(commonest)
-    guessed = lookup_join(rows.withColumn("first_word", first_word), by_word, ["first_word"], "left")
+    guessed = lookup_join(
+        rows.withColumn("first_word", first_word), by_word, ["first_word"], "left"
+    )
     return guessed.withColumn("guess", F.coalesce("guess", overall))
 
 

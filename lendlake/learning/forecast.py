@@ -23,7 +23,7 @@ MIN_HISTORY_DAYS = 120
 
 
 def _features(days_back: int) -> Column:
-    """Aggregate: amounts per 30 days in several periods that end `days_back` before the last day."""
+    """Aggregate: amounts per 30 days in several periods, seen `days_back` before the last day."""
     age = F.col("age") - days_back
 
     def rate(amount: str, start: int, end: int) -> Column:
@@ -65,8 +65,9 @@ def forecast_examples(typed: DataFrame) -> DataFrame:
 def predict_revenue(examples: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Add `backtest_revenue` and `forecast_revenue` to the rows of `forecast_examples`."""
     for kind in ("backtest", "forecast"):
+        features = array_to_vector(F.col(f"{kind}_features"))
         examples = (
-            model.transform(examples.withColumn("features", array_to_vector(F.col(f"{kind}_features"))))
+            model.transform(examples.withColumn("features", features))
             .withColumn(f"{kind}_revenue", F.greatest("prediction", F.lit(0.0)) ** 2)
             .drop("features", "prediction")
         )
@@ -83,7 +84,8 @@ def forecast_revenue(lake: Lake, typed: DataFrame) -> DataFrame:
     examples = forecast_examples(typed).withColumn("split", common.split_of(actual))
     examples = staged(examples, "forecast-examples")
     train = common.rows_of(examples, common.TRAIN).select(
-        array_to_vector(F.col("backtest_features")).alias("features"), F.sqrt(actual).alias("target")
+        array_to_vector(F.col("backtest_features")).alias("features"),
+        F.sqrt(actual).alias("target"),
     )
     predictions = ["backtest_revenue", "forecast_revenue"]
     if train.isEmpty():

@@ -18,7 +18,7 @@ _MAX_LOG_LIMIT = 50.0
 
 
 def _features() -> Column:
-    """Sizes on a log scale, since limits scale with revenue, and signs of risk as bounded shares."""
+    """Sizes on a log scale, as limits grow with revenue, and signs of risk as bounded shares."""
     sizes = ["revenue_total", "debits_total", "average_daily_revenue", "average_weekly_revenue"]
     return array_to_vector(
         F.array(
@@ -28,7 +28,9 @@ def _features() -> Column:
             relative_difference("revenue_recent_90d", "debits_recent_90d"),
             relative_difference("revenue_total", "debits_total"),
             relative_difference("average_daily_balance", "revenue_recent_90d"),
-            relative_difference("most_recent_balance_across_bank_accounts", "average_daily_balance"),
+            relative_difference(
+                "most_recent_balance_across_bank_accounts", "average_daily_balance"
+            ),
         )
     )
 

@@ -27,12 +27,15 @@ def cash_flow_segments(lake: Lake, metrics: DataFrame, segments: int = 5) -> Dat
     if count == 0:
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        scaled = (F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(TRAITS, spreads))
+        scaled = (
+            F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(TRAITS, spreads)
+        )
         vectors = points.withColumn("features", array_to_vector(F.array(*scaled)))
         # Centres that move less than a hundredth of a standard deviation have settled.
         k_means = KMeans(k=segments, predictionCol="segment", seed=1, tol=0.01, maxIter=100)
         assigned = k_means.fit(vectors).transform(vectors).drop("features")
 
     centres = (F.avg(name).alias(name) for name in TRAITS)
-    lake.report(NAME).replace(assigned.groupBy("segment").agg(F.count("*").alias("applications"), *centres))
+    sizes = F.count("*").alias("applications")
+    lake.report(NAME).replace(assigned.groupBy("segment").agg(sizes, *centres))
     return assigned

@@ -94,7 +94,9 @@ def account_by_number(lookups: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def flag_valid_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each account id of the rows: is it registered, and with a statement file?"""
-    used = rows.groupBy(or_empty("account_id").alias("account_id")).agg(F.count("*").alias("row_count"))
+    used = rows.groupBy(or_empty("account_id").alias("account_id")).agg(
+        F.count("*").alias("row_count")
+    )
     registered = (
         accounts.where(is_filled("account_id"))
         .groupBy("account_id")

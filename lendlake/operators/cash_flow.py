@@ -109,7 +109,9 @@ def rolling_revenue(days: DataFrame, calendar: Calendar = Calendar()) -> DataFra
     )
 
 
-def daily_balance_across_accounts(anchored: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+def daily_balance_across_accounts(
+    anchored: DataFrame, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Total closing balance over an application's accounts on every day of the series.
 
     Accounts aren't carried forward one by one. Each closing balance becomes a change against
@@ -187,9 +189,16 @@ def monthly_cash_flow(typed: DataFrame, calendar: Calendar = Calendar()) -> Data
     months = (
         typed.where(calendar.holds(F.col("date")))
         .groupBy(*APPLICATION, month_start("date").alias("month"), "subcategory")
-        .agg(total(positive("deposits")).alias("revenue"), total(positive("withdrawals")).alias("debits"))
+        .agg(
+            total(positive("deposits")).alias("revenue"),
+            total(positive("withdrawals")).alias("debits"),
+        )
         .groupBy(*APPLICATION, "month")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("debits").alias("debits"), top_spend.alias("top"))
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("debits").alias("debits"),
+            top_spend.alias("top"),
+        )
         .withColumn("until", F.coalesce(_month_before_next(), "month"))
     )
     is_active = F.col("months_later") == 0
@@ -246,7 +255,8 @@ def month_end_metrics_history(typed: DataFrame, calendar: Calendar = Calendar())
         }
     )
     _, smart_revenue = revenue_estimates(F.col("revenue_total"), F.col("most_recent_balance"))
-    return running.withColumn("month", F.explode(months_from_to(F.col("since"), F.col("until")))).select(
+    each_month = F.explode(months_from_to(F.col("since"), F.col("until")))
+    return running.withColumn("month", each_month).select(
         *APPLICATION,
         F.last_day("month").alias("as_of"),
         *sums,

@@ -23,12 +23,9 @@ def recurring_payments(typed: DataFrame) -> DataFrame:
     """Regular obligations: counterparties that an account pays weekly, biweekly or monthly."""
     payee = [*APPLICATION, "account_number", "counterparty"]
     by_date = Window.partitionBy(payee).orderBy("date")
-    cadence = F.coalesce(
-        *(
-            F.when(F.count_if(F.col("gap").between(*days)) >= F.count("gap") * MIN_FITTING_SHARE, name)
-            for name, days in CADENCES.items()
-        )
-    )
+    fitting = {name: F.count_if(F.col("gap").between(*days)) for name, days in CADENCES.items()}
+    enough = F.count("gap") * MIN_FITTING_SHARE
+    cadence = F.coalesce(*(F.when(gaps >= enough, name) for name, gaps in fitting.items()))
     # One amount per payment day, so the list is bounded by the calendar.
     lower_median = F.expr("sort_array(collect_list(amount))[int((count(*) - 1) div 2)]")
     return (
@@ -91,7 +88,9 @@ def revenue_net_of_transfers(typed: DataFrame) -> DataFrame:
     # Other rows collapse into one per application, which keeps those without revenue in the result.
     is_deposit = F.col("deposits") > 0
     received = (
-        typed.withColumns({name: F.when(is_deposit, F.col(name)) for name in ("date", "account_number")})
+        typed.withColumns(
+            {name: F.when(is_deposit, F.col(name)) for name in ("date", "account_number")}
+        )
         .withColumn("amount", positive("deposits"))
         .groupBy(*movement, account)
         .agg(F.count("*").alias("copies"), F.sum("amount").alias("received"))

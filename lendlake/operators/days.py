@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from lendlake.functions.money import positive, to_cents, total
 from lendlake.schemas import ANCHOR, APPLICATION
 
-_ADDITIVE = ["revenue_cents", "debits_cents", "transaction_count", "balances_cents", "balance_count"]
+_ADDITIVE = [
+    "revenue_cents", "debits_cents", "transaction_count", "balances_cents", "balance_count"
+]
 
 
 def summarize_days(typed: DataFrame, by: Sequence[str]) -> DataFrame:

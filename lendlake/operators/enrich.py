@@ -64,7 +64,7 @@ def cast_statement_types(rows: DataFrame, carry: Sequence[str] = ()) -> DataFram
     types = {"date": to_day(F.col("date"))} | {n: to_money(F.col(n)) for n in MONEY_COLUMNS}
     return (
         rows.where(is_readable())
-        .select("seq", *STATEMENT_COLUMNS, *carry)
+        .selectExpr("seq", *STATEMENT_COLUMNS, *carry)
         .withColumns(types)
         .na.fill("")
         .withColumnRenamed("request_date_time", "request_datetime")
@@ -99,7 +99,8 @@ def statement_anchor(typed: DataFrame, anchors: DataFrame | None = None) -> Data
     Pass `anchors` to reuse a stored result of `login_anchors`.
     """
     anchors = login_anchors(typed) if anchors is None else anchors
-    return _with_salt(typed).join(anchors, ["login_id", "_salt"], "left").select(*typed.columns, ANCHOR)
+    anchored = _with_salt(typed).join(anchors, ["login_id", "_salt"], "left")
+    return anchored.selectExpr(*typed.columns, ANCHOR)
 
 
 def anchored_transactions(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def account_transactions(accounts: DataFrame, responses: DataFrame) -> DataFrame
 
     The account id is the registry's. The one in the body isn't trusted.
     """
-    entries = filter_ingestable_accounts(accounts).select("entry_no", "account_id", "account_number")
+    entries = filter_ingestable_accounts(accounts).select(
+        "entry_no", "account_id", "account_number"
+    )
     return flatten_statement_responses(responses.join(entries, "account_number")).select(
         F.struct("response_id", "entry_no", "position").alias("seq"),
         "fetched_at",
@@ -50,7 +52,9 @@ def account_outcomes(accounts: DataFrame, responses: DataFrame) -> DataFrame:
             F.sum("transaction_count").alias("transaction_count"),
         )
     )
-    entries = accounts.withColumn("fetched_number", F.when(is_ingestable(), F.col("account_number")))
+    entries = accounts.withColumn(
+        "fetched_number", F.when(is_ingestable(), F.col("account_number"))
+    )
     outcome = (
         F.when(~is_ingestable(), "skipped")
         .when(F.col("response_count") == 0, "not_fetched")

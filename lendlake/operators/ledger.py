@@ -91,7 +91,8 @@ def turnaround(events: DataFrame) -> DataFrame:
     """By month of sending: how far applications got, and exact percentiles of the wait to score."""
     events = usable_events(events)
     status, occurred_at = F.col("status"), F.col("occurred_at")
-    sent = events.where(status == SENT).groupBy(APPLICATION).agg(F.min(occurred_at).alias("sent_at"))
+    sendings = events.where(status == SENT)
+    sent = sendings.groupBy(APPLICATION).agg(F.min(occurred_at).alias("sent_at"))
     wait = whole_seconds(F.col("sent_at"), F.min(F.when(status == SCORED, occurred_at)))
     applications = (
         salted_join(events, sent, APPLICATION, row_id="event_id")
@@ -100,7 +101,7 @@ def turnaround(events: DataFrame) -> DataFrame:
         .agg(
             month_start(F.col("sent_at").cast("date")).alias("month"),
             wait.alias("wait"),
-            *(F.bool_or(status == stage).alias(stage.lower()) for stage in (SCORED, COMPLETED, FAILED)),
+            *(F.bool_or(status == end).alias(end.lower()) for end in (SCORED, COMPLETED, FAILED)),
         )
         .withColumn("tie", F.hash(*APPLICATION))
         .drop(*APPLICATION, "sent_at")

@@ -54,7 +54,7 @@ class Policy:
 
     @classmethod
     def load(cls, name: str, bands: DataFrame, tiers: DataFrame | None = None) -> Policy:
-        """Read one policy from the band table and, unless only scores are wanted, the tier table."""
+        """Read one policy from the policy tables. Scoring alone needs no tiers."""
         tier_rules = () if tiers is None else _load_rules(tiers, name, "tier_id")
         return cls(name, _load_rules(bands, name, "band_id"), tier_rules)
 

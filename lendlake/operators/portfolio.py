@@ -117,7 +117,7 @@ def decision_agreement(local: DataFrame, service: DataFrame) -> DataFrame:
 
 
 def portfolio_exposure(decisions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Approved credit by bank and tier, with subtotals. Only a customer's last application counts."""
+    """Approved credit by bank and tier, with subtotals, from each customer's last application."""
     latest_first = [F.desc(name) for name in _APPLICATION_ORDER]
     latest = first_rows(profiles, ["holder_email"], latest_first, 1, "_rank")
     groups = ["financial_institution", "risk_tier"]

@@ -115,8 +115,8 @@ def running_balance_breaks(typed: DataFrame) -> DataFrame:
         "seq", *statement, "date", "balance", change.alias("change")
     )
     expected = F.col("previous.balance") + F.col("change")
-    breaks = compare_with_previous(lines, statement, "seq", ["balance"], F.col("balance") != expected)
-    return breaks.select(
+    is_break = F.col("balance") != expected
+    return compare_with_previous(lines, statement, "seq", ["balance"], is_break).select(
         "seq",
         F.col("previous.seq").alias("previous_seq"),
         *APPLICATION,

@@ -26,9 +26,8 @@ def decision_reasons(scored: DataFrame, policy: Policy, top: int = 4) -> DataFra
         best = F.when(F.col("factor") == factor, score).otherwise(best)
     costly = factor_scores(scored).withColumn("points_lost", F.col("score") - best)
     worst_first = [F.desc("points_lost"), "factor"]
-    return first_rows(costly.where("points_lost > 0"), APPLICATION, worst_first, top, "rank").select(
-        *APPLICATION, "rank", "factor", "value", "label", "score", "points_lost"
-    )
+    reasons = first_rows(costly.where("points_lost > 0"), APPLICATION, worst_first, top, "rank")
+    return reasons.select(*APPLICATION, "rank", "factor", "value", "label", "score", "points_lost")
 
 
 def advance_affordability(

@@ -37,9 +37,13 @@ def risk_factors(metrics: DataFrame) -> DataFrame:
             "average_daily_balance_to_estimated_monthly_revenue": ratio(
                 average_balance * 12, annual_revenue
             ),
-            "debt_revenue_ratio": ratio(F.col("existing_debt_payments_consideration"), annual_revenue),
+            "debt_revenue_ratio": ratio(
+                F.col("existing_debt_payments_consideration"), annual_revenue
+            ),
             "change_in_estimated_bank_revenue_qoq": ratio(recent - prior, prior),
-            "current_balance_to_avg_balance_in_last_6_months": ratio(latest_balance, average_balance),
+            "current_balance_to_avg_balance_in_last_6_months": ratio(
+                latest_balance, average_balance
+            ),
             "monthly_burn": ratio(quarterly_burn, F.lit(3)),
             "runway_months": F.when(quarterly_burn > 0, ratio(latest_balance * 3, quarterly_burn)),
         }
@@ -104,7 +108,9 @@ def assign_credit_line(tiered: DataFrame) -> DataFrame:
                 "debt_remaining_capacity": greater(capacity - used, F.lit(0)),
             }
         )
-        .withColumn("credit_limit", lesser(F.col("debt_remaining_capacity"), F.col("debt_guardrail")))
+        .withColumn(
+            "credit_limit", lesser(F.col("debt_remaining_capacity"), F.col("debt_guardrail"))
+        )
         .withColumn("credit_approval_amount", credit_approval(F.col("credit_limit")))
     )
 
@@ -134,7 +140,10 @@ def capital_offer(tiered: DataFrame) -> DataFrame:
     maximum = _weekly_holdback() * F.col("length_multiplier_in_weeks")
     capped = lesser(F.col("capital_mca_approval_amount"), F.col("debt_guardrail"))
     return tiered.withColumns(
-        {"capital_max_approval_amount": maximum, "capital_mca_approval_amount": credit_approval(maximum)}
+        {
+            "capital_max_approval_amount": maximum,
+            "capital_mca_approval_amount": credit_approval(maximum),
+        }
     ).withColumn("capital_approval_amount", capped)
 
 

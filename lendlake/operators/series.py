@@ -34,7 +34,8 @@ class Calendar:
 def calendar_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per day of the calendar, with the parts that reports group by."""
     day = F.date_add(F.lit(calendar.first_day), F.col("id").cast("int"))
-    return spark.range(0, (calendar.last_day - calendar.first_day).days + 1, numPartitions=1).select(
+    length = (calendar.last_day - calendar.first_day).days + 1
+    return spark.range(length, numPartitions=1).select(
         day.alias("date_day"),
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
@@ -64,11 +65,11 @@ def timeline(days: DataFrame, calendar: Calendar, figures: Mapping[str, Column])
     period's first day and closes it after the last, which `opened` counts. A date that only marks
     such an edge has nothing but nulls to aggregate.
     """
-
-    def clipped(day: str) -> str:
-        return f"least(greatest({day}, DATE '{calendar.first_day}'), DATE '{calendar.last_day}' + 1)"
-
-    start, stop = clipped(f"{ANCHOR} - {calendar.series_days - 1:d}"), clipped(f"{ANCHOR} + 1")
+    first, beyond = f"DATE '{calendar.first_day}'", f"DATE '{calendar.last_day}' + 1"
+    start, stop = (
+        f"least(greatest({ANCHOR} + {shift:d}, {first}), {beyond})"
+        for shift in (1 - calendar.series_days, 1)
+    )
     measures = (name for name in days.columns if name not in (*APPLICATION, "date"))
     return (
         days.repartition(*APPLICATION)
@@ -85,7 +86,7 @@ def timeline(days: DataFrame, calendar: Calendar, figures: Mapping[str, Column])
 
 
 def application_date_range(points: DataFrame) -> DataFrame:
-    """Add to a timeline the `run_end` of each date's quiet days, and whether all are `in_series`."""
+    """Add to each date of a timeline the `run_end` before the next, and if they're `in_series`."""
     window = by_date()
     return points.withColumns(
         {

@@ -66,7 +66,9 @@ def decision_payloads(
 
 def unpack_payloads(requests: DataFrame) -> DataFrame:
     """Each `payload` with its members as columns: what the service will see."""
-    data = {"request_id": "string", "email": "string", **REQUEST_METRICS, "years_in_business": "string"}
+    data = {
+        "request_id": "string", "email": "string", **REQUEST_METRICS, "years_in_business": "string"
+    }
     schema = (
         f"data {_struct_of(data)}, "
         "metadata struct<entity_id string>, control struct<execution_mode string>"
@@ -102,7 +104,9 @@ def unexpected_replies(replies: DataFrame) -> DataFrame:
 
 def _with_decision_fields(replies: DataFrame) -> DataFrame:
     # A field declared as text would accept any JSON value. A variant remembers which it was.
-    declared = {name: "variant" if kind == "string" else kind for name, kind in DECISION_FIELDS.items()}
+    declared = {
+        name: "variant" if kind == "string" else kind for name, kind in DECISION_FIELDS.items()
+    }
     fields = [
         f"if(schema_of_variant(data.{name}) = 'STRING', string(data.{name}), NULL) AS {name}"
         if kind == "variant"
@@ -192,7 +196,7 @@ def match_answers(sent: DataFrame, answers: DataFrame, within_seconds: int = 60)
         ),
         allowMissingColumns=True,
     )
-    answer = F.when(F.col("reply_id").isNotNull(), F.struct(F.col("sent_at").alias("at"), "reply_id"))
+    answer = F.expr("nvl2(reply_id, struct(sent_at AS at, reply_id), NULL)")
     from_now_on = Window.partitionBy(*APPLICATION, "slot").orderBy(F.desc("sent_at"))
     in_time = F.expr(f"next.at <= sent_at + interval {within_seconds:d} seconds")
     next_answers = (

@@ -4,7 +4,6 @@ Spark partitions and shuffles the edges; a task only ever works on a bounded sha
 pass is staged, so a lost executor costs one pass and plans don't grow.
 """
 
-import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -66,8 +65,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
         # Rebalancing brings a node's edges together, but splits those of a hub over several tasks.
         ranked = edges.select("src", "dst").hint("rebalance", "dst").withColumns(ranks)
-        stars = staged(ranked.mapInArrow(_contract, "node string, root string, rank bigint"), "stars")
-        labels = stars.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("component"))
+        stars = ranked.mapInArrow(_contract, "node string, root string, rank bigint")
+        stars = staged(stars, "stars")
+        labels = stars.groupBy("node").agg(F.expr("min(struct(rank, root)).root AS component"))
         levels.append(labels)
         links = lookup_join(stars, labels, ["node"]).where("root != component")
         edges = staged(links.selectExpr("root AS src", "component AS dst").distinct(), "links")
@@ -113,14 +113,27 @@ def _cycles_in(edges: pa.Table) -> pa.Table:
         if len(members) > 1:
             nodes += members
             components += [leader] * len(members)
-    return pa.table({"node": pa.array(nodes, pa.string()), "component": pa.array(components, pa.string())})
+    return pa.table(
+        [nodes, components], schema=pa.schema({"node": pa.string(), "component": pa.string()})
+    )
+
+
+def _cycles_of_small_islands(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Islands are searched in packs, as there can be millions with just a few edges."""
+    packs = edges.sparkSession.sparkContext.defaultParallelism + edge_count // MAX_TASK_EDGES
+    return (
+        edges.withColumn("pack", F.pmod(F.xxhash64("island"), F.lit(packs)))
+        .groupBy("pack")
+        .applyInArrow(_cycles_in, "node string, component string")
+    )
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop edges that start where nothing arrives, or end where nothing leaves."""
     entered = edges.selectExpr("dst AS src").distinct()
     left = edges.selectExpr("src AS dst").distinct()
-    return lookup_join(lookup_join(edges, entered, ["src"], "left_semi"), left, ["dst"], "left_semi")
+    fed = lookup_join(edges, entered, ["src"], "left_semi")
+    return lookup_join(fed, left, ["dst"], "left_semi")
 
 
 def _reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -153,16 +166,18 @@ def _split_at_pivots(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
     pivots = edges.groupBy("island").agg(pivot.alias("node"), pivot.alias("pivot")).drop("island")
     edges = edges.select("src", "dst")
     downstream = _reachable(pivots, edges).toDF("node", "after")
-    upstream = _reachable(pivots, edges.selectExpr("dst AS src", "src AS dst")).toDF("node", "before")
+    reversed_edges = edges.selectExpr("dst AS src", "src AS dst")
+    upstream = _reachable(pivots, reversed_edges).toDF("node", "before")
     sides = downstream.join(upstream, "node", "full")
 
-    others = sides.where("after = before AND node != after").selectExpr("node", "after AS component")
-    members = others.union(others.selectExpr("component", "component AS same").distinct())
+    # A pivot is a member only if its component holds other nodes too.
+    others = sides.where("after = before AND node != after")
+    members = others.select("node", "after").union(others.select("before", "after").distinct())
     for end in ("src", "dst"):
         side = sides.selectExpr(f"node AS {end}", f"struct(after, before) AS {end}_side")
         edges = lookup_join(edges, side, [end], "left")
-    in_component = F.expr("(src_side.after = src_side.before) IS TRUE")
-    return members, edges.where(F.expr("src_side <=> dst_side") & ~in_component).select("src", "dst")
+    rest = edges.where("src_side <=> dst_side AND (src_side.after = src_side.before) IS NOT TRUE")
+    return members.toDF("node", "component"), rest.select("src", "dst")
 
 
 def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -172,7 +187,6 @@ def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
     Islands that are counted and found small are searched inside tasks. Larger ones are broken up
     with joins, and their pieces go through the same steps again.
     """
-    spark = edges.sparkSession
     edges = staged(edges.select("src", "dst").where("src != dst").distinct(), "edges")
     found = []
     for seed in count():
@@ -182,9 +196,7 @@ def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
         placed = staged(lookup_join(placed, sizes, ["island"]), "islands")
         counts = dict(placed.groupBy("is_small").count().collect())
 
-        groups = spark.sparkContext.defaultParallelism + math.ceil(counts.get(True, 0) / max_task_edges)
-        small = placed.where("is_small").withColumn("group", F.pmod(F.xxhash64("island"), F.lit(groups)))
-        found.append(small.groupBy("group").applyInArrow(_cycles_in, "node string, component string"))
+        found.append(_cycles_of_small_islands(placed.where("is_small"), counts.get(True, 0)))
         if False not in counts:
             break
         large = staged(_without_dead_ends(placed.where("NOT is_small")), "large-islands")

@@ -47,7 +47,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(
-    lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_id: str = "seq"
+    lines: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "seq",
 ) -> DataFrame:
     """Equi-join the lines of a stored table to a lookup, dealing hot keys out over all tasks.
 

@@ -35,7 +35,9 @@ def flag_valid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_statements_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested customer's transactions over all accounts, without repeats."""
     inputs = Inputs(spark, data_dir)
-    return accounts.combined_statements_by_email(inputs.lookups(), inputs.accounts(), inputs.files())
+    return accounts.combined_statements_by_email(
+        inputs.lookups(), inputs.accounts(), inputs.files()
+    )
 
 
 def unresolved_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def stored_metrics(lake: Lake) -> DataFrame:
 
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable transaction, typed and flagged, with its login's latest date."""
-    return marts.write_enriched(Lake.scratch(spark), Inputs(spark, data_dir).bronze())
+    return marts.refresh_enriched(Lake.scratch(spark), Inputs(spark, data_dir).bronze())
 
 
 def period_flags(spark: SparkSession, data_dir: str) -> DataFrame:

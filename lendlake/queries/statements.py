@@ -25,7 +25,9 @@ def normalize_statement_headers(spark: SparkSession, data_dir: str) -> DataFrame
 def standardize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the statement files with a signed amount and a credit or debit type."""
     lines = amounts.standardize_transactions(Inputs(spark, data_dir).files())
-    return lines.select("file_name", "record_no", "date", "description", "amount", "type", "balance")
+    return lines.select(
+        "file_name", "record_no", "date", "description", "amount", "type", "balance"
+    )
 
 
 def flatten_statement_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,9 @@ def advance_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     days = staged(inputs.days(), "days")
     decisions = scorecard.decide(credit_metrics(days), inputs.policy())
-    offers = staged(decisions.select(*APPLICATION, "card_approval_amount", "card_term_days"), "offers")
+    offers = staged(
+        decisions.select(*APPLICATION, "card_approval_amount", "card_term_days"), "offers"
+    )
     return decimals_to_doubles(review.advance_affordability(days, offers))
 
 

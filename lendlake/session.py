@@ -22,4 +22,5 @@ SETTINGS = {
 
 def build_session(name: str = "lendlake", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Master and sizing are left to the caller."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
+    settings = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

@@ -118,7 +118,9 @@ class Table:
     def _writes_with(self, suffix: str) -> list[_Write]:
         paths = matching_paths(self.spark, f"{self.path}/*{suffix}")
         names = (_WRITE_NAME.fullmatch(p.removesuffix(suffix).rpartition("/")[2]) for p in paths)
-        return sorted(_Write(int(name[1]), name[2], name[3] or "", name[0]) for name in names if name)
+        return sorted(
+            _Write(int(name[1]), name[2], name[3] or "", name[0]) for name in names if name
+        )
 
     def _finished(self) -> list[_Write]:
         return self._writes_with("/_SUCCESS")

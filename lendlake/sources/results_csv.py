@@ -45,7 +45,9 @@ class ResultsExport:
         return rows.drop("bucket")
 
 
-def export_results_csv(results: DataFrame, folder: str, buckets: int | None = None) -> ResultsExport:
+def export_results_csv(
+    results: DataFrame, folder: str, buckets: int | None = None
+) -> ResultsExport:
     """Write results to a new folder, by default in one bucket per core of the cluster."""
     buckets = buckets or results.sparkSession.sparkContext.defaultParallelism
     export = ResultsExport(folder, results.schema, buckets)

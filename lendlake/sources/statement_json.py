@@ -64,16 +64,16 @@ def _records(replies: DataFrame, objects: Column, columns: list[str]) -> DataFra
     complete = F.when(json_text.is_json("body"), objects)
     lines = (
         with_computed_once(replies.where(_succeeded()), _objects=complete)
-        .withColumn("_first_keys", F.map_keys(F.get("_objects", 0)))
-        .withColumn("_first_layout", layout(F.col("_first_keys")))
+        .withColumn("_keys", F.map_keys(F.get("_objects", 0)))
+        .withColumn("_layout", layout(F.col("_keys")))
         .select("*", F.posexplode("_objects").alias("position", "_object"))
         .withColumn("position", F.col("position") + 1)
     )
     # The objects of one reply nearly always have the same keys, and so share the first's layout.
     keys = F.map_keys("_object")
-    own_layout = F.when(keys == F.col("_first_keys"), F.col("_first_layout")).otherwise(layout(keys))
+    own_layout = F.when(keys == F.col("_keys"), F.col("_layout")).otherwise(layout(keys))
     records = with_computed_once(lines, layout=own_layout, values=F.map_values("_object"))
-    return records.drop("http_status", "body", "_objects", "_object", "_first_keys", "_first_layout")
+    return records.drop("http_status", "body", "_objects", "_object", "_keys", "_layout")
 
 
 def flatten_statement_responses(responses: DataFrame) -> DataFrame:
@@ -123,6 +123,6 @@ def feed_outcomes(feeds: DataFrame) -> DataFrame:
 
 def latest_usable_feeds(outcomes: DataFrame) -> DataFrame:
     """The `feed_id` of each customer's newest feed that holds transactions."""
-    usable = outcomes.where(F.col("outcome") == "ok").withColumn("holder", F.lower(or_empty("email")))
+    usable = outcomes.where("outcome = 'ok'").withColumn("holder", F.lower(or_empty("email")))
     newest = first_rows(usable, ["holder"], [F.desc("fetched_at"), F.desc("feed_id")], 1, "rank")
     return newest.select("feed_id")

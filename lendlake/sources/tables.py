@@ -19,4 +19,5 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return documents if 2 * documents.rdd.getNumPartitions() > cores else documents.repartition(cores)
+    is_spread = 2 * documents.rdd.getNumPartitions() > cores
+    return documents if is_spread else documents.repartition(cores)

@@ -36,7 +36,11 @@ def stream_ledger_status(lake: Lake, events: DataFrame, every: str | None = None
         changed = staged(changed, "ledger-changes")
         usable = changed.where("unusable_id IS NULL").drop("unusable_id")
         unusable = changed.where("unusable_id IS NOT NULL").selectExpr(
-            "event_id", *APPLICATION, "status", "updated_at AS occurred_at", "'unknown_status' AS reason"
+            "event_id",
+            *APPLICATION,
+            "status",
+            "updated_at AS occurred_at",
+            "'unknown_status' AS reason",
         )
         run_together(
             lake.spark,

@@ -32,8 +32,10 @@ def stream_credit_metrics(
     return start(lake, "credit_metrics", bronze, refresh, every)
 
 
-def stream_daily_cash_flow(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain money in and out per day, counting a transaction once however often it is fetched."""
+def stream_daily_cash_flow(
+    lake: Lake, bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Maintain money in and out per day, counting a refetched transaction once."""
     identity = F.struct(*TRANSACTION_KEY, "account_number", "withdrawals", "deposits", "balance")
     # The state keeps a 32-byte digest per transaction, instead of descriptions of any length.
     digest = F.unhex(F.sha2(F.to_json(identity), 256))

@@ -28,7 +28,9 @@ def stream_ingest_statements(
     return start(lake, "ingest", responses, ingest, every)
 
 
-def incremental_transform(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def incremental_transform(
+    lake: Lake, bronze: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Merge bronze files into silver and the ledger as they land.
 
     Loads must arrive whole and in order, as the merge keeps the first load of each key. It doesn't

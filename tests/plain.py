@@ -35,7 +35,9 @@ def csv_lines(content: str | None) -> Iterator[dict]:
     header, records = csv_table(content)
     for record_no, record in enumerate(records, 1):
         values = dict(zip(map(normalized, header), record))
-        yield {"record_no": record_no} | {name: values.get(name) or None for name in STATEMENT_COLUMNS}
+        yield {"record_no": record_no} | {
+            name: values.get(name) or None for name in STATEMENT_COLUMNS
+        }
 
 
 def decoded(content_base64: str | None) -> str | None:
@@ -65,7 +67,9 @@ def _objects(holder: object, key: str) -> list[dict]:
 
 def response_lines(response: dict) -> Iterator[dict]:
     body = parsed_json(response["body"]) if response["http_status"] == 200 else None
-    objects = [o for statement in _objects(body, "Statements") for o in _objects(statement, "Transactions")]
+    objects = [
+        o for statement in _objects(body, "Statements") for o in _objects(statement, "Transactions")
+    ]
     for position, members in enumerate(objects, 1):
         line = _json_line(position, members, [*STATEMENT_COLUMNS, "amount", "type"])
         amount = float(line["amount"]) if isinstance(line["amount"], Number) else None

@@ -33,7 +33,8 @@ SCHEMAS = {
         feed_id bigint, email string, fetched_at timestamp_ntz, http_status int, body string""",
     "statement_bundles": """
         bundle_id bigint, email string, statements array<struct<
-            account_number string, account_type string, file_name string, content_base64 string>>""",
+            account_number string, account_type string, file_name string, content_base64 string
+        >>""",
     "bank_accounts": """
         entry_no bigint, account_id string, account_number string, account_type string,
         balance struct<current double>, holder struct<name string, email string>,

@@ -92,7 +92,9 @@ class Bank:
 
 def test_combined_statements(spark, data):
     lookups, bank = data.rows("lookup_requests"), Bank(data)
-    holders = {row["lookup_key"].lower() for row in lookups if row["kind"] == "email" and row["lookup_key"]}
+    holders = {
+        row["lookup_key"].lower() for row in lookups if row["kind"] == "email" and row["lookup_key"]
+    }
     expected = [
         {"holder_email": holder, "position": position} | line
         for holder in holders
@@ -145,11 +147,15 @@ def encoded(content: bytes) -> str:
 def test_bundles_decode_to_what_was_exported_in_registry_order(spark, tmp_path):
     files = [(f"{n}.csv", f'Description\n"line, ""{n}""\r\né"\n') for n in range(5)]
     entries = [entry(10 - n, f"id{n}", str(n), "Ada@shop.example", f"{n}.csv") for n in range(5)]
-    exported = export_account_statements(frame("bank_accounts", entries), frame("statement_files", files))
+    exported = export_account_statements(
+        frame("bank_accounts", entries), frame("statement_files", files)
+    )
     bundles.write_bundles(exported, str(tmp_path / "out"), files_per_part=2)
 
     written = [json.loads(line) for (line,) in spark.read.text(str(tmp_path / "out")).collect()]
-    numbers = {part["Part"]: [file["AccountNumber"] for file in part["Statements"]] for part in written}
+    numbers = {
+        part["Part"]: [file["AccountNumber"] for file in part["Statements"]] for part in written
+    }
     assert numbers == {1: ["4", "3"], 2: ["2", "1"], 3: ["0"]}
     lines = bundles.decode_statement_bundles(bundles.read_bundles(spark, str(tmp_path / "out")))
     assert values_of(lines, "bundle_email", "file_name", "description") == [
@@ -158,14 +164,22 @@ def test_bundles_decode_to_what_was_exported_in_registry_order(spark, tmp_path):
 
 
 def test_landed_bundles_equal_those_of_the_base64_module(spark, landed):
-    expected = [line for bundle in landed.rows("statement_bundles") for line in plain.bundle_lines(bundle)]
+    expected = [
+        line for bundle in landed.rows("statement_bundles") for line in plain.bundle_lines(bundle)
+    ]
     assert_same_rows(statements.decode_statement_bundles(spark, landed.path), expected)
 
 
 def test_a_broken_file_is_set_aside_and_its_bundle_still_read():
     good = encoded(b"Date\nd1\n")
     # Deliberately corrupted: unpadded, with a stray sign, not UTF-8, and absent.
-    contents = [good.rstrip("="), f"!{good[1:]}", encoded(b"Date\n\xff\n"), None, f"{good[:4]}\r\n{good[4:]}"]
+    contents = [
+        good.rstrip("="),
+        f"!{good[1:]}",
+        encoded(b"Date\n\xff\n"),
+        None,
+        f"{good[:4]}\r\n{good[4:]}",
+    ]
     files = [None] + [{"file_name": "f.csv", "content_base64": content} for content in contents]
     downloads = frame("statement_bundles", [(1, "e", files), (2, "e", []), (3, "e", None)])
     assert values_of(bundles.decode_statement_bundles(downloads), "file_no", "date") == [(6, "d1")]
@@ -195,4 +209,6 @@ def test_missing_and_malformed_registry_documents_are_reported(spark, tmp_path):
     ]
     entries = registry.read_account_registry(documents)
     assert values_of(entries, "entry_no", "account_id") == [(1, "first"), (2, "second")]
-    assert registry.read_account_registry(registry.read_registry_documents(spark, paths[1:2])).isEmpty()
+    assert registry.read_account_registry(
+        registry.read_registry_documents(spark, paths[1:2])
+    ).isEmpty()

@@ -1,4 +1,4 @@
-"""Whole runs, checked by parsing the input in Python and giving those lines to the SQL definition."""
+"""Whole runs, checked against the SQL definition over lines that were parsed in Python."""
 
 import json
 
@@ -9,7 +9,15 @@ from lendlake.jobs import ad_hoc, analysis, marts
 from lendlake.queries import models
 from lendlake.schemas import TRANSACTION_KEY
 from tests import plain
-from tests.support import NOON, assert_same_rows, bronze, failing_writes_to, frame, rows_of, values_of
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    bronze,
+    failing_writes_to,
+    frame,
+    rows_of,
+    values_of,
+)
 
 
 def metrics_of(lines, own_data):
@@ -20,11 +28,15 @@ def metrics_of(lines, own_data):
 def test_metrics_of_an_upload(spark, landed, own_data):
     files = sorted(landed.rows("statement_files"), key=lambda file: file["file_name"])
     lines = [line for file in files for line in plain.csv_lines(file["content"])]
-    assert_same_rows(models.run_analysis_csv_upload(spark, landed.path), metrics_of(lines, own_data))
+    assert_same_rows(
+        models.run_analysis_csv_upload(spark, landed.path), metrics_of(lines, own_data)
+    )
 
 
 def test_metrics_of_the_newest_feeds(spark, landed, own_data):
-    feeds = sorted(landed.rows("transaction_feeds"), key=lambda feed: (feed["fetched_at"], feed["feed_id"]))
+    feeds = sorted(
+        landed.rows("transaction_feeds"), key=lambda feed: (feed["fetched_at"], feed["feed_id"])
+    )
     newest = {feed["email"].lower(): feed for feed in feeds if plain.feed_lines(feed)}
     lines = [line for feed in newest.values() for line in plain.feed_lines(feed)]
     lines.sort(key=lambda line: (line["feed_id"], line["position"]))
@@ -37,10 +49,14 @@ def test_metrics_after_yearly_runs(spark, landed, own_data):
     for year in sorted({response["fetched_at"].year for response in responses}):
         fetched = [response for response in responses if response["fetched_at"].year == year]
         for line in plain.ingested_lines(accounts, fetched):
-            if first_year.setdefault(tuple(line[name] or "" for name in TRANSACTION_KEY), year) == year:
+            if first_year.setdefault(
+                tuple(line[name] or "" for name in TRANSACTION_KEY), year
+            ) == year:
                 silver.append(line)
     silver.sort(key=lambda line: (line["response_id"], line["entry_no"], line["position"]))
-    assert_same_rows(models.scheduled_ingest_to_metrics(spark, landed.path), metrics_of(silver, own_data))
+    assert_same_rows(
+        models.scheduled_ingest_to_metrics(spark, landed.path), metrics_of(silver, own_data)
+    )
 
 
 def test_an_upload_fills_every_table_of_the_lake(spark, lake):
@@ -57,7 +73,11 @@ def test_an_upload_fills_every_table_of_the_lake(spark, lake):
 
 @pytest.mark.parametrize(
     ("contents", "complaint"),
-    [([], "no records"), (["Email,Request ID\n", None], "no records"), (["Email\nada\n"], "no request_id")],
+    [
+        ([], "no records"),
+        (["Email,Request ID\n", None], "no records"),
+        (["Email\nada\n"], "no request_id"),
+    ],
 )
 def test_an_unusable_upload_is_refused(lake, contents, complaint):
     files = frame("statement_files", [(str(n), content) for n, content in enumerate(contents)])
@@ -76,7 +96,9 @@ def test_feeds_without_rows_are_reported_and_refused(lake):
 
 def test_models_wait_for_the_merge_and_a_repeated_run_completes_it(lake):
     body = json.dumps({"Statements": [{"Transactions": [{"Date": "2024-05-01", "Deposits": "5"}]}]})
-    inputs = frame("bank_accounts", [(1, "id", "1")]), frame("statement_responses", [(1, "1", NOON, 200, body)])
+    inputs = frame("bank_accounts", [(1, "id", "1")]), frame(
+        "statement_responses", [(1, "1", NOON, 200, body)]
+    )
     with failing_writes_to(lake.silver), pytest.raises(OSError):
         analysis.scheduled_run(lake, *inputs, "monday")
     assert not marts.stored_marts(lake)

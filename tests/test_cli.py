@@ -5,7 +5,9 @@ from tests.support import values_of
 
 
 def test_from_a_folder_of_statements_to_decisions(lake, landed, tmp_path, capsys):
-    (tmp_path / "may.csv").write_text("Email,Request ID,Date,Deposits,Balance\nada,R1,2030-05-01,900,900\n")
+    (tmp_path / "may.csv").write_text(
+        "Email,Request ID,Date,Deposits,Balance\nada,R1,2030-05-01,900,900\n"
+    )
     options = ["--lake", lake.root, "--last-day", "2030-12-31", "--series-days", "7"]
     assert main(["analyze-csv", "--folder", str(tmp_path), *options]) == 0
     assert main(["decide-pending", "--data", landed.path, *options]) == 0
@@ -18,7 +20,9 @@ def test_from_a_folder_of_statements_to_decisions(lake, landed, tmp_path, capsys
 
 def test_a_query_writes_its_result(spark, landed, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["query", "--name", "pending_applications", "--data", landed.path, "--output", output]) == 0
+    assert main(
+        ["query", "--name", "pending_applications", "--data", landed.path, "--output", output]
+    ) == 0
     assert spark.read.parquet(output).count() == len(landed.defined("pending_applications"))
 
 

@@ -8,7 +8,9 @@ from lendlake.cli import available_queries
 from tests.support import assert_same_rows
 
 QUERIES = available_queries()
-SQL_FILES = {file.name.removesuffix(".sql") for file in (files("lendlake.queries") / "sql").iterdir()}
+SQL_FILES = {
+    file.name.removesuffix(".sql") for file in (files("lendlake.queries") / "sql").iterdir()
+}
 DEFINITION_OF = {name: name for name in sorted(SQL_FILES & set(QUERIES))} | {
     "incremental_transform": "transform_statements_merge",
     "stream_credit_metrics": "credit_metrics",

@@ -34,7 +34,9 @@ def typed(landed):
 def few_metrics(spark):
     """Three applications to train on, and one held out. None of them has a balance."""
     lines = [{"request_id": request, "deposits": "100"} for request in ("R1", "R2", "R3", "RA")]
-    return staged(credit_metrics(application_days(anchored_transactions(bronze(*lines)))), "metrics")
+    return staged(
+        credit_metrics(application_days(anchored_transactions(bronze(*lines)))), "metrics"
+    )
 
 
 def only(rows, split):
@@ -52,7 +54,9 @@ def test_quantiles_lie_near_their_ranks(spark, landed, typed):
     for group in groups:
         exact = sorted(amounts[group["financial_institution"], group["direction"]])
         count, slack = len(exact), 0.002 * len(exact) + 1
-        assert (group["amount_count"], group["min_amount"], group["max_amount"]) == (count, exact[0], exact[-1])
+        assert (group["amount_count"], group["min_amount"], group["max_amount"]) == (
+            count, exact[0], exact[-1]
+        )
         for percent in (50, 90, 99):
             estimate = group[f"p{percent}"]
             first, last = bisect_left(exact, estimate) + 1, bisect_right(exact, estimate)
@@ -83,7 +87,8 @@ def test_subcategories_beat_going_by_the_first_word(landed, inputs, lake):
         by_word[word_of[row["seq"]]][row["label"]] += 1
 
     baseline = statistics.mean(
-        row["label"] == by_word.get(word_of[row["seq"]], overall).most_common(1)[0][0] for row in test
+        row["label"] == by_word.get(word_of[row["seq"]], overall).most_common(1)[0][0]
+        for row in test
     )
     accuracy = statistics.mean(row["label"] == row["predicted"] for row in test)
     assert accuracy > baseline
@@ -98,17 +103,28 @@ def test_subcategories_beat_going_by_the_first_word(landed, inputs, lake):
 def test_held_out_labels_are_never_learned(lake, train_label, predicted):
     rows = bronze(
         {"description": "LEASE", "subcategory": train_label, "amount": float("inf")},
-        {"description": "PETROL", "subcategory": "fuel", "request_id": "RA", "amount": float("nan")},
+        {
+            "description": "PETROL",
+            "subcategory": "fuel",
+            "request_id": "RA",
+            "amount": float("nan"),
+        },
         {"request_id": None},
     )
-    assert values_of(categories.categorize_transactions(lake, rows), "predicted") == 3 * [(predicted,)]
+    assert values_of(categories.categorize_transactions(lake, rows), "predicted") == 3 * [
+        (predicted,)
+    ]
 
 
 def test_limits_beat_guessing_the_median(inputs, lake):
-    rows = rows_of(limits.learn_service_decisions(lake, inputs.metrics(), latest_decisions(inputs.replies())))
+    rows = rows_of(
+        limits.learn_service_decisions(lake, inputs.metrics(), latest_decisions(inputs.replies()))
+    )
     median = statistics.median(row["service_limit"] for row in only(rows, "train"))
     test = only(rows, "test")
-    error = statistics.mean(abs(log1p(row["predicted_limit"]) - log1p(row["service_limit"])) for row in test)
+    error = statistics.mean(
+        abs(log1p(row["predicted_limit"]) - log1p(row["service_limit"])) for row in test
+    )
     baseline = statistics.mean(abs(log1p(median) - log1p(row["service_limit"])) for row in test)
     assert error <= 0.75 * baseline
     assert all(isfinite(row["predicted_limit"]) and row["predicted_limit"] >= 0 for row in rows)
@@ -131,7 +147,9 @@ def test_forecasts_hold_up_against_repeating_the_last_month(inputs, lake, typed)
 
     def revenue(row, after, until):
         history = histories[row["email"], row["request_id"]]
-        return float(sum(m for day, m in history if after < (day - row["cutoff_date"]).days <= until))
+        return float(
+            sum(m for day, m in history if after < (day - row["cutoff_date"]).days <= until)
+        )
 
     rows = rows_of(forecast.forecast_revenue(lake, inputs.typed()))
     assert len(rows) == sum((max(h)[0] - min(h)[0]).days >= 120 for h in histories.values())
@@ -139,8 +157,12 @@ def test_forecasts_hold_up_against_repeating_the_last_month(inputs, lake, typed)
     assert all(isfinite(row["forecast_revenue"]) and row["forecast_revenue"] >= 0 for row in rows)
 
     test = only(rows, "test")
-    error = statistics.mean(abs(sqrt(row["backtest_revenue"]) - sqrt(row["actual_revenue"])) for row in test)
-    baseline = statistics.mean(abs(sqrt(revenue(row, -30, 0)) - sqrt(row["actual_revenue"])) for row in test)
+    error = statistics.mean(
+        abs(sqrt(row["backtest_revenue"]) - sqrt(row["actual_revenue"])) for row in test
+    )
+    baseline = statistics.mean(
+        abs(sqrt(revenue(row, -30, 0)) - sqrt(row["actual_revenue"])) for row in test
+    )
     # A few dozen held-out applications can't separate the two reliably.
     assert error < baseline * (1 if len(test) >= 300 else 1.25)
     reported = values_of(lake.report(forecast.NAME).read(), "error", "baseline_error")
@@ -160,7 +182,9 @@ def test_the_back_test_sees_nothing_after_the_cutoff(spark):
 
 
 def test_segments_are_tighter_than_cuts_by_size(inputs, lake):
-    table = np.array(values_of(segments.cash_flow_segments(lake, inputs.metrics()), *segments.TRAITS, "segment"))
+    table = np.array(
+        values_of(segments.cash_flow_segments(lake, inputs.metrics()), *segments.TRAITS, "segment")
+    )
     points, segment = table[:, :3] / table[:, :3].std(axis=0), table[:, 3].astype(int)
     centres = np.array([points[segment == n].mean(axis=0) for n in range(5)])
     nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)

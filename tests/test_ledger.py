@@ -6,14 +6,21 @@ from tests.support import NOON, assert_same_rows, bronze_rows, frame, seconds_la
 
 
 def events(*rows):
-    return frame("status_events", [(n, email, None, status, seconds_later(s)) for n, email, status, s in rows])
+    return frame(
+        "status_events",
+        [(n, email, None, status, seconds_later(s)) for n, email, status, s in rows],
+    )
 
 
 def test_a_late_event_cannot_undo_a_newer_one(lake):
     lake.ledger.replace(frame("application_ledger", [(email, "", "PENDING") for email in "abc"]))
-    first = events((1, "a", "SCORED", 5), (2, "a", "SENT", 5), (3, "a", "failed", 9), (4, "A", "FAILED", 9))
+    first = events(
+        (1, "a", "SCORED", 5), (2, "a", "SENT", 5), (3, "a", "failed", 9), (4, "A", "FAILED", 9)
+    )
     update_ledger_status(lake, first)
-    update_ledger_status(lake, first.where("event_id > 2").union(events((5, "a", "FAILED", 1), (6, "b", "SENT", 1))))
+    update_ledger_status(
+        lake, first.where("event_id > 2").union(events((5, "a", "FAILED", 1), (6, "b", "SENT", 1)))
+    )
 
     assert values_of(lake.ledger.read(), "email", "status", "event_id") == [
         ("a", "SENT", 2),
@@ -29,7 +36,10 @@ def test_a_late_event_cannot_undo_a_newer_one(lake):
 def test_closing_twice_changes_nothing_and_strangers_are_set_aside(lake):
     lake.ledger.replace(frame("application_ledger", [(email, "R", "SENT") for email in "abc"]))
     calls = [("a", 500), ("a", 200), ("b", 200), ("b", 202), ("stranger", 200)]
-    rows = [(n, n, 0, email, "R", NOON, status, '{"data": {}}') for n, (email, status) in enumerate(calls)]
+    rows = [
+        (n, n, 0, email, "R", NOON, status, '{"data": {}}')
+        for n, (email, status) in enumerate(calls)
+    ]
     for _ in range(2):
         close_ledger(lake, frame("decision_responses", rows))
         statuses = values_of(lake.ledger.read(), "email", "status")
@@ -40,9 +50,20 @@ def test_closing_twice_changes_nothing_and_strangers_are_set_aside(lake):
 @pytest.mark.parametrize("query", [queries.ledger_turnaround, queries.pending_application_queue])
 def test_odd_events(spark, own_data, query):
     steps = [("SCORED", -1), ("SENT", 0.6), ("SENT", 2), ("FAILED", 0.6), ("sent", -5), (None, 0)]
-    rows = [(str(n), status, at) for n in range(11) for status, at in [*steps, ("SCORED", n // 2 + 1.5)]]
-    rows += [(None, "SENT", 0), ("", "PENDING", 0), ("3", "PENDING", 99), ("next month", "SENT", 3e6)]
-    own_data.land("status_events", 2 * [(n, e, None, s, seconds_later(at)) for n, (e, s, at) in enumerate(rows)])
-    own_data.land("application_ledger", [("", "", "FAILED"), ("é", "", "PENDING"), ("z", "", "PENDING")])
-    own_data.land("bronze_transactions", bronze_rows({"email": "3", "request_id": None}, {}, {"date": None}))
+    rows = [
+        (str(n), status, at) for n in range(11) for status, at in [*steps, ("SCORED", n // 2 + 1.5)]
+    ]
+    rows += [
+        (None, "SENT", 0), ("", "PENDING", 0), ("3", "PENDING", 99), ("next month", "SENT", 3e6)
+    ]
+    own_data.land(
+        "status_events",
+        2 * [(n, e, None, s, seconds_later(at)) for n, (e, s, at) in enumerate(rows)],
+    )
+    own_data.land(
+        "application_ledger", [("", "", "FAILED"), ("é", "", "PENDING"), ("z", "", "PENDING")]
+    )
+    own_data.land(
+        "bronze_transactions", bronze_rows({"email": "3", "request_id": None}, {}, {"date": None})
+    )
     assert_same_rows(query(spark, own_data.path), own_data.defined(query.__name__))

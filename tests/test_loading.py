@@ -34,7 +34,9 @@ def test_ingest_appends_and_reports_skipped_entries(lake):
     assert not lake.bronze.exists()
 
     for response_id in (2, 3):
-        ingest_statements(lake, accounts, response(response_id, "123", {"Date": "d", "Till No": "4"}))
+        ingest_statements(
+            lake, accounts, response(response_id, "123", {"Date": "d", "Till No": "4"})
+        )
     rows = rows_of(lake.bronze.read().select("account_id", "date", "extras"))
     assert rows == 2 * [{"account_id": "id-1", "date": "d", "extras": {"till_no": "4"}}]
     assert values_of(lake.report("skipped_accounts").read(), "entry_no") == [(2,), (3,)]
@@ -44,7 +46,9 @@ def test_overwrite_fills_extra_columns_by_type_and_resets_the_ledger(lake):
     lake.silver.replace(frame("old string", [("gone",)]))
     lake.ledger.replace(frame("application_ledger", [("b", "r2", "SENT"), ("z", "r9", "SENT")]))
     schema = "email string, request_id string, amount double, `memo.text` string, points int"
-    lake.bronze.append(frame(schema, [(None, "r1", float("nan"), "x", 1), ("b", "r2", None, None, None)]))
+    lake.bronze.append(
+        frame(schema, [(None, "r1", float("nan"), "x", 1), ("b", "r2", None, None, None)])
+    )
     transform.transform_statements(lake, "overwrite")
     assert values_of(lake.silver.read(), "*") == [("", "r1", 0, "x", 1), ("b", "r2", 0, "", 0)]
     assert values_of(lake.ledger.read(), "*") == [("", "r1", "PENDING"), ("b", "r2", "PENDING")]
@@ -89,7 +93,11 @@ def test_applying_a_correction_twice_changes_nothing(lake):
 
 @pytest.mark.parametrize(
     "query",
-    [loading.transform_statements_merge, loading.upsert_silver_corrections, loading.merge_loss_audit],
+    [
+        loading.transform_statements_merge,
+        loading.upsert_silver_corrections,
+        loading.merge_loss_audit,
+    ],
 )
 def test_odd_keys_across_loads(spark, own_data, query):
     lines = [
@@ -97,7 +105,11 @@ def test_odd_keys_across_loads(spark, own_data, query):
         {"batch_no": -1, "email": "", "description": None, "deposits": "2"},
         {"batch_no": -1, "description": "caf\N{LATIN SMALL LETTER E WITH ACUTE}"},
         {"batch_no": 9, "description": "cafe\N{COMBINING ACUTE ACCENT}"},
-        *({"batch_no": n, "date": None, "account_number": a} for n in (-1, 9) for a in ("1", "1", str(n))),
+        *(
+            {"batch_no": n, "date": None, "account_number": a}
+            for n in (-1, 9)
+            for a in ("1", "1", str(n))
+        ),
     ]
     own_data.land("bronze_transactions", bronze_rows(*lines))
     own_data.land("application_ledger", [("", "R1", "FAILED")])

@@ -22,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def line(application, day, deposits="", withdrawals="", balance="", **more):
     keys = dict.fromkeys(("email", "request_id", "login_id"), application)
-    return keys | {"date": day, "deposits": deposits, "withdrawals": withdrawals, "balance": balance} | more
+    return keys | {
+        "date": day, "deposits": deposits, "withdrawals": withdrawals, "balance": balance
+    } | more
 
 
 def days_of(*lines):
@@ -68,9 +70,13 @@ def test_metrics_of_the_worked_example():
 @pytest.mark.parametrize(("year_aware", "revenues"), [(False, (60, 460)), (True, (10, 410))])
 def test_series_of_the_worked_example(year_aware, revenues):
     daily = series.daily_transactions(days_of(*WORKED_EXAMPLE), year_aware=year_aware)
-    rows = values_of(daily, "email", "date", "revised_average_balance", "daily_revenue", "weekly_revenue")
+    rows = values_of(
+        daily, "email", "date", "revised_average_balance", "daily_revenue", "weekly_revenue"
+    )
     assert len(rows) == 3 * 365
-    assert [sum(row[0] == name and row[2] is None for row in rows) for name in "abc"] == [184, 364, 363]
+    assert [sum(row[0] == name and row[2] is None for row in rows) for name in "abc"] == [
+        184, 364, 363
+    ]
     assert ("a", date(2024, 2, 9), 317.5, *revenues) in rows
     assert ("a", date(2023, 11, 10), 120, None, None) in rows
 
@@ -82,7 +88,8 @@ def test_series_length_and_bounds_are_parameters():
         line("a", "2030-01-11", balance="3", login_id="other"),
     )
     calendar = series.Calendar(date(2030, 1, 2), date(2030, 1, 10), series_days=3)
-    assert values_of(series.daily_transactions(days, calendar), "date", "revised_average_balance") == [
+    daily = series.daily_transactions(days, calendar)
+    assert values_of(daily, "date", "revised_average_balance") == [
         (date(2030, 1, 2), None),
         (date(2030, 1, 3), 2),
         (date(2030, 1, 9), 2),
@@ -93,8 +100,12 @@ def test_series_length_and_bounds_are_parameters():
 
 def test_half_cents_round_away_from_zero():
     balances = {"up": ["1.00", "1.01"], "down": ["-1.00", "-1.01"], "big": ["999999999999.99"] * 3}
-    days = days_of(*(line(name, "2024-01-15", balance=b) for name, pair in balances.items() for b in pair))
-    assert values_of(credit_metrics(days), "average_daily_balance") == [(-1.01,), (1.01,), (999999999999.99,)]
+    days = days_of(
+        *(line(name, "2024-01-15", balance=b) for name, pair in balances.items() for b in pair)
+    )
+    assert values_of(credit_metrics(days), "average_daily_balance") == [
+        (-1.01,), (1.01,), (999999999999.99,)
+    ]
 
 
 def test_which_values_are_readable():
@@ -129,7 +140,9 @@ def test_markers_do_not_depend_on_the_time_zone(spark):
 
 def test_calendar_dimension(spark):
     days = values_of(series.calendar_dimension(spark), "date_day", "iso_week", "iso_weekday")
-    assert (len(days), days[0], days[-1]) == (1096, (date(2023, 1, 1), 52, 7), (date(2025, 12, 31), 1, 3))
+    assert (len(days), days[0], days[-1]) == (
+        1096, (date(2023, 1, 1), 52, 7), (date(2025, 12, 31), 1, 3)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -138,7 +151,9 @@ def tangled(spark, tmp_path_factory):
     pick = random.Random(7).choice
     anchors = ["1900-01-01", "2022-12-31", "2023-01-20", "2024-01-20", "2024-01-21", "2025-01-20"]
     anchors += ["2025-12-31", "2026-03-01", "2099-12-31"]
-    ages = [0, 0, 1, 2, 6, 7, 14, 21, 29, 30, 60, 89, 90, 91, 179, 180, 181, 364, 365, 366, 371, 730]
+    ages = [
+        0, 0, 1, 2, 6, 7, 14, 21, 29, 30, 60, 89, 90, 91, 179, 180, 181, 364, 365, 366, 371, 730
+    ]
     amounts = [None, "", "0.00", "-3.10", "0.01", "7.77", "1,200.05", "999999999.99"]
     lines = []
     for number in range(60):
@@ -147,13 +162,17 @@ def tangled(spark, tmp_path_factory):
             login = pick(logins)
             lines.append(
                 {
-                    "email": pick([f"{number}@shop.example"] * 8 + [f"{number}@SHOP.example", None]),
+                    "email": pick(
+                        [f"{number}@shop.example"] * 8 + [f"{number}@SHOP.example", None]
+                    ),
                     "login_id": login,
                     "account_number": pick(["1", "1", "2", "", None]),
                     "batch_no": pick([1, 2, 3]),
                     "date": str(date.fromisoformat(login) - timedelta(pick(ages))),
                     "description": pick([None, "Rent #12", " RENT\t#7", "rent\N{NO-BREAK SPACE}"]),
-                    "subcategory": pick([None, "rent", "Rent", "loan_payment", "credit_card_payment"]),
+                    "subcategory": pick(
+                        [None, "rent", "Rent", "loan_payment", "credit_card_payment"]
+                    ),
                     **{name: pick(amounts) for name in ("deposits", "withdrawals", "balance")},
                 }
             )

@@ -23,7 +23,9 @@ AS_IF_LARGE = {
 
 
 def test_a_lookup_on_a_hot_key_is_split(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id))")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha(string(id))"
+    )
     counts = rows.groupBy("key").count()
     eager = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -57,7 +59,9 @@ def test_a_hot_login_is_spread_evenly_for_its_anchor(spark):
         "id AS seq", "'one' AS login_id", "date_add(date '2024-01-01', int(id % 9)) AS date"
     )
     with settings(spark, AS_IF_LARGE):
-        tasks = enrich.statement_anchor(typed).groupBy(F.spark_partition_id(), enrich.ANCHOR).count().collect()
+        tasks = enrich.statement_anchor(typed).groupBy(
+            F.spark_partition_id(), enrich.ANCHOR
+        ).count().collect()
     assert {str(anchor) for _, anchor, _ in tasks} == {"2024-01-09"}
     assert max(count for _, _, count in tasks) < 600_000 / 4
 
@@ -72,7 +76,9 @@ def test_metrics_stay_in_the_jvm_and_read_few_columns(spark, landed):
 
 def test_numbering_across_sort_ranges(spark):
     pick = random.Random(3)
-    rows = sorted((pick.choice(["hot", "hot", "é", str(n)]), pick.getrandbits(60)) for n in range(500))
+    rows = sorted(
+        (pick.choice(["hot", "hot", "é", str(n)]), pick.getrandbits(60)) for n in range(500)
+    )
     members = defaultdict(list)
     for group, value in rows:
         members[group].append(value)
@@ -86,7 +92,10 @@ def test_numbering_across_sort_ranges(spark):
 
 def test_predecessors_are_found_across_blocks():
     pick = random.Random(4)
-    rows = [(pick.choice("aab"), seq, pick.choice([1, 2, None])) for seq in pick.sample(range(-300, 300), 250)]
+    rows = [
+        (pick.choice("aab"), seq, pick.choice([1, 2, None]))
+        for seq in pick.sample(range(-300, 300), 250)
+    ]
     changes = ordering.compare_with_previous(
         frame("name string, seq bigint, value int", rows),
         group=["name"],
@@ -141,13 +150,19 @@ def test_cycles_in_random_islands():
 
 def test_cycles_in_an_island_too_large_for_one_task():
     ring = [(f"r{n}", f"r{(n + 1) % 12}") for n in range(12)]
-    edges = [*ring, ("r0", "a"), ("a", "b"), ("b", "a"), ("b", "end"), ("start", "r3"), ("r4", "r4")]
-    found = groups_of(graph.strong_components(frame("src string, dst string", edges), max_task_edges=5))
+    edges = [
+        *ring, ("r0", "a"), ("a", "b"), ("b", "a"), ("b", "end"), ("start", "r3"), ("r4", "r4")
+    ]
+    found = groups_of(
+        graph.strong_components(frame("src string, dst string", edges), max_task_edges=5)
+    )
     assert found == mutually_reachable(edges)
 
 
 def test_intermediate_results_go_to_the_shared_folder_or_nowhere():
-    cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster = mock.Mock(
+        **{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None}
+    )
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert staging.new_folder(cluster, "days").startswith("hdfs:///shared/lendlake/days-")
     cluster.conf.get.return_value = None

@@ -30,7 +30,9 @@ USUAL_METRICS = {
 
 
 def metrics(*cases):
-    schema = "email string, request_id int, " + ", ".join(f"{name} double" for name in USUAL_METRICS)
+    schema = "email string, request_id int, " + ", ".join(
+        f"{name} double" for name in USUAL_METRICS
+    )
     return frame(schema, [USUAL_METRICS | {"request_id": n} | case for n, case in enumerate(cases)])
 
 
@@ -112,7 +114,9 @@ def test_offers():
     ],
 )
 def test_unusual_tier_terms(terms, expected):
-    decided = scorecard.decide(metrics({}), Policy.load("current", bands({}), tiers({"hi": 1.0}, terms, {})))
+    decided = scorecard.decide(
+        metrics({}), Policy.load("current", bands({}), tiers({"hi": 1.0}, terms, {}))
+    )
     amounts = [f"{offer}_approval_amount" for offer in ("credit", "card", "capital")]
     assert in_order(decided, "tier_id", "credit_limit", *amounts) == [(1, *expected)]
 
@@ -155,7 +159,9 @@ def test_underwriting_leaves_an_audit_trail(lake):
     assert (decision["policy"], decision["revenue_total"]) == ("trial", 9_000)
     assert decision["bands"]["monthly_burn"] == {"band_id": 0, "score": 1}
     assert decision["credit_approval_amount"] == 1_500
-    assert values_of(lake.report("policy_ranges").read(), "factor", "hi") == [("average_risk_score", 0)]
+    assert values_of(lake.report("policy_ranges").read(), "factor", "hi") == [
+        ("average_risk_score", 0)
+    ]
     assert values_of(lake.quarantine("transactions").read(), "deposits") == [("lots",)]
 
 

@@ -20,7 +20,9 @@ URL, KEY = "https://decisions.invalid/decide", "made-up-key"
 
 
 def replies(*bodies):
-    return frame("decision_responses", [(n, n, 0, None, "R", NOON, 200, b) for n, b in enumerate(bodies)])
+    return frame(
+        "decision_responses", [(n, n, 0, None, "R", NOON, 200, b) for n, b in enumerate(bodies)]
+    )
 
 
 def test_payloads_hold_the_metrics(spark, landed):
@@ -39,7 +41,8 @@ def test_payloads_hold_the_metrics(spark, landed):
 
 
 def test_missing_metrics_are_zero_and_unknown_ones_null():
-    schema = "email string, request_id string, revenue_total bigint, smart_revenue double, debits_total double"
+    schema = "email string, request_id string, "
+    schema += "revenue_total bigint, smart_revenue double, debits_total double"
     metrics = frame(schema, [('"é"\n🧾', "R", 5000, float("nan"), None)])
     ((payload,),) = values_of(service.decision_payloads(metrics), "payload")
     data = json.loads(payload)["data"]
@@ -69,8 +72,12 @@ def test_unexpected_bodies_are_flagged_and_set_aside_once(lake):
     bodies += ['[{"data": {}}]', '{"data": {"debt_used": 1}', '{"data": {"debt_used": 1}} junk']
     delivered_twice = replies(*bodies, '{"data": {}}').union(replies(*bodies))
     parsed = jobs.parse_replies(lake, delivered_twice)
-    assert values_of(parsed, "unexpected", "debt_used") == [(False, None)] + [(True, None)] * len(bodies)
-    assert values_of(lake.quarantine(jobs.REPLIES).read(), "reply_id", "body") == list(enumerate(bodies))
+    assert values_of(parsed, "unexpected", "debt_used") == [(False, None)] + [
+        (True, None)
+    ] * len(bodies)
+    assert values_of(lake.quarantine(jobs.REPLIES).read(), "reply_id", "body") == list(
+        enumerate(bodies)
+    )
 
 
 def test_how_calls_end():
@@ -88,7 +95,9 @@ def test_how_calls_end():
         for poll, status in enumerate(statuses)
     ]
     resolved = service.resolve_decision_calls(frame("decision_responses", rows * 2))
-    assert [row[1:] for row in values_of(resolved, "call_id", "outcome", "polls")] == list(calls.values())
+    assert [row[1:] for row in values_of(resolved, "call_id", "outcome", "polls")] == list(
+        calls.values()
+    )
 
 
 def test_report_formats():
@@ -101,12 +110,18 @@ def test_report_formats():
         "length_multiplier_in_weeks": 1200,
         "risk_tier": " Low ",
     }
-    parsed = service.parse_decision_responses(replies(json.dumps({"data": data}), '{"data": {}}', "{}"))
-    lines = values_of(report.decision_report(parsed), "reply_id", "line_no", "section", "metric", "value")
+    parsed = service.parse_decision_responses(
+        replies(json.dumps({"data": data}), '{"data": {}}', "{}")
+    )
+    lines = values_of(
+        report.decision_report(parsed), "reply_id", "line_no", "section", "metric", "value"
+    )
     shown = {(reply, metric): value for reply, _, _, metric, value in lines}
     filled = ["2.0", "1234.50%", "$-7.00", "1,234.50", "$1,234,567.89", "1200", " Low "]
     assert [shown[0, name] for name in data] == filled
-    assert [shown[1, name] for name in data] == ["N/A", "0.00%", "$0.00", "N/A", "$0.00", "0", "N/A"]
+    assert [shown[1, name] for name in data] == [
+        "N/A", "0.00%", "$0.00", "N/A", "$0.00", "0", "N/A"
+    ]
     assert len(lines) == 50
     assert lines[5] == (0, 6, "risk", "years_in_business", "More than 5 years")
     assert lines[13] == (0, 14, "approval", "credit_approval_amount", "$0.00")
@@ -147,9 +162,15 @@ def scripted_service(statuses_by_email):
 
 
 def test_dispatch_polls_lands_replies_and_resends_only_what_failed(lake):
-    scripts = {"at-once": [200], "polled": [202, None, 500, 200], "slow": [202] * 20, "down": [None]}
-    metrics = frame("email string, request_id string", [(email, "R") for email in [*scripts, "done"]])
-    lake.ledger.replace(frame("application_ledger", [("done", "R", "COMPLETED"), ("down", "R", "PENDING")]))
+    scripts = {
+        "at-once": [200], "polled": [202, None, 500, 200], "slow": [202] * 20, "down": [None]
+    }
+    metrics = frame(
+        "email string, request_id string", [(email, "R") for email in [*scripts, "done"]]
+    )
+    lake.ledger.replace(
+        frame("application_ledger", [("done", "R", "COMPLETED"), ("down", "R", "PENDING")])
+    )
     with failing_writes_to(lake.ledger), pytest.raises(OSError):
         jobs.dispatch_requests(lake, metrics, scripted_service(scripts))
 
@@ -172,7 +193,9 @@ def test_http_errors_become_replies():
     refusal = urllib.error.HTTPError(URL, 503, "busy", None, io.BytesIO(b"try later"))
     answer = mock.MagicMock()
     answer.__enter__.return_value = mock.Mock(status=200, read=lambda: "é".encode())
-    with mock.patch("urllib.request.urlopen", side_effect=[answer, refusal, TimeoutError()]) as urlopen:
+    with mock.patch(
+        "urllib.request.urlopen", side_effect=[answer, refusal, TimeoutError()]
+    ) as urlopen:
         outcomes = [http_transport(URL, {"X-Api-Key": KEY}, body, 1) for body in ("{}", None, None)]
     assert outcomes == [(200, "é"), (503, "try later"), (None, None)]
     assert [call.args[0].get_method() for call in urlopen.call_args_list] == ["POST", "GET", "GET"]

@@ -55,7 +55,9 @@ def contents(data):
 
 def test_records_equal_those_of_the_csv_module(spark, data):
     expected = [
-        {"file_name": name} | line for name, content in contents(data) for line in plain.csv_lines(content)
+        {"file_name": name} | line
+        for name, content in contents(data)
+        for line in plain.csv_lines(content)
     ]
     assert_same_rows(statements.read_statement_csvs(spark, data.path), expected)
 
@@ -87,7 +89,9 @@ def standardized(header, record):
     exact = dict(zip(header, record))
     loose = {name.strip().lower(): value for name, value in zip(header, record)}
     signs = {"deposits": 1, "credit": 1, "withdrawals": -1, "debit": -1}
-    text, sign = next(((loose[name], sign) for name, sign in signs.items() if loose.get(name)), ("0", 1))
+    text, sign = next(
+        ((loose[name], sign) for name, sign in signs.items() if loose.get(name)), ("0", 1)
+    )
     amount = money(text) and money(text) * sign
     kind = None if amount is None else ["debit", "credit"][amount > 0]
     return {
@@ -169,7 +173,11 @@ def test_rewriting_equals_the_csv_module(tables):
     texts = [plain.csv_text(table, quoting=quoting) for table, quoting in tables]
     files = frame("statement_files", [(str(n), text) for n, text in enumerate(texts)])
     expected = [
-        {"file_name": str(n), "content": plain.csv_text([header, *records]), "record_count": len(records)}
+        {
+            "file_name": str(n),
+            "content": plain.csv_text([header, *records]),
+            "record_count": len(records),
+        }
         for n, (header, records) in enumerate(map(plain.csv_table, texts))
     ]
     assert_same_rows(statement_csv.rewrite_statement_csvs(files), expected)

@@ -9,9 +9,11 @@ from tests.support import NOON, assert_same_rows, frame, rows_of, values_of
 
 # Made-up lists of transactions, many of them deliberately corrupted.
 ODD_LISTS = [
-    '[{"Date": "2024-01-15", "Amount": -100.00, "Balance": 4900.00}, {"Amount": 2E2, "Balance": -0}]',
+    '[{"Date": "2024-01-15", "Amount": -100.00, "Balance": 4900.00}]',
+    '[{"Amount": 2E2, "Balance": -0}]',
     '[{"Amount": "12.5", "Balance": "1,000.10", "Tag": "", "Email": null}]',
-    '[{"Description": "say \\"1\\": 2, \\\\", "Tag": "\\u00e9\\ud83e\\uddfe\\n[3]", "\\u0044ate": "d"}]',
+    '[{"Description": "say \\"1\\": 2, \\\\"}]',
+    '[{"Tag": "\\u00e9\\ud83e\\uddfe\\n[3]", "\\u0044ate": "d"}]',
     '[{"DATE": "first", "Date": "last", "Request Date\\/Time": "t", "Tag": "x", "TAG": null}]',
     '[ { "Balance" :\n 1.50 \r\n} , {} ]',
     '[{"Description": "' + 'x\\"9,' * 30_000 + '", "Balance": 123456789012345678901234567890.10}]',
@@ -32,8 +34,11 @@ ODD_LISTS = [
 ]
 ODD_FEEDS = [*ODD_LISTS, None, "", "<html>busy</html>", '[{"Date": "d"}] junk', '[{"Date": "d"}]]']
 ODD_RESPONSES = [
-    *(f'{{"Statements": [{{"AccountId": "foreign", "Transactions": {text}}}]}}' for text in ODD_LISTS),
-    '{"Statements": [{"Transactions": [{"Tag": "1"}]}, {}, null, {"Transactions": [{"Tag": "2"}]}]}',
+    *(
+        f'{{"Statements": [{{"AccountId": "foreign", "Transactions": {text}}}]}}'
+        for text in ODD_LISTS
+    ),
+    '{"Statements": [{"Transactions": [{"Tag": 1}]}, {}, null, {"Transactions": [{"Tag": 2}]}]}',
     '{"Statements": [5, {"Transactions": [{"Balance": 1.10}]}]}',
     '{"Statements": [{"Transactions": [{"Tag": "junk follows"}]}]}}',
     '{"Statements": {"Transactions": [{"Tag": "no list"}]}}',
@@ -58,8 +63,12 @@ def data(request, own_data, landed):
 
     own_data.land("transaction_feeds", replies(ODD_FEEDS))
     own_data.land("statement_responses", replies(ODD_RESPONSES))
-    unusual = [(-1, "joint", "0"), (-2, "", "0"), (-3, "id", None), (-4, "id", "down"), (-5, "id", "new")]
-    own_data.land("bank_accounts", unusual + [(n, f"id{n}", str(n)) for n in range(len(ODD_RESPONSES))])
+    unusual = [
+        (-1, "joint", "0"), (-2, "", "0"), (-3, "id", None), (-4, "id", "down"), (-5, "id", "new")
+    ]
+    own_data.land(
+        "bank_accounts", unusual + [(n, f"id{n}", str(n)) for n in range(len(ODD_RESPONSES))]
+    )
     return own_data
 
 
@@ -80,13 +89,17 @@ def test_responses_equal_those_of_the_json_module(spark, data):
 def test_batch_and_streaming_ingest(spark, data):
     expected = plain.ingested_lines(data.rows("bank_accounts"), data.rows("statement_responses"))
     assert_same_rows(loading.ingest_statements(spark, data.path), expected)
-    assert_same_rows(streams.stream_ingest_statements(spark, data.path).drop("fetched_at"), expected)
+    assert_same_rows(
+        streams.stream_ingest_statements(spark, data.path).drop("fetched_at"), expected
+    )
 
 
 def outcome_of(entry, responses):
     usable = entry["account_id"] and entry["account_number"]
     own = [r for r in responses if usable and r["account_number"] == entry["account_number"]]
-    good = [r for r in own if r["http_status"] == 200 and isinstance(plain.parsed_json(r["body"]), dict)]
+    good = [
+        r for r in own if r["http_status"] == 200 and isinstance(plain.parsed_json(r["body"]), dict)
+    ]
     lines = plain.ingested_lines([entry], own)
     stages = {"skipped": usable, "not_fetched": own, "failed": good, "empty": lines}
     return {name: entry[name] for name in ("entry_no", "account_id", "account_number")} | {
@@ -104,7 +117,9 @@ def test_account_outcomes(spark, data):
 
 
 def test_unlisted_keys_are_carried_along_as_written():
-    feeds = frame("transaction_feeds", [(1, "e", NOON, 200, '[{"Cheque No/Ref": 17.0, "Debit": null}]')])
+    feeds = frame(
+        "transaction_feeds", [(1, "e", NOON, 200, '[{"Cheque No/Ref": 17.0, "Debit": null}]')]
+    )
     (line,) = rows_of(statement_json.parse_transaction_feed(feeds))
     assert line["extras"] == {"cheque_no_ref": "17.0", "debit": None}
 
@@ -113,7 +128,9 @@ def test_feed_outcomes():
     bodies = [(503, "[{}]"), (None, None), (200, "[{"), (200, "{}"), (200, "[]"), (200, "[{}, {}]")]
     feeds = frame("transaction_feeds", [(n, "e", NOON, *reply) for n, reply in enumerate(bodies)])
     outcomes = values_of(statement_json.feed_outcomes(feeds), "feed_id", "outcome")
-    assert [outcome for _, outcome in outcomes] == 2 * ["failed"] + 2 * ["malformed"] + ["empty", "ok"]
+    assert [outcome for _, outcome in outcomes] == 2 * ["failed"] + 2 * ["malformed"] + [
+        "empty", "ok"
+    ]
 
 
 def test_the_union_of_all_channels_keeps_every_line(spark, landed):

@@ -1,5 +1,6 @@
 """Each stream gets its input in three deliveries, and fails once in the middle of the second."""
 
+import os
 import random
 
 import pytest
@@ -9,10 +10,18 @@ from lendlake.jobs import marts
 from lendlake.operators.service import match_answers
 from lendlake.queries.inputs import Inputs
 from lendlake.queries.loading import ingested_rows, silver_with_status
+from lendlake.schemas import BRONZE_SCHEMA
 from lendlake.sources.lake import Lake
-from lendlake.streaming import decisions, metrics, statements
+from lendlake.streaming import decisions, metrics, runtime, statements
 from tests import plain
-from tests.support import assert_same_rows, failing_writes_to, frame, seconds_later, values_of
+from tests.support import (
+    assert_same_rows,
+    bronze,
+    failing_writes_to,
+    frame,
+    seconds_later,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -27,7 +36,9 @@ def deliver(lake, own_data):
             for name, deliveries in tables.items():
                 own_data.land(name, deliveries[delivery])
             if delivery == 1:
-                with failing_writes_to(fails_at), pytest.raises(StreamingQueryException, match="outage"):
+                with failing_writes_to(fails_at), pytest.raises(
+                    StreamingQueryException, match="outage"
+                ):
                     start(lake).awaitTermination()
             start(Lake(lake.spark, lake.root)).awaitTermination()
 
@@ -43,7 +54,9 @@ def test_ingest(landed, own_data, inputs, lake, deliver):
     accounts, responses = landed.rows("bank_accounts"), landed.rows("statement_responses")
     own_data.land("bank_accounts", accounts)
     deliver(
-        lambda lake: statements.stream_ingest_statements(lake, inputs.response_stream(), inputs.accounts()),
+        lambda lake: statements.stream_ingest_statements(
+            lake, inputs.response_stream(), inputs.accounts()
+        ),
         lake.quarantine("statement_responses"),
         statement_responses=shuffled_thirds(responses),
     )
@@ -57,7 +70,9 @@ def test_ingest(landed, own_data, inputs, lake, deliver):
             "malformed": not isinstance(plain.parsed_json(response["body"]), dict),
             "failed": response["http_status"] != 200,
         }
-        reasons |= {response["response_id"]: reason for reason, applies in problems.items() if applies}
+        reasons |= {
+            response["response_id"]: reason for reason, applies in problems.items() if applies
+        }
     rejected = lake.quarantine("statement_responses").read()
     assert values_of(rejected, "response_id", "reason") == sorted(reasons.items())
 
@@ -67,7 +82,9 @@ def test_transform(landed, inputs, lake, deliver):
     rows = landed.rows("bronze_transactions")
     loads = sorted({row["batch_no"] for row in rows})
     deliver(
-        lambda lake: statements.incremental_transform(lake, inputs.bronze_stream(whole_backlog=True)),
+        lambda lake: statements.incremental_transform(
+            lake, inputs.bronze_stream(whole_backlog=True)
+        ),
         lake.ledger,
         bronze_transactions=[
             [row for row in rows if row["batch_no"] in delivered]
@@ -128,12 +145,29 @@ def test_ledger(landed, inputs, lake, deliver):
 
 def test_decision_matching(landed, inputs, lake, deliver):
     deliver(
-        lambda lake: decisions.stream_decision_matching(lake, inputs.event_stream(), inputs.reply_stream()),
+        lambda lake: decisions.stream_decision_matching(
+            lake, inputs.event_stream(), inputs.reply_stream()
+        ),
         decisions.matches_table(lake),
         status_events=shuffled_thirds(landed.rows("status_events")),
         decision_responses=shuffled_thirds(landed.rows("decision_responses")),
     )
-    assert_same_rows(decisions.matches_table(lake).read(), landed.defined("stream_decision_matching"))
+    assert_same_rows(
+        decisions.matches_table(lake).read(), landed.defined("stream_decision_matching")
+    )
+
+
+def test_a_stream_sees_partition_columns_and_old_files(spark, lake, tmp_path):
+    folder, seen = tmp_path / "landing", []
+    for batch_no in (1, 2):
+        bronze({"batch_no": batch_no}).write.partitionBy("batch_no").parquet(str(folder), "append")
+        for late_file in folder.glob("batch_no=2/*"):
+            os.utime(late_file, (10**9, 10**9))
+        stream = runtime.file_stream(spark, str(folder), BRONZE_SCHEMA)
+        runtime.start(
+            lake, "probe", stream, lambda batch, _: seen.extend(values_of(batch, "batch_no")), None
+        ).awaitTermination()
+    assert seen == [(1,), (2,)]
 
 
 def test_answers_at_the_edges_of_the_time_limit(spark):
