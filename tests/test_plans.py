@@ -69,7 +69,9 @@ def test_a_hot_login_is_spread_evenly_for_its_anchor(spark):
 def test_metrics_stay_in_the_jvm_and_read_few_columns(spark, landed):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = final_plan(Inputs(spark, landed.path).metrics())
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition|Generate", plan)
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+    # The timeline's edge markers are the only rows generated. The series itself is never built.
+    assert re.findall(r"Generate (\S+),", plan) == ["explode([0,1,-1])"]
     assert "description" not in plan
     assert plan.count("Exchange hashpartitioning(email") == 2
 
