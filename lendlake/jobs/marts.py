@@ -70,15 +70,9 @@ def write_metrics(lake: Lake, days: DataFrame, calendar: Calendar = Calendar())
     return mart(lake, METRICS).replace(decimals_to_doubles(credit_metrics(days, calendar)))
 
 
-def materialize_marts(
-    lake: Lake, silver: DataFrame | None = None, calendar: Calendar = Calendar()
-) -> dict[str, DataFrame]:
-    """Refresh all five tables in full, make them available to SQL, and return them.
-
-    Pass `silver` to use rows that are kept outside the lake.
-    """
-    spark = lake.spark
-    silver = stage_transactions(lake) if silver is None else silver
+def materialize_marts(lake: Lake, calendar: Calendar = Calendar()) -> dict[str, DataFrame]:
+    """Refresh all five tables in full from silver, make them available to SQL, and return them."""
+    spark, silver = lake.spark, stage_transactions(lake)
 
     def write_facts(anchored: DataFrame) -> None:
         days = staged(application_days(anchored), "days")

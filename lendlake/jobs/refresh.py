@@ -8,13 +8,14 @@ a login whose anchor it moves. Only these are recomputed, from their summaries.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.errors import InvalidInput
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.jobs.marts import METRICS, mart
 from lendlake.operators.days import merge_days, summarize_days
 from lendlake.operators.enrich import cast_statement_types, unreadable_rows
 from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.series import Calendar
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import lookup_join, prefiltered
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import ANCHOR, APPLICATION
 from lendlake.sources.lake import Lake
@@ -47,10 +48,13 @@ def refresh_metrics(
 ) -> DataFrame:
     """Add a load of bronze rows, and return the recomputed applications with their reasons.
 
-    Load numbers must rise. A repeated load isn't counted twice, so a failed refresh can be rerun.
+    The first load is all history so far, and load numbers must rise. A repeated load isn't counted
+    twice, so a failed refresh can be rerun.
     """
     tag = f"load-{load_no}"
     history, last_dates = lake.table("state/login_days"), lake.table("state/login_last_dates")
+    if mart(lake, METRICS).exists() and not history.exists():
+        raise InvalidInput("These metrics come from a full refresh, which keeps no day summaries")
     days = summarize_days(cast_statement_types(load), _LOGIN_USE)
     run_together(
         lake.spark,
@@ -62,6 +66,7 @@ def refresh_metrics(
     last_dates.append(added.agg(F.max("date").alias("date")), tag)
 
     affected = staged(_affected_logins(last_dates.read(), load_no), "affected")
-    their_days = merge_days(summaries.join(affected, _LOGIN_USE), [*APPLICATION, ANCHOR])
+    theirs = prefiltered(summaries, affected, APPLICATION).join(affected, _LOGIN_USE)
+    their_days = merge_days(theirs, [*APPLICATION, ANCHOR])
     mart(lake, METRICS).upsert(decimals_to_doubles(credit_metrics(their_days, calendar)), tag)
     return affected.select(*APPLICATION, "refresh_reason").distinct()

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.plans.joins import salted_join
+from lendlake.plans.joins import prefiltered, salted_join
+from lendlake.plans.sizes import with_known_size
 from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
 
 
 def merge_transactions(silver: DataFrame, load: DataFrame) -> DataFrame:
     """The rows that an insert-only merge adds: all those of the load whose key silver lacks."""
-    stored = silver.select(TRANSACTION_KEY).distinct()
-    return salted_join(load, stored, TRANSACTION_KEY, "left_anti")
+    stored = prefiltered(silver, load, APPLICATION).select(TRANSACTION_KEY).distinct()
+    return salted_join(load, with_known_size(stored, "stored-keys"), TRANSACTION_KEY, "left_anti")
 
 
 def pending_applications(rows: DataFrame) -> DataFrame:
@@ -21,17 +22,19 @@ def pending_applications(rows: DataFrame) -> DataFrame:
 
 def merge_ledger(ledger: DataFrame, load: DataFrame) -> DataFrame:
     """The ledger rows that a load adds. Applications that are already there keep their status."""
-    return pending_applications(load).join(ledger, APPLICATION, "left_anti")
+    pending = pending_applications(load)
+    return pending.join(prefiltered(ledger, pending, APPLICATION), APPLICATION, "left_anti")
 
 
 def _relanded_keys(loads: DataFrame) -> DataFrame:
     """The keys that occur in several loads, with the first of these as `kept_batch_no`."""
-    return (
+    relanded = (
         loads.groupBy(TRANSACTION_KEY)
         .agg(F.min("batch_no").alias("kept_batch_no"), F.max("batch_no").alias("last_batch_no"))
         .where(F.col("last_batch_no") > F.col("kept_batch_no"))
         .drop("last_batch_no")
     )
+    return with_known_size(relanded, "relanded-keys")
 
 
 def collapse_loads(loads: DataFrame) -> DataFrame:
@@ -53,8 +56,12 @@ def with_first_batch(load: DataFrame, history: DataFrame | None) -> DataFrame:
         return load.withColumn("first_batch_no", F.col("batch_no"))
     if "first_batch_no" not in history.columns:
         history = with_first_batch(history, None)
-    seen = F.coalesce("first_batch_no", "batch_no")
-    first_seen = history.groupBy(TRANSACTION_KEY).agg(F.min(seen).alias("first_batch_no"))
+    first_seen = (
+        prefiltered(history, load, APPLICATION)
+        .groupBy(TRANSACTION_KEY)
+        .agg(F.min(F.coalesce("first_batch_no", "batch_no")).alias("first_batch_no"))
+        .transform(with_known_size, "stored-keys")
+    )
     return salted_join(load, first_seen, TRANSACTION_KEY, "left").withColumn(
         "first_batch_no", F.least("first_batch_no", "batch_no")
     )

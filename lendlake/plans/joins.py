@@ -1,7 +1,6 @@
 """Joins of many rows to one row per key, where one key may hold a large share of the rows.
 
-In both joins the keys must have the same types on either side, and the lookup's columns come after
-those of the rows.
+Keys must have the same types on either side. A lookup's columns come after those of the rows.
 """
 
 from collections.abc import Sequence
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import quoted
+from lendlake.plans.sizes import fits_broadcast
 
 _KEY_HASH, _SALT = "_key_hash", "_salt"
 
@@ -17,6 +17,9 @@ _KEY_HASH, _SALT = "_key_hash", "_salt"
 _SAMPLE_FRACTION = 0.01
 _SALTED_KEYS = 100
 
+# The bit set of `prefiltered` has at most 2^21 words of 64 bits, whatever the size of the data.
+_FILTER_WORD_BITS = 21
+
 
 def _join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     joined = rows.join(lookup, on, how)
@@ -40,12 +43,6 @@ def lookup_join(
     return _join(rows, lookup, [_KEY_HASH, *keys], how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def salted_join(
     lines: DataFrame,
     lookup: DataFrame,
@@ -76,3 +73,19 @@ def salted_join(
     each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     on = [_KEY_HASH, _SALT, *keys]
     return _join(lines.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, each_salt), on, how)
+
+
+def prefiltered(history: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key may be in a load: all that are, and some that aren't.
+
+    The load's keys are hashed into a broadcast bit set of bounded size. The exact join that follows
+    then shuffles about as much as the load holds, rather than the whole table.
+    """
+    if fits_broadcast(history.select(*keys)):
+        return history
+    key_hash = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    words = load.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return history.join(F.broadcast(words), is_set, "left_semi")

@@ -55,7 +55,7 @@ class Inputs:
         return self._table("status_events")
 
     def replies(self) -> DataFrame:
-        return self._table("decision_responses")
+        return self._documents("decision_responses")
 
     def bands(self) -> DataFrame:
         return self._table("score_bands")

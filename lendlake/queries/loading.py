@@ -1,5 +1,7 @@
 """Loading the lake: responses into bronze, and bronze into silver and the ledger."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,19 @@ from lendlake.operators.ledger import with_previous_status
 from lendlake.plans.joins import salted_join
 from lendlake.queries.inputs import Inputs, run_numbers
 from lendlake.schemas import APPLICATION, INGESTED_COLUMNS
+from lendlake.session import default_settings
 from lendlake.sources.lake import Lake
 
 
-def _loads(bronze: DataFrame) -> list[DataFrame]:
-    """Bronze as it arrived, load by load. An empty table is one empty load."""
-    numbers = run_numbers(bronze, "batch_no")
-    return [bronze.where(F.col("batch_no") == number) for number in numbers] or [bronze]
+def _replay_loads(bronze: DataFrame, job: Callable[[DataFrame], None]) -> None:
+    """Run a job on each load of bronze, oldest first. An empty table is one empty load."""
+    spark, numbers = bronze.sparkSession, run_numbers(bronze, "batch_no")
+    loads = [bronze.where(F.col("batch_no") == number) for number in numbers] or [bronze]
+    # A load is one stretch of the table, and each should have a split for every core.
+    splits = len(loads) * spark.sparkContext.defaultParallelism
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        for load in loads:
+            job(load)
 
 
 def split_off_last_load(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +77,7 @@ def transform_statements_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and its ledger statuses after merging the bronze loads one by one."""
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake_with_ledger()
-    for load in _loads(inputs.bronze()):
-        transform.transform_statements(lake, bronze=load)
+    _replay_loads(inputs.bronze(), lambda load: transform.transform_statements(lake, bronze=load))
     return silver_with_status(lake, "seq", "batch_no")
 
 
@@ -115,8 +122,8 @@ def check_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_silver_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver when each load replaces the earlier lines that it corrects."""
     lake = Lake.scratch(spark)
-    for load in _loads(Inputs(spark, data_dir).bronze()):
-        transform.upsert_corrections(lake, load)
+    bronze = Inputs(spark, data_dir).bronze()
+    _replay_loads(bronze, lambda load: transform.upsert_corrections(lake, load))
     return lake.silver.read().selectExpr("seq", "batch_no", "first_batch_no", *INGESTED_COLUMNS)
 
 

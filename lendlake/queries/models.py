@@ -56,9 +56,11 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.date_spine(series.application_date_range(points)).select(*APPLICATION, "date")
 
 
-def daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_transactions(
+    spark: SparkSession, data_dir: str, calendar: series.Calendar = series.Calendar()
+) -> DataFrame:
     """Each application's gap-free daily balance and revenue for the year up to its anchor."""
-    return marts.write_daily(Lake.scratch(spark), Inputs(spark, data_dir).days())
+    return marts.write_daily(Lake.scratch(spark), Inputs(spark, data_dir).days(), calendar)
 
 
 def credit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +84,9 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the five model tables, and report what each holds."""
-    stored = marts.materialize_marts(Lake.scratch(spark), _silver(spark, data_dir))
-    return marts.summarize_marts(stored)
+    lake = Lake.scratch(spark)
+    lake.silver.replace(_silver(spark, data_dir))
+    return marts.summarize_marts(marts.materialize_marts(lake))
 
 
 def profile_marts(

@@ -24,9 +24,9 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreadable_values(quarantine_unreadable(Lake.scratch(spark), bronze))
 
 
-def batch_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health of each load per bank, with alerts."""
-    loads = quality.batch_quality(Inputs(spark, data_dir).bronze())
+def batch_quality_monitor(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
+    """The health of each load per bank, with alerts at the thresholds of `batch_quality`."""
+    loads = quality.batch_quality(Inputs(spark, data_dir).bronze(), **thresholds)
     return Lake.scratch(spark).report("load_quality").replace(loads)
 
 

@@ -78,11 +78,13 @@ def capital_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decision_columns(spark, data_dir, columns)
 
 
-def underwrite_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def underwrite_applications(
+    spark: SparkSession, data_dir: str, policy_name: str = underwriting.CURRENT_POLICY
+) -> DataFrame:
     """From raw transactions to a tier, a limit and two offers for every application."""
     inputs = Inputs(spark, data_dir)
     decisions = underwriting.underwrite_applications(
-        Lake.scratch(spark), inputs.bronze(), inputs.bands(), inputs.tiers()
+        Lake.scratch(spark), inputs.bronze(), inputs.bands(), inputs.tiers(), policy_name
     )
     return decisions.selectExpr(*APPLICATION, *DECISION_FIELDS)
 

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses."""
+"""Session settings. The library's results don't depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,16 @@ def build_session(name: str = "lendlake", extra: Mapping[str, str] | None = None
     """Start a session with the recommended settings. Master and sizing are left to the caller."""
     settings = {**SETTINGS, **(extra or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user hasn't chosen, for a while."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

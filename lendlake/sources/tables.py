@@ -2,6 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.plans.sizes import estimated_bytes
+
+# Below the first size a shuffle costs more than it saves. The second is Spark's default.
+_WORTH_SPREADING_BYTES = 256 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -19,5 +25,6 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_spread = 2 * documents.rdd.getNumPartitions() > cores
-    return documents if is_spread else documents.repartition(cores)
+    if _WORTH_SPREADING_BYTES < estimated_bytes(documents) < _SMALLEST_SPLIT_BYTES * cores:
+        return documents.repartition(cores)
+    return documents

@@ -3,12 +3,12 @@
 No stream here has a watermark. Banks deliver lines that are months old, and they all count.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlake.session import default_settings
 from lendlake.sources.folders import is_file
 from lendlake.sources.lake import Lake
 
@@ -44,19 +44,6 @@ def file_stream(
     return reader.parquet(path)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't chosen, for a while."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(
     lake: Lake,
     name: str,
@@ -70,7 +57,7 @@ def start(
     failure Spark delivers the last batch again, so `write_batch` must be safe to repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(lake.spark, _STATE_SETTINGS):
+    with default_settings(lake.spark, _STATE_SETTINGS):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{lake.root}/checkpoints/{name}")

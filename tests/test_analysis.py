@@ -6,6 +6,7 @@ import pytest
 
 from lendlake.errors import InvalidInput
 from lendlake.jobs import ad_hoc, analysis, marts
+from lendlake.jobs.refresh import refresh_metrics
 from lendlake.queries import models
 from lendlake.schemas import TRANSACTION_KEY
 from tests import plain
@@ -109,6 +110,38 @@ def test_models_wait_for_the_merge_and_a_repeated_run_completes_it(lake):
         assert lake.bronze.read().count() == lake.ledger.read().count() == 1
 
 
+def test_a_refresh_rewrites_only_what_a_load_affects(lake):
+    earlier = [("shared", "L1"), ("busy", "L2"), ("quiet", "L3")]
+    later = [("newcomer", "L1"), ("busy", "L2")]
+
+    def load(uses, day):
+        return bronze(
+            *({"email": e, "login_id": login, "date": day, "deposits": "5"} for e, login in uses)
+        )
+
+    refresh_metrics(lake, load(earlier, "2024-01-01"), 1)
+    table = marts.mart(lake, marts.METRICS)
+    for _ in range(2):
+        reasons = refresh_metrics(lake, load(later, "2024-05-01"), 2)
+        assert dict(values_of(reasons, "email", "refresh_reason")) == {
+            "newcomer": "new",
+            "busy": "new_rows",
+            "shared": "anchor_moved",
+        }
+        rewritten = table.written_after(1)
+        assert values_of(rewritten, "email", "revenue_total", "revenue_recent_90d") == [
+            ("busy", 10, 5),
+            ("newcomer", 5, 5),
+            ("shared", 5, 0),
+        ]
+
+
+def test_metrics_without_their_history_are_not_refreshed(lake):
+    marts.mart(lake, marts.METRICS).replace(bronze({}))
+    with pytest.raises(InvalidInput, match="full refresh"):
+        refresh_metrics(lake, bronze({}), 1)
+
+
 def test_profile(spark, landed):
     sources = {
         marts.ENRICHED: "transactions_enriched",

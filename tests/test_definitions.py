@@ -5,7 +5,7 @@ from importlib.resources import files
 import pytest
 
 from lendlake.cli import available_queries
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 QUERIES = available_queries()
 SQL_FILES = {
@@ -20,3 +20,17 @@ DEFINITION_OF = {name: name for name in sorted(SQL_FILES & set(QUERIES))} | {
 @pytest.mark.parametrize("name", DEFINITION_OF)
 def test_query_equals_its_definition(spark, landed, name):
     assert_same_rows(QUERIES[name](spark, landed.path), landed.defined(DEFINITION_OF[name]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_metrics_refresh",
+        "merge_loss_audit",
+        "transform_restart_repair",
+        "upsert_silver_corrections",
+    ],
+)
+def test_the_plan_for_large_tables_gives_the_same_rows(spark, landed, name):
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(QUERIES[name](spark, landed.path), landed.defined(name))

@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import enrich
 from lendlake.plans import graph, ordering, staging
-from lendlake.plans.joins import lookup_join, salted_join
+from lendlake.plans.joins import lookup_join, prefiltered, salted_join
 from lendlake.queries.inputs import Inputs
-from tests.support import final_plan, frame, settings, values_of
+from tests.support import AS_IF_LARGE, final_plan, frame, settings, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-# Small tables behave like large ones: nothing is broadcast, and shuffles stay spread out.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 def test_a_lookup_on_a_hot_key_is_split(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
@@ -54,6 +48,14 @@ def test_a_small_lookup_spares_the_lines_a_shuffle(spark):
     assert "hashpartitioning" not in final_plan(joined)
 
 
+def test_the_prefilter_keeps_every_match_and_little_else(spark):
+    history, load = spark.range(200_000).toDF("key"), spark.range(0, 300_000, 100).toDF("key")
+    with settings(spark, AS_IF_LARGE):
+        kept = {key for (key,) in prefiltered(history, load, ["key"]).collect()}
+    assert kept >= set(range(0, 200_000, 100))
+    assert len(kept) < 2_050
+
+
 def test_a_hot_login_is_spread_evenly_for_its_anchor(spark):
     typed = spark.range(600_000).selectExpr(
         "id AS seq", "'one' AS login_id", "date_add(date '2024-01-01', int(id % 9)) AS date"
