@@ -24,6 +24,7 @@ from lendlake.jobs import (
     transform,
     underwriting,
 )
+from lendlake.operators.policy import Policy
 from lendlake.operators.series import Calendar
 from lendlake.queries.inputs import Inputs
 from lendlake.session import build_session
@@ -121,11 +122,20 @@ def _refresh_metrics(lake: Lake, data: Inputs, batch_no: int, calendar: Calendar
     refresh.refresh_metrics(lake, load, batch_no, calendar).groupBy("refresh_reason").count().show()
 
 
+def _named_policy(data: Inputs, name: str) -> Policy:
+    """A mistyped name would otherwise leave every application without a tier."""
+    policy = data.policy(name)
+    if not policy.tiers:
+        raise InvalidInput(f"The policy tables have no tiers for {name!r}")
+    return policy
+
+
 @_command("underwrite")
 def _underwrite(lake: Lake, data: Inputs, policy: str, calendar: Calendar) -> None:
     """Decide every application in silver under a policy."""
+    rules = _named_policy(data, policy)
     decided = underwriting.underwrite_applications(
-        lake, lake.silver.read(), data.bands(), data.tiers(), policy, calendar
+        lake, lake.silver.read(), data.bands(), data.tiers(), rules.name, calendar
     )
     lake.report("policy_ranges").read().show(truncate=False)
     decided.groupBy("risk_tier").count().show(truncate=False)
@@ -134,9 +144,7 @@ def _underwrite(lake: Lake, data: Inputs, policy: str, calendar: Calendar) -> No
 @_command("decide-pending")
 def _decide_pending(lake: Lake, data: Inputs, policy: str, calendar: Calendar) -> None:
     """Decide the ledger's PENDING applications and mark them SCORED."""
-    rules = data.policy(policy)
-    if not rules.tiers:
-        raise InvalidInput(f"The policy tables have no tiers for {policy!r}")
+    rules = _named_policy(data, policy)
     underwriting.decide_pending_applications(lake, lake.silver.read(), rules, calendar)
 
 

@@ -75,7 +75,7 @@ def _with_salt(typed: DataFrame) -> DataFrame:
     """Salt rows by when they landed: an ordinary login gets a salt or two, a huge one thousands."""
     seq_type = typed.schema["seq"].dataType
     if isinstance(seq_type, StructType):
-        landing = F.col("seq")[seq_type.names[0]]
+        landing = F.col("seq").dropFields(seq_type.names[-1])
     else:
         landing = F.shiftright("seq", _SALT_BLOCK_BITS)
     return typed.withColumn("_salt", F.pmod(F.hash(landing), F.lit(_MAX_SALTS)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.plans.joins import lookup_join
-from lendlake.plans.staging import staged
+from lendlake.plans.staging import run_together, staged
 
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -136,47 +136,57 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     return lookup_join(fed, left, ["dst"], "left_semi")
 
 
-def _reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The rows `(node, pivot)` of `starts`, extended to all nodes that they reach.
+def _least_upstream(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with its `pivot`: of the nodes that reach it, itself included, the least by rank.
 
     Besides its edges each node has one shortcut, whose length doubles in every pass. A chain or
     ring is therefore crossed in a logarithmic number of passes.
     """
+    labels = (
+        edges.selectExpr("explode(array(src, dst)) AS node")
+        .distinct()
+        .selectExpr("node", f"struct(xxhash64({seed:d}, node) AS rank, node) AS pivot")
+    )
     shortcuts = edges.groupBy("src").agg(F.min_by("dst", F.xxhash64("dst")).alias("dst"))
-    reached, size = starts, starts.count()
     while True:
         shortcuts = staged(shortcuts, "shortcuts")
         steps = edges.union(shortcuts).withColumnRenamed("src", "node")
-        further = lookup_join(steps, reached, ["node"]).selectExpr("dst AS node", "pivot")
-        reached = staged(reached.union(further).distinct(), "reached")
-        size, size_before = reached.count(), size
-        if size == size_before:
-            return reached
+        offers = lookup_join(steps, labels, ["node"]).selectExpr("dst", "pivot", "NULL")
+        labels = (
+            labels.selectExpr("node", "pivot", "pivot AS before")
+            .union(offers)
+            .groupBy("node")
+            .agg(F.expr("min(pivot) AS pivot"), F.expr("min(pivot) < min(before) AS changed"))
+            .transform(staged, "pivots")
+        )
+        if labels.where("changed").isEmpty():
+            return labels.selectExpr("node", "pivot.node AS pivot")
         onward = shortcuts.selectExpr("src AS dst", "dst AS beyond")
         shortcuts = lookup_join(shortcuts, onward, ["dst"]).selectExpr("src", "beyond AS dst")
 
 
 def _split_at_pivots(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The component of a random pivot in each `island`, and the edges that may hold further ones.
+    """The components of randomly ranked pivots, and the edges that may hold further ones.
 
-    A cycle can't cross the border of what a pivot reaches, nor of what reaches it (Fleischer,
-    Hendrickson and Pinar, "On identifying strongly connected components in parallel", 2000).
+    The nodes of a component reach, and are reached by, the same nodes. So an edge whose ends differ
+    in their upstream or downstream pivot is on no cycle, and a node with the same pivot both ways
+    is in that pivot's component. This is the forward-backward method of Fleischer, Hendrickson and
+    Pinar ("On identifying strongly connected components in parallel", 2000) with many pivots.
     """
-    pivot = F.min(F.struct(F.xxhash64(F.lit(seed), "src"), "src"))["src"]
-    pivots = edges.groupBy("island").agg(pivot.alias("node"), pivot.alias("pivot")).drop("island")
-    edges = edges.select("src", "dst")
-    downstream = _reachable(pivots, edges).toDF("node", "after")
-    reversed_edges = edges.selectExpr("dst AS src", "src AS dst")
-    upstream = _reachable(pivots, reversed_edges).toDF("node", "before")
-    sides = downstream.join(upstream, "node", "full")
+    upstream, downstream = run_together(
+        edges.sparkSession,
+        lambda: _least_upstream(edges, seed),
+        lambda: _least_upstream(edges.selectExpr("dst AS src", "src AS dst"), seed),
+    )
+    sides = upstream.toDF("node", "up").join(downstream.toDF("node", "down"), "node")
 
     # A pivot is a member only if its component holds other nodes too.
-    others = sides.where("after = before AND node != after")
-    members = others.select("node", "after").union(others.select("before", "after").distinct())
+    others = sides.where("up = down AND node != up")
+    members = others.select("node", "up").union(others.select("down", "up").distinct())
     for end in ("src", "dst"):
-        side = sides.selectExpr(f"node AS {end}", f"struct(after, before) AS {end}_side")
-        edges = lookup_join(edges, side, [end], "left")
-    rest = edges.where("src_side <=> dst_side AND (src_side.after = src_side.before) IS NOT TRUE")
+        side = sides.selectExpr(f"node AS {end}", f"struct(up, down) AS {end}_side")
+        edges = lookup_join(edges, side, [end])
+    rest = edges.where("src_side = dst_side AND src_side.up != src_side.down")
     return members.toDF("node", "component"), rest.select("src", "dst")
 
 
@@ -199,8 +209,8 @@ def strong_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) ->
         found.append(_cycles_of_small_islands(placed.where("is_small"), counts.get(True, 0)))
         if False not in counts:
             break
-        large = staged(_without_dead_ends(placed.where("NOT is_small")), "large-islands")
-        members, rest = _split_at_pivots(large, seed)
+        large = _without_dead_ends(placed.where("NOT is_small").select("src", "dst"))
+        members, rest = _split_at_pivots(staged(large, "large-islands"), seed)
         found.append(members)
         edges = staged(rest, "edges")
     return reduce(DataFrame.union, found)

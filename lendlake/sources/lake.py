@@ -36,6 +36,10 @@ class _Write:
     name: str
 
 
+def _kinds(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.typeName() for field in schema}
+
+
 class Table:
     """One table of the lake.
 
@@ -131,9 +135,19 @@ class Table:
         start = max((write.number for write in writes if write.kind == "replace"), default=0)
         return [write for write in writes if write.number >= start]
 
+    def _require_same_types(self, rows: DataFrame) -> None:
+        """Columns and struct fields may come and go, but Parquet can't read two types as one."""
+        for latest in self._current()[-1:]:
+            stored = _kinds(self._written_schemas.get(latest.name) or self._scan([latest]).schema)
+            for name, kind in _kinds(rows.schema).items():
+                if stored.get(name, kind) != kind:
+                    raise InvalidInput(f"{name} is {stored[name]} in {self.path}, not {kind}")
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> _Write | None:
         if tag and tag in self.tags():
             return None
+        if kind != "replace":
+            self._require_same_types(rows)
         number = 1 + max((write.number for write in self._writes_with("")), default=0)
         write = _Write(number, kind, tag, f"{number:06d}-{kind}" + (f"-{tag}" if tag else ""))
         if not _WRITE_NAME.fullmatch(write.name):
@@ -141,16 +155,16 @@ class Table:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._folder(write), mode="errorifexists"
         )
-        self._written_schemas[write.name] = rows.schema
+        self._written_schemas[write.name] = rows.schema.toNullable()
         return write
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             raise InvalidInput(f"There is nothing to read at {self.path}")
-        schemas = [self._written_schemas.get(write.name) for write in writes]
-        if all(schemas):
-            fields = {field.name: field for schema in schemas for field in schema}
-            reader = self.spark.read.schema(StructType(list(fields.values())))
+        # Knowing the schema saves the job that would read it from the files.
+        schema, *others = (self._written_schemas.get(write.name) for write in writes)
+        if schema and all(other == schema for other in others):
+            reader = self.spark.read.schema(schema)
         else:
             reader = self.spark.read.option("mergeSchema", len(writes) > 1)
         return reader.parquet(*map(self._folder, writes))

@@ -110,6 +110,17 @@ def test_models_wait_for_the_merge_and_a_repeated_run_completes_it(lake):
         assert lake.bronze.read().count() == lake.ledger.read().count() == 1
 
 
+def test_responses_can_be_merged_into_a_lake_that_began_with_an_upload(lake):
+    content = "Email,Request ID,Date,Balance\nada,R1,2024-05-01,1\nada,R1,2024-05-01,2\n"
+    analysis.analyze_upload(lake, frame("statement_files", [("f.csv", content)]))
+    lines = [{"Email": "bo", "Date": "2024-05-02", "Balance": balance} for balance in ("4", "3")]
+    body = json.dumps({"Statements": [{"Transactions": lines}]})
+    responses = frame("statement_responses", [(1, "1", NOON, 200, body)])
+    analysis.scheduled_run(lake, frame("bank_accounts", [(1, "id", "1")]), responses, "monday")
+    metrics = marts.mart(lake, marts.METRICS).read()
+    assert values_of(metrics, "email", "smart_revenue") == [("ada", 2), ("bo", 3)]
+
+
 def test_a_refresh_rewrites_only_what_a_load_affects(lake):
     earlier = [("shared", "L1"), ("busy", "L2"), ("quiet", "L3")]
     later = [("newcomer", "L1"), ("busy", "L2")]

@@ -26,6 +26,13 @@ def test_a_query_writes_its_result(spark, landed, tmp_path):
     assert spark.read.parquet(output).count() == len(landed.defined("pending_applications"))
 
 
+def test_a_mistyped_policy_is_refused(lake, landed, capsys):
+    assert main(
+        ["underwrite", "--lake", lake.root, "--data", landed.path, "--policy", "curent"]
+    ) == 1
+    assert "curent" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(available_queries())

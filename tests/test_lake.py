@@ -44,6 +44,14 @@ def test_appends_may_add_columns(lake, table):
     assert values_of(table.written_after(1), "note") == [("new",)]
 
 
+def test_an_append_cannot_change_a_type(lake, table):
+    table.append(pairs(("a", 1)))
+    for opened in (table, reopened(lake)):
+        with pytest.raises(InvalidInput, match="value is integer"):
+            opened.append(frame("key string, value string", [("b", "two")]))
+    assert values_of(table.read(), "value") == [(1,)]
+
+
 def test_upsert_replaces_all_rows_of_a_key(lake, table):
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3)))
     table.upsert(pairs(("a", 4), ("a", 4), ("c", 5)))

@@ -163,6 +163,16 @@ def test_cycles_in_an_island_too_large_for_one_task():
     assert found == mutually_reachable(edges)
 
 
+def test_a_large_island_of_many_small_cycles_falls_apart_in_few_passes():
+    pairs = [edge for n in range(150) for edge in ((f"{n}a", f"{n}b"), (f"{n}b", f"{n}a"))]
+    zigzag = [(f"{n}a", f"{n + step}a") for n in range(1, 149, 2) for step in (-1, 1)]
+    edges = frame("src string, dst string", pairs + zigzag)
+    with mock.patch.object(graph, "_split_at_pivots", wraps=graph._split_at_pivots) as split:
+        found = groups_of(graph.strong_components(edges, max_task_edges=20))
+    assert found == mutually_reachable(pairs + zigzag)
+    assert split.call_count == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder_or_nowhere():
     cluster = mock.Mock(
         **{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None}
