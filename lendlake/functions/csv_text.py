@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:[^"]+|"")*+"'
-_AT_FIELD_START = rf"(?<![^,\n{_BYTE_ORDER_MARK}])"
+_AT_FIELD_START = rf"(?:(?<![^,\n])|(?<=\A{_BYTE_ORDER_MARK}))"
 # A quote opens a quoted field only at the start of a field, and a CR ends a line only before an LF.
 _RECORD = rf'(?!\A{_BYTE_ORDER_MARK})(?:[^"\r\n]+|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++'
 _UP_TO_SECOND_RECORD = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}(?:\r?\n)++(?!\z)"

@@ -24,6 +24,7 @@ ODD_FILES = {
     "header-only": f"{BOM}Email,Request ID\r\n\r\n",
     "bom-then-blank": f'{BOM}\r\n"Date",Email\n2024-01-01,a',
     "bom-then-quote": f'{BOM}"Date,",Date\n1,2\n',
+    "bom-further-in": f'Date,Tag\n{BOM}"\nd,"t"',
     "reordered": "Balance,DATE,Request Date/Time\n5.00,2024-01-02,noon\n",
     "twice-named": "Date,Tag,date\nfirst,t,last\nshort,t\n",
     "short-and-long": "Date,Description\nalone\nd,text,surplus,more\n",

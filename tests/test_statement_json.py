@@ -116,6 +116,21 @@ def test_account_outcomes(spark, data):
     assert_same_rows(loading.ingest_account_outcomes(spark, data.path), expected)
 
 
+def test_no_single_edit_makes_a_feed_read_differently_from_the_json_module(spark, own_data):
+    whole = '[{"Date":"d\\"1","Balance":-1.50,"Tag":20},{"Tag":null}]'
+    bodies = [
+        whole[:at] + inserted + whole[at + removed :]
+        for at in range(len(whole) + 1)
+        for removed in (0, 1, len(whole))
+        for inserted in ["", *'"\\,:{}[] 0.e-']
+    ]
+    own_data.land("transaction_feeds", [(n, "e", NOON, 200, body) for n, body in enumerate(bodies)])
+    expected = [
+        line for feed in own_data.rows("transaction_feeds") for line in plain.feed_lines(feed)
+    ]
+    assert_same_rows(statements.parse_transaction_feed(spark, own_data.path), expected)
+
+
 def test_unlisted_keys_are_carried_along_as_written():
     feeds = frame(
         "transaction_feeds", [(1, "e", NOON, 200, '[{"Cheque No/Ref": 17.0, "Debit": null}]')]
