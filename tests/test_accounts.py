@@ -109,7 +109,8 @@ def test_unresolved_requests(spark, data):
         {name: row[name] for name in ("lookup_id", "kind", "lookup_key")}
         | {"reason": reason, "http_status": 400 if reason == "key_missing" else 404}
         for row in data.rows("lookup_requests")
-        if row["kind"] != "phone" and (reason := bank.refusal(row["kind"], row["lookup_key"]))
+        if row["kind"] in ("email", "account_number")
+        and (reason := bank.refusal(row["kind"], row["lookup_key"]))
     ]
     assert_same_rows(accounts.unresolved_requests(spark, data.path), expected)
 
