@@ -6,9 +6,14 @@ with patterns instead. Their repeated groups are possessive, which keeps matchin
 the stack however long a field is.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlake.plans.barriers import bind
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:[^"]+|"")*+"'
 _AT_FIELD_START = rf"(?:(?<![^,\n])|(?<=\A{_BYTE_ORDER_MARK}))"
@@ -60,10 +65,11 @@ def fields(record: Column) -> Column:
 def _quoted_if_needed(value: Column) -> Column:
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-    return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+    is_needed = reduce(or_, map(value.contains, ',"\r\n'))
+    return F.when(is_needed, quoted).otherwise(value)
 
 
 def format_record(values: Column) -> Column:
     """One record with minimal quoting. A lone empty value is quoted, or it would be no record."""
-    line = F.array_join(F.transform(values, _quoted_if_needed), ",")
-    return F.regexp_replace(line, r"\A\z", '""')
+    joined = F.array_join(F.transform(values, _quoted_if_needed), ",")
+    return bind(joined, lambda line: F.when(line == "", '""').otherwise(line))

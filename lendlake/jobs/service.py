@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import service
 from lendlake.plans.ordering import number_rows
-from lendlake.schemas import APPLICATION, PENDING, SENT
+from lendlake.schemas import APPLICATION, HTTP_ACCEPTED, HTTP_OK, PENDING, SENT
 from lendlake.sources.decision_service import MAX_POLLS, DecisionService, call_service
 from lendlake.sources.lake import Lake
 from lendlake.sources.results_csv import ResultsExport, export_results_csv
@@ -22,7 +22,7 @@ def write_requests(metrics: DataFrame, folder: str) -> DataFrame:
 
 def _taken(replies: DataFrame) -> DataFrame:
     """The applications whose request the service has taken on."""
-    taken = (F.col("poll_no") == 0) & F.col("http_status").isin(service.DONE, service.ACCEPTED)
+    taken = (F.col("poll_no") == 0) & F.col("http_status").isin(HTTP_OK, HTTP_ACCEPTED)
     return replies.where(taken).select(APPLICATION).distinct()
 
 

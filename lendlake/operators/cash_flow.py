@@ -6,6 +6,7 @@ row, where a sliding window would add up the whole period again for each one.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,24 +28,30 @@ from lendlake.operators.series import (
 )
 from lendlake.schemas import ANCHOR, APPLICATION, LOOKBACK_DAYS
 
-# A trailing sum: the column that it adds up, and the least and greatest age in days that it
-# includes. It never lets go of an amount if the greatest age is None.
-TrailingSum = tuple[str, int, int | None]
 
+class _TrailingSum(NamedTuple):
+    """The sum of a column over the rows of an age in days. Without a greatest age none leave it."""
 
-def _changes(sums: Mapping[str, TrailingSum]) -> Column:
+    amount: str
+    least_age: int = 0
+    greatest_age: int | None = None
+
+    def changes(self) -> dict[int, str]:
+        """What a row adds to the sum, as SQL, for each number of days after its date."""
+        leaving = {} if self.greatest_age is None else {self.greatest_age + 1: f"-{self.amount}"}
+        return {self.least_age: self.amount} | leaving
+
+
+def _changes(sums: Mapping[str, _TrailingSum]) -> Column:
     """Generator: a day's effect on each trailing sum, `delay` days after that day."""
-    steps = {
-        name: {least: amount} | ({} if greatest is None else {greatest + 1: f"-{amount}"})
-        for name, (amount, least, greatest) in sums.items()
-    }
+    changes = {name: trailing.changes() for name, trailing in sums.items()}
 
-    def change(delay: int) -> str:
-        effects = (f"{step.get(delay, 'NULL')} AS {name}" for name, step in steps.items())
+    def after(delay: int) -> str:
+        effects = (f"{change.get(delay, 'NULL')} AS {name}" for name, change in changes.items())
         return f"struct({delay} AS delay, {', '.join(effects)})"
 
-    delays = sorted({delay for step in steps.values() for delay in step})
-    return F.expr(f"inline(array({', '.join(map(change, delays))}))")
+    delays = sorted(set().union(*changes.values()))
+    return F.expr(f"inline(array({', '.join(map(after, delays))}))")
 
 
 def daily_cash_flow(days: DataFrame) -> DataFrame:
@@ -90,18 +97,20 @@ def lookback_period_totals(days: DataFrame, periods: tuple[int, ...] = LOOKBACK_
 
 def rolling_revenue(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Trailing 7, 30 and 90 day revenue and 30 day net flow on every day of the series."""
-    sums = {f"revenue_{n}d": ("revenue_cents", 0, n - 1) for n in (7, 30, 90)}
-    sums["net_flow_30d"] = ("net_cents", 0, 29)
+    sums = {f"revenue_{n}d": _TrailingSum("revenue_cents", 0, n - 1) for n in (7, 30, 90)}
+    sums["net_flow_30d"] = _TrailingSum("net_cents", 0, 29)
     figures = {
         "revenue_cents": F.sum("revenue_cents"),
         "net_cents": F.expr("sum(revenue_cents - debits_cents)"),
     }
+    # The dates on which amounts leave a period join the timeline, whose own edges pass through.
+    tracked = sums | {"opened": _TrailingSum("opened")}
     changes = (
         timeline(days, calendar, figures)
-        .select(*APPLICATION, "date", _changes(sums | {"opened": ("opened", 0, None)}))
-        .where(" OR ".join(f"{name} != 0" for name in ("opened", *sums)))
+        .select(*APPLICATION, "date", _changes(tracked))
+        .where(" OR ".join(f"{name} != 0" for name in tracked))
         .groupBy(*APPLICATION, F.date_add("date", "delay").alias("date"))
-        .agg(*(total(name).alias(name) for name in ("opened", *sums)))
+        .agg(*(total(name).alias(name) for name in tracked))
     )
     running = changes.withColumns({name: F.sum(name).over(by_date()) for name in sums})
     return date_spine(application_date_range(running)).selectExpr(
@@ -225,11 +234,11 @@ def monthly_cash_flow(typed: DataFrame, calendar: Calendar = Calendar()) -> Data
 def month_end_metrics_history(typed: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """The main metrics as they stood at each month end, using nothing dated later."""
     sums = {
-        "revenue_total": ("revenue_cents", 0, None),
-        "revenue_recent_90d": ("revenue_cents", *RECENT_QUARTER),
-        "revenue_91_to_180d": ("revenue_cents", *PRIOR_QUARTER),
-        "debits_total": ("debits_cents", 0, None),
-        "debits_recent_90d": ("debits_cents", *RECENT_QUARTER),
+        "revenue_total": _TrailingSum("revenue_cents"),
+        "revenue_recent_90d": _TrailingSum("revenue_cents", *RECENT_QUARTER),
+        "revenue_91_to_180d": _TrailingSum("revenue_cents", *PRIOR_QUARTER),
+        "debits_total": _TrailingSum("debits_cents"),
+        "debits_recent_90d": _TrailingSum("debits_cents", *RECENT_QUARTER),
     }
     own_date = F.when(F.col("delay") == 0, F.col("date"))
     months = (

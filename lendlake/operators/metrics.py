@@ -111,13 +111,19 @@ def average_weekly_revenue() -> Column:
     return _mean(total("revenue_cents", counts), F.bit_count(F.max("revenue_weeks")))
 
 
-def revenue_estimates(revenue: Column, latest_balance: Column) -> tuple[Column, Column]:
+def revenue_estimates(
+    revenue: Column, latest_balance: Column, annualization_factor: int = ANNUALIZATION_FACTOR
+) -> tuple[Column, Column]:
     """Estimated annual revenue, and "smart" revenue: that or the cash in hand if it is more."""
-    annual = revenue * ANNUALIZATION_FACTOR
+    annual = revenue * annualization_factor
     return annual, greater(annual, latest_balance)
 
 
-def credit_metrics(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+def credit_metrics(
+    days: DataFrame,
+    calendar: Calendar = Calendar(),
+    annualization_factor: int = ANNUALIZATION_FACTOR,
+) -> DataFrame:
     """The standard model, from `application_days`.
 
     It counts every deposit as revenue, doubles total revenue to get a year's, and leaves card
@@ -136,7 +142,9 @@ def credit_metrics(days: DataFrame, calendar: Calendar = Calendar()) -> DataFram
             average_weekly_revenue().alias("average_weekly_revenue"),
         )
     )
-    annual, smart = revenue_estimates(F.col("revenue_total"), F.col("latest_balance"))
+    annual, smart = revenue_estimates(
+        F.col("revenue_total"), F.col("latest_balance"), annualization_factor
+    )
     estimates = {"estimated_annual_revenue": annual, "smart_revenue": smart}
     return figures.withColumns(estimates).selectExpr(
         "request_id",

@@ -86,7 +86,10 @@ def timeline(days: DataFrame, calendar: Calendar, figures: Mapping[str, Column])
 
 
 def application_date_range(points: DataFrame) -> DataFrame:
-    """Add to each date of a timeline the `run_end` before the next, and if they're `in_series`."""
+    """Make each date of a timeline the start of a run, which lasts until the next date.
+
+    Adds the run's last day as `run_end`, and whether the run is `in_series`.
+    """
     window = by_date()
     return points.withColumns(
         {

@@ -1,7 +1,5 @@
 """The exchange with the outside decision service: requests out, replies back."""
 
-from http import HTTPStatus
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +7,15 @@ from lendlake.functions import json_text
 from lendlake.functions.dates import whole_seconds
 from lendlake.plans.barriers import with_computed_once
 from lendlake.plans.ordering import first_rows
-from lendlake.schemas import APPLICATION, DECISION_FIELDS, DEFAULT_YEARS_IN_BUSINESS
+from lendlake.schemas import (
+    APPLICATION,
+    DECISION_FIELDS,
+    DEFAULT_YEARS_IN_BUSINESS,
+    HTTP_ACCEPTED,
+    HTTP_OK,
+)
 from lendlake.sources.decision_service import MAX_POLLS
 
-DONE, ACCEPTED = HTTPStatus.OK.value, HTTPStatus.ACCEPTED.value
-
 # The metrics that the service asks for, and their types.
 REQUEST_METRICS = {
     "revenue_total_credit": "double",
@@ -89,7 +91,7 @@ def _holds_decision() -> Column:
 
 
 def _done(replies: DataFrame) -> DataFrame:
-    return replies.where(F.col("http_status") == DONE).na.fill("", APPLICATION)
+    return replies.where(F.col("http_status") == HTTP_OK).na.fill("", APPLICATION)
 
 
 def _once_each(replies: DataFrame) -> DataFrame:
@@ -146,8 +148,8 @@ def resolve_decision_calls(replies: DataFrame) -> DataFrame:
     """
     status = F.col("http_status")
     outcome = (
-        F.when(status == DONE, F.when(_holds_decision(), "decided").otherwise("unexpected"))
-        .when(status == ACCEPTED, "timed_out")
+        F.when(status == HTTP_OK, F.when(_holds_decision(), "decided").otherwise("unexpected"))
+        .when(status == HTTP_ACCEPTED, "timed_out")
         .otherwise("failed")
     )
     judged = replies.na.fill("", APPLICATION).withColumn("outcome", outcome).drop("body").distinct()
@@ -156,10 +158,10 @@ def resolve_decision_calls(replies: DataFrame) -> DataFrame:
     reply = F.struct("place", "http_status", *APPLICATION, "outcome", "reply_id", "received_at")
     calls = counted.groupBy("call_id").agg(
         F.min(reply).alias("first"),
-        F.min(F.when(status == DONE, reply)).alias("first_done"),
+        F.min(F.when(status == HTTP_OK, reply)).alias("first_done"),
         F.max(reply).alias("last"),
     )
-    was_polled = F.col("first.http_status") == ACCEPTED
+    was_polled = F.col("first.http_status") == HTTP_ACCEPTED
     closing = F.when(was_polled, F.coalesce("first_done", "last")).otherwise(F.col("first"))
     return calls.withColumn("closing", closing).selectExpr(
         "call_id",

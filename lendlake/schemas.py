@@ -47,6 +47,9 @@ EXTRAS = "extras"
 PENDING, SENT, SCORED, COMPLETED, FAILED = "PENDING", "SENT", "SCORED", "COMPLETED", "FAILED"
 STATUSES = [PENDING, SENT, SCORED, COMPLETED, FAILED]
 
+# A reply with the result, and one that only promises it.
+HTTP_OK, HTTP_ACCEPTED = 200, 202
+
 # Statements don't tell a business's age, so decisions assume this unless told otherwise.
 DEFAULT_YEARS_IN_BUSINESS = "More than 5 years"
 

@@ -7,11 +7,9 @@ from lendlake.functions import json_text
 from lendlake.functions.text import column_name, or_empty
 from lendlake.plans.barriers import bind, with_computed_once
 from lendlake.plans.ordering import first_rows
-from lendlake.schemas import STATEMENT_COLUMNS
+from lendlake.schemas import HTTP_OK, STATEMENT_COLUMNS
 from lendlake.sources.records import align_columns, layout_of, value_at
 
-HTTP_OK = 200
-
 # Banks add keys as they please, so a transaction is declared as a map rather than a struct.
 TRANSACTION = "map<string, string>"
 FEED_BODY = f"array<{TRANSACTION}>"

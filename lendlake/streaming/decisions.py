@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.operators.ledger import has_known_status, latest_event
-from lendlake.operators.service import DONE, match_answers
+from lendlake.operators.service import match_answers
 from lendlake.plans.joins import salted_join
 from lendlake.plans.staging import run_together, staged
-from lendlake.schemas import APPLICATION, SENT
+from lendlake.schemas import APPLICATION, HTTP_OK, SENT
 from lendlake.sources.lake import Lake, Table
 from lendlake.streaming.runtime import start
 
@@ -66,7 +66,7 @@ def stream_decision_matching(
     sendings = events.where(F.col("status") == SENT).selectExpr(
         *APPLICATION, "occurred_at AS at", "event_id"
     )
-    answers = replies.where(F.col("http_status") == DONE).selectExpr(
+    answers = replies.where(F.col("http_status") == HTTP_OK).selectExpr(
         *APPLICATION, "received_at AS at", "reply_id"
     )
     messages = sendings.unionByName(answers, allowMissingColumns=True).na.fill("", APPLICATION)

@@ -98,6 +98,11 @@ def test_series_length_and_bounds_are_parameters():
     assert values_of(credit_metrics(days), "average_daily_balance", "smart_revenue") == [(None, 3)]
 
 
+def test_the_annualization_factor_is_a_parameter():
+    metrics = credit_metrics(days_of(line("a", "2024-01-15", "10.01")), annualization_factor=4)
+    assert values_of(metrics, "estimated_annual_revenue") == [(40.04,)]
+
+
 def test_half_cents_round_away_from_zero():
     balances = {"up": ["1.00", "1.01"], "down": ["-1.00", "-1.01"], "big": ["999999999999.99"] * 3}
     days = days_of(
