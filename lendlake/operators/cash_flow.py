@@ -18,10 +18,10 @@ from lendlake.operators.enrich import period_flags
 from lendlake.operators.metrics import PRIOR_QUARTER, RECENT_QUARTER, revenue_estimates
 from lendlake.operators.series import (
     Calendar,
-    application_date_range,
     balance_runs,
     balance_timeline,
     by_date,
+    date_runs,
     date_spine,
     series_end,
     timeline,
@@ -113,7 +113,7 @@ def rolling_revenue(days: DataFrame, calendar: Calendar = Calendar()) -> DataFra
         .agg(*(total(name).alias(name) for name in tracked))
     )
     running = changes.withColumns({name: F.sum(name).over(by_date()) for name in sums})
-    return date_spine(application_date_range(running)).selectExpr(
+    return date_spine(date_runs(running)).selectExpr(
         *APPLICATION, "date", *(f"{name} / 100 AS {name}" for name in sums)
     )
 
@@ -150,7 +150,7 @@ def daily_balance_across_accounts(
     running = timeline(changes, calendar, {name: F.sum(name) for name in effects}).withColumns(
         {name: F.sum(name).over(by_date()) for name in effects}
     )
-    return date_spine(application_date_range(running)).selectExpr(
+    return date_spine(date_runs(running)).selectExpr(
         *APPLICATION,
         "date",
         "cents / 100 AS total_balance",

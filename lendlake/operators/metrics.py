@@ -43,7 +43,8 @@ def _quarters(cents: Column, name: str) -> dict[str, Column]:
     }
 
 
-def _metric_timeline(days: DataFrame, calendar: Calendar) -> DataFrame:
+def metric_timeline(days: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows over which each of the metrics below aggregates, per application."""
     points = balance_timeline(
         days,
         calendar,
@@ -130,7 +131,7 @@ def credit_metrics(
     and debt payments at 0. `corrected_metrics` and `debt_payment_metrics` offer other readings.
     """
     figures = (
-        _metric_timeline(days, calendar)
+        metric_timeline(days, calendar)
         .groupBy(APPLICATION)
         .agg(
             *revenue_by_period(),

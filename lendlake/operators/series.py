@@ -48,6 +48,12 @@ def calendar_dimension(spark: SparkSession, calendar: Calendar = Calendar()) ->
     )
 
 
+def application_date_range(days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each day summary with its anchor's period: after `start_date`, up to `end_date`."""
+    bounds = {"start_date": F.date_sub(ANCHOR, calendar.series_days), "end_date": F.col(ANCHOR)}
+    return lookback_markers(days.select(*APPLICATION, "date", ANCHOR)).withColumns(bounds)
+
+
 def by_date() -> WindowSpec:
     """An application's rows in date order; as a frame, up to and including the current date."""
     return Window.partitionBy(APPLICATION).orderBy("date")
@@ -85,7 +91,7 @@ def timeline(days: DataFrame, calendar: Calendar, figures: Mapping[str, Column])
     )
 
 
-def application_date_range(points: DataFrame) -> DataFrame:
+def date_runs(points: DataFrame) -> DataFrame:
     """Make each date of a timeline the start of a run, which lasts until the next date.
 
     Adds the run's last day as `run_end`, and whether the run is `in_series`.
@@ -100,7 +106,7 @@ def application_date_range(points: DataFrame) -> DataFrame:
 
 
 def date_spine(ranged: DataFrame) -> DataFrame:
-    """Repeat the rows of `application_date_range` into one row per application and series day.
+    """Repeat the rows of `date_runs` into one row per application and series day.
 
     `date` becomes the series day, and `days_since` says how long after its row's date that is.
     """
@@ -146,7 +152,7 @@ def balance_runs(points: DataFrame, **windows: Column) -> DataFrame:
 
     Further `windows` can use `in_series`, and cost no extra pass.
     """
-    return application_date_range(points).withColumns(
+    return date_runs(points).withColumns(
         {"balance_cents": forward_fill_balance(), ANCHOR: propagate_anchor(), **windows}
     )
 

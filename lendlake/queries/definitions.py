@@ -11,6 +11,16 @@ from importlib.resources import files
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
+# Queries that reach the result of another definition by a different route.
+_SAME_RESULT_AS = {
+    "fill_missing_by_type": "cleaned_rows",
+    "incremental_transform": "transform_statements_merge",
+    "overwrite_table": "dedupe_transactions",
+    "run_analysis": "credit_metrics",
+    "stage_transactions": "cleaned_rows",
+    "stream_credit_metrics": "credit_metrics",
+}
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -24,7 +34,12 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*(n for other in used for n in _with_dependencies(other)), name]))
 
 
+def has_definition(name: str) -> bool:
+    return name in _SAME_RESULT_AS or name in _statements()
+
+
 def definition(name: str) -> str:
     """One self-contained statement over the input tables."""
+    name = _SAME_RESULT_AS.get(name, name)
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))
     return f"WITH {steps}\nSELECT * FROM {name}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.jobs import ingest, transform
 from lendlake.operators import ingestion, merge, quality
+from lendlake.operators.cleaning import dedupe_transactions, fill_missing_by_type
 from lendlake.operators.ledger import with_previous_status
 from lendlake.plans.joins import salted_join
 from lendlake.queries.inputs import Inputs, run_numbers
@@ -65,14 +66,48 @@ def pending_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.pending_applications(Inputs(spark, data_dir).bronze())
 
 
-def transform_statements_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver and its ledger statuses after rebuilding both from all of bronze."""
+def append_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table after the last load is appended to the earlier ones."""
+    landed, lake = Inputs(spark, data_dir).bronze(), Lake.scratch(spark)
+    for rows in split_off_last_load(landed):
+        ingest.append_bronze(lake, rows)
+    return lake.bronze.read() if lake.bronze.exists() else landed.limit(0)
+
+
+def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored bronze table after its rows and schema are replaced by the deduplicated lines."""
+    table = Lake.scratch(spark).bronze
+    stored = table.replace(Inputs(spark, data_dir).bronze())
+    return table.replace(dedupe_transactions(stored))
+
+
+def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that merging the last load adds to silver."""
+    earlier, last = split_off_last_load(fill_missing_by_type(Inputs(spark, data_dir).bronze()))
+    return merge.merge_transactions(earlier, last)
+
+
+def merge_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that merging bronze adds to the landed ledger."""
+    inputs = Inputs(spark, data_dir)
+    return merge.merge_ledger(inputs.ledger(), inputs.bronze())
+
+
+def transform_statements(
+    spark: SparkSession, data_dir: str, write_mode: str = transform.MERGE
+) -> DataFrame:
+    """Silver and its ledger statuses after a single run over all of bronze."""
     inputs = Inputs(spark, data_dir)
     lake = inputs.lake_with_ledger()
-    transform.transform_statements(lake, transform.OVERWRITE, inputs.bronze())
+    transform.transform_statements(lake, write_mode, inputs.bronze())
     return silver_with_status(lake, "seq")
 
 
+def transform_statements_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver and its ledger statuses after rebuilding both from all of bronze."""
+    return transform_statements(spark, data_dir, transform.OVERWRITE)
+
+
 def transform_statements_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and its ledger statuses after merging the bronze loads one by one."""
     inputs = Inputs(spark, data_dir)

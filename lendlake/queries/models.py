@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.jobs import ad_hoc, analysis, marts
 from lendlake.jobs.refresh import refresh_metrics
-from lendlake.operators import enrich, metrics, series
+from lendlake.operators import metrics, series
 from lendlake.operators.cleaning import fill_missing_by_type
 from lendlake.queries.inputs import Inputs, run_numbers
 from lendlake.queries.loading import split_off_last_load
-from lendlake.schemas import ANCHOR, APPLICATION, BRONZE_SCHEMA
+from lendlake.schemas import APPLICATION, BRONZE_SCHEMA
 from lendlake.sources.lake import Lake
 
 OVERDRAWN_BY_REVENUE = f"""
@@ -43,19 +43,6 @@ def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.refresh_enriched(Lake.scratch(spark), Inputs(spark, data_dir).bronze())
 
 
-def period_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the look-back periods each transaction falls in."""
-    dated = Inputs(spark, data_dir).anchored().select("seq", *APPLICATION, "date", ANCHOR)
-    return enrich.period_flags(dated)
-
-
-def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of each application's series."""
-    anchors = Inputs(spark, data_dir).anchored().select(*APPLICATION, ANCHOR).distinct()
-    points = series.timeline(anchors.withColumn("date", F.col(ANCHOR)), series.Calendar(), {})
-    return series.date_spine(series.application_date_range(points)).select(*APPLICATION, "date")
-
-
 def daily_transactions(
     spark: SparkSession, data_dir: str, calendar: series.Calendar = series.Calendar()
 ) -> DataFrame:
@@ -82,11 +69,20 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing_by_type(Inputs(spark, data_dir).bronze())
 
 
-def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the five model tables, and report what each holds."""
+def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     lake.silver.replace(_silver(spark, data_dir))
-    return marts.summarize_marts(marts.materialize_marts(lake))
+    return lake
+
+
+def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored silver table as the models read it."""
+    return marts.stage_transactions(_lake_with_silver(spark, data_dir))
+
+
+def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the five model tables, and report what each holds."""
+    return marts.summarize_marts(marts.materialize_marts(_lake_with_silver(spark, data_dir)))
 
 
 def profile_marts(
@@ -107,6 +103,11 @@ def query_marts(
     return ad_hoc.query_marts(spark, tables, statement, size).rows_or_raise()
 
 
+def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit metrics from the landed statement lines, through bronze, silver and the models."""
+    return analysis.run_analysis(Lake.scratch(spark), Inputs(spark, data_dir).bronze())
+
+
 def run_analysis_csv_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit metrics from the uploaded statement files, through bronze, silver and the models."""
     return analysis.analyze_upload(Lake.scratch(spark), Inputs(spark, data_dir).files())

@@ -8,6 +8,7 @@ from lendlake.operators import quality
 from lendlake.operators.enrich import cast_statement_types, unreadable_values
 from lendlake.queries.inputs import Inputs
 from lendlake.sources.lake import Lake
+from lendlake.sources.tables import read_table
 
 
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,13 @@ def batch_quality_monitor(spark: SparkSession, data_dir: str, **thresholds: floa
     return Lake.scratch(spark).report("load_quality").replace(loads)
 
 
+def profile_table(
+    spark: SparkSession, data_dir: str, name: str = "bronze_transactions"
+) -> DataFrame:
+    """The type and fill of each column of a landed table."""
+    return quality.profile_table(read_table(spark, data_dir, name), name)
+
+
 def running_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines whose balance doesn't follow from the line before."""
     typed = cast_statement_types(Inputs(spark, data_dir).bronze(), carry=["ingested_at"])

@@ -8,9 +8,10 @@ from lendlake.operators import review, scorecard
 from lendlake.operators.ledger import with_previous_status
 from lendlake.operators.metrics import credit_metrics, debt_payment_metrics, with_observed_debt
 from lendlake.operators.policy import Policy
-from lendlake.plans.staging import staged
+from lendlake.plans.staging import new_folder, staged
 from lendlake.queries.inputs import Inputs
 from lendlake.schemas import APPLICATION, DECISION_FIELDS, RISK_FACTORS
+from lendlake.sources import results_csv
 from lendlake.sources.lake import Lake
 
 
@@ -52,6 +53,12 @@ def assign_credit_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decision_columns(spark, data_dir, columns)
 
 
+def credit_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credit limit with the unit that it is rounded down to, and the result."""
+    columns = ["credit_limit", "rounding_unit", "credit_approval_amount"]
+    return _decision_columns(spark, data_dir, columns)
+
+
 def card_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's card cash advance."""
     columns = [
@@ -89,6 +96,15 @@ def underwrite_applications(
     return decisions.selectExpr(*APPLICATION, *DECISION_FIELDS)
 
 
+def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and in-house decisions as read back from their CSV export."""
+    inputs = Inputs(spark, data_dir)
+    metrics = inputs.metrics()
+    columns = dict.fromkeys([*metrics.columns, *DECISION_FIELDS])
+    results = decimals_to_doubles(scorecard.decide(metrics, inputs.policy()).selectExpr(*columns))
+    return results_csv.export_results_csv(results, new_folder(spark, "results")).read(spark)
+
+
 def underwrite_with_observed_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions that result if labelled loan payments count as existing debt."""
     inputs = Inputs(spark, data_dir)

@@ -105,7 +105,7 @@ def values_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
     return a == b
 
 

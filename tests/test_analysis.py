@@ -7,7 +7,7 @@ import pytest
 from lendlake.errors import InvalidInput
 from lendlake.jobs import ad_hoc, analysis, marts
 from lendlake.jobs.refresh import refresh_metrics
-from lendlake.queries import models
+from lendlake.queries import models, quality
 from lendlake.schemas import TRANSACTION_KEY
 from tests import plain
 from tests.support import (
@@ -170,6 +170,13 @@ def test_profile(spark, landed):
     assert values_of(profile, "*") == sorted(expected)
 
 
+def test_profile_of_a_landed_table(spark, landed):
+    rows = landed.rows("bronze_transactions")
+    filled = {name: sum(row[name] is not None for row in rows) for name in rows[0]}
+    profile = quality.profile_table(spark, landed.path)
+    assert dict(values_of(profile, "column_name", "non_null_count")) == filled
+
+
 def test_analyst_sql_is_previewed_in_order_and_cannot_write(spark, lake):
     stored = {marts.STAGING: marts.mart(lake, marts.STAGING).replace(bronze({}, {}, {}))}
     faulty = [

@@ -1,25 +1,35 @@
 """Every query that has an SQL definition returns exactly what that definition says."""
 
-from importlib.resources import files
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lendlake.cli import available_queries
+from lendlake.queries.definitions import has_definition
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 QUERIES = available_queries()
-SQL_FILES = {
-    file.name.removesuffix(".sql") for file in (files("lendlake.queries") / "sql").iterdir()
-}
-DEFINITION_OF = {name: name for name in sorted(SQL_FILES & set(QUERIES))} | {
-    "incremental_transform": "transform_statements_merge",
-    "stream_credit_metrics": "credit_metrics",
-}
 
 
-@pytest.mark.parametrize("name", DEFINITION_OF)
-def test_query_equals_its_definition(spark, landed, name):
-    assert_same_rows(QUERIES[name](spark, landed.path), landed.defined(DEFINITION_OF[name]))
+def compare(spark, data, name):
+    assert_same_rows(QUERIES[name](spark, data.path), data.defined(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, landed):
+    """Jobs this small leave most cores idle, so the selected comparisons run side by side."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, spark, landed, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
+def test_query_equals_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -33,4 +43,4 @@ def test_query_equals_its_definition(spark, landed, name):
 )
 def test_the_plan_for_large_tables_gives_the_same_rows(spark, landed, name):
     with settings(spark, AS_IF_LARGE):
-        assert_same_rows(QUERIES[name](spark, landed.path), landed.defined(name))
+        compare(spark, landed, name)
