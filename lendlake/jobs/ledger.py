@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lendlake.operators.ledger import call_results, status_changes, stray_events
+from lendlake.operators.ledger import call_results, restated, status_changes, stray_events
 from lendlake.operators.service import resolve_decision_calls
 from lendlake.plans.staging import run_together
 from lendlake.schemas import APPLICATION
@@ -18,7 +18,7 @@ def update_ledger_status(lake: Lake, events: DataFrame) -> None:
     run_together(
         lake.spark,
         lambda: lake.ledger.upsert(status_changes(ledger, events)),
-        lambda: lake.quarantine("status_events", ["event_id"]).upsert(stray_events(ledger, events)),
+        lambda: lake.quarantine("status_events").upsert(stray_events(ledger, events)),
     )
 
 
@@ -35,7 +35,7 @@ def close_ledger(lake: Lake, replies: DataFrame) -> DataFrame:
     unknown = calls.join(ledger, APPLICATION, "left_anti")
     run_together(
         lake.spark,
-        lambda: lake.ledger.upsert(changes.select(*APPLICATION, "status")),
+        lambda: lake.ledger.upsert(restated(ledger, changes)),
         lambda: lake.quarantine("decision_calls").replace(unknown),
     )
     return results

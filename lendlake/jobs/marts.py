@@ -29,7 +29,7 @@ _DATE_COLUMNS = {CALENDAR: "date_day", ENRICHED: "date", DAILY: "date"}
 def mart(lake: Lake, name: str) -> Table:
     if name not in MARTS:
         raise ValueError(f"{name!r} is not one of the model tables {MARTS}")
-    return lake.table(f"marts/{name}", APPLICATION if name == METRICS else ())
+    return lake.table(f"marts/{name}")
 
 
 def stage_transactions(lake: Lake) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import service
+from lendlake.operators.ledger import restated
 from lendlake.plans.ordering import number_rows
 from lendlake.schemas import APPLICATION, HTTP_ACCEPTED, HTTP_OK, PENDING, SENT
 from lendlake.sources.decision_service import MAX_POLLS, DecisionService, call_service
@@ -51,7 +52,8 @@ def dispatch_requests(lake: Lake, metrics: DataFrame, endpoint: DecisionService)
     replies.append(call_service(requests, endpoint).select(reply_id.alias("reply_id"), "*"))
 
     landed = replies.read()
-    lake.ledger.upsert(still_waiting(_taken(landed)).withColumn("status", F.lit(SENT)))
+    sent = still_waiting(_taken(landed)).withColumn("status", F.lit(SENT))
+    lake.ledger.upsert(restated(lake.ledger.read(), sent) if lake.ledger.exists() else sent)
     return landed
 
 

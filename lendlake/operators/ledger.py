@@ -62,6 +62,11 @@ def call_results(calls: DataFrame) -> DataFrame:
     )
 
 
+def restated(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The ledger rows to write for new statuses. They keep their record of the last event."""
+    return ledger.drop("status").join(statuses.select(*APPLICATION, "status"), APPLICATION, "right")
+
+
 def with_previous_status(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ledger after a job, with each row's `previous_status`, null if the row is new."""
     previous = before.select(*APPLICATION, F.col("status").alias("previous_status"))

@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ from lendlake.sources.folders import locate, matching_paths
 # Readers resolve upserts on the fly. After this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
 
+# The tables that take upserts, and the columns that identify a row in each.
+TABLE_KEYS = {
+    "silver": TRANSACTION_KEY,
+    "ledger": APPLICATION,
+    "marts/fct_credit_metrics_by_customer": APPLICATION,
+    "live/account_balances": ["account_number"],
+    "live/daily_cash_flow": [*APPLICATION, "date"],
+    "live/decision_matches": ["event_id"],
+    "quarantine/status_events": ["event_id"],
+}
+
 _WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert)(?:-([\w.-]+))?")
 
 
@@ -68,6 +80,7 @@ class Table:
         writes = self._current()
         if all(write.kind != "upsert" for write in writes):
             return self._scan(writes)
+        self._require_key()
         upserts = self._numbered([write for write in writes if write.kind == "upsert"])
         newest = upserts.groupBy(self.key).agg(F.max("_write").alias("_newest"))
         rows = self._numbered(writes)
@@ -83,9 +96,9 @@ class Table:
         """The rows written after a version, including those that upserts have since replaced."""
         return self._scan([write for write in self._current() if write.number > version])
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and schema, and return the stored rows."""
-        self._write(rows, "replace", tag)
+        self._write(rows, "replace", tag="")
         return self.read()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
@@ -101,8 +114,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Replace all stored rows of each key in `rows`. Only the new rows are written."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
+        self._require_key()
         self._write(rows, "upsert" if self.exists() else "replace", tag)
         if sum(write.kind == "upsert" for write in self._current()) >= MAX_PENDING_UPSERTS:
             self.compact()
@@ -112,7 +124,10 @@ class Table:
         self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer use. Removing them is left to a retention policy."""
+        """Folders that new readers no longer use. Removing them is left to a retention policy.
+
+        A folder's tag goes with it, so keep those of runs that might still be repeated.
+        """
         current = self._current()
         return [self._folder(write) for write in self._finished() if write not in current]
 
@@ -135,6 +150,10 @@ class Table:
         start = max((write.number for write in writes if write.kind == "replace"), default=0)
         return [write for write in writes if write.number >= start]
 
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"Open {self.path} with its key to write or read upserts")
+
     def _require_same_types(self, rows: DataFrame) -> None:
         """Columns and struct fields may come and go, but Parquet can't read two types as one."""
         for latest in self._current()[-1:]:
@@ -170,7 +189,10 @@ class Table:
         return reader.parquet(*map(self._folder, writes))
 
     def _numbered(self, writes: list[_Write]) -> DataFrame:
-        scans = [self._scan([write]).withColumn("_write", F.lit(write.number)) for write in writes]
+        """The rows with their `_write`. Writes with no upsert between them share one number."""
+        stretches = groupby(writes, lambda write: write.number if write.kind == "upsert" else None)
+        together = (list(stretch) for _, stretch in stretches)
+        scans = (self._scan(part).withColumn("_write", F.lit(part[0].number)) for part in together)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
 
 
@@ -182,8 +204,8 @@ class Lake:
         self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
         self.bronze = self.table("bronze")
-        self.silver = self.table("silver", TRANSACTION_KEY)
-        self.ledger = self.table("ledger", APPLICATION)
+        self.silver = self.table("silver")
+        self.ledger = self.table("ledger")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -191,14 +213,14 @@ class Lake:
         return cls(spark, new_folder(spark, "lake"))
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        """A table by its path below the root. One that takes upserts needs its `key`."""
+        """A table by its path below the root. Give a `key` to upsert into one of your own."""
         table = self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}"))
-        table.key = list(key) or table.key
+        table.key = list(key or table.key or TABLE_KEYS.get(name, ()))
         return table
 
-    def quarantine(self, name: str, key: Sequence[str] = ()) -> Table:
+    def quarantine(self, name: str) -> Table:
         """Where input that can't be used is kept, whole, for repair."""
-        return self.table(f"quarantine/{name}", key)
+        return self.table(f"quarantine/{name}")
 
     def report(self, name: str) -> Table:
         return self.table(f"reports/{name}")

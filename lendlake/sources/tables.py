@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans.sizes import estimated_bytes
 
-# Below the first size a shuffle costs more than it saves. The second is Spark's default.
+# A table smaller than this is parsed sooner than it could be shuffled.
 _WORTH_SPREADING_BYTES = 256 << 10
+# By default Spark cuts files into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 

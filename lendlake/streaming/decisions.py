@@ -14,7 +14,7 @@ from lendlake.streaming.runtime import start
 
 
 def matches_table(lake: Lake) -> Table:
-    return lake.table("live/decision_matches", ["event_id"])
+    return lake.table("live/decision_matches")
 
 
 def stream_ledger_status(lake: Lake, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -45,7 +45,7 @@ def stream_ledger_status(lake: Lake, events: DataFrame, every: str | None = None
         run_together(
             lake.spark,
             lambda: lake.ledger.upsert(usable),
-            lambda: lake.quarantine("status_events", ["event_id"]).upsert(unusable),
+            lambda: lake.quarantine("status_events").upsert(unusable),
         )
 
     return start(lake, "ledger_status", standings, store, every)

@@ -14,11 +14,11 @@ from lendlake.streaming.runtime import start
 
 
 def cash_flow_table(lake: Lake) -> Table:
-    return lake.table("live/daily_cash_flow", [*APPLICATION, "date"])
+    return lake.table("live/daily_cash_flow")
 
 
 def balances_table(lake: Lake) -> Table:
-    return lake.table("live/account_balances", ["account_number"])
+    return lake.table("live/account_balances")
 
 
 def stream_credit_metrics(

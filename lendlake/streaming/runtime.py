@@ -54,7 +54,8 @@ def start(
     """Start a stream whose checkpoint lies in the lake, so that it resumes where it stopped.
 
     It runs at the interval `every`, such as `5 minutes`, or else until it has caught up. After a
-    failure Spark delivers the last batch again, so `write_batch` must be safe to repeat.
+    failure Spark delivers the last batch again, so `write_batch` must be safe to repeat. Jobs
+    recognize repeats by batch id, so a checkpoint must not be reset without its tables.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(lake.spark, _STATE_SETTINGS):

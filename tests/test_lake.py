@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from lendlake.errors import InvalidInput
 from lendlake.sources import lake as lake_module
 from lendlake.sources.lake import Lake
+from lendlake.streaming.metrics import balances_table
 from tests.support import frame, values_of
 
 
@@ -56,11 +57,22 @@ def test_upsert_replaces_all_rows_of_a_key(lake, table):
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3)))
     table.upsert(pairs(("a", 4), ("a", 4), ("c", 5)))
     table.append(pairs(("d", 6)))
+    table.append(pairs(("a", 9)))
     table.upsert(pairs(("c", 7), ("d", 8)))
-    expected = [("a", 4), ("a", 4), ("b", 3), ("c", 7), ("d", 8)]
+    expected = [("a", 4), ("a", 4), ("a", 9), ("b", 3), ("c", 7), ("d", 8)]
     assert values_of(reopened(lake).read(), "key", "value") == expected
 
 
+def test_the_lake_knows_the_keys_of_its_own_tables(lake, table):
+    for balance in (1, 2):
+        balances_table(lake).upsert(frame("account_number string, balance int", [("100", balance)]))
+        table.upsert(pairs(("a", balance)))
+    by_name = Lake(lake.spark, lake.root).table
+    assert values_of(by_name("live/account_balances").read(), "balance") == [(2,)]
+    with pytest.raises(ValueError, match="key"):
+        by_name("things").read()
+
+
 def test_many_upserts_are_folded_and_their_tags_remembered(table, monkeypatch):
     monkeypatch.setattr(lake_module, "MAX_PENDING_UPSERTS", 2)
     for value in (1, 2, 3, 2):

@@ -33,6 +33,15 @@ def test_a_late_event_cannot_undo_a_newer_one(lake):
     ]
 
 
+def test_an_applied_event_cannot_reopen_a_closed_application(lake):
+    lake.ledger.replace(frame("application_ledger", [("a", "", "PENDING")]))
+    sent = events((1, "a", "SENT", 0))
+    update_ledger_status(lake, sent)
+    close_ledger(lake, frame("decision_responses", [(1, 1, 0, "a", "", NOON, 200, '{"data": {}}')]))
+    update_ledger_status(lake, sent)
+    assert values_of(lake.ledger.read(), "status") == [("COMPLETED",)]
+
+
 def test_closing_twice_changes_nothing_and_strangers_are_set_aside(lake):
     lake.ledger.replace(frame("application_ledger", [(email, "R", "SENT") for email in "abc"]))
     calls = [("a", 500), ("a", 200), ("b", 200), ("b", 202), ("stranger", 200)]

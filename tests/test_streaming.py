@@ -131,7 +131,7 @@ def test_ledger(landed, inputs, lake, deliver):
     events = landed.rows("status_events")
     deliver(
         lambda lake: decisions.stream_ledger_status(lake, inputs.event_stream()),
-        lake.quarantine("status_events", ["event_id"]),
+        lake.quarantine("status_events"),
         status_events=shuffled_thirds(events),
     )
     stored = lake.ledger.read().drop("event_id").na.fill(0)
