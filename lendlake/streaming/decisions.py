@@ -10,6 +10,7 @@ from lendlake.plans.joins import salted_join
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import APPLICATION, HTTP_OK, SENT
 from lendlake.sources.lake import Lake, Table
+from lendlake.streaming.repeats import first_arrivals
 from lendlake.streaming.runtime import start
 
 
@@ -25,8 +26,7 @@ def stream_ledger_status(lake: Lake, events: DataFrame, every: str | None = None
     # An unusable event forms a group of its own, which takes it through the one aggregation.
     unusable_id = F.when(~has_known_status(), F.col("event_id")).alias("unusable_id")
     standings = (
-        events.na.fill("", APPLICATION)
-        .dropDuplicates(["event_id"])
+        first_arrivals(events.na.fill("", APPLICATION), ["event_id"])
         .groupBy(*APPLICATION, unusable_id)
         .agg(latest_event().alias("latest"), F.count("*").alias("event_count"))
         .select(*APPLICATION, "latest.*", "event_count", "unusable_id")

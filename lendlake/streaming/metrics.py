@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.functions.money import decimals_to_doubles, positive, total
+from lendlake.functions.money import decimals_to_doubles, positive, to_cents, total
 from lendlake.jobs.refresh import refresh_metrics
 from lendlake.operators.enrich import cast_statement_types
 from lendlake.operators.series import Calendar
 from lendlake.schemas import APPLICATION, TRANSACTION_KEY
 from lendlake.sources.lake import Lake, Table
+from lendlake.streaming.repeats import first_arrivals
 from lendlake.streaming.runtime import start
 
 
@@ -39,20 +40,25 @@ def stream_daily_cash_flow(
     identity = F.struct(*TRANSACTION_KEY, "account_number", "withdrawals", "deposits", "balance")
     # The state keeps a 32-byte digest per transaction, instead of descriptions of any length.
     digest = F.unhex(F.sha2(F.to_json(identity), 256))
+    transactions = cast_statement_types(bronze).select(
+        *APPLICATION,
+        "date",
+        to_cents(positive("deposits")).alias("revenue_cents"),
+        to_cents(positive("withdrawals")).alias("debits_cents"),
+        digest.alias("digest"),
+    )
     days = (
-        cast_statement_types(bronze)
-        .select(*APPLICATION, "date", "deposits", "withdrawals", digest.alias("digest"))
-        .dropDuplicates(["digest"])
+        first_arrivals(transactions, ["digest"])
         .groupBy(*APPLICATION, "date")
         .agg(
             F.count("*").alias("transaction_count"),
-            total(positive("deposits")).alias("daily_revenue"),
-            total(positive("withdrawals")).alias("daily_debits"),
+            (total("revenue_cents") / 100).alias("daily_revenue"),
+            (total("debits_cents") / 100).alias("daily_debits"),
         )
     )
 
     def store(changed: DataFrame, _: int) -> None:
-        cash_flow_table(lake).upsert(decimals_to_doubles(changed))
+        cash_flow_table(lake).upsert(changed)
 
     return start(lake, "daily_cash_flow", days, store, every)
 
