@@ -7,6 +7,7 @@ from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import service
 from lendlake.operators.ledger import restated
 from lendlake.plans.ordering import number_rows
+from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, HTTP_ACCEPTED, HTTP_OK, PENDING, SENT
 from lendlake.sources.decision_service import MAX_POLLS, DecisionService, call_service
 from lendlake.sources.lake import Lake
@@ -46,7 +47,8 @@ def dispatch_requests(lake: Lake, metrics: DataFrame, endpoint: DecisionService)
         unsent = unsent.join(_taken(replies.read()), APPLICATION, "left_anti")
         last_call_id = replies.read().agg(F.max("call_id")).first()[0] or 0
 
-    requests = number_rows(service.decision_payloads(unsent), APPLICATION, "call_id")
+    payloads = staged(service.decision_payloads(unsent), "payloads")
+    requests = number_rows(payloads, APPLICATION, "call_id")
     requests = requests.withColumn("call_id", F.col("call_id") + last_call_id)
     reply_id = F.col("call_id") * (1 + MAX_POLLS) + F.col("poll_no")
     replies.append(call_service(requests, endpoint).select(reply_id.alias("reply_id"), "*"))

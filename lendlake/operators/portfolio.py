@@ -8,6 +8,7 @@ from lendlake.functions.text import is_filled, or_empty
 from lendlake.operators.policy import Policy
 from lendlake.operators.scorecard import decide
 from lendlake.plans.ordering import first_rows, number_within
+from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION
 
 # A customer's applications, oldest first.
@@ -47,6 +48,7 @@ def repeat_applicant_changes(decisions: DataFrame, profiles: DataFrame) -> DataF
     applications = profiles.join(decisions, APPLICATION).select(
         "holder_email", *_APPLICATION_ORDER, "risk_tier", *compared.values()
     )
+    applications = staged(applications, "applications")
     numbered = number_within(applications, ["holder_email"], _APPLICATION_ORDER, "application_no")
     earlier = numbered.select(
         "holder_email",

@@ -32,7 +32,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     Each range of the sort numbers its own rows; only the ranges' sizes are collected, to give
     each its offset. The ranges are staged because their bounds come from a sample and would
-    differ on recomputation.
+    differ on recomputation. Sampling evaluates the rows once more, so stage costly ones first.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = staged(ranges.withColumn(name, F.monotonically_increasing_id()), "sorted")
