@@ -30,6 +30,7 @@ from lendlake.queries.inputs import Inputs
 from lendlake.session import build_session
 from lendlake.sources.decision_service import DecisionService
 from lendlake.sources.lake import Lake
+from lendlake.sources.results_csv import export_results_csv
 from lendlake.streaming import decisions, metrics, statements
 
 API_KEY_VARIABLE = "LENDLAKE_DECISION_API_KEY"
@@ -176,6 +177,12 @@ def _export(lake: Lake, output: str) -> None:
     service.export_decision_results(figures.read(), replies.read(), output)
 
 
+@_command("export-underwriting")
+def _export_underwriting(lake: Lake, output: str) -> None:
+    """Export the metrics and decisions that `underwrite` stored as CSV."""
+    export_results_csv(lake.table(underwriting.UNDERWRITING).read().drop("bands"), output)
+
+
 @_command("sql")
 def _sql(lake: Lake, statement: str, size: int) -> None:
     """Show the first rows of a statement over the model tables."""

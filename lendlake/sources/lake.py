@@ -170,7 +170,7 @@ class Table:
         number = 1 + max((write.number for write in self._writes_with("")), default=0)
         write = _Write(number, kind, tag, f"{number:06d}-{kind}" + (f"-{tag}" if tag else ""))
         if not _WRITE_NAME.fullmatch(write.name):
-            raise ValueError(f"A tag may hold letters, digits, '.', '-' and '_', not {tag!r}")
+            raise InvalidInput(f"The run id or tag {tag!r} may hold only letters, digits and .-_")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._folder(write), mode="errorifexists"
         )

@@ -1,7 +1,7 @@
 import pytest
 
 from lendlake.cli import API_KEY_VARIABLE, available_queries, main
-from tests.support import values_of
+from tests.support import bronze, values_of
 
 
 def test_from_a_folder_of_statements_to_decisions(lake, landed, tmp_path, capsys):
@@ -18,6 +18,15 @@ def test_from_a_folder_of_statements_to_decisions(lake, landed, tmp_path, capsys
     assert "|777 " in capsys.readouterr().out
 
 
+def test_decisions_are_exported_as_csv(spark, lake, landed, tmp_path):
+    output = str(tmp_path / "export")
+    lake.silver.replace(bronze({"deposits": "900"}))
+    assert main(["underwrite", "--lake", lake.root, "--data", landed.path]) == 0
+    assert main(["export-underwriting", "--lake", lake.root, "--output", output]) == 0
+    exported = spark.read.csv(output, header=True)
+    assert values_of(exported, "policy", "revenue_total") == [("current", "900.0")]
+
+
 def test_a_query_writes_its_result(spark, landed, tmp_path):
     output = str(tmp_path / "result")
     assert main(
