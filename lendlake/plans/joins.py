@@ -1,4 +1,4 @@
-"""Joins of many rows to one row per key, where one key may hold a large share of the rows.
+"""Joins in which one key may hold a large share of the rows.
 
 Keys must have the same types on either side. A lookup's columns come after those of the rows.
 """
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import quoted
-from lendlake.plans.sizes import fits_broadcast
+from lendlake.plans.sizes import fits_broadcast, shuffle_partitions
+from lendlake.plans.staging import staged
 
 _KEY_HASH, _SALT = "_key_hash", "_salt"
 
@@ -66,7 +67,7 @@ def salted_join(
     is_hot = F.col(_KEY_HASH).isin([key_hash for key_hash, _ in commonest])
 
     # Several salts per partition, because salts are hashed to partitions and some collide.
-    salts = 8 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 8 * shuffle_partitions(lines)
     # Neither choice changes when a lost task is run again.
     origin = F.hash(row_id) if row_id in lines.columns else F.spark_partition_id()
     own_salt = F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0)
@@ -75,17 +76,64 @@ def salted_join(
     return _join(lines.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, each_salt), on, how)
 
 
-def prefiltered(history: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key may be in a load: all that are, and some that aren't.
+def fan_out_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    row_ids: tuple[str, str],
+    tile_rows: int = 64,
+) -> DataFrame:
+    """Inner-join two sides that may both repeat a key, without one task making all its pairs.
+
+    Adaptive execution judges a join by its input, and so misses a key that is hot only as the
+    product of its two counts. Here each key's pairs are cut into tiles of about `tile_rows` rows a
+    side, by the hash of each side's column in `row_ids`, and the tiles are dealt out over all
+    tasks. The key columns are read twice, so the sides should be stored or cheap.
+    """
+    ones = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    grids = ones.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
+    )
+    grids = staged(grids.where("_rows * _columns > 1"), "grids")
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+
+    on = [*keys, "_rows", "_columns"]
+
+    def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            salted_join(side, grids, keys, "left", row_id)
+            .withColumn(own, F.pmod(F.xxhash64(row_id), F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+            # With a stated count, the partitions aren't merged again for being small.
+            .repartition(shuffle_partitions(side), *on)
+        )
+
+    left = tiled(left, row_ids[0], "_rows", "_columns")
+    right = tiled(right, row_ids[1], "_columns", "_rows")
+    return left.join(right, on).drop("_rows", "_columns")
+
+
+def sifted(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """Without a shuffle, the rows whose key may be wanted: all that are, and some that aren't.
 
-    The load's keys are hashed into a broadcast bit set of bounded size. The exact join that follows
-    then shuffles about as much as the load holds, rather than the whole table.
+    The wanted keys are hashed into a broadcast bit set of bounded size. The more there are, the
+    more rows pass in vain. With `how="left_anti"` the result is the rest, which surely aren't.
     """
-    if fits_broadcast(history.select(*keys)):
-        return history
     key_hash = F.xxhash64(*keys)
     word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
-    words = load.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return history.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
+
+
+def prefiltered(history: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sift a table by the keys of a load, unless it is too small for that to pay.
+
+    The exact join that follows then shuffles about as much as the load holds.
+    """
+    return history if fits_broadcast(history.select(*keys)) else sifted(history, load, keys)

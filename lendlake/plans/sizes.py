@@ -18,3 +18,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def with_known_size(rows: DataFrame, purpose: str) -> DataFrame:
     """Stage a result that is likely far smaller than its estimate, so that a join can tell."""
     return rows if fits_broadcast(rows) else staged(rows, purpose)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

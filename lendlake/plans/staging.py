@@ -32,7 +32,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     real size of the result, so that it broadcasts it only if it is small.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
