@@ -50,19 +50,21 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     row_id: str = "seq",
+    sampled_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join the lines of a stored table to a lookup, dealing hot keys out over all tasks.
 
     A small lookup is broadcast, and the lines aren't shuffled at all. Otherwise the key columns
     are scanned for the commonest keys. Their lines get a salt from `row_id`, or without that column
     from their partition, and their lookup rows a copy for each salt. This costs a second, narrow
-    scan, so it is for lines that are read from storage rather than computed.
+    scan, so for computed lines name the stored rows that their keys can be `sampled_from`.
     """
     if fits_broadcast(lookup):
         return _join(lines, lookup, list(keys), how)
 
     lines, lookup = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (lines, lookup))
-    sampled = lines.select(_KEY_HASH).sample(_SAMPLE_FRACTION, seed=0).groupBy(_KEY_HASH).count()
+    stored = (lines if sampled_from is None else sampled_from).select(F.xxhash64(*keys).alias("key"))
+    sampled = stored.sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
     commonest = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
     is_hot = F.col(_KEY_HASH).isin([key_hash for key_hash, _ in commonest])
 
