@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import quoted
 from lendlake.plans.barriers import with_computed_once
-from lendlake.plans.joins import sifted
+from lendlake.plans.joins import salted_join, sifted
 from lendlake.plans.ordering import first_rows
 
 
@@ -57,3 +57,16 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     likely = sifted(identified(docs), wanted, ["handle"])
     once = first_rows(likely, ["digest"], ["doc_id"], 1, "copy_no")
     return once.join(wanted, "handle", "left_semi").select("handle", "digest", "text")
+
+
+def with_text_columns(pairs: DataFrame, per_text: DataFrame, first: str, second: str) -> DataFrame:
+    """Add to staged pairs of handles the columns of both texts, prefixed with the handle's name.
+
+    A text that is in many pairs is salted over all tasks.
+    """
+    joined = pairs
+    for end, opposite in ((first, second), (second, first)):
+        names = [end if name == "handle" else f"{end}_{name}" for name in per_text.columns]
+        needed = sifted(per_text.toDF(*names), pairs, [end])
+        joined = salted_join(joined, needed, [end], row_id=opposite, sampled_from=pairs)
+    return joined

@@ -41,6 +41,17 @@ def unpack(column: pa.Array | pa.ChunkedArray, record_type: np.dtype) -> np.ndar
     return flat_bytes(column)[0].view(record_type)
 
 
+def for_each(
+    key: str, rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply a function to each key's rows. Unlike `applyInArrow`, this takes a `partial` too."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def _by_key(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Postings sorted by key, the keys' bounds, and which differ in text from their key's first."""
     postings = postings.take(np.argsort(postings["key"]))
@@ -93,5 +104,4 @@ def shared_postings(
     sql_types = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
     schema = ", ".join(f"{n} {sql_types[record_type[n].itemsize]}" for n in record_type.names)
     packed = texts.select("handle", "text").mapInArrow(send, PACKED)
-    shared = packed.groupBy("bucket").applyInArrow(partial(_keep_shared, record_type), schema)
-    return shared.distinct()
+    return for_each("bucket", packed, partial(_keep_shared, record_type), schema).distinct()

@@ -4,15 +4,23 @@
 """
 
 import os
+from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.decontamination import benchmark_overlap
+from lendlake.llm.jaccard import similarity_components
+from lendlake.llm.language_model import score_texts
 from lendlake.llm.nearest import top_inner_products
 from lendlake.llm.packing import pack_along_curve
+from lendlake.llm.passages import remove_repeated_passages
+from lendlake.llm.quality import train_quality_model
+from lendlake.llm.secret_scan import corpus_scanner
+from lendlake.llm.segments import Scheme
 from lendlake.llm.token_counts import count_tokens
+from lendlake.llm.toxicity import train_toxicity_model
 from lendlake.sources.tables import read_table
 
 END_OF_DOCUMENT_ID = 1
@@ -30,6 +38,30 @@ def definition(name: str) -> str:
     return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of so many folds, by the checksum of its id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _classified(
+    spark: SparkSession, data_dir: str, train: Callable, label: str, held_out: Column
+) -> DataFrame:
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train(docs, labels.where(~held_out).select("doc_id", F.col(label).alias("label")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. A third of the labels are held out, to check it against."""
+    return _classified(spark, data_dir, train_quality_model, "quality", _in_fold(1, 3))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. A fifth of the labels are held out, to check it against."""
+    return _classified(spark, data_dir, train_toxicity_model, "toxic", _in_fold(0, 5))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others of highest inner product, in steps of 1/256."""
 
@@ -71,3 +103,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    scheme = Scheme(shingle_words=4, similarity=0.85)
+    return similarity_components(read_table(spark, data_dir, "documents"), scheme)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models learned from six sevenths of the corpus."""
+    return score_texts(read_table(spark, data_dir, "documents"), held_out=_in_fold(2, 7))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of 50 words or more that an earlier one has too."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("source_doc_ids", F.array_distinct("passages.source_doc_id"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials and, if it does, its text without them."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = docs.select("doc_id", corpus_scanner(docs).scan("text", "source").alias("scan"))
+    return scanned.select("doc_id", F.size("scan.findings").alias("n_secrets"), "scan.*")

@@ -14,7 +14,8 @@ from lendlake.llm.arrays import bounds_of, ranges, run_bounds, scramble
 # Working arrays are some tens of times the size of their text, so tasks take it in such slices.
 SLICE_BYTES = 2 << 20
 
-_NGRAM_FACTOR = np.uint64(0xD1342543DE82EF95)
+# The odd multiplier of polynomial hashes.
+HASH_FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -52,10 +53,14 @@ class Words(NamedTuple):
         return hash_strings(self.distinct)[self.places]
 
 
-def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
-    """Split at ASCII white space, with A-Z in lower case. A null text has no words."""
+def word_lists(texts: pa.Array, keep_case: bool = False) -> pa.ListArray:
+    """Split at ASCII white space, with A-Z in lower case. A text without words gives null."""
     texts = pc.ascii_trim_whitespace(texts if keep_case else pc.ascii_lower(texts))
-    rows = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+
+
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
+    rows = word_lists(texts, keep_case)
     encoded = rows.flatten().dictionary_encode()
     lengths = pc.list_value_length(rows).fill_null(0).to_numpy()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(lengths))
@@ -66,7 +71,7 @@ def rolling_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     count = max(len(hashes) - n + 1, 0)
     combined = hashes[:count].copy()
     for offset in range(1, n):
-        combined *= _NGRAM_FACTOR
+        combined *= HASH_FACTOR
         combined += hashes[offset : offset + count]
     return scramble(combined)
 
