@@ -28,6 +28,8 @@ from lendlake.plans.staging import staged
 
 # The bounds cost nanoseconds a pair, so a tile of a long list can be large.
 _TILE_ROWS = 2048
+# How many hubs a text is compared with, before the search for whatever is still unconnected.
+_HUBS = 3
 
 
 class _Index(NamedTuple):
@@ -129,14 +131,20 @@ def _may_be_similar(scheme: Scheme) -> Column:
 
 
 def _hub_candidates(index: _Index, scheme: Scheme) -> DataFrame:
-    """One candidate for each lookup: the entry with most copies, likely the others' original."""
+    """Each text with the best few hubs of the lists that it looks up.
+
+    A list's hub is its entry with most copies, which is likely to be the others' original.
+    """
     entries = index.members.where("NOT asks").join(index.texts.select("handle", "copies"), "handle")
     hubs = entries.groupBy("list").agg(F.expr("max(struct(copies, handle)).handle AS other"))
     pairs = salted_join(index.members.where("asks"), hubs, ["list"], row_id="handle")
     pairs = pairs.where("handle != other").select("handle", "other").distinct()
-    others = index.bounds().toDF("other", "other_size", "other_parity")
+    others = index.texts.selectExpr(
+        "handle AS other", "size AS other_size", "parity AS other_parity", "copies"
+    )
     pairs = lookup_join(pairs.join(index.bounds(), "handle"), others, ["other"])
-    return pairs.where(_may_be_similar(scheme))
+    best_first = [F.desc("copies"), F.desc("other")]
+    return first_rows(pairs.where(_may_be_similar(scheme)), ["handle"], best_first, _HUBS, "rank")
 
 
 def _all_candidates(members: DataFrame, index: _Index, scheme: Scheme) -> DataFrame:
