@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A Unicode noncharacter: reserved for a program's own use, so no real text contains it.
-NUMBER_MARK = chr(0xFDD0)
+# Numbers are marked with a Unicode noncharacter. Should a text have it too, it is escaped there.
+_MARK = chr(0xFDD0)
+_NUMBER_MARK, _ESCAPED_MARK = f"{_MARK}#", f"{_MARK}!"
+_MARK_IN_JSON = rf"{_MARK}|\\u(?i:fdd0)"
+_UP_TO_NEXT_MARK = rf"\G(?:[^\\{_MARK}]++|(?!{_MARK_IN_JSON})\\.)*+(?:{_MARK_IN_JSON})"
 
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -21,10 +24,16 @@ def is_json(text: Column | str) -> Column:
     """Whether text is exactly one complete JSON value. Never null.
 
     The text is placed inside a list, whose second element the parser reaches only if the text
-    ended where it should. No member is asked for, so the parser skips rather than builds values.
+    ended where it should. It is tried both as an object's member and as a list's element, because
+    a text can continue or close either of these, but not both. No member is asked for, so the
+    parser skips rather than builds values.
     """
-    wrapped = F.concat(F.lit('[{"document":'), text, F.lit("},{}]"))
-    return F.array_size(F.from_json(wrapped, "array<struct<absent int>>", STRICT)).eqNullSafe(2)
+
+    def parses_between(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit('[{"document":' + before), text, F.lit(after + "},{}]"))
+        return F.array_size(F.from_json(wrapped, "array<struct<absent int>>", STRICT)).eqNullSafe(2)
+
+    return parses_between("", "") & parses_between("[", "]")
 
 
 def is_json_object(text: Column) -> Column:
@@ -32,18 +41,24 @@ def is_json_object(text: Column) -> Column:
 
 
 def mark_numbers(text: Column | str) -> Column:
-    """Turn each number of a JSON text into a string that starts with `NUMBER_MARK`.
+    """Turn each number of a JSON text into a string that starts with a mark.
 
     Read as text afterwards, a number keeps its spelling and can still be told from a string.
     """
-    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    text = F.col(text) if isinstance(text, str) else text
+    may_have_mark = text.contains(_MARK) | text.contains(r"\uf") | text.contains(r"\uF")
+    escaped = F.when(may_have_mark, F.regexp_replace(text, _UP_TO_NEXT_MARK, "$0!")).otherwise(text)
+    return F.regexp_replace(escaped, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
 def as_written(value: Column) -> Column:
-    """A value from a marked document as text, whether it was a string or a number."""
-    return F.replace(value, F.lit(NUMBER_MARK))
+    """A string, number or key from a marked document as its text; a list or object as JSON."""
+    unmarked = F.regexp_replace(value, rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    restored = F.replace(unmarked, F.lit(_ESCAPED_MARK), F.lit(_MARK))
+    return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
 def as_number(value: Column) -> Column:
     """A value from a marked document as a double, or null if it wasn't a JSON number."""
-    return F.when(value.startswith(NUMBER_MARK), as_written(value).try_cast("double"))
+    digits = F.substr(value, F.lit(len(_NUMBER_MARK) + 1))
+    return F.when(value.startswith(_NUMBER_MARK), digits.try_cast("double"))

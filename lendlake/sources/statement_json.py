@@ -57,7 +57,7 @@ def _records(replies: DataFrame, objects: Column, columns: list[str]) -> DataFra
     """One record per object of each successful, complete reply, with its `position` from 1."""
 
     def layout(keys: Column) -> Column:
-        return layout_of(F.transform(keys, column_name), columns)
+        return layout_of(F.transform(F.transform(keys, json_text.as_written), column_name), columns)
 
     complete = F.when(json_text.is_json("body"), objects)
     lines = (
