@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import is_filled, or_empty
 from lendlake.operators.cleaning import REPEAT_KEY
-from lendlake.plans.joins import lookup_join, salted_join
+from lendlake.plans.joins import fan_out_join, lookup_join, salted_join
 from lendlake.plans.ordering import first_rows, number_within
+from lendlake.plans.staging import staged
 from lendlake.schemas import STATEMENT_COLUMNS
 from lendlake.sources.bundles import encode_content
 from lendlake.sources.statement_csv import has_data, read_statement_csvs, rewrite_statement_csvs
@@ -64,6 +65,12 @@ def _entries_with_files(accounts: DataFrame) -> DataFrame:
     return lookup_join(_held_accounts(accounts).drop("account_number"), files, ["account_id"])
 
 
+def _for_each_entry(from_files: DataFrame, entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Copy what was made from each file for every entry that names it, however many do."""
+    row_ids = "file_name", "entry_no"
+    return fan_out_join(from_files, entries, ["file_name"], row_ids, left_source=files)
+
+
 def accounts_by_email(lookups: DataFrame, accounts: DataFrame) -> DataFrame:
     """The entries of each requested email, ignoring case, numbered in registry order."""
     requested = (
@@ -72,7 +79,8 @@ def accounts_by_email(lookups: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("request_count"))
         .withColumn("holder_email", F.lower("requested_email"))
     )
-    found = _held_accounts(accounts).join(requested, "holder_email").drop("holder_email")
+    row_ids = "entry_no", "requested_email"
+    found = fan_out_join(_held_accounts(accounts), requested, ["holder_email"], row_ids)
     return number_within(found, ["requested_email"], ["entry_no"], "position").select(
         "requested_email",
         "entry_no",
@@ -120,7 +128,9 @@ def combined_statements_by_email(
     )
     # A customer's later entries for the same file could only yield repeats, so it is read once.
     entries = first_rows(entries, ["holder_email", "file_name"], ["entry_no"], 1, "_copy")
-    lines = read_statement_csvs(files.join(entries, "file_name")).select(
+    entries = staged(entries.drop("_copy"), "entries")
+    parsed = read_statement_csvs(files.join(entries.select("file_name").distinct(), "file_name"))
+    lines = _for_each_entry(parsed, entries, files).select(
         "holder_email", "entry_no", "record_no", "account_id", *STATEMENT_COLUMNS
     )
     order = ["entry_no", "record_no"]
@@ -177,7 +187,7 @@ def export_account_statements(accounts: DataFrame, files: DataFrame) -> DataFram
     encoded = rewrite_statement_csvs(files).select(
         "file_name", "record_count", encode_content("content").alias("content_base64")
     )
-    return encoded.join(entries, "file_name").select(
+    return _for_each_entry(encoded, staged(entries, "entries"), files).select(
         "entry_no",
         "holder_email",
         "account_number",

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.money import total
+from lendlake.functions.text import is_filled
 from lendlake.operators.accounts import filter_ingestable_accounts, is_ingestable
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import fan_out_join, lookup_join
 from lendlake.schemas import EXTRAS, INGESTED_COLUMNS
 from lendlake.sources.statement_json import (
     flatten_statement_responses,
@@ -16,12 +18,19 @@ from lendlake.sources.statement_json import (
 def account_transactions(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     """Bronze rows: each response's transactions, once for each entry with the number asked for.
 
-    The account id is the registry's. The one in the body isn't trusted.
+    The account id is the registry's. The one in the body isn't trusted. A response is parsed once,
+    however many entries share its number.
     """
-    entries = filter_ingestable_accounts(accounts).select(
-        "entry_no", "account_id", "account_number"
+    key = "account_number AS requested_number"
+    entries = filter_ingestable_accounts(accounts).selectExpr("entry_no", "account_id", key)
+    lines = fan_out_join(
+        flatten_statement_responses(responses),
+        entries,
+        ["requested_number"],
+        row_ids=("response_id", "entry_no"),
+        left_source=responses.selectExpr(key),
     )
-    return flatten_statement_responses(responses.join(entries, "account_number")).select(
+    return lines.select(
         F.struct("response_id", "entry_no", "position").alias("seq"),
         "fetched_at",
         *INGESTED_COLUMNS,
@@ -67,3 +76,34 @@ def account_outcomes(accounts: DataFrame, responses: DataFrame) -> DataFrame:
         .na.fill(0, counts)
         .select("entry_no", "account_id", "account_number", outcome.alias("outcome"), *counts)
     )
+
+
+def verify_holders(accounts: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Whether the rows ingested for each registry entry name its holder, ignoring case.
+
+    Rows under another email suggest a borrowed account or a mistyped number.
+    """
+    named = ingested.groupBy("seq.entry_no", F.lower("email").alias("email")).count()
+    entries = filter_ingestable_accounts(accounts).selectExpr(
+        "entry_no", "account_id", "account_number", "holder.email AS holder_email"
+    )
+    can_compare = is_filled("email") & is_filled("holder_email")
+    is_own = F.when(can_compare, F.col("email") == F.lower("holder_email"))
+    verdict = (
+        F.when(F.col("row_count") == 0, "no_rows")
+        .when(F.col("foreign_rows") > 0, "other_holder")
+        .when(F.col("own_rows") > 0, "verified")
+        .otherwise("unverified")
+    )
+    return (
+        entries.join(named, "entry_no", "left")
+        .groupBy(entries.columns)
+        .agg(
+            total("count").alias("row_count"),
+            total("count", is_own).alias("own_rows"),
+            total("count", ~is_own).alias("foreign_rows"),
+            F.min(F.when(~is_own, F.col("email"))).alias("foreign_email"),
+        )
+        .withColumn("verdict", verdict)
+        .withColumnRenamed("entry_no", "position")
+    )

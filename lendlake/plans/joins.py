@@ -83,37 +83,41 @@ def fan_out_join(
     right: DataFrame,
     keys: Sequence[str],
     row_ids: tuple[str, str],
-    tile_rows: int = 64,
+    tile_rows: int = 32,
+    left_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join two sides that may both repeat a key, without one task making all its pairs.
 
     Adaptive execution judges a join by its input, and so misses a key that is hot only as the
     product of its two counts. Here each key's pairs are cut into tiles of about `tile_rows` rows a
     side, by the hash of each side's column in `row_ids`, and the tiles are dealt out over all
-    tasks. The key columns are read twice, so the sides should be stored or cheap.
+    tasks. The key columns are read more than once. If the left side is costly, name as
+    `left_source` the stored rows that it is made from, one for each of its row ids.
     """
-    ones = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    left_source = left if left_source is None else left_source
+    ones = left_source.select(*keys, F.lit(True).alias("is_left"))
+    ones = ones.union(right.select(*keys, F.lit(False)))
     grids = ones.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
     )
-    grids = staged(grids.where("_rows * _columns > 1"), "grids")
+    grids = grids.where("_rows * _columns > 1")
     if grids.isEmpty():
         return left.join(right, list(keys))
 
-    on = [*keys, "_rows", "_columns"]
+    grids, on = staged(grids, "grids"), [*keys, "_rows", "_columns"]
 
-    def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+    def tiled(side: DataFrame, source: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            salted_join(side, grids, keys, "left", row_id)
+            salted_join(side, grids, keys, "left", row_id, source)
             .withColumn(own, F.pmod(F.xxhash64(row_id), F.coalesce(own, F.lit(1))))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
             # With a stated count, the partitions aren't merged again for being small.
             .repartition(shuffle_partitions(side), *on)
         )
 
-    left = tiled(left, row_ids[0], "_rows", "_columns")
-    right = tiled(right, row_ids[1], "_columns", "_rows")
+    left = tiled(left, left_source, row_ids[0], "_rows", "_columns")
+    right = tiled(right, right, row_ids[1], "_columns", "_rows")
     return left.join(right, on).drop("_rows", "_columns")
 
 

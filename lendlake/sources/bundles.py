@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.plans.joins import lookup_join
-from lendlake.plans.ordering import number_within
+from lendlake.plans.ordering import number_rows, number_within
 from lendlake.sources.statement_csv import read_statement_csvs
 
-# A bundle is one JSON value, so a customer with more files than this gets it in several parts.
-FILES_PER_PART = 500
+# A bundle is written with each of its files on a line, and only its first line starts like this.
+_OPENING = '{"Email":'
+_FILE_ON_LINE = r'(?s)\A(?:\{"Email":"(?:[^"\\]++|\\.)*+","Statements":\[)?(.*)(?:,|\]\})\z'
+# So many consecutive lines of a bundle always go to the same task.
+_BLOCK_LINES = 256
 
 # The members of a bundled file, and the columns they come from.
 _FILE_MEMBERS = {
@@ -32,9 +34,10 @@ def decode_content(encoded: Column | str) -> Column:
 
 
 def _bundled_files(bundles: DataFrame) -> DataFrame:
+    before = "files_before" if "files_before" in bundles.columns else "0"
     return (
-        bundles.select("bundle_id", "email", F.posexplode("statements").alias("index", "file"))
-        .selectExpr("bundle_id", "index + 1 AS file_no", "email AS bundle_email", "file.*")
+        bundles.select("*", F.posexplode("statements").alias("n", "file"))
+        .selectExpr("bundle_id", f"{before} + n + 1 AS file_no", "email AS bundle_email", "file.*")
         .withColumn("content", decode_content("content_base64"))
     )
 
@@ -52,29 +55,65 @@ def decode_statement_bundles(bundles: DataFrame) -> DataFrame:
     )
 
 
-def write_bundles(exported: DataFrame, folder: str, files_per_part: int = FILES_PER_PART) -> None:
-    """Write the files of `export_account_statements` as one JSON line per customer and part."""
+def write_bundles(exported: DataFrame, folder: str) -> None:
+    """Write the files of `export_account_statements` as one JSON document per customer.
+
+    The folder's part files, in name order, hold the documents one after another. No document is
+    ever assembled in memory: each bundled file is a line, and the first and last line of a customer
+    open and close it. A document that is too large for one task runs on into the next part file.
+    """
     entries = exported.select("holder_email", "entry_no")
-    parts = number_within(entries, ["holder_email"], ["entry_no"], "place").selectExpr(
-        "entry_no", f"(place - 1) div {files_per_part:d} + 1 AS Part"
-    )
+    places = number_within(entries, ["holder_email"], ["entry_no"], "place").drop("holder_email")
     file = F.struct(*(F.col(column).alias(member) for member, column in _FILE_MEMBERS.items()))
-    in_registry_order = F.sort_array(F.collect_list(F.struct("entry_no", file.alias("file"))))
+    empty_bundle = F.expr("to_json(struct(holder_email AS Email, array() AS Statements))")
+    line = F.concat(
+        F.when(F.col("place") == 1, F.rtrim(empty_bundle, F.lit("]}"))).otherwise(""),
+        F.to_json(file, {"ignoreNullFields": "false"}),
+        F.when(F.col("place") == F.col("group_size"), "]}").otherwise(","),
+    )
     (
-        lookup_join(exported, parts, ["entry_no"])
-        .groupBy(F.col("holder_email").alias("Email"), "Part")
-        .agg(in_registry_order["file"].alias("Statements"))
-        .write.json(folder, ignoreNullFields=False)
+        exported.join(places, "entry_no")
+        .repartitionByRange("holder_email", F.expr(f"(place - 1) div {_BLOCK_LINES}"))
+        .sortWithinPartitions("holder_email", "place")
+        .select(line)
+        .write.text(folder)
+    )
+
+
+def _bundle_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of a written folder, with the `bundle_id` and `email` of its document."""
+    lines = spark.read.text(folder).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    order = ["path", "split_start", "row_no"]
+    lines = number_rows(lines.toDF("value", *order), order, "line_no").drop(*order)
+    openings = lines.where(F.col("value").startswith(_OPENING)).selectExpr(
+        "line_no AS first_line",
+        "from_json(concat(substring_index(value, ',\"Statements\":[', 1), '}'), 'Email string')"
+        ".Email AS email",
+    )
+    openings = number_rows(openings, ["first_line"], "bundle_id")
+    ends = openings.selectExpr("bundle_id - 1 AS bundle_id", "first_line - 1 AS last_line")
+    blocks = F.expr(f"sequence(first_line div {_BLOCK_LINES}, last_line div {_BLOCK_LINES})")
+    spans = openings.join(ends, "bundle_id", "left").na.fill(lines.count(), ["last_line"])
+    return (
+        lines.withColumn("block", F.expr(f"line_no div {_BLOCK_LINES}"))
+        .join(spans.withColumn("block", F.explode(blocks)), "block")
+        .where("line_no BETWEEN first_line AND last_line")
     )
 
 
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Bundles from JSON lines, in the shape that `decode_statement_bundles` takes."""
+    """The bundles that `write_bundles` wrote, in a shape that `decode_statement_bundles` takes.
+
+    A bundle comes as one row for each of its files, with the number of `files_before` that one.
+    """
     members = ", ".join(f"{member} string" for member in _FILE_MEMBERS)
     columns = ", ".join(f"{column} string" for column in _FILE_MEMBERS.values())
-    schema = f"Email string, Part bigint, Statements array<struct<{members}>>"
-    return spark.read.json(folder, schema=schema).select(
-        F.xxhash64("Email", "Part").alias("bundle_id"),
-        F.col("Email").alias("email"),
-        F.col("Statements").cast(f"array<struct<{columns}>>").alias("statements"),
+    file = F.from_json(F.regexp_extract("value", _FILE_ON_LINE, 1), members)
+    return _bundle_lines(spark, folder).select(
+        "bundle_id",
+        "email",
+        F.expr("int(line_no - first_line) AS files_before"),
+        F.array(file.cast(f"struct<{columns}>")).alias("statements"),
     )

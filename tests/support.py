@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -127,6 +128,10 @@ def assert_same_rows(result: DataFrame, expected: Iterable[dict]) -> None:
             assert not wrong, f"(got, wanted) = {wrong} in {got}"
 
 
+def rows_per_task(result: DataFrame) -> list[int]:
+    return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     result.collect()

@@ -9,7 +9,7 @@ from lendlake.queries import accounts, statements
 from lendlake.sources import bundles, registry
 from lendlake.sources.tables import read_table
 from tests import plain
-from tests.support import assert_same_rows, frame, values_of
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_per_task, settings, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -145,25 +145,42 @@ def encoded(content: bytes) -> str:
     return base64.b64encode(content).decode()
 
 
-def test_bundles_decode_to_what_was_exported_in_registry_order(spark, tmp_path):
-    files = [(f"{n}.csv", f'Description\n"line, ""{n}""\r\né"\n') for n in range(5)]
-    entries = [entry(10 - n, f"id{n}", str(n), "Ada@shop.example", f"{n}.csv") for n in range(5)]
-    exported = export_account_statements(
-        frame("bank_accounts", entries), frame("statement_files", files)
-    )
-    bundles.write_bundles(exported, str(tmp_path / "out"), files_per_part=2)
+def test_each_holder_gets_one_bundle_in_registry_order_that_decodes_back(spark, tmp_path):
+    emails = ["Ada@shop.example"] * 1200 + ['bo","Statements":[]}', "cy", "cy"]
+    files = [(f"{n}.csv", f'Description\n"line, ""{n}""\r\né"\n') for n in range(len(emails))]
+    entries = [entry(-n, f"id{n}", str(n), email, f"{n}.csv") for n, email in enumerate(emails)]
+    with settings(spark, AS_IF_LARGE):
+        exported = export_account_statements(
+            frame("bank_accounts", entries), frame("statement_files", files)
+        )
+        bundles.write_bundles(exported, str(tmp_path / "out"))
+
+    text = "".join(part.read_text() for part in sorted(tmp_path.glob("out/part-*")))
+    written = []
+    while text:
+        bundle, end = json.JSONDecoder().raw_decode(text)
+        assert list(bundle) == ["Email", "Statements"]
+        written.append((bundle["Email"], [int(f["AccountNumber"]) for f in bundle["Statements"]]))
+        text = text[end:].lstrip()
+    in_order = [("ada@shop.example", [*range(1199, -1, -1)]), (emails[1200].lower(), [1200])]
+    assert written == [*in_order, ("cy", [1202, 1201])]
 
-    written = [json.loads(line) for (line,) in spark.read.text(str(tmp_path / "out")).collect()]
-    numbers = {
-        part["Part"]: [file["AccountNumber"] for file in part["Statements"]] for part in written
-    }
-    assert numbers == {1: ["4", "3"], 2: ["2", "1"], 3: ["0"]}
     lines = bundles.decode_statement_bundles(bundles.read_bundles(spark, str(tmp_path / "out")))
-    assert values_of(lines, "bundle_email", "file_name", "description") == [
-        ("ada@shop.example", f"statement_{n}.csv", f'line, "{n}"\r\né') for n in range(5)
+    assert values_of(lines, "bundle_id", "file_no", "bundle_email", "file_name", "description") == [
+        (bundle_id, file_no, email, f"statement_{n}.csv", f'line, "{n}"\r\né')
+        for bundle_id, (email, numbers) in enumerate(written, 1)
+        for file_no, n in enumerate(numbers, 1)
     ]
 
 
+def test_a_file_that_many_entries_share_is_copied_in_many_tasks(spark):
+    entries = [entry(n, f"id{n}", str(n), f"{n}@shop.example", "one.csv") for n in range(3000)]
+    files = frame("statement_files", [("one.csv", "Date\nd\n")])
+    with settings(spark, AS_IF_LARGE):
+        tasks = rows_per_task(export_account_statements(frame("bank_accounts", entries), files))
+    assert sum(tasks) == 3000 and max(tasks) < 3000 / 4
+
+
 def test_landed_bundles_equal_those_of_the_base64_module(spark, landed):
     expected = [
         line for bundle in landed.rows("statement_bundles") for line in plain.bundle_lines(bundle)
