@@ -7,6 +7,7 @@ as it was, and a job can read the table that it is writing. A table takes one wr
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.errors import InvalidInput
 from lendlake.plans.joins import lookup_join, salted_join
+from lendlake.plans.sizes import estimated_bytes
 from lendlake.plans.staging import new_folder
 from lendlake.schemas import APPLICATION, TRANSACTION_KEY
 from lendlake.sources.folders import locate, matching_paths
@@ -26,6 +28,11 @@ from lendlake.sources.folders import locate, matching_paths
 # Readers resolve upserts on the fly. After this many, the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
 
+# So many appends in a row are rewritten as one if they are small, and so many of those in turn.
+# A table of n small appends is therefore read from about log(n) times this many folders.
+_APPENDS_PER_FOLD = 8
+_MAX_FOLD_BYTES = 1 << 30
+
 # The tables that take upserts, and the columns that identify a row in each.
 TABLE_KEYS = {
     "silver": TRANSACTION_KEY,
@@ -37,16 +44,35 @@ TABLE_KEYS = {
     "quarantine/status_events": ["event_id"],
 }
 
-_WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert)(?:-([\w.-]+))?")
+_WRITE_NAME = re.compile(r"(\d+)-(replace|append|upsert)(?:-([\w.-]+)|_from_(\d+))?")
 
 
 @dataclass(frozen=True, order=True)
 class _Write:
+    """A folder. One that folds appends together stands for all writes from number `first` on."""
+
     number: int
     kind: str
     tag: str
+    first: int
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> _Write | None:
+        if parts := _WRITE_NAME.fullmatch(name):
+            return cls(int(parts[1]), parts[2], parts[3] or "", int(parts[4] or parts[1]), name)
+        return None
+
+    def times_folded(self) -> int:
+        return int(math.log(self.number - self.first + 1, _APPENDS_PER_FOLD))
+
+
+def _numbered_above(number: int) -> str:
+    """A glob for all folders of a higher number, and for few others."""
+    digits = f"{number:06d}"
+    higher = [f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9"]
+    return "{" + ",".join([*higher, "[0-9]" * (len(digits) + 1)]) + "}*"
+
 
 def _kinds(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.typeName() for field in schema}
@@ -55,8 +81,8 @@ def _kinds(schema: StructType) -> dict[str, str]:
 class Table:
     """One table of the lake.
 
-    A write may carry a `tag`, such as a stream's batch id. A second write with the same tag is
-    skipped, which is what makes replays after a failure safe.
+    A write may carry a `tag`, such as a stream's batch id. A second append or upsert with the same
+    tag is skipped, which is what makes replays after a failure safe.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -64,6 +90,7 @@ class Table:
         self.path = path
         self.key = list(key)
         self._written_schemas: dict[str, StructType] = {}
+        self._seen: list[_Write] = []
 
     def exists(self) -> bool:
         return bool(self._finished())
@@ -75,6 +102,10 @@ class Table:
     def tags(self) -> list[str]:
         return [write.tag for write in self._finished() if write.tag]
 
+    def origin(self) -> str:
+        """The tag of the latest replacement, if there is one."""
+        return "".join(write.tag for write in self._current()[:1] if write.kind == "replace")
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
         writes = self._current()
@@ -93,16 +124,20 @@ class Table:
         )
 
     def written_after(self, version: int) -> DataFrame:
-        """The rows written after a version, including those that upserts have since replaced."""
+        """The rows written after a version, including those that upserts have since replaced.
+
+        Earlier rows are among them too if their appends have been folded together since.
+        """
         return self._scan([write for write in self._current() if write.number > version])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace the table's rows and schema, and return the stored rows."""
-        self._write(rows, "replace", tag="")
+        self._write(rows, "replace", tag)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         self._write(rows, "append", tag)
+        self._fold_appends()
 
     def append_if_any(self, rows: DataFrame, tag: str = "") -> None:
         """Append, but leave the table as it was, or absent, if there turn out to be no rows."""
@@ -111,6 +146,7 @@ class Table:
             # This removes only the folder that the write above has just created.
             file_system, just_written = locate(self.spark, self._folder(write))
             file_system.delete(just_written, True)
+        self._fold_appends()
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Replace all stored rows of each key in `rows`. Only the new rows are written."""
@@ -134,21 +170,36 @@ class Table:
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"
 
-    def _writes_with(self, suffix: str) -> list[_Write]:
-        paths = matching_paths(self.spark, f"{self.path}/*{suffix}")
-        names = (_WRITE_NAME.fullmatch(p.removesuffix(suffix).rpartition("/")[2]) for p in paths)
-        return sorted(
-            _Write(int(name[1]), name[2], name[3] or "", name[0]) for name in names if name
-        )
+    def _writes_after(self, known: list[_Write], suffix: str = "") -> list[_Write]:
+        last = known[-1].number if known else 0
+        paths = matching_paths(self.spark, f"{self.path}/{_numbered_above(last)}{suffix}")
+        writes = (_Write.named(path.removesuffix(suffix).rpartition("/")[2]) for path in paths)
+        return sorted(write for write in writes if write and write.number > last)
 
     def _finished(self) -> list[_Write]:
-        return self._writes_with("/_SUCCESS")
+        """Only the latest write can be taken back, so those before it aren't fetched again."""
+        settled = self._seen[:-1]
+        self._seen = settled + self._writes_after(settled, "/_SUCCESS")
+        return self._seen
 
     def _current(self) -> list[_Write]:
-        """The latest replacement and the writes after it."""
-        writes = self._finished()
-        start = max((write.number for write in writes if write.kind == "replace"), default=0)
-        return [write for write in writes if write.number >= start]
+        """The latest replacement and the writes after it, less those that were folded."""
+        current: list[_Write] = []
+        for write in reversed(self._finished()):
+            if not current or write.number < current[-1].first:
+                current.append(write)
+            if write.kind == "replace":
+                break
+        return current[::-1]
+
+    def _fold_appends(self) -> None:
+        recent = self._current()[-_APPENDS_PER_FOLD:]
+        levels = [write.times_folded() for write in recent if write.kind == "append"]
+        if len(levels) == _APPENDS_PER_FOLD and levels[0] <= levels[-1]:
+            rows = self._scan(recent)
+            if estimated_bytes(rows) <= _MAX_FOLD_BYTES:
+                self._write(rows, f"append_from_{recent[0].first}", tag="")
+                self._fold_appends()
 
     def _require_key(self) -> None:
         if not self.key:
@@ -163,13 +214,14 @@ class Table:
                     raise InvalidInput(f"{name} is {stored[name]} in {self.path}, not {kind}")
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> _Write | None:
-        if tag and tag in self.tags():
-            return None
         if kind != "replace":
+            if tag and tag in self.tags():
+                return None
             self._require_same_types(rows)
-        number = 1 + max((write.number for write in self._writes_with("")), default=0)
-        write = _Write(number, kind, tag, f"{number:06d}-{kind}" + (f"-{tag}" if tag else ""))
-        if not _WRITE_NAME.fullmatch(write.name):
+        settled = self._seen[:-1]
+        number = 1 + max((w.number for w in settled[-1:] + self._writes_after(settled)), default=0)
+        write = _Write.named(f"{number:06d}-{kind}" + (f"-{tag}" if tag else ""))
+        if write is None:
             raise InvalidInput(f"The run id or tag {tag!r} may hold only letters, digits and .-_")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             self._folder(write), mode="errorifexists"

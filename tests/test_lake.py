@@ -81,6 +81,16 @@ def test_many_upserts_are_folded_and_their_tags_remembered(table, monkeypatch):
     assert len(table.superseded_folders()) == 3
 
 
+def test_small_appends_are_folded_so_that_few_folders_are_read(lake, table, monkeypatch):
+    monkeypatch.setattr(lake_module, "_APPENDS_PER_FOLD", 3)
+    reader = reopened(lake)
+    for value in [*range(30), 0, 17]:
+        table.append(pairs(("a", value)), tag=f"run-{value}")
+        assert reader.version() - len(reader.superseded_folders()) <= 6
+    for opened in (reader, reopened(lake)):
+        assert values_of(opened.read(), "value") == [(value,) for value in range(30)]
+
+
 @pytest.mark.parametrize("write", ["replace", "append", "upsert"])
 def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, lake, table, write):
     table.replace(pairs(("0", 1)))
