@@ -1,5 +1,7 @@
 """File-system calls that Spark's Python API lacks. They work on any Hadoop path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,24 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = locate(spark, path)
     return file_system.isFile(hadoop_path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,14 +1,15 @@
 """Streams that follow applications through the decision process."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.operators.ledger import has_known_status, latest_event
 from lendlake.operators.service import match_answers
-from lendlake.plans.joins import salted_join
+from lendlake.plans.joins import prefiltered, salted_join
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import APPLICATION, HTTP_OK, SENT
+from lendlake.sources.folders import exists
 from lendlake.sources.lake import Lake, Table
 from lendlake.streaming.repeats import first_arrivals
 from lendlake.streaming.runtime import start
@@ -51,6 +52,16 @@ def stream_ledger_status(lake: Lake, events: DataFrame, every: str | None = None
     return start(lake, "ledger_status", standings, store, every)
 
 
+def _logged_around(log: str, messages: DataFrame, limit: Column) -> DataFrame:
+    """The logged messages of the days within `limit` of the given ones. No other day is read."""
+    spark, at = messages.sparkSession, F.col("at")
+    days = messages.select(F.explode(F.sequence(F.to_date(at - limit), F.to_date(at + limit))))
+    # The calendar bounds their number.
+    wanted = [f"{log}/day={day}" for (day,) in days.distinct().collect()]
+    present = [folder for folder in wanted if exists(spark, folder)] if exists(spark, log) else []
+    return spark.read.schema(messages.schema).parquet(*present) if present else messages.limit(0)
+
+
 def stream_decision_matching(
     lake: Lake,
     events: DataFrame,
@@ -61,7 +72,7 @@ def stream_decision_matching(
     """Maintain, for each sending of an application, the answer that came in time, if any.
 
     An outer join of two streams needs a watermark and would drop late rows. Both streams are logged
-    to a table instead, and each batch matches again the sendings that its rows could concern.
+    by day instead, and each batch matches again the sendings that its rows could concern.
     """
     sendings = events.where(F.col("status") == SENT).selectExpr(
         *APPLICATION, "occurred_at AS at", "event_id"
@@ -70,27 +81,33 @@ def stream_decision_matching(
         *APPLICATION, "received_at AS at", "reply_id"
     )
     messages = sendings.unionByName(answers, allowMissingColumns=True).na.fill("", APPLICATION)
-    log, at = lake.table("state/decision_messages"), F.col("at")
+    log, at = f"{lake.root}/state/decision_messages", F.col("at")
     limit = F.expr(f"interval {within_seconds:d} seconds")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        log.append(batch.withColumn("batch", F.lit(tag)), tag)
-        logged = log.read()
+        batch = staged(batch.distinct(), "messages")
+        earlier = _logged_around(log, batch, limit)
+        unseen = batch.subtract(prefiltered(earlier, batch, APPLICATION))
+        unseen = unseen.withColumn("day", F.to_date(at)).hint("rebalance", "day")
+        unseen.write.parquet(log, mode="append", partitionBy="day")
+
+        # An application's messages count for the sendings up to `limit` before them, day by day.
+        sending_day = F.explode(F.sequence(F.to_date(at - limit), F.to_date(at)))
         touched = (
-            logged.where(F.col("batch") == tag)
-            .groupBy(APPLICATION)
+            batch.withColumn("day", sending_day)
+            .groupBy(*APPLICATION, "day")
             .agg((F.min(at) - limit).alias("since"), F.max(at).alias("until"))
         )
         since, until = F.col("since"), F.col("until")
-        near = salted_join(logged, touched, APPLICATION, row_id="at")
+        known = earlier.union(batch).withColumn("day", sending_day)
+        near = salted_join(known, touched, [*APPLICATION, "day"], row_id="at")
         near = near.where(at.between(since, until + limit))
-        sent = near.where(F.col("event_id").isNotNull() & (at <= until))
+        sent = near.where("event_id IS NOT NULL AND at <= until AND date(at) = day")
         matches = match_answers(
             sent.selectExpr("event_id", *APPLICATION, "at AS sent_at").distinct(),
             near.where(F.col("reply_id").isNotNull()).withColumnRenamed("at", "received_at"),
             within_seconds,
         )
-        matches_table(lake).upsert(matches, tag)
+        matches_table(lake).upsert(matches, f"stream-{batch_id}")
 
     return start(lake, "decision_matching", messages, match, every)

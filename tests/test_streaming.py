@@ -157,6 +157,28 @@ def test_decision_matching(landed, inputs, lake, deliver):
     )
 
 
+def test_matching_reads_only_the_logged_days_near_a_batch(own_data, inputs, lake, monkeypatch):
+    rows_read, logged_around = [], decisions._logged_around
+
+    def counting(*arguments):
+        rows_read.append((logged := logged_around(*arguments)).count())
+        return logged
+
+    monkeypatch.setattr(decisions, "_logged_around", counting)
+    # One sending a day, ten seconds before midnight. The late answer comes just after one midnight.
+    sent = [(n, "e", "R", "SENT", seconds_later(n * 86_400 + 43_190)) for n in range(50)]
+    answer = (7, 1, 0, "e", "R", seconds_later(20 * 86_400 + 43_205), 200)
+    for events, replies in ((sent, []), ([], [answer]), (sent[20:21], [answer])):
+        own_data.land("status_events", events)
+        own_data.land("decision_responses", replies)
+        streams = inputs.event_stream(), inputs.reply_stream()
+        decisions.stream_decision_matching(lake, *streams).awaitTermination()
+    assert rows_read == [0, 2, 3]
+    assert lake.spark.read.parquet(f"{lake.root}/state/decision_messages").count() == 51
+    answered = decisions.matches_table(lake).read().where("answered")
+    assert values_of(answered, "event_id", "reply_id", "wait_seconds") == [(20, 7, 15)]
+
+
 def test_a_stream_sees_partition_columns_and_old_files(spark, lake, tmp_path):
     folder, seen = tmp_path / "landing", []
     for batch_no in (1, 2):
