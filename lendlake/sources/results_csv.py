@@ -1,16 +1,25 @@
 """Results as CSV files that can be fetched by customer.
 
-A folder per email would mean millions of tiny files. Customers are hashed into a fixed number of
-buckets instead and sorted within them, so a fetch reads one bucket.
+A folder per email would mean millions of tiny files. Customers are hashed into buckets instead and
+sorted within them, so a fetch reads one bucket. The layout is stored beside the buckets.
 """
 
+from __future__ import annotations
+
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION
+from lendlake.sources.folders import read_text, write_text
+
+_BUCKET_ROWS = 250_000
+# Spark's readers pass over names that start with an underscore.
+_LAYOUT_FILE = "_layout.json"
 
 # Standard CSV, with white space and line breaks inside values left exactly as they are.
 _FORMAT = {
@@ -31,6 +40,12 @@ class ResultsExport:
     schema: StructType
     buckets: int
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ResultsExport:
+        """An export that any earlier job wrote."""
+        layout = json.loads(read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
+        return cls(folder, StructType.fromJson(layout["schema"]), layout["buckets"])
+
     def bucket_of(self, email: Column) -> Column:
         return F.pmod(F.xxhash64(email), F.lit(self.buckets))
 
@@ -48,8 +63,10 @@ class ResultsExport:
 def export_results_csv(
     results: DataFrame, folder: str, buckets: int | None = None
 ) -> ResultsExport:
-    """Write results to a new folder, by default in one bucket per core of the cluster."""
-    buckets = buckets or results.sparkSession.sparkContext.defaultParallelism
+    """Write results to a new folder, by default in as many buckets as their number calls for."""
+    if buckets is None:
+        results = staged(results, "results")
+        buckets = 1 + results.count() // _BUCKET_ROWS
     export = ResultsExport(folder, results.schema, buckets)
     (
         results.withColumn("bucket", export.bucket_of(F.col("email")))
@@ -59,4 +76,6 @@ def export_results_csv(
         .partitionBy("bucket")
         .csv(folder)
     )
+    layout = json.dumps({"buckets": buckets, "schema": results.schema.jsonValue()})
+    write_text(results.sparkSession, f"{folder}/{_LAYOUT_FILE}", layout)
     return export

@@ -10,7 +10,7 @@ from lendlake.jobs import service as jobs
 from lendlake.operators import report, service
 from lendlake.queries import service as queries
 from lendlake.sources.decision_service import DecisionService, http_transport
-from lendlake.sources.results_csv import export_results_csv
+from lendlake.sources.results_csv import ResultsExport, export_results_csv
 from tests.support import NOON, assert_same_rows, failing_writes_to, frame, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -141,7 +141,8 @@ def test_exported_text_and_numbers_read_back_unchanged(spark, tmp_path):
     emails = ["", " padded ", 'a,"b"', "x\r\ny\nz\r", "back\\slash\\", "#é🧾", "null", "\ttab", '"']
     rows = [(email, "", 0.1 + n * 1e15, email) for n, email in enumerate(emails)]
     results = frame("email string, request_id string, amount double, tier string", rows)
-    export = export_results_csv(results, str(tmp_path / "out"), buckets=3)
+    export_results_csv(results, str(tmp_path / "out"), buckets=3)
+    export = ResultsExport.open(spark, str(tmp_path / "out"))
 
     assert_same_rows(export.read(spark), rows_of(results.replace("", None, "tier")))
     for email in emails[:3]:
