@@ -24,13 +24,13 @@ from lendlake.jobs import (
     transform,
     underwriting,
 )
-from lendlake.operators.policy import Policy
+from lendlake.operators import reconcile
 from lendlake.operators.series import Calendar
 from lendlake.queries.inputs import Inputs
 from lendlake.session import build_session
 from lendlake.sources.decision_service import DecisionService
 from lendlake.sources.lake import Lake
-from lendlake.sources.results_csv import export_results_csv
+from lendlake.sources.results_csv import ResultsExport, export_results_csv
 from lendlake.streaming import decisions, metrics, statements
 
 API_KEY_VARIABLE = "LENDLAKE_DECISION_API_KEY"
@@ -42,6 +42,17 @@ _OPTIONS = {
     "folder": {"required": True, "help": "a folder of statement CSV files"},
     "output": {"required": True, "help": "a folder to write, which must not exist yet"},
     "run_id": {"required": True, "help": "names this run, so that repeating it adds nothing"},
+    "registry": {"help": "a JSON account registry, to use in place of the table bank_accounts"},
+    "extra_columns": {
+        "nargs": "*",
+        "default": (),
+        "help": "source columns to keep as columns; for files, '*' keeps all",
+    },
+    "line_order": {"choices": reconcile.LINE_ORDERS, "default": reconcile.OLDEST_FIRST},
+    "silver": {"required": True, "help": "the path of a silver table that another tool wrote"},
+    "file_format": {"default": "parquet", "help": "any format that Spark can read"},
+    "export": {"required": True, "help": "a folder that an export command wrote"},
+    "email": {"required": True, "help": "a customer's email, exactly as in the export"},
     "write_mode": {"choices": transform.WRITE_MODES, "default": transform.MERGE},
     "batch_no": {"required": True, "type": int, "help": "the bronze load to add"},
     "policy": {"default": underwriting.CURRENT_POLICY, "help": "a name in the policy tables"},
@@ -81,9 +92,12 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 @_command("analyze-csv")
-def _analyze_csv(lake: Lake, folder: str, calendar: Calendar) -> None:
+def _analyze_csv(
+    lake: Lake, folder: str, calendar: Calendar, extra_columns: list[str], line_order: str
+) -> None:
     """Replace the lake's content by a folder of statement files, and show their metrics."""
-    analysis.analyze_csv_folder(lake, folder, calendar).show(5, truncate=False, vertical=True)
+    figures = analysis.analyze_csv_folder(lake, folder, calendar, extra_columns, line_order)
+    figures.show(5, truncate=False, vertical=True)
 
 
 @_command("analyze-feeds")
@@ -92,16 +106,38 @@ def _analyze_feeds(lake: Lake, data: Inputs, calendar: Calendar) -> None:
     analysis.analyze_feeds(lake, data.feeds(), calendar).show(5, truncate=False, vertical=True)
 
 
+def _accounts(lake: Lake, data: Inputs, registry: str | None) -> DataFrame:
+    return ingest.load_registry(lake, registry) if registry else data.accounts()
+
+
 @_command("scheduled-run")
-def _scheduled_run(lake: Lake, data: Inputs, run_id: str, calendar: Calendar) -> None:
+def _scheduled_run(
+    lake: Lake,
+    data: Inputs,
+    run_id: str,
+    calendar: Calendar,
+    registry: str | None,
+    extra_columns: list[str],
+) -> None:
     """Ingest landed responses, merge them and refresh the model tables."""
-    analysis.scheduled_run(lake, data.accounts(), data.responses(), run_id, calendar)
+    accounts = _accounts(lake, data, registry)
+    analysis.scheduled_run(lake, accounts, data.responses(), run_id, calendar, extra_columns)
 
 
 @_command("ingest")
-def _ingest(lake: Lake, data: Inputs, run_id: str) -> None:
+def _ingest(
+    lake: Lake, data: Inputs, run_id: str, registry: str | None, extra_columns: list[str]
+) -> None:
     """Append landed statement responses to bronze."""
-    ingest.ingest_statements(lake, data.accounts(), data.responses(), run_id)
+    accounts = _accounts(lake, data, registry)
+    ingest.ingest_statements(lake, accounts, data.responses(), run_id, extra_columns)
+
+
+@_command("verify-accounts")
+def _verify_accounts(lake: Lake, data: Inputs, registry: str | None) -> None:
+    """Report whether the ingested statements of each account name its registered holder."""
+    verdicts = ingest.verify_registered_accounts(lake, _accounts(lake, data, registry))
+    lake.report("account_holders").replace(verdicts).groupBy("verdict").count().show()
 
 
 @_command("transform")
@@ -116,6 +152,13 @@ def _marts(lake: Lake, calendar: Calendar) -> None:
     marts.summarize_marts(marts.materialize_marts(lake, calendar=calendar)).show(truncate=False)
 
 
+@_command("adopt-silver")
+def _adopt_silver(lake: Lake, silver: str, file_format: str, calendar: Calendar) -> None:
+    """Refresh the five model tables from a silver table that another tool wrote."""
+    tables = marts.adopt_silver(lake, silver, file_format, calendar)
+    marts.summarize_marts(tables).show(truncate=False)
+
+
 @_command("refresh-metrics")
 def _refresh_metrics(lake: Lake, data: Inputs, batch_no: int, calendar: Calendar) -> None:
     """Add one landed bronze load to the metrics, recomputing only what it affects."""
@@ -123,20 +166,12 @@ def _refresh_metrics(lake: Lake, data: Inputs, batch_no: int, calendar: Calendar
     refresh.refresh_metrics(lake, load, batch_no, calendar).groupBy("refresh_reason").count().show()
 
 
-def _named_policy(data: Inputs, name: str) -> Policy:
-    """A mistyped name would otherwise leave every application without a tier."""
-    policy = data.policy(name)
-    if not policy.tiers:
-        raise InvalidInput(f"The policy tables have no tiers for {name!r}")
-    return policy
-
-
 @_command("underwrite")
 def _underwrite(lake: Lake, data: Inputs, policy: str, calendar: Calendar) -> None:
     """Decide every application in silver under a policy."""
-    rules = _named_policy(data, policy)
+    data.policy(policy).require_rules()
     decided = underwriting.underwrite_applications(
-        lake, lake.silver.read(), data.bands(), data.tiers(), rules.name, calendar
+        lake, lake.silver.read(), data.bands(), data.tiers(), policy, calendar
     )
     lake.report("policy_ranges").read().show(truncate=False)
     decided.groupBy("risk_tier").count().show(truncate=False)
@@ -145,7 +180,7 @@ def _underwrite(lake: Lake, data: Inputs, policy: str, calendar: Calendar) -> No
 @_command("decide-pending")
 def _decide_pending(lake: Lake, data: Inputs, policy: str, calendar: Calendar) -> None:
     """Decide the ledger's PENDING applications and mark them SCORED."""
-    rules = _named_policy(data, policy)
+    rules = data.policy(policy)
     underwriting.decide_pending_applications(lake, lake.silver.read(), rules, calendar)
 
 
@@ -183,6 +218,13 @@ def _export_underwriting(lake: Lake, output: str) -> None:
     export_results_csv(lake.table(underwriting.UNDERWRITING).read().drop("bands"), output)
 
 
+@_command("fetch")
+def _fetch(export: str, email: str) -> None:
+    """Show one customer's rows of an export."""
+    spark = build_session()
+    ResultsExport.open(spark, export).read(spark, email).show(truncate=False, vertical=True)
+
+
 @_command("sql")
 def _sql(lake: Lake, statement: str, size: int) -> None:
     """Show the first rows of a statement over the model tables."""

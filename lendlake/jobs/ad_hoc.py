@@ -25,6 +25,11 @@ class Preview:
             raise InvalidInput(f"{self.error}\nThe tables are: {', '.join(self.tables)}")
         return self.rows
 
+    def rows_or_report(self, spark: SparkSession) -> DataFrame:
+        if self.rows is not None:
+            return self.rows
+        return spark.createDataFrame([(self.error, self.tables)], "error string, tables array<string>")
+
 
 def query_marts(
     spark: SparkSession, marts: dict[str, DataFrame], statement: str, size: int = 10

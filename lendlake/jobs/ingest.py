@@ -1,10 +1,15 @@
 """From landed statement responses to the bronze table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from lendlake.errors import InvalidInput
 from lendlake.operators.accounts import is_ingestable
-from lendlake.operators.ingestion import account_transactions
+from lendlake.operators.cleaning import with_source_columns
+from lendlake.operators.ingestion import account_transactions, verify_holders
 from lendlake.plans.staging import run_together
+from lendlake.sources import registry
 from lendlake.sources.lake import Lake
 
 
@@ -14,11 +19,48 @@ def append_bronze(lake: Lake, rows: DataFrame, run_id: str = "") -> None:
 
 
 def ingest_statements(
-    lake: Lake, accounts: DataFrame, responses: DataFrame, run_id: str = ""
+    lake: Lake,
+    accounts: DataFrame,
+    responses: DataFrame,
+    run_id: str = "",
+    extra_columns: Sequence[str] = (),
 ) -> None:
-    """Append the registered accounts' transactions, and report the entries that can't be used."""
-    run_together(
-        lake.spark,
-        lambda: append_bronze(lake, account_transactions(accounts, responses), run_id),
-        lambda: lake.report("skipped_accounts").replace(accounts.where(~is_ingestable())),
-    )
+    """Append the registered accounts' transactions, and report the entries that can't be used.
+
+    Keys named in `extra_columns` become text columns. Other unlisted ones stay in the map `extras`.
+    """
+
+    def append() -> None:
+        lines = account_transactions(accounts, responses)
+        append_bronze(lake, with_source_columns(lines, extra_columns), run_id)
+
+    skipped = accounts.where(~is_ingestable())
+    run_together(lake.spark, append, lambda: lake.report("skipped_accounts").replace(skipped))
+
+
+def load_registry(lake: Lake, path: str) -> DataFrame:
+    """The accounts in a JSON registry's file or folder. Unreadable documents are reported.
+
+    A registry that is missing, or has only unreadable documents, is refused before any write.
+    """
+    documents = registry.read_registry_documents(lake.spark, [path])
+    outcomes = {problem for (problem,) in documents.select("problem").distinct().collect()}
+    if outcomes and None not in outcomes:
+        raise InvalidInput(f"The registry at {path} is {outcomes.pop()}")
+    lake.report("registry_documents").replace(registry.registry_problems(documents))
+    return registry.read_account_registry(documents)
+
+
+def ingest_with_registry(lake: Lake, path: str, responses: DataFrame, run_id: str = "") -> DataFrame:
+    """Ingest for the accounts of a JSON registry, and return those accounts."""
+    accounts = load_registry(lake, path)
+    ingest_statements(lake, accounts, responses, run_id)
+    return accounts
+
+
+def verify_registered_accounts(lake: Lake, accounts: DataFrame) -> DataFrame:
+    """Whether the stored statements of each ingestable entry name its registered holder."""
+    if lake.bronze.exists():
+        return verify_holders(accounts, lake.bronze.read())
+    no_rows = lake.spark.createDataFrame([], "seq struct<entry_no bigint>, email string")
+    return verify_holders(accounts, no_rows)

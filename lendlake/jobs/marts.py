@@ -1,5 +1,6 @@
 """The five model tables that analysts query."""
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import enrich
-from lendlake.operators.days import application_days
+from lendlake.operators.cleaning import normalize_column_names, require_columns
+from lendlake.operators.days import anchor_days, login_days
 from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.quality import profile_table
 from lendlake.operators.series import Calendar, calendar_dimension, daily_transactions
 from lendlake.plans.staging import run_together, staged
-from lendlake.schemas import APPLICATION
+from lendlake.schemas import APPLICATION, STATEMENT_COLUMNS
 from lendlake.sources.lake import Lake, Table
 
 STAGING = "stg_transactions"
@@ -32,6 +34,11 @@ def mart(lake: Lake, name: str) -> Table:
     return lake.table(f"marts/{name}")
 
 
+def day_summaries(lake: Lake) -> Table:
+    """The `login_days` behind the metrics. A full refresh replaces them, and a load adds to them."""
+    return lake.table("state/login_days")
+
+
 def stage_transactions(lake: Lake) -> DataFrame:
     """The models' input: silver as of now, with all of its columns."""
     return lake.silver.read()
@@ -42,76 +49,94 @@ def quarantine_unreadable(lake: Lake, rows: DataFrame) -> DataFrame:
     return lake.quarantine("transactions").replace(enrich.unreadable_rows(rows))
 
 
-def _anchored_for_reuse(silver: DataFrame) -> DataFrame:
-    """With the anchors stored their size is known, and if it is small no wide row is shuffled."""
-    typed = enrich.cast_statement_types(silver)
-    return enrich.statement_anchor(typed, staged(enrich.login_anchors(typed), "anchors"))
+def refresh_enriched(lake: Lake, silver: DataFrame) -> DataFrame:
+    """Refresh the enriched table alone, and the quarantine with it."""
 
+    def write_enriched() -> DataFrame:
+        anchors = staged(enrich.latest_dates(enrich.cast_statement_types(silver)), "anchors")
+        return mart(lake, ENRICHED).replace(_enriched(silver, anchors))
 
-def _write_enriched(lake: Lake, anchored: DataFrame) -> DataFrame:
-    return mart(lake, ENRICHED).replace(enrich.transactions_enriched(anchored))
+    return run_together(lake.spark, write_enriched, lambda: quarantine_unreadable(lake, silver))[0]
 
 
-def refresh_enriched(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Refresh the enriched table alone, and the quarantine with it."""
-    enriched, _ = run_together(
-        lake.spark,
-        lambda: _write_enriched(lake, _anchored_for_reuse(silver)),
-        lambda: quarantine_unreadable(lake, silver),
-    )
-    return enriched
+def _enriched(silver: DataFrame, anchors: DataFrame) -> DataFrame:
+    return enrich.transactions_enriched(enrich.with_anchors(silver, anchors))
 
 
 def write_daily(lake: Lake, days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     return mart(lake, DAILY).replace(daily_transactions(days, calendar))
 
 
-def write_metrics(lake: Lake, days: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    return mart(lake, METRICS).replace(decimals_to_doubles(credit_metrics(days, calendar)))
+def write_metrics(
+    lake: Lake, days: DataFrame, calendar: Calendar = Calendar(), tag: str = ""
+) -> DataFrame:
+    return mart(lake, METRICS).replace(decimals_to_doubles(credit_metrics(days, calendar)), tag)
 
 
-def materialize_marts(lake: Lake, calendar: Calendar = Calendar()) -> dict[str, DataFrame]:
-    """Refresh all five tables in full from silver, make them available to SQL, and return them."""
-    spark, silver = lake.spark, stage_transactions(lake)
-
-    def write_facts(anchored: DataFrame) -> None:
-        days = staged(application_days(anchored), "days")
-        run_together(
-            spark,
-            lambda: write_daily(lake, days, calendar),
-            lambda: write_metrics(lake, days, calendar),
-        )
-
+def _build_models(lake: Lake, staging: DataFrame, calendar: Calendar, refresh_id: str) -> None:
     def write_anchored_tables() -> None:
-        anchored = _anchored_for_reuse(silver)
+        summaries = login_days(staging).withColumn("load", F.lit(refresh_id))
+        summaries = day_summaries(lake).replace(summaries, refresh_id)
+        days, anchors = anchor_days(summaries), enrich.latest_dates(summaries)
         run_together(
-            spark,
-            lambda: write_facts(anchored),
-            lambda: _write_enriched(lake, anchored),
+            lake.spark,
+            lambda: write_daily(lake, days, calendar),
+            lambda: write_metrics(lake, days, calendar, refresh_id),
+            lambda: mart(lake, ENRICHED).replace(_enriched(staging, anchors)),
         )
 
     run_together(
-        spark,
+        lake.spark,
         write_anchored_tables,
-        lambda: mart(lake, STAGING).replace(silver),
-        lambda: mart(lake, CALENDAR).replace(calendar_dimension(spark, calendar)),
-        lambda: quarantine_unreadable(lake, silver),
+        lambda: mart(lake, CALENDAR).replace(calendar_dimension(lake.spark, calendar)),
+        lambda: quarantine_unreadable(lake, staging),
+    )
+
+
+def _new_refresh_id() -> str:
+    """It tags staging, the day summaries and the metrics, to show that they count the same rows."""
+    return f"full-{uuid.uuid4().hex[:12]}"
+
+
+def materialize_marts(lake: Lake, calendar: Calendar = Calendar()) -> dict[str, DataFrame]:
+    """Refresh all five tables in full from silver, make them available to SQL, and return them."""
+    silver, refresh_id = stage_transactions(lake), _new_refresh_id()
+    run_together(
+        lake.spark,
+        lambda: _build_models(lake, silver, calendar, refresh_id),
+        lambda: mart(lake, STAGING).replace(silver, refresh_id),
     )
     return register_views(stored_marts(lake))
 
 
+def adopt_silver(
+    lake: Lake, path: str, file_format: str = "parquet", calendar: Calendar = Calendar()
+) -> dict[str, DataFrame]:
+    """Like `materialize_marts`, but from a silver table that another tool wrote. That is only read.
+
+    Rows without a `seq` are numbered as they are staged, which settles ties within a day somehow.
+    """
+    silver = normalize_column_names(lake.spark.read.load(path, file_format, header=True))
+    require_columns(silver, STATEMENT_COLUMNS)
+    if "seq" not in silver.columns:
+        silver = silver.withColumn("seq", F.monotonically_increasing_id())
+    refresh_id = _new_refresh_id()
+    _build_models(lake, mart(lake, STAGING).replace(silver, refresh_id), calendar, refresh_id)
+    return register_views(stored_marts(lake))
+
+
 def stored_marts(lake: Lake) -> dict[str, DataFrame]:
     return {name: mart(lake, name).read() for name in MARTS if mart(lake, name).exists()}
 
 
 def live_marts(silver: DataFrame, calendar: Calendar = Calendar()) -> dict[str, DataFrame]:
-    """The five tables as plans over silver. A question then pays only for the columns it uses."""
-    anchored = enrich.anchored_transactions(silver)
-    days = application_days(anchored)
+    """The five tables as plans over silver and its day summaries, which are worked out once."""
+    summaries = staged(login_days(silver), "login-days")
+    days = anchor_days(summaries)
     return {
         STAGING: silver,
         CALENDAR: calendar_dimension(silver.sparkSession, calendar),
-        ENRICHED: enrich.transactions_enriched(anchored),
+        ENRICHED: _enriched(silver, enrich.latest_dates(summaries)),
         DAILY: daily_transactions(days, calendar),
         METRICS: decimals_to_doubles(credit_metrics(days, calendar)),
     }
@@ -149,3 +174,22 @@ def summarize_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return reduce(DataFrame.union, (summary(name, rows) for name, rows in marts.items()))
+
+
+def trace_applications(lake: Lake) -> DataFrame:
+    """How many rows each application has in each stored table, beside its main metrics."""
+    tables = {
+        "staged_rows": mart(lake, STAGING),
+        "enriched_rows": mart(lake, ENRICHED),
+        "quarantined_rows": lake.quarantine("transactions"),
+        "daily_rows": mart(lake, DAILY),
+    }
+    keys = (
+        table.read().select(*APPLICATION, F.lit(name).alias("table")).na.fill("")
+        for name, table in tables.items()
+    )
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    figures = ["revenue_total", "debits_total", "average_daily_balance", "average_weekly_revenue"]
+    metrics = mart(lake, METRICS).read().select(*APPLICATION, *figures)
+    counted = reduce(DataFrame.union, keys).groupBy(APPLICATION).agg(*counts)
+    return counted.join(metrics, APPLICATION, "left")

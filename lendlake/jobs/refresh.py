@@ -1,8 +1,8 @@
-"""Keep the metrics table current load by load, without rereading old transactions.
+"""Keep the metrics table current load by load, without summarizing old transactions again.
 
-The job keeps two append-only tables of its own: day summaries per application and login, and each
-such pair's last date. A load affects the applications that it holds rows of, and those that share
-a login whose anchor it moves. Only these are recomputed, from their summaries.
+The job adds to the day summaries that a full refresh leaves, and keeps the last date of each
+application's logins beside them. A load affects the applications that it holds rows of, and those
+that share a login whose anchor it moves. Only these are shuffled and recomputed.
 """
 
 from pyspark.sql import DataFrame
@@ -10,25 +10,35 @@ from pyspark.sql import functions as F
 
 from lendlake.errors import InvalidInput
 from lendlake.functions.money import decimals_to_doubles
-from lendlake.jobs.marts import METRICS, mart
-from lendlake.operators.days import merge_days, summarize_days
-from lendlake.operators.enrich import cast_statement_types, unreadable_rows
+from lendlake.functions.text import or_empty
+from lendlake.jobs.marts import METRICS, STAGING, day_summaries, mart
+from lendlake.operators.days import LOGIN_USE, login_days, merge_days
+from lendlake.operators.enrich import unreadable_rows
 from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.series import Calendar
-from lendlake.plans.joins import lookup_join, prefiltered
+from lendlake.plans.joins import lookup_join, prefiltered, salted_join
 from lendlake.plans.staging import run_together, staged
-from lendlake.schemas import ANCHOR, APPLICATION
-from lendlake.sources.lake import Lake
-
-_LOGIN_USE = [*APPLICATION, "login_id"]
+from lendlake.schemas import ANCHOR, APPLICATION, MONEY_COLUMNS
+from lendlake.sources.lake import Lake, Table
 
 # Why an application is recomputed. The first that applies is reported.
 NEW, NEW_ROWS, ANCHOR_MOVED = "new", "new_rows", "anchor_moved"
 
 
-def _affected_logins(last_dates: DataFrame, load_no: int) -> DataFrame:
+def _last_dates(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*LOGIN_USE, "load").agg(F.max("date").alias("date"))
+
+
+def _neighbourhood(last_dates: DataFrame, tag: str) -> DataFrame:
+    """All rows of the load's logins, and of the other logins of the applications that use these."""
+    own_logins = prefiltered(last_dates, last_dates.where(F.col("load") == tag), ["login_id"])
+    their_users = prefiltered(last_dates, own_logins, APPLICATION)
+    return prefiltered(last_dates, their_users, ["login_id"])
+
+
+def _affected_logins(last_dates: DataFrame, tag: str) -> DataFrame:
     """Every login of each affected application, with its anchor and the `refresh_reason`."""
-    is_earlier = F.col("load_no") < load_no
+    is_earlier = F.col("load") != tag
     date = F.col("date")
     anchors = last_dates.groupBy("login_id").agg(
         F.max(date).alias(ANCHOR), (F.max(date) > F.max(F.when(is_earlier, date))).alias("moved")
@@ -40,33 +50,56 @@ def _affected_logins(last_dates: DataFrame, load_no: int) -> DataFrame:
         .when(F.bool_or("moved"), ANCHOR_MOVED)
     )
     affected = logins.groupBy(APPLICATION).agg(reason.alias("refresh_reason")).na.drop()
-    return lookup_join(logins.select(*_LOGIN_USE, ANCHOR).distinct(), affected, APPLICATION)
+    return lookup_join(logins.select(*LOGIN_USE, ANCHOR).distinct(), affected, APPLICATION)
+
+
+def _last_full_refresh(lake: Lake) -> str:
+    """Its id, or '' if there was none. Adding to one that stopped midway could lose rows."""
+    summaries, metrics = day_summaries(lake), mart(lake, METRICS)
+    refresh_id = summaries.origin()
+    is_complete = mart(lake, STAGING).origin() == refresh_id and refresh_id in ["", *metrics.tags()]
+    if not is_complete or (metrics.exists() and not summaries.exists()):
+        raise InvalidInput("It is unknown which rows these metrics count; run a full refresh")
+    return refresh_id
+
+
+def _not_yet_counted(lake: Lake, load: DataFrame) -> DataFrame:
+    """The load without the very rows that the last full refresh found in silver."""
+    if not mart(lake, STAGING).exists():
+        return load
+    values = map(or_empty, [*LOGIN_USE, "date", *MONEY_COLUMNS])
+    line = F.to_json(F.struct("seq", *values))
+    load = load.withColumn("_line", line)
+    counted = prefiltered(mart(lake, STAGING).read().select(line.alias("_line")), load, ["_line"])
+    counted = staged(counted.distinct(), "counted")
+    return salted_join(load, counted, ["_line"], "left_anti").drop("_line")
 
 
 def refresh_metrics(
-    lake: Lake, load: DataFrame, load_no: int, calendar: Calendar = Calendar()
+    lake: Lake, load: DataFrame, load_no: int, calendar: Calendar = Calendar(), writer: str = "load"
 ) -> DataFrame:
     """Add a load of bronze rows, and return the recomputed applications with their reasons.
 
-    The first load is all history so far, and load numbers must rise. A repeated load isn't counted
-    twice, so a failed refresh can be rerun.
+    The metrics count the rows of the last full refresh, if any, and the loads since. Each `writer`
+    numbers its own loads, in any order. Neither a repeated load nor a row that the full refresh
+    had is counted twice, so a failed refresh can be rerun.
     """
-    tag = f"load-{load_no}"
-    history, last_dates = lake.table("state/login_days"), lake.table("state/login_last_dates")
-    if mart(lake, METRICS).exists() and not history.exists():
-        raise InvalidInput("These metrics come from a full refresh, which keeps no day summaries")
-    days = summarize_days(cast_statement_types(load), _LOGIN_USE)
+    history, last_dates = day_summaries(lake), lake.table("state/login_last_dates")
+    refresh_id = _last_full_refresh(lake)
+    if last_dates.origin() != refresh_id:
+        last_dates.replace(_last_dates(history.read()), refresh_id)
+    tag = f"{writer}-{load_no}-after-{refresh_id or 'start'}"
+    load = _not_yet_counted(lake, load)
     run_together(
         lake.spark,
-        lambda: history.append(days.withColumn("load_no", F.lit(load_no).cast("bigint")), tag),
+        lambda: history.append(login_days(load).withColumn("load", F.lit(tag)), tag),
         lambda: lake.quarantine("transactions").append(unreadable_rows(load), tag),
     )
     summaries = history.read()
-    added = summaries.where(F.col("load_no") == load_no).groupBy(*_LOGIN_USE, "load_no")
-    last_dates.append(added.agg(F.max("date").alias("date")), tag)
+    last_dates.append(_last_dates(summaries.where(F.col("load") == tag)), tag)
 
-    affected = staged(_affected_logins(last_dates.read(), load_no), "affected")
-    theirs = prefiltered(summaries, affected, APPLICATION).join(affected, _LOGIN_USE)
+    affected = staged(_affected_logins(_neighbourhood(last_dates.read(), tag), tag), "affected")
+    theirs = prefiltered(summaries, affected, APPLICATION).join(affected, LOGIN_USE)
     their_days = merge_days(theirs, [*APPLICATION, ANCHOR])
     mart(lake, METRICS).upsert(decimals_to_doubles(credit_metrics(their_days, calendar)), tag)
     return affected.select(*APPLICATION, "refresh_reason").distinct()

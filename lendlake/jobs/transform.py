@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lendlake.errors import InvalidInput
-from lendlake.operators.cleaning import fill_missing_by_type, require_application_columns
+from lendlake.operators.cleaning import fill_missing_by_type, require_columns
 from lendlake.operators.merge import (
     collapse_loads,
     merge_ledger,
@@ -11,6 +11,7 @@ from lendlake.operators.merge import (
     pending_applications,
     with_first_batch,
 )
+from lendlake.schemas import APPLICATION
 from lendlake.sources.lake import Lake, Table
 
 MERGE, OVERWRITE = "merge", "overwrite"
@@ -21,7 +22,7 @@ _PROGRESS_TAG = "through-bronze-"
 
 
 def _cleaned(bronze: DataFrame) -> DataFrame:
-    require_application_columns(bronze)
+    require_columns(bronze, APPLICATION)
     return fill_missing_by_type(bronze)
 
 

@@ -7,7 +7,6 @@ from lendlake.functions.money import decimals_to_doubles
 from lendlake.jobs.marts import quarantine_unreadable
 from lendlake.jobs.transform import merge_into_ledger
 from lendlake.operators.days import application_days
-from lendlake.operators.enrich import anchored_transactions
 from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.policy import Policy, range_problems
 from lendlake.operators.scorecard import decide
@@ -20,8 +19,9 @@ CURRENT_POLICY = "current"
 UNDERWRITING, DECISIONS = "underwriting", "decisions"
 
 
-def _days(bronze: DataFrame) -> DataFrame:
-    return application_days(anchored_transactions(bronze))
+def _require_rules(policy: Policy, bronze: DataFrame) -> None:
+    if not bronze.isEmpty():
+        policy.require_rules()
 
 
 def _decisions(days: DataFrame, policy: Policy, calendar: Calendar) -> DataFrame:
@@ -38,12 +38,15 @@ def underwrite_applications(
 ) -> DataFrame:
     """Decide every application, and store metrics, scores, terms and offers in one table.
 
-    Unreadable rows are quarantined, and gaps and overlaps in the policy's ranges reported.
+    Unreadable rows are quarantined, and gaps and overlaps in the policy's ranges reported. An
+    unknown policy is refused before any write.
     """
+    policy = Policy.load(policy_name, bands, tiers)
+    _require_rules(policy, bronze)
 
     def write_decisions() -> DataFrame:
-        policy = Policy.load(policy_name, bands, tiers)
-        return lake.table(UNDERWRITING).replace(_decisions(_days(bronze), policy, calendar))
+        days = application_days(bronze)
+        return lake.table(UNDERWRITING).replace(_decisions(days, policy, calendar))
 
     def report_ranges() -> DataFrame:
         problems = range_problems(bands, tiers).where(F.col("policy") == policy_name)
@@ -61,8 +64,10 @@ def decide_pending_applications(
     """Decide each PENDING application once and mark it SCORED. Returns the ledger as it was found.
 
     Decisions are written first. If the job stops before the ledger is updated, the next run finds
-    them, decides nothing again and only marks the ledger.
+    them, decides nothing again and only marks the ledger. An unknown policy is refused before any
+    write.
     """
+    _require_rules(policy, bronze)
     merge_into_ledger(lake, bronze)
     ledger, decisions = lake.ledger.read(), lake.table(DECISIONS)
     pending = ledger.where(F.col("status") == PENDING)
@@ -71,7 +76,7 @@ def decide_pending_applications(
         undecided = pending.join(decisions.read(), APPLICATION, "left_anti")
 
     # Anchors come from all rows, since a decided application may share a login with a pending one.
-    days = _days(bronze).join(undecided, APPLICATION, "left_semi")
+    days = application_days(bronze).join(undecided, APPLICATION, "left_semi")
     decisions.append(_decisions(days, policy, calendar))
     scored = pending.join(decisions.read(), APPLICATION, "left_semi")
     lake.ledger.upsert(scored.withColumn("status", F.lit(SCORED)))

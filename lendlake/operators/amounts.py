@@ -47,11 +47,8 @@ def _own_value(place: Column) -> Column:
     return F.when(place.isNotNull(), or_empty(value_or_null(value_at(place))))
 
 
-def standardize_transactions(files: DataFrame) -> DataFrame:
-    """The records of statement files with an `amount` and `type` beside their source columns.
-
-    A file's own `Amount` or `Type` column wins over the derived value.
-    """
+def _standard_records(files: DataFrame, *columns: str) -> DataFrame:
+    """The files' records, with the named columns in their standard reading."""
     loose_names = F.transform(header(), _loose_name)
     places = {
         "_in": layout_of(loose_names, MONEY_IN)["places"],
@@ -68,7 +65,7 @@ def standardize_transactions(files: DataFrame) -> DataFrame:
     results = {
         "date": or_empty(date),
         "description": or_empty(description),
-        "amount": F.when(amount.isNull(), derived).otherwise(parse_money(amount)).cast("double"),
+        "amount": F.when(amount.isNull(), derived).otherwise(parse_money(amount)),
         "type": F.coalesce(kind, classify_transaction_type(derived)),
         "balance": F.coalesce(balance, F.lit("0")),
     }
@@ -76,7 +73,21 @@ def standardize_transactions(files: DataFrame) -> DataFrame:
         split_records(files.withColumns(places))
         .withColumns(texts)
         .withColumn("_derived", parse_signed_amount(F.col("_in"), F.col("_out")))
-        .withColumns(results)
+        .withColumns({name: results[name] for name in columns})
         .drop(*texts, "_derived")
     )
     return align_columns(records, STATEMENT_COLUMNS, value_or_null)
+
+
+def standardize_transactions(files: DataFrame) -> DataFrame:
+    """The records of statement files with an `amount` and `type` beside their source columns.
+
+    A file's own `Amount` or `Type` column wins over the derived value.
+    """
+    lines = _standard_records(files, *map(str.lower, OWN_COLUMNS))
+    return lines.withColumn("amount", F.col("amount").cast("double"))
+
+
+def signed_lines(files: DataFrame) -> DataFrame:
+    """The records as `read_statement_csvs` gives them, with that same `amount` as a decimal."""
+    return _standard_records(files, "amount")

@@ -1,5 +1,6 @@
 """Make raw statement rows uniform, without interpreting their values."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,34 @@ from pyspark.sql import functions as F
 from lendlake.errors import InvalidInput
 from lendlake.functions.text import is_filled
 from lendlake.plans.joins import lookup_join
-from lendlake.schemas import APPLICATION
+from lendlake.schemas import APPLICATION, EXTRAS
 
 # Lines of one customer that agree in these are the same transaction, whatever account shows them.
 REPEAT_KEY = ["date", "description", "deposits", "withdrawals"]
 
 
+def _normalized(name: str) -> str:
+    return name.translate(str.maketrans(" /", "__")).lower()
+
+
 def normalize_column_names(rows: DataFrame) -> DataFrame:
     """Rename columns to lower case, with `_` for each space and slash."""
-    separators = str.maketrans(" /", "__")
-    return rows.toDF(*(name.translate(separators).lower() for name in rows.columns))
+    return rows.toDF(*map(_normalized, rows.columns))
+
+
+def stored_name(source_column: str) -> str:
+    """What a source's own column is called in the lake, which keeps two names for itself."""
+    name = _normalized(source_column)
+    return f"{name}_" if name.rstrip("_") in ("seq", EXTRAS) else name
+
+
+def with_source_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Move values out of a reader's `extras` into text columns, unless these exist already."""
+    keys = [key for key in map(_normalized, names) if stored_name(key) not in lines.columns]
+    if not keys:
+        return lines
+    moved = {stored_name(key): F.col(EXTRAS)[key] for key in keys}
+    return lines.withColumns(moved | {EXTRAS: F.map_filter(EXTRAS, lambda key, _: ~key.isin(keys))})
 
 
 def union_statements(*statements: DataFrame) -> DataFrame:
@@ -31,8 +50,8 @@ def fill_missing_by_type(rows: DataFrame) -> DataFrame:
     return rows.na.fill("").na.fill(0)
 
 
-def require_application_columns(rows: DataFrame) -> None:
-    missing = [name for name in APPLICATION if name not in rows.columns]
+def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+    missing = [name for name in names if name not in rows.columns]
     if missing:
         raise InvalidInput(f"The statements have no {' or '.join(missing)} column")
 

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.money import positive, to_cents, total
+from lendlake.operators.enrich import cast_statement_types, statement_anchor
+from lendlake.plans.staging import staged
 from lendlake.schemas import ANCHOR, APPLICATION
 
+LOGIN_USE = [*APPLICATION, "login_id"]
+
 _ADDITIVE = [
     "revenue_cents", "debits_cents", "transaction_count", "balances_cents", "balance_count"
 ]
@@ -39,9 +43,19 @@ def merge_days(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def application_days(anchored: DataFrame) -> DataFrame:
+def login_days(rows: DataFrame) -> DataFrame:
+    """Summaries of bronze or silver per application, login and date. Loads can be added to them."""
+    return summarize_days(cast_statement_types(rows), LOGIN_USE)
+
+
+def anchor_days(stored_login_days: DataFrame) -> DataFrame:
     """Summaries per application, anchor and date.
 
     An application with several logins can have several anchors, and so several rows on a date.
     """
-    return summarize_days(anchored, [*APPLICATION, ANCHOR])
+    return merge_days(statement_anchor(stored_login_days), [*APPLICATION, ANCHOR])
+
+
+def application_days(rows: DataFrame) -> DataFrame:
+    """The `anchor_days` of bronze or silver. Its rows are read once, and none is shuffled."""
+    return anchor_days(staged(login_days(rows), "login-days"))

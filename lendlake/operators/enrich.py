@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from lendlake.functions.dates import is_day, to_day
 from lendlake.functions.money import decimals_to_doubles, is_money, to_money
 from lendlake.functions.text import is_filled
+from lendlake.plans.joins import salted_join
+from lendlake.plans.sizes import with_known_size
 from lendlake.schemas import ANCHOR, APPLICATION, LOOKBACK_DAYS, MONEY_COLUMNS, STATEMENT_COLUMNS
 
 # Rows that landed within 2^12 of each other share a salt, and a login has at most 2^16 salts.
@@ -71,36 +73,49 @@ def cast_statement_types(rows: DataFrame, carry: Sequence[str] = ()) -> DataFram
     )
 
 
-def _with_salt(typed: DataFrame) -> DataFrame:
+def _with_salt(dated: DataFrame) -> DataFrame:
     """Salt rows by when they landed: an ordinary login gets a salt or two, a huge one thousands."""
-    seq_type = typed.schema["seq"].dataType
+    seq = "seq" if "seq" in dated.columns else "last_seq"
+    seq_type = dated.schema[seq].dataType
     if isinstance(seq_type, StructType):
-        landing = F.col("seq").dropFields(seq_type.names[-1])
+        landing = F.col(seq).dropFields(seq_type.names[-1])
     else:
-        landing = F.shiftright("seq", _SALT_BLOCK_BITS)
-    return typed.withColumn("_salt", F.pmod(F.hash(landing), F.lit(_MAX_SALTS)))
+        landing = F.shiftright(seq, _SALT_BLOCK_BITS)
+    return dated.withColumn("_salt", F.pmod(F.hash(landing), F.lit(_MAX_SALTS)))
 
 
-def login_anchors(typed: DataFrame) -> DataFrame:
+def _salted_anchors(dated: DataFrame) -> DataFrame:
     """Each login's latest date, once for each salt that its rows have."""
     return (
-        _with_salt(typed)
+        _with_salt(dated)
         .groupBy("login_id", "_salt")
         .agg(F.max("date").alias(ANCHOR))
         .withColumn(ANCHOR, F.max(ANCHOR).over(Window.partitionBy("login_id")))
     )
 
 
-def statement_anchor(typed: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
-    """Put the latest date of its login on every row.
+def statement_anchor(dated: DataFrame) -> DataFrame:
+    """Put the latest date of its login on every typed row, or on every day summary.
 
     A window over the login would send all of a large customer's rows to one task. The dates are
     aggregated instead and joined back on login and salt, which splits that customer evenly.
-    Pass `anchors` to reuse a stored result of `login_anchors`.
     """
-    anchors = login_anchors(typed) if anchors is None else anchors
-    anchored = _with_salt(typed).join(anchors, ["login_id", "_salt"], "left")
-    return anchored.selectExpr(*typed.columns, ANCHOR)
+    anchored = _with_salt(dated).join(_salted_anchors(dated), ["login_id", "_salt"], "left")
+    return anchored.selectExpr(*dated.columns, ANCHOR)
+
+
+def latest_dates(dated: DataFrame) -> DataFrame:
+    """The anchor of each login among typed rows or day summaries."""
+    return dated.groupBy("login_id").agg(F.max("date").alias(ANCHOR))
+
+
+def with_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """From bronze or silver to anchored rows, given their `latest_dates`.
+
+    If these are few no row is shuffled. Otherwise the commonest logins are salted.
+    """
+    anchors, logins = with_known_size(anchors, "anchors"), rows.select("login_id").na.fill("")
+    return salted_join(cast_statement_types(rows), anchors, ["login_id"], "left", sampled_from=logins)
 
 
 def anchored_transactions(rows: DataFrame) -> DataFrame:

@@ -1,47 +1,37 @@
 """Credit policies: the scoring bands and risk tiers that analysts edit by hand.
 
-A policy is configuration, a few dozen rules whatever the size of the portfolio. It is loaded once
-and turned into `CASE` expressions, so deciding needs neither a range join nor a shuffle.
+Rules are matched by a join with their range as its condition, so a policy may have any size. The
+usual few dozen rules are broadcast, and the applications then stay where they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.errors import InvalidInput
+from lendlake.plans.sizes import fits_broadcast, shuffle_partitions
+from lendlake.schemas import APPLICATION
 
-# A policy with more rules than this is taken for a wrong input table and refused.
-MAX_RULES = 2000
 
-_BAND = "struct<band_id bigint, score int>"
-_TIER = """struct<
-    tier_id bigint, risk_tier string, capacity_pct decimal(5,4), debt_guardrail decimal(18,2),
-    holdback_pct decimal(5,4), card_term_days int, length_multiplier_in_weeks int,
-    repayment_frequency string, rounding_unit int
->"""
+def _with_matching(rows: DataFrame, rules: DataFrame, matches: Column) -> DataFrame:
+    """Each row with each `rule` that matches it, or with null.
 
-
-def _load_rules(table: DataFrame, policy: str, id_column: str) -> list[Row]:
-    """A policy's rules, lowest id first, each with itself as JSON for use as a literal."""
-    rules = table.where(F.col("policy") == policy).withColumn("as_json", F.to_json(F.struct("*")))
-    loaded = rules.orderBy(id_column).take(MAX_RULES + 1)
-    if len(loaded) > MAX_RULES:
-        raise InvalidInput(f"Policy {policy!r} has more than {MAX_RULES} rules")
-    return loaded
-
-
-def _first_match(rules: Sequence[Row], matches: Callable[[Row], Column], schema: str) -> Column:
-    cases = (F.when(matches(rule), F.from_json(F.lit(rule.as_json), schema)) for rule in rules)
-    return F.coalesce(*cases, F.lit(None).cast(schema))
+    There are only a few factors to join on. So unless the rules are small, every partition of
+    the applications gets its own copy of them.
+    """
+    rules = rules.select(F.struct("*").alias("rule"))
+    salts = 1 if fits_broadcast(rules) else shuffle_partitions(rows)
+    copies = rules.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    in_partition = F.pmod(F.hash(*APPLICATION), F.lit(salts)) == F.col("_salt")
+    return rows.join(copies, in_partition & matches, "left").drop("_salt")
 
 
-def _in_range(value: Column, rule: Row) -> Column:
-    above = value.isNotNull() if rule.lo is None else value >= rule.lo
-    return above if rule.hi is None else above & (value < rule.hi)
+def _in_range(value: str) -> str:
+    above, below = f"rule.lo IS NULL OR {value} >= rule.lo", f"rule.hi IS NULL OR {value} < rule.hi"
+    return f"({value} IS NOT NULL AND ({above}) AND ({below}))"
 
 
 @dataclass(frozen=True)
@@ -49,37 +39,37 @@ class Policy:
     """Ranges are `[lo, hi)` and a null bound is open. Where rules overlap, the lowest id wins."""
 
     name: str
-    bands: Sequence[Row]
-    tiers: Sequence[Row] = ()
+    bands: DataFrame
+    tiers: DataFrame | None = None
 
     @classmethod
     def load(cls, name: str, bands: DataFrame, tiers: DataFrame | None = None) -> Policy:
-        """Read one policy from the policy tables. Scoring alone needs no tiers."""
-        tier_rules = () if tiers is None else _load_rules(tiers, name, "tier_id")
-        return cls(name, _load_rules(bands, name, "band_id"), tier_rules)
-
-    def best_scores(self) -> dict[str, int]:
-        """The lowest score that each factor can get."""
-        worst_first = sorted(self.bands, key=lambda band: -band.score)
-        return {band.factor: band.score for band in worst_first}
-
-    def _band(self, factor: str, subject: Column, matches: Callable[[Row], Column]) -> Column:
-        bands = [band for band in self.bands if band.factor == factor]
-        return _first_match(
-            bands, lambda band: subject.isNull() if band.is_null_default else matches(band), _BAND
-        )
-
-    def band_of_value(self, factor: str, value: Column) -> Column:
-        """The `band_id` and `score` of a numeric factor, or null if no band holds it."""
-        return self._band(factor, value, lambda band: _in_range(value, band))
-
-    def band_of_label(self, factor: str, label: Column) -> Column:
-        """The `band_id` and `score` of a factor given as text, or null if no band names it."""
-        return self._band(factor, label, lambda band: label == band.label)
-
-    def tier_of(self, average_score: Column) -> Column:
-        """The tier that holds a score, with all its terms, or null."""
-        return _first_match(self.tiers, lambda tier: _in_range(average_score, tier), _TIER)
+        """Pick one policy from the policy tables. Scoring alone needs no tiers."""
+        is_own = F.col("policy") == name
+        return cls(name, bands.where(is_own), None if tiers is None else tiers.where(is_own))
+
+    def require_rules(self) -> None:
+        """A mistyped name would otherwise leave every application without a score or tier."""
+        if self.bands.isEmpty() and (self.tiers is None or self.tiers.isEmpty()):
+            raise InvalidInput(f"The policy tables have no rules for {self.name!r}")
+
+    def best_scores(self) -> DataFrame:
+        """The lowest score that each `factor` can get, as `best_score`."""
+        return self.bands.groupBy("factor").agg(F.min("score").alias("best_score"))
+
+    def with_bands(self, factors: DataFrame) -> DataFrame:
+        """Add as `rule` each band of a row's `_factor` that holds its `_value` or its `_label`."""
+        holds = f"""_factor = rule.factor AND if(
+            rule.is_null_default,
+            _value IS NULL AND _label IS NULL,
+            _label = rule.label OR {_in_range("_value")}
+        )"""
+        return _with_matching(factors, self.bands, F.expr(holds))
+
+    def with_tiers(self, rows: DataFrame, score: str) -> DataFrame:
+        """Add as `rule` the name and terms of each tier that holds a row's score."""
+        matched = _with_matching(rows, self.tiers, F.expr(_in_range(score)))
+        return matched.withColumn("rule", F.col("rule").dropFields("policy", "lo", "hi"))
 
 
 def range_problems(bands: DataFrame, tiers: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""A second look at decisions: what held an applicant back, and whether an offer can be borne."""
+"""A second look at decisions: their reasons, their affordability, and what they never saw."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.money import positive, total
 from lendlake.operators.policy import Policy
 from lendlake.operators.scorecard import factor_scores
 from lendlake.operators.series import (
@@ -12,7 +13,9 @@ from lendlake.operators.series import (
     date_spine,
     series_end,
 )
+from lendlake.plans.joins import lookup_join, salted_join
 from lendlake.plans.ordering import first_rows
+from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION
 
 
@@ -21,10 +24,8 @@ def decision_reasons(scored: DataFrame, policy: Policy, top: int = 4) -> DataFra
 
     A factor costs what its score exceeds the best that the policy gives for it.
     """
-    best = F.lit(None).cast("int")
-    for factor, score in policy.best_scores().items():
-        best = F.when(F.col("factor") == factor, score).otherwise(best)
-    costly = factor_scores(scored).withColumn("points_lost", F.col("score") - best)
+    factors = lookup_join(factor_scores(scored), policy.best_scores(), ["factor"])
+    costly = factors.withColumn("points_lost", F.col("score") - F.col("best_score"))
     worst_first = [F.desc("points_lost"), "factor"]
     reasons = first_rows(costly.where("points_lost > 0"), APPLICATION, worst_first, top, "rank")
     return reasons.select(*APPLICATION, "rank", "factor", "value", "label", "score", "points_lost")
@@ -58,3 +59,30 @@ def advance_affordability(
             F.expr("min(balance_cents - repaid_cents) / 100 AS lowest_balance_with_advance"),
         )
     )
+
+
+def stale_decisions(typed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The applications that gained lines after they were decided, with the money in those lines.
+
+    The typed rows must carry `ingested_at`, and the decisions have `decided_at`. A line that lands
+    again is as old as its first landing, but a corrected amount makes a new line.
+    """
+    line = [*APPLICATION, "account_number", "date", "description", "withdrawals", "deposits"]
+    lines = typed.groupBy(line).agg(F.min("ingested_at").alias("landed_at"), F.min("seq").alias("seq"))
+    decided = salted_join(lines, staged(decisions, "decisions"), APPLICATION, sampled_from=typed)
+    is_late = F.col("landed_at") > F.col("decided_at")
+    accounts = decided.groupBy(*decisions.columns, "account_number").agg(
+        F.count_if(~is_late).alias("known_lines"),
+        F.count_if(is_late).alias("late_lines"),
+        F.min(F.when(is_late, F.col("landed_at"))).alias("first_late_at"),
+        total(positive("deposits"), ~is_late).alias("known_revenue"),
+        total(positive("deposits"), is_late).alias("late_revenue"),
+        total(positive("withdrawals"), is_late).alias("late_debits"),
+    )
+    applications = accounts.groupBy(decisions.columns).agg(
+        *(F.sum(name).alias(name) for name in ("known_lines", "late_lines")),
+        F.min("first_late_at").alias("first_late_at"),
+        F.count_if(F.col("known_lines") == 0).alias("late_accounts"),
+        *(F.sum(name).alias(name) for name in ("known_revenue", "late_revenue", "late_debits")),
+    )
+    return applications.where("late_lines > 0")

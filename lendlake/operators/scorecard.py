@@ -1,8 +1,7 @@
 """From credit metrics to a risk tier, a credit line and two cash-advance offers.
 
-Each stage adds columns to the rows it is given, so the last one holds the whole reasoning behind
-a decision. None of them joins or shuffles. A missing figure stays missing: no cap or default
-ever stands in for it.
+Each stage takes one row per application and adds columns, so the last one holds the whole reasoning
+behind a decision. A missing figure stays missing: no cap or default ever stands in for it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.money import greater, lesser, ratio, round_down
 from lendlake.operators.policy import Policy
 from lendlake.plans.barriers import with_computed_once
+from lendlake.plans.ordering import first_rows
 from lendlake.schemas import APPLICATION, DEFAULT_YEARS_IN_BUSINESS, RISK_FACTORS
 
 YEARS_IN_BUSINESS = "years_in_business"
@@ -57,12 +57,20 @@ def score_risk_factors(factors: DataFrame, policy: Policy) -> DataFrame:
     """
     if YEARS_IN_BUSINESS not in factors.columns:
         factors = factors.withColumn(YEARS_IN_BUSINESS, F.lit(DEFAULT_YEARS_IN_BUSINESS))
-    rounded = {f"_{name}": F.round(name, _BAND_DECIMALS) for name in RISK_FACTORS}
-    bands = F.struct(
-        *(policy.band_of_value(name, F.col(f"_{name}")).alias(name) for name in RISK_FACTORS),
-        policy.band_of_label(YEARS_IN_BUSINESS, F.col(YEARS_IN_BUSINESS)).alias(YEARS_IN_BUSINESS),
+    subjects = [f"'{name}', round({name}, {_BAND_DECIMALS}), NULL" for name in RISK_FACTORS]
+    subjects.append(f"'{YEARS_IN_BUSINESS}', NULL, {YEARS_IN_BUSINESS}")
+    stacked = f"stack({len(subjects)}, {', '.join(subjects)}) AS (_factor, _value, _label)"
+
+    def first_band(factor: str) -> Column:
+        band_id = F.when(F.col("_factor") == factor, F.col("rule.band_id"))
+        score = F.min_by("rule.score", band_id)
+        return F.struct(F.min(band_id).alias("band_id"), score.alias("score")).alias(factor)
+
+    return (
+        policy.with_bands(factors.selectExpr("*", stacked))
+        .groupBy(factors.columns)
+        .agg(F.struct(*map(first_band, SCORED_FACTORS)).alias("bands"))
     )
-    return with_computed_once(factors.withColumns(rounded), bands=bands).drop(*rounded)
 
 
 def factor_scores(scored: DataFrame) -> DataFrame:
@@ -87,8 +95,9 @@ def assign_risk_tier(scored: DataFrame, policy: Policy) -> DataFrame:
     averaged = with_computed_once(
         scored, scored_factors=count, average_risk_score=ratio(points, count)
     )
-    tiered = with_computed_once(averaged, _tier=policy.tier_of(F.col("average_risk_score")))
-    return tiered.select("*", "_tier.*").drop("_tier")
+    tiered = policy.with_tiers(averaged, "average_risk_score")
+    first = first_rows(tiered, APPLICATION, ["rule.tier_id"], 1, "_rank")
+    return first.select(*averaged.columns, "rule.*")
 
 
 def credit_approval(amount: Column) -> Column:

@@ -1,5 +1,7 @@
 """The exchange with the outside decision service: requests out, replies back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,12 +127,12 @@ def parse_decision_responses(replies: DataFrame) -> DataFrame:
     return _once_each(_with_decision_fields(_done(replies)))
 
 
-def latest_decisions(replies: DataFrame) -> DataFrame:
-    """The fields of the last decision that each application received."""
+def latest_decisions(replies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The fields of the last decision that each application received, and its reply's `carry`."""
     decisions = _with_decision_fields(_done(replies)).where(~F.col("unexpected"))
     latest_first = [F.desc("received_at"), F.desc("reply_id")]
     latest = first_rows(decisions, APPLICATION, latest_first, 1, "_rank")
-    return latest.select(*APPLICATION, *DECISION_FIELDS)
+    return latest.select(*APPLICATION, *carry, *DECISION_FIELDS)
 
 
 def combine_decisions(metrics: DataFrame, decisions: DataFrame) -> DataFrame:

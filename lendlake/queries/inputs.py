@@ -85,7 +85,7 @@ class Inputs:
         return anchored_transactions(self.bronze())
 
     def days(self) -> DataFrame:
-        return application_days(self.anchored())
+        return application_days(self.bronze())
 
     def metrics(self) -> DataFrame:
         return credit_metrics(self.days())

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.money import decimals_to_doubles
+from lendlake.functions.text import quoted
 from lendlake.jobs import ad_hoc, analysis, marts
 from lendlake.jobs.refresh import refresh_metrics
 from lendlake.operators import metrics, series
-from lendlake.operators.cleaning import fill_missing_by_type
+from lendlake.operators.cleaning import fill_missing_by_type, stored_name
 from lendlake.queries.inputs import Inputs, run_numbers
 from lendlake.queries.loading import split_off_last_load
 from lendlake.schemas import APPLICATION, BRONZE_SCHEMA
 from lendlake.sources.lake import Lake
+from lendlake.sources.statement_csv import source_columns
 
 OVERDRAWN_BY_REVENUE = f"""
     SELECT email, request_id, revenue_total, overdrawn_days, lowest_balance
@@ -98,9 +100,12 @@ def profile_marts(
 def query_marts(
     spark: SparkSession, data_dir: str, statement: str = OVERDRAWN_BY_REVENUE, size: int = 10
 ) -> DataFrame:
-    """The first rows of an analyst's SQL; by default, the overdrawn applicants that earn most."""
+    """The first rows of an analyst's SQL; by default, the overdrawn applicants that earn most.
+
+    A faulty statement gives one row instead, with its `error` and the `tables` that can be asked.
+    """
     tables = marts.live_marts(_silver(spark, data_dir))
-    return ad_hoc.query_marts(spark, tables, statement, size).rows_or_raise()
+    return ad_hoc.query_marts(spark, tables, statement, size).rows_or_report(spark)
 
 
 def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +118,16 @@ def run_analysis_csv_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.analyze_upload(Lake.scratch(spark), Inputs(spark, data_dir).files())
 
 
+def stage_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What staging holds in each bank-specific column of an upload, for every record."""
+    files, lake = Inputs(spark, data_dir).files(), Lake.scratch(spark)
+    names = source_columns(files)
+    analysis.analyze_upload(lake, files, extra_columns=names)
+    values = F.array(*(quoted(stored_name(name)) for name in names))
+    pairs = F.arrays_zip(F.lit(names), values).cast("array<struct<column_name string, value string>>")
+    return marts.mart(lake, marts.STAGING).read().select("seq.*", F.inline(pairs))
+
+
 def run_analysis_api_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit metrics from each customer's newest feed, through bronze, silver and the models."""
     return analysis.analyze_feeds(Lake.scratch(spark), Inputs(spark, data_dir).feeds())

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.jobs import service as jobs
-from lendlake.operators import report, service
+from lendlake.operators import report, review, service
+from lendlake.operators.enrich import cast_statement_types
 from lendlake.plans.staging import new_folder
 from lendlake.queries.inputs import Inputs
+from lendlake.schemas import APPLICATION
 from lendlake.sources.lake import Lake
 
 
@@ -43,3 +45,13 @@ def export_decision_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics and decisions as read back from their CSV export."""
     inputs, folder = Inputs(spark, data_dir), new_folder(spark, "results")
     return jobs.export_decision_results(inputs.metrics(), inputs.replies(), folder).read(spark)
+
+
+def stale_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications that the service decided before all their transactions had landed."""
+    inputs = Inputs(spark, data_dir)
+    decisions = service.latest_decisions(inputs.replies(), ["reply_id", "received_at"]).selectExpr(
+        *APPLICATION, "reply_id", "received_at AS decided_at", "credit_limit"
+    )
+    typed = cast_statement_types(inputs.bronze(), carry=["ingested_at"])
+    return decimals_to_doubles(review.stale_decisions(typed, decisions))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.money import decimals_to_doubles, parse_money
 from lendlake.jobs.analysis import report_feeds
-from lendlake.operators import amounts, cleaning
+from lendlake.operators import amounts, cleaning, reconcile
 from lendlake.queries.inputs import Inputs
-from lendlake.schemas import STATEMENT_COLUMNS
+from lendlake.schemas import EXTRAS, STATEMENT_COLUMNS
 from lendlake.sources import bundles, statement_csv, statement_json
 from lendlake.sources.lake import Lake
 
@@ -56,18 +57,49 @@ def decode_statement_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement lines of all four channels in one table, each with the `channel` it came by."""
+    """The statement lines of all four channels in one table, aligned by column name.
+
+    A line is known by its `channel`, its `document` there and its `line_no`. Columns that no
+    channel lists are in `other_columns`, as a JSON object.
+    """
     inputs = Inputs(spark, data_dir)
-    channels = {
-        "file": statement_csv.read_statement_csvs(inputs.files()),
-        "response": statement_json.flatten_statement_responses(inputs.responses()),
-        "feed": statement_json.parse_transaction_feed(inputs.feeds()),
-        "bundle": bundles.decode_statement_bundles(inputs.bundles()),
-    }
-    lines = cleaning.union_statements(
-        *(rows.withColumn("channel", F.lit(channel)) for channel, rows in channels.items())
-    )
-    return lines.selectExpr("channel", *STATEMENT_COLUMNS, "amount", "type")
+    bundled_file = "concat(bundle_id, '/', file_no)"
+    channels = [
+        ("file", "file_name", "record_no", statement_csv.read_statement_csvs(inputs.files())),
+        ("bundle", bundled_file, "record_no", bundles.decode_statement_bundles(inputs.bundles())),
+        ("feed", "feed_id", "position", statement_json.parse_transaction_feed(inputs.feeds())),
+        (
+            "response",
+            "response_id",
+            "position",
+            statement_json.flatten_statement_responses(inputs.responses()),
+        ),
+    ]
+
+    def aligned(channel: str, document: str, line_no: str, lines: DataFrame) -> DataFrame:
+        has_number = "amount" in lines.columns
+        lines = cleaning.with_source_columns(lines, ["amount", "type", "debit", "credit"])
+        return lines.select(
+            F.lit(channel).alias("channel"),
+            F.expr(document).cast("string").alias("document"),
+            F.col(line_no).alias("line_no"),
+            *STATEMENT_COLUMNS,
+            "amount" if has_number else parse_money(F.col("amount")).cast("double").alias("amount"),
+            "type",
+            "debit",
+            "credit",
+            F.to_json(EXTRAS).alias("other_columns"),
+        )
+
+    return cleaning.union_statements(*(aligned(*channel) for channel in channels))
+
+
+def reconcile_statement_balances(
+    spark: SparkSession, data_dir: str, line_order: str = reconcile.PER_FILE
+) -> DataFrame:
+    """Each statement file's opening and closing balance, and whether its amounts explain them."""
+    files = Inputs(spark, data_dir).files()
+    return decimals_to_doubles(reconcile.reconcile_statement_balances(files, line_order))
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

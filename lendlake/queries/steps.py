@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import amounts, cleaning, enrich, metrics, series
+from lendlake.operators.days import summarize_days
 from lendlake.operators.series import Calendar
 from lendlake.queries.inputs import Inputs
 from lendlake.schemas import ANCHOR, APPLICATION
@@ -62,7 +63,7 @@ def application_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of each application's series."""
-    anchors = Inputs(spark, data_dir).anchored().select(*APPLICATION, ANCHOR).distinct()
+    anchors = Inputs(spark, data_dir).days().select(*APPLICATION, ANCHOR).distinct()
     points = series.timeline(anchors.withColumn("date", F.col(ANCHOR)), Calendar(), {})
     return series.date_spine(series.date_runs(points)).select(*APPLICATION, "date")
 
@@ -112,6 +113,12 @@ def _per_application(spark: SparkSession, data_dir: str, *figures: Column) -> Da
     return decimals_to_doubles(points.groupBy(APPLICATION).agg(*figures))
 
 
+def _without_anchors(spark: SparkSession, data_dir: str, figure: Column) -> DataFrame:
+    days = summarize_days(Inputs(spark, data_dir).typed(), APPLICATION)
+    days = days.withColumnRenamed("date", "active_date")
+    return decimals_to_doubles(days.groupBy(APPLICATION).agg(figure))
+
+
 def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's revenue in all, in the recent quarter and in the one before."""
     return _per_application(spark, data_dir, *metrics.revenue_by_period())
@@ -131,13 +138,13 @@ def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's revenue per day of its history."""
     mean = metrics.average_daily_revenue()
-    return _per_application(spark, data_dir, mean.alias("average_daily_revenue"))
+    return _without_anchors(spark, data_dir, mean.alias("average_daily_revenue"))
 
 
 def average_daily_expense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's spending per day of its history."""
     mean = metrics.average_daily_expense()
-    return _per_application(spark, data_dir, mean.alias("average_daily_expense"))
+    return _without_anchors(spark, data_dir, mean.alias("average_daily_expense"))
 
 
 def average_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +156,7 @@ def average_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_recent_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance on each application's last line."""
     latest = metrics.most_recent_balance()
-    return _per_application(spark, data_dir, latest.alias("most_recent_balance"))
+    return _without_anchors(spark, data_dir, latest.alias("most_recent_balance"))
 
 
 def revenue_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 Files are rows with their whole text in `content`. Each is parsed where it lies, without a shuffle.
 """
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,25 @@ from lendlake.functions import csv_text
 from lendlake.functions.text import column_name, or_empty
 from lendlake.plans.barriers import with_computed_once
 from lendlake.schemas import STATEMENT_COLUMNS
+from lendlake.sources.folders import matching_paths
 from lendlake.sources.records import align_columns, layout_of
 
+_CSV_NAME = "*.[cC][sS][vV]"
+
+
+def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the `.csv` files that Spark won't read: those that start with `_` or `.`."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/[_.]{_CSV_NAME}")]
+
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `content` of the UTF-8 `.csv` files in a folder."""
-    return spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.[cC][sS][vV]").select(
+    """The `file_name` and `content` of the UTF-8 `.csv` files in a folder.
+
+    It warns of any `hidden_csv_files`.
+    """
+    if hidden := hidden_csv_files(spark, folder):
+        warnings.warn(f"Rename these files, or they stay unread: {', '.join(hidden)}", stacklevel=2)
+    return spark.read.text(str(folder), wholetext=True, pathGlobFilter=_CSV_NAME).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("content"),
     )
@@ -35,6 +50,12 @@ def column_names() -> Column:
     return F.transform(header(), column_name)
 
 
+def source_columns(files: DataFrame) -> list[str]:
+    """The normalized names of the columns that any file has beyond the statement columns."""
+    names = files.select(F.explode(column_names()).alias("name")).distinct()
+    return sorted(name for (name,) in names.collect() if name not in ["", *STATEMENT_COLUMNS])
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """One record per data line, with its `record_no` and the file's other columns.
 

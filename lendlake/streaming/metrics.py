@@ -28,7 +28,7 @@ def stream_credit_metrics(
     """Maintain the metrics table. Each micro-batch is one load of the incremental refresh."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_metrics(lake, batch, batch_id, calendar)
+        refresh_metrics(lake, batch, batch_id, calendar, writer="stream")
 
     return start(lake, "credit_metrics", bronze, refresh, every)
 

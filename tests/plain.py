@@ -6,6 +6,7 @@ import io
 import json
 import re
 from collections.abc import Iterator
+from decimal import Decimal
 
 from lendlake.schemas import STATEMENT_COLUMNS
 
@@ -18,6 +19,11 @@ def normalized(header: str) -> str:
     return re.sub("[ /]", "_", header).lower()
 
 
+def money(text: str | None) -> Decimal | None:
+    digits = (text or "").replace(",", "")
+    return Decimal(digits) if re.fullmatch(r"-?[0-9]{1,12}(\.[0-9]{1,2})?", digits) else None
+
+
 def csv_table(content: str | None) -> tuple[list[str], list[list[str]]]:
     """A file's header, and its records padded or cut to the header's width."""
     text = (content or "").removeprefix("\N{BYTE ORDER MARK}")
@@ -31,13 +37,11 @@ def csv_text(records: list[list[str]], **dialect) -> str:
     return text.getvalue()
 
 
-def csv_lines(content: str | None) -> Iterator[dict]:
+def csv_lines(content: str | None, columns: list[str] = STATEMENT_COLUMNS) -> Iterator[dict]:
     header, records = csv_table(content)
     for record_no, record in enumerate(records, 1):
         values = dict(zip(map(normalized, header), record))
-        yield {"record_no": record_no} | {
-            name: values.get(name) or None for name in STATEMENT_COLUMNS
-        }
+        yield {"record_no": record_no} | {name: values.get(name) or None for name in columns}
 
 
 def decoded(content_base64: str | None) -> str | None:
@@ -87,17 +91,17 @@ def ingested_lines(accounts: list[dict], responses: list[dict]) -> list[dict]:
     ]
 
 
-def feed_lines(feed: dict) -> list[dict]:
+def feed_lines(feed: dict, columns: list[str] = STATEMENT_COLUMNS) -> list[dict]:
     body = parsed_json(feed["body"]) if feed["http_status"] == 200 else None
     if not isinstance(body, list) or not all(isinstance(item, dict) for item in body):
         return []
     source = {"feed_id": feed["feed_id"], "requested_email": feed["email"]}
-    return [source | _json_line(n, members, STATEMENT_COLUMNS) for n, members in enumerate(body, 1)]
+    return [source | _json_line(n, members, columns) for n, members in enumerate(body, 1)]
 
 
-def bundle_lines(bundle: dict) -> Iterator[dict]:
+def bundle_lines(bundle: dict, columns: list[str] = STATEMENT_COLUMNS) -> Iterator[dict]:
     for file_no, file in enumerate(bundle["statements"] or [], 1):
-        for line in csv_lines(file and decoded(file["content_base64"])):
+        for line in csv_lines(file and decoded(file["content_base64"]), columns):
             yield line | {
                 "bundle_id": bundle["bundle_id"],
                 "bundle_email": bundle["email"],

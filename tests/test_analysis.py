@@ -1,22 +1,29 @@
 """Whole runs, checked against the SQL definition over lines that were parsed in Python."""
 
 import json
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from lendlake.errors import InvalidInput
-from lendlake.jobs import ad_hoc, analysis, marts
+from lendlake.jobs import ad_hoc, analysis, marts, refresh
 from lendlake.jobs.refresh import refresh_metrics
 from lendlake.queries import models, quality
-from lendlake.schemas import TRANSACTION_KEY
+from lendlake.queries.inputs import Inputs
+from lendlake.schemas import BRONZE_SCHEMA, TRANSACTION_KEY
+from lendlake.streaming.metrics import stream_credit_metrics
 from tests import plain
 from tests.support import (
+    AS_IF_LARGE,
     NOON,
     assert_same_rows,
     bronze,
+    bronze_rows,
     failing_writes_to,
     frame,
     rows_of,
+    settings,
     values_of,
 )
 
@@ -153,6 +160,92 @@ def test_metrics_without_their_history_are_not_refreshed(lake):
         refresh_metrics(lake, bronze({}), 1)
 
 
+@pytest.mark.parametrize(
+    "steps",
+    [
+        ("load", "full", "load"),
+        ("stream", "load", "stream"),
+        ("full", "load", "stream"),
+        ("stream", "full stream", "full load load"),
+    ],
+)
+def test_refreshes_of_any_kind_in_any_order_count_each_line_once(spark, lake, own_data, steps):
+    for number, (step, deposit) in enumerate(zip(steps, ("1", "10", "100"))):
+        lines = bronze_rows({"deposits": deposit})
+        lake.silver.append(load := spark.createDataFrame(lines, BRONZE_SCHEMA))
+        for kind in step.split():
+            if kind == "full":
+                marts.materialize_marts(lake)
+            elif kind == "load":
+                refresh_metrics(lake, load, number)
+            else:
+                own_data.land("bronze_transactions", lines)
+                stream = Inputs(spark, own_data.path).bronze_stream()
+                stream_credit_metrics(lake, stream).awaitTermination()
+    assert values_of(marts.mart(lake, marts.METRICS).read(), "revenue_total") == [(111,)]
+
+
+def test_a_full_refresh_that_stopped_midway_is_not_added_to(lake):
+    lake.silver.append(bronze({"deposits": "1"}))
+    with failing_writes_to(marts.day_summaries(lake)), pytest.raises(OSError):
+        marts.materialize_marts(lake)
+    with pytest.raises(InvalidInput, match="full refresh"):
+        refresh_metrics(lake, bronze({"deposits": "1"}), 1)
+
+
+def test_a_refresh_does_not_shuffle_untouched_applications(spark, lake):
+    uses = [(str(n), str(n)) for n in range(500)] + [("1", "0")]
+    refresh_metrics(lake, bronze(*({"email": e, "login_id": login} for e, login in uses)), 1)
+    load = bronze({"email": "0", "login_id": "0", "date": "2024-05-01"})
+    spy = mock.patch.object(refresh, "_affected_logins", wraps=refresh._affected_logins)
+    with settings(spark, AS_IF_LARGE), spy as shuffle:
+        assert values_of(refresh_metrics(lake, load, 2), "email") == [("0",), ("1",)]
+        assert shuffle.call_args.args[0].count() == 4
+
+
+@pytest.mark.parametrize(
+    "spoil", [lambda rows: rows.limit(0), lambda rows: rows.drop("seq"), lambda rows: rows.drop("tag")]
+)
+def test_empty_or_incomplete_statements_leave_the_lake_as_it_was(lake, spoil):
+    with pytest.raises(InvalidInput):
+        analysis.run_analysis(lake, spoil(bronze({})))
+    assert not Path(lake.root).exists()
+
+
+def test_a_file_that_spark_would_pass_over_is_reported(lake, tmp_path):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("Email,Request ID,Date,Balance\na,R,2024-05-01,2\na,R,2024-05-01,1")
+    with pytest.warns(UserWarning, match="_b.csv"):
+        metrics = analysis.analyze_csv_folder(lake, str(tmp_path), line_order="newest_first")
+    assert values_of(lake.report("skipped_files").read(), "file_name") == [("_b.csv",)]
+    assert values_of(metrics, "most_recent_balance_across_bank_accounts") == [(2,)]
+
+
+def test_source_columns_of_any_name_reach_staging(spark, own_data):
+    odd = "Email,Request ID,Seq,Extras,File Name,a.b`c,Debit,,DEBIT\ne,R,1,2,3,4,5,6, 7\n"
+    own_data.land("statement_files", [("a", odd), ("b", "Date\nd\n"), ("c", "Amount\n")])
+    own = {"a.b`c": "4", "amount": "", "debit": " 7", "extras": "2", "file_name": "3", "seq": "1"}
+    assert values_of(models.stage_source_columns(spark, own_data.path), "*") == [
+        (file, 1, name, value if file == "a" else "") for file in "ab" for name, value in own.items()
+    ]
+    assert values_of(spark.sql("SELECT debit FROM stg_transactions"), "*") == [("",), (" 7",)]
+
+
+def test_models_are_built_from_a_plain_folder(spark, lake, tmp_path):
+    rows = bronze({"deposits": "5"}, {"date": "never"}, {"email": "bo", "date": ""}).drop("seq")
+    rows.write.orc(folder := str(tmp_path / "theirs"))
+    marts.adopt_silver(lake, folder, "orc")
+    assert values_of(marts.trace_applications(lake), "*") == [
+        ("ada@shop.example", "R1", 2, 1, 1, 365, 5, 0, None, 5),
+        ("bo", "R1", 1, 0, 1, 0, None, None, None, None),
+    ]
+
+
+def test_the_query_for_analyst_sql_reports_a_faulty_statement(spark, landed):
+    (report,) = models.query_marts(spark, landed.path, "SELECT * FROM nowhere").collect()
+    assert "nowhere" in report.error and report.tables == list(marts.MARTS)
+
+
 def test_profile(spark, landed):
     sources = {
         marts.ENRICHED: "transactions_enriched",

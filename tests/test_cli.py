@@ -18,7 +18,7 @@ def test_from_a_folder_of_statements_to_decisions(lake, landed, tmp_path, capsys
     assert "|777 " in capsys.readouterr().out
 
 
-def test_decisions_are_exported_as_csv(spark, lake, landed, tmp_path):
+def test_decisions_are_exported_as_csv(spark, lake, landed, tmp_path, capsys):
     output = str(tmp_path / "export")
     lake.silver.replace(bronze({"deposits": "900"}))
     assert main(["underwrite", "--lake", lake.root, "--data", landed.path]) == 0
@@ -26,6 +26,10 @@ def test_decisions_are_exported_as_csv(spark, lake, landed, tmp_path):
     exported = spark.read.csv(output, header=True)
     assert values_of(exported, "policy", "revenue_total") == [("current", "900.0")]
 
+    capsys.readouterr()
+    assert main(["fetch", "--export", output, "--email", "ada@shop.example"]) == 0
+    assert "| 900.0" in capsys.readouterr().out
+
 
 def test_a_query_writes_its_result(spark, landed, tmp_path):
     output = str(tmp_path / "result")

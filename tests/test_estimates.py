@@ -11,7 +11,7 @@ import pytest
 
 from lendlake.learning import categories, forecast, limits, segments
 from lendlake.operators.days import application_days
-from lendlake.operators.enrich import anchored_transactions, cast_statement_types
+from lendlake.operators.enrich import cast_statement_types
 from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.service import latest_decisions
 from lendlake.plans.staging import staged
@@ -35,7 +35,7 @@ def few_metrics(spark):
     """Three applications to train on, and one held out. None of them has a balance."""
     lines = [{"request_id": request, "deposits": "100"} for request in ("R1", "R2", "R3", "RA")]
     return staged(
-        credit_metrics(application_days(anchored_transactions(bronze(*lines)))), "metrics"
+        credit_metrics(application_days(bronze(*lines))), "metrics"
     )
 
 

@@ -1,17 +1,20 @@
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.errors import InvalidInput
 from lendlake.jobs import transform
-from lendlake.jobs.ingest import ingest_statements
+from lendlake.jobs.ingest import ingest_statements, ingest_with_registry, verify_registered_accounts
 from lendlake.operators import cleaning
+from lendlake.operators.ingestion import account_transactions
 from lendlake.operators.quality import check_idempotency
 from lendlake.queries import loading
 from lendlake.sources.lake import Lake
 from tests import plain
 from tests.support import (
+    AS_IF_LARGE,
     NOON,
     assert_same_rows,
     bronze,
@@ -19,6 +22,8 @@ from tests.support import (
     failing_writes_to,
     frame,
     rows_of,
+    rows_per_task,
+    settings,
     values_of,
 )
 
@@ -42,6 +47,48 @@ def test_ingest_appends_and_reports_skipped_entries(lake):
     assert values_of(lake.report("skipped_accounts").read(), "entry_no") == [(2,), (3,)]
 
 
+def test_a_number_with_many_entries_and_responses_is_parsed_once_and_spread(spark):
+    accounts = frame("bank_accounts", [(n, f"id{n}", "hot" if n else "1") for n in range(1001)])
+    body = json.dumps({"Statements": [{"Transactions": [{"Date": "d"}]}]})
+    replies = [(n, "hot" if n else "1", NOON, 200, body) for n in range(301)]
+    with settings(spark, AS_IF_LARGE):
+        lines = account_transactions(accounts, frame("statement_responses", replies))
+        tasks = rows_per_task(lines)
+        assert sum(tasks) == lines.select("seq").distinct().count() == 300_001
+    assert max(tasks) < sum(tasks) / 4
+    after_join = lines._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "from_json" not in after_join
+
+
+def test_ingest_takes_a_json_registry_and_refuses_an_unusable_one(lake, tmp_path):
+    path = tmp_path / "registry.json"
+    reply = response(1, "123", {"Email": "ADA"}, {"Email": "eve"}, {"Email": "Bo"}, {})
+    for problem in ("missing", "malformed"):
+        with pytest.raises(InvalidInput, match=problem):
+            ingest_with_registry(lake, str(path), reply)
+        path.write_text('{"accounts": [')
+    assert not Path(lake.root).exists()
+
+    entries = [{"Id": "a", "AccountNumber": n, "Holder": {"Email": "Ada"}} for n in ("123", "9", "")]
+    path.write_text(json.dumps({"accounts": [*entries, {"Id": "b", "AccountNumber": "123"}]}))
+    verdicts = verify_registered_accounts(lake, ingest_with_registry(lake, str(path), reply))
+    assert values_of(verdicts, "position", "row_count", "own_rows", "foreign_email", "verdict") == [
+        (1, 4, 1, "bo", "other_holder"),
+        (2, 0, 0, None, "no_rows"),
+        (4, 4, 0, None, "unverified"),
+    ]
+
+
+def test_a_named_extra_key_reaches_silver_as_a_column(lake):
+    reply = response(1, "123", {"Till No": "4", "Memo": "x"}, {})
+    ingest_statements(lake, frame("bank_accounts", [(1, "a", "123")]), reply, extra_columns=["Till No"])
+    transform.transform_statements(lake)
+    assert rows_of(lake.silver.read().orderBy("seq").select("till_no", "extras")) == [
+        {"till_no": "4", "extras": {"memo": "x"}},
+        {"till_no": "", "extras": {}},
+    ]
+
+
 def test_overwrite_fills_extra_columns_by_type_and_resets_the_ledger(lake):
     lake.silver.replace(frame("old string", [("gone",)]))
     lake.ledger.replace(frame("application_ledger", [("b", "r2", "SENT"), ("z", "r9", "SENT")]))

@@ -28,7 +28,7 @@ def line(application, day, deposits="", withdrawals="", balance="", **more):
 
 
 def days_of(*lines):
-    return application_days(enrich.anchored_transactions(bronze(*lines)))
+    return application_days(bronze(*lines))
 
 
 # Application "a" has lines exactly 365, 180, 91 and 90 days before its anchor, and a tie on it.

@@ -5,11 +5,13 @@ from itertools import pairwise
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendlake.operators import enrich
 from lendlake.plans import graph, ordering, staging
 from lendlake.plans.joins import lookup_join, prefiltered, salted_join
+from lendlake.queries import models
 from lendlake.queries.inputs import Inputs
 from tests.support import AS_IF_LARGE, final_plan, frame, settings, values_of
 
@@ -56,9 +58,10 @@ def test_the_prefilter_keeps_every_match_and_little_else(spark):
     assert len(kept) < 2_050
 
 
-def test_a_hot_login_is_spread_evenly_for_its_anchor(spark):
+@pytest.mark.parametrize("seq", ["seq", "last_seq"])
+def test_a_hot_login_is_spread_evenly_for_its_anchor(spark, seq):
     typed = spark.range(600_000).selectExpr(
-        "id AS seq", "'one' AS login_id", "date_add(date '2024-01-01', int(id % 9)) AS date"
+        f"id AS {seq}", "'one' AS login_id", "date_add(date '2024-01-01', int(id % 9)) AS date"
     )
     with settings(spark, AS_IF_LARGE):
         tasks = enrich.statement_anchor(typed).groupBy(
@@ -68,6 +71,23 @@ def test_a_hot_login_is_spread_evenly_for_its_anchor(spark):
     assert max(count for _, _, count in tasks) < 600_000 / 4
 
 
+@pytest.mark.parametrize("query", [models.credit_metrics, models.query_marts])
+def test_bronze_is_read_once_and_summarized_before_any_shuffle(spark, landed, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    long_names = {"spark.sql.maxMetadataStringLength": "10000"}
+    with settings(spark, AS_IF_LARGE | long_names):
+        with mock.patch.object(DataFrameWriter, "parquet", recording):
+            query(spark, landed.path)
+    (plan,) = [plan for plan in plans if "bronze_transactions" in plan]
+    assert plan.count("FileScan") == 1 and "description" not in plan
+    assert "partial_sum" in plan.rpartition("Exchange")[2]
+
+
 def test_metrics_stay_in_the_jvm_and_read_few_columns(spark, landed):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = final_plan(Inputs(spark, landed.path).metrics())

@@ -1,17 +1,17 @@
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from lendlake.errors import InvalidInput
 from lendlake.jobs import underwriting
-from lendlake.operators import policy as policy_module
 from lendlake.operators import scorecard
 from lendlake.operators.policy import Policy, range_problems
 from lendlake.queries.inputs import Inputs
 from lendlake.queries.underwriting import underwrite_with_observed_debt
 from lendlake.schemas import RISK_FACTORS
-from tests.support import bronze, frame, rows_of, values_of
+from tests.support import AS_IF_LARGE, bronze, frame, rows_of, settings, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -144,10 +144,24 @@ def test_gaps_and_overlaps_are_found():
     ]
 
 
-def test_an_oversized_policy_is_refused(monkeypatch):
-    monkeypatch.setattr(policy_module, "MAX_RULES", 2)
-    with pytest.raises(InvalidInput):
-        Policy.load("current", bands({}, {}, {}))
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE])
+def test_a_policy_may_have_thousands_of_rules(spark, plan):
+    fine_bands = bands(*({"lo": float(n), "hi": n + 2.0, "score": n} for n in range(2500)))
+    fine_tiers = tiers(*({"lo": float(n), "hi": n + 1.0} for n in range(2500)))
+    cases = metrics({}, {"debits_recent_90d": 37_500.0}, {"debits_recent_90d": 40_000.0})
+    with settings(spark, plan):
+        decided = scorecard.decide(cases, Policy.load("current", fine_bands, fine_tiers))
+        found = in_order(decided, "bands.monthly_burn.band_id", "tier_id")
+    assert found == [(999, 999), (2499, 2499), (None, None)]
+
+
+def test_an_unknown_policy_leaves_the_lake_as_it_was(lake):
+    rules = bands({}), tiers({})
+    with pytest.raises(InvalidInput, match="curent"):
+        underwriting.decide_pending_applications(lake, bronze({}), Policy.load("curent", *rules))
+    with pytest.raises(InvalidInput, match="curent"):
+        underwriting.underwrite_applications(lake, bronze({}), *rules, "curent")
+    assert not Path(lake.root).exists()
 
 
 def test_underwriting_leaves_an_audit_trail(lake):

@@ -1,7 +1,10 @@
+import json
 from collections import Counter
+from itertools import product
 
 import pytest
 
+from lendlake.functions.json_text import is_json
 from lendlake.queries import loading, statements, streams
 from lendlake.sources import statement_json
 from tests import plain
@@ -44,6 +47,7 @@ ODD_RESPONSES = [
     '{"Statements": {"Transactions": [{"Tag": "no list"}]}}',
     '{"statements": [{"transactions": [{"Tag": "lower case"}]}]}',
     '[{"Statements": [{"Transactions": [{"Tag": "in a list"}]}]}]',
+    '{"Statements": [{"Transactions": [{"Date": "d"}]}]}, "RequestId": "r"',
     " {} ",
     "",
     None,
@@ -139,6 +143,25 @@ def test_unlisted_keys_are_carried_along_as_written():
     assert line["extras"] == {"cheque_no_ref": "17.0", "debit": None}
 
 
+def test_nested_values_and_noncharacters_survive():
+    mark = chr(0xFDD0)
+    texts = [f"{mark}#1", f"a{mark}!b", "\\ufdd0", f'"{mark}#2"']
+    members = {f"k{mark}{n}": text for n, text in enumerate(texts)}
+    members["place"] = {"lat": 1.5, "tags": [-2, "3", *texts]}
+    bodies = [json.dumps([members], ensure_ascii=escaped) for escaped in (False, True)]
+    feeds = frame("transaction_feeds", [(1, "e", NOON, 200, body) for body in bodies])
+    extras = [line["extras"] for line in rows_of(statement_json.parse_transaction_feed(feeds))]
+    assert [found | {"place": json.loads(found["place"])} for found in extras] == [members] * 2
+
+
+def test_no_arrangement_of_brackets_passes_for_json():
+    pieces = ["{", "}", "[", "]", ",", '"k":', "1", "},{}]"]
+    texts = ["".join(some) for count in range(6) for some in product(pieces, repeat=count)]
+    texts += ['{"data":{"credit_limit":5}},"metadata":{"decision_id":"1"}', '[{"Date":"d"}],"x":1']
+    valid = frame("text string", zip(texts)).where(is_json("text"))
+    assert values_of(valid, "text") == sorted((t,) for t in texts if plain.parsed_json(t) is not None)
+
+
 def test_feed_outcomes():
     bodies = [(503, "[{}]"), (None, None), (200, "[{"), (200, "{}"), (200, "[]"), (200, "[{}, {}]")]
     feeds = frame("transaction_feeds", [(n, "e", NOON, *reply) for n, reply in enumerate(bodies)])
@@ -148,18 +171,26 @@ def test_feed_outcomes():
     ]
 
 
-def test_the_union_of_all_channels_keeps_every_line(spark, landed):
-    readers = {
-        "file": ("statement_files", lambda file: plain.csv_lines(file["content"])),
-        "response": ("statement_responses", plain.response_lines),
-        "feed": ("transaction_feeds", plain.feed_lines),
-        "bundle": ("statement_bundles", plain.bundle_lines),
-    }
-    expected = Counter(
-        (channel, line["date"], line["description"], line.get("amount"))
-        for channel, (table, lines_of) in readers.items()
-        for document in landed.rows(table)
-        for line in lines_of(document)
-    )
+def test_the_union_of_all_channels_keeps_every_line_with_its_own_amount(spark, landed):
+    columns, expected = ["date", "amount", "type", "debit", "credit"], Counter()
+
+    def expect(channel, document, line):
+        amount = line["amount"] if channel == "response" else plain.money(line["amount"])
+        line |= {"amount": None if amount is None else float(amount)}
+        line_no = line.get("position") or line["record_no"]
+        expected[channel, str(document), line_no, *map(line.get, columns)] += 1
+
+    for file in landed.rows("statement_files"):
+        for line in plain.csv_lines(file["content"], columns):
+            expect("file", file["file_name"], line)
+    for response in landed.rows("statement_responses"):
+        for line in plain.response_lines(response):
+            expect("response", response["response_id"], line)
+    for feed in landed.rows("transaction_feeds"):
+        for line in plain.feed_lines(feed, columns):
+            expect("feed", feed["feed_id"], line)
+    for bundle in landed.rows("statement_bundles"):
+        for line in plain.bundle_lines(bundle, columns):
+            expect("bundle", f"{bundle['bundle_id']}/{line['file_no']}", line)
     union = statements.union_statements(spark, landed.path)
-    assert Counter(values_of(union, "channel", "date", "description", "amount")) == expected
+    assert Counter(values_of(union, "channel", "document", "line_no", *columns)) == expected
