@@ -143,5 +143,6 @@ def align(
             yield Passage(x0 - back_x, x1 + on_x, y0 - back_y, y1 + on_y, matches / length)
         elif first < last:
             middle = (first + last) // 2
-            worst = min(range(first, last), key=lambda n: (gaps[n][0] - gaps[n][1], abs(n - middle)))
+            costs = ((gaps[n][0] - gaps[n][1], abs(n - middle), n) for n in range(first, last))
+            *_, worst = min(costs)
             pending += [(first, worst), (worst + 1, last)]

@@ -53,7 +53,7 @@ def _log_estimate(counts: np.ndarray) -> np.ndarray:
 def weigh(
     nodes: np.ndarray, counts: np.ndarray, log_weighted: np.ndarray | None, depths: range
 ) -> list[Level]:
-    """The levels at falling depths above the given nodes. Without `log_weighted` they are leaves."""
+    """The levels at falling depths above some nodes, which are leaves without `log_weighted`."""
     levels = []
     for depth in depths:
         nodes, parents = np.unique(at_depth(nodes, depth), return_inverse=True)

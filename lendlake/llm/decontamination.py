@@ -89,7 +89,8 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 def _prefixes(shingles: DataFrame, in_docs: DataFrame, matching: Matching) -> DataFrame:
     """The rarest shingles of each window, less those that the corpus doesn't have at all."""
-    frequencies = sifted(in_docs.select("shingle"), shingles, ["shingle"]).groupBy("shingle").count()
+    likely = sifted(in_docs.select("shingle"), shingles, ["shingle"])
+    frequencies = likely.groupBy("shingle").count()
     rarest = first_rows(
         lookup_join(shingles, frequencies, ["shingle"], "left"),
         ["window"],
@@ -138,9 +139,11 @@ def _merged(spans: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
         longer = last.withField("end", F.greatest(last["end"], span["end"]))
         extended = F.array_append(F.slice(merged, F.lit(1), F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
+        touches = span["start"] <= last["end"]
+        return F.when(touches, extended).otherwise(F.array_append(merged, span))
 
-    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start int, end int>>"), add)
+    none = F.array().cast("array<struct<start int, end int>>")
+    return F.aggregate(F.sort_array(spans), none, add)
 
 
 def benchmark_overlap(

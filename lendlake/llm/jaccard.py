@@ -166,11 +166,12 @@ def _unconnected(members: DataFrame, labels: DataFrame) -> DataFrame:
     parts = labels.select(handle("node").alias("handle"), handle("component").alias("part"))
     members = members.join(parts, "handle", "left").withColumn("part", F.coalesce("part", "handle"))
     members = staged(members, "parted-lists")
+    is_open = F.expr("count(*) > 1 AND any(is_asked)")
     largest = (
         members.groupBy("list", "part")
         .agg(F.count("*").alias("count"), F.bool_or("asks").alias("is_asked"))
         .groupBy("list")
-        .agg(F.expr("if(count(*) > 1 AND any(is_asked), max(struct(count, part)).part, NULL) AS main"))
+        .agg(F.when(is_open, F.expr("max(struct(count, part)).part")).alias("main"))
         .dropna()
     )
     is_inside = F.col("part") == F.col("main")
@@ -281,4 +282,5 @@ def similar_pairs(docs: DataFrame, scheme: Scheme = Scheme()) -> tuple[DataFrame
         links = lookup_join(links, ids.toDF(end, f"{end}_id"), [end])
     members = salted_join(index.rows.select("doc_id", "digest"), ids, ["digest"], row_id="doc_id")
     ends = ["least(src_id, dst_id) AS text_id", "greatest(src_id, dst_id) AS other_text_id"]
-    return links.selectExpr(*ends, "similarity"), members.selectExpr("doc_id", "first_id AS text_id")
+    members = members.selectExpr("doc_id", "first_id AS text_id")
+    return links.selectExpr(*ends, "similarity"), members

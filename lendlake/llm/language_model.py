@@ -117,14 +117,16 @@ def _make_blocks(
         for name, packed in zip(_CONTENTS, contents):
             size = len(packed["bucket"])
             block_id = np.full(size, TaskContext.get().partitionId() << 32 | number)
-            columns = dict.fromkeys(_CONTENTS, pa.nulls(size, pa.binary())) | {name: packed["records"]}
+            columns = dict.fromkeys(_CONTENTS, pa.nulls(size, pa.binary()))
+            columns[name] = packed["records"]
             yield pa.record_batch({"block": block_id, "bucket": packed["bucket"]} | columns)
 
 
 def _total_words(requests: pa.Table) -> pa.Table:
     totals = _summed(unpack(requests["records"], _COUNT), _VALUE)
     counts = totals["value"]
-    columns = [requests["bucket"][:1], [totals.tobytes()], [counts.sum()], [np.count_nonzero(counts)]]
+    tokens, types = counts.sum(), np.count_nonzero(counts)
+    columns = [requests["bucket"][:1], [totals.tobytes()], [tokens], [types]]
     return pa.table(columns, ["bucket", "records", "tokens", "types"])
 
 
@@ -162,7 +164,8 @@ def _gram_scores(
         np.log10(context_tree.predict(levels + top, nodes, bits))
         for levels, nodes, bits in _subtrees(totals, depth)
     )
-    return pa.table(pack(_records(_VALUE, totals["key"], scores), bucket_of(totals["key"], buckets)))
+    grams = totals["key"]
+    return pa.table(pack(_records(_VALUE, grams, scores), bucket_of(grams, buckets)))
 
 
 def _gram_model(requests: DataFrame, depth: int, buckets: int) -> DataFrame:
@@ -187,7 +190,8 @@ def _answer(requests: pa.Table, model: pa.Table) -> pa.Table:
     order = np.argsort(known["key"])
     keys, values = known["key"][order], known["value"][order]
     asked = (np.frombuffer(records.as_buffer(), _COUNT)["key"] for records in requests["records"])
-    answers = pa.array([values[np.searchsorted(keys, some)].tobytes() for some in asked], pa.binary())
+    found = [values[np.searchsorted(keys, some)].tobytes() for some in asked]
+    answers = pa.array(found, pa.binary())
     return requests.select(["block", "bucket"]).append_column("records", answers)
 
 
@@ -252,7 +256,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 4) -> DataFrame:
     )
     blocks = staged(blocks, "blocks")
     stored, words, grams = (
-        blocks.select("block", "bucket", F.col(kind).alias("records")).dropna() for kind in _CONTENTS
+        blocks.selectExpr("block", "bucket", f"{kind} AS records").dropna() for kind in _CONTENTS
     )
 
     word_totals = for_each("bucket", words, _total_words, f"{PACKED}, tokens double, types bigint")

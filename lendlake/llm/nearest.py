@@ -190,7 +190,7 @@ def _solve(
         is_tied = scores == worst
         first_ties = is_tied & (is_tied.cumsum(axis=1, dtype=np.int32) <= enough)
         rows, columns = np.nonzero((scores > worst) | first_ties)
-        best = [some["vec_id"].take(rows), ids[near[columns]], scores[rows, columns].astype(np.int64)]
+        best = [some["vec_id"].take(rows), ids[near[columns]], scores[rows, columns].astype("i8")]
         found.append(pa.table(best, schema=_SCORED))
     return pa.concat_tables(found)
 

@@ -91,7 +91,8 @@ def _minimizers(search: Search, texts: pa.RecordBatch) -> np.ndarray:
         hashes = np.zeros(words.bounds[-1] + 1, np.uint64)
         hashes[inside] = rolling_hashes(words.hashes(), search.seed_words)[inside]
         least = _sliding(np.minimum, np.pad(hashes, search.window - 1), search.window)
-        picked = np.flatnonzero((hashes == _sliding(np.maximum, least, search.window)) & (hashes > 0))
+        is_least_somewhere = hashes == _sliding(np.maximum, least, search.window)
+        picked = np.flatnonzero(is_least_somewhere & (hashes > 0))
 
         seeds, text_no = np.empty(len(picked), _SEED), row_numbers(words.bounds)[picked]
         seeds["key"], seeds["at"] = hashes[picked].view(np.int64), picked - words.bounds[text_no]
@@ -197,17 +198,18 @@ def _in_unbroken_runs(seeds: DataFrame, search: Search) -> DataFrame:
 
 
 def _long_seeds(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of `min_words` words around a spot. Those around an unexplained one are `asking`."""
+    """Every run of `min_words` words around a spot. It is `asking` if that one is unexplained."""
     offsets = np.arange(search.min_words - search.seed_words + 1)
     for batch in batches:
-        for row in batch.to_pylist():
+        for row_no, row in enumerate(batch.to_pylist()):
             words = np.frombuffer(row["words"], _WORD_HASH).astype(np.uint64)
             keys = rolling_hashes(words, search.min_words).view(np.int64)
             at = sorted_distinct(np.subtract.outer(row["spots"], offsets).ravel())
             at = at[(at >= 0) & (at < len(keys))]
-            text = {n: pa.repeat(pa.scalar(row[n], pa.int64()), len(at)) for n in ("handle", "first_id")}
+            text = batch.select(["handle", "first_id"]).take(np.full(len(at), row_no))
             asking = np.isin(at, np.subtract.outer(row["unexplained"], offsets))
-            yield pa.record_batch(text | {"key": keys[at], "at": at.astype("i4"), "asking": asking})
+            columns = [*text.columns, keys[at], at.astype("i4"), asking]
+            yield pa.record_batch(columns, [*text.column_names, "key", "at", "asking"])
 
 
 def _pieced_passages(
@@ -313,7 +315,8 @@ def remove_repeated_passages(docs: DataFrame, search: Search = Search()) -> Data
             cut = [_without_passages(row, search.min_words) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(cut, _RESULT)
 
-    doubted = salted_join(sifted(rows, involved, ["handle"]), involved, ["handle"], "left", "doc_id")
+    doubted = sifted(rows, involved, ["handle"])
+    doubted = salted_join(doubted, involved, ["handle"], "left", "doc_id")
     clean = sifted(rows, involved, ["handle"], "left_anti")
     return doubted.mapInArrow(remove, from_arrow_schema(_RESULT)).union(
         clean.selectExpr("doc_id", "false", "0", "array()", "text")

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.arrays import bounds_of, flat_bytes, reduce_rows, row_numbers, scramble, sorted_distinct
+from lendlake.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    reduce_rows,
+    row_numbers,
+    scramble,
+    sorted_distinct,
+)
 from lendlake.llm.corpus import whole_text
 from lendlake.llm.training import SampleSize, labelled_sample, logistic
 from lendlake.llm.words import hash_strings, rolling_hashes, slices, split_words
@@ -69,7 +76,8 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def log_count_ratios(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """The naive Bayes weight of each n-gram, from its occurrences and their texts' labels."""
-    good, bad = (np.bincount(features[s], minlength=1 << _FEATURE_BITS) for s in (is_good, ~is_good))
+    good = np.bincount(features[is_good], minlength=1 << _FEATURE_BITS)
+    bad = np.bincount(features[~is_good], minlength=1 << _FEATURE_BITS)
     used, ratios = good + bad >= _MIN_DOCUMENTS, np.zeros(len(good))
     good, bad = good[used] + 1, bad[used] + 1
     ratios[used] = np.log(good / good.sum()) - np.log(bad / bad.sum())

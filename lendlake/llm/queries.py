@@ -86,9 +86,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_along_curve(docs, vocabulary_path(), END_OF_DOCUMENT_ID, SEQUENCE_LENGTH)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    """Group documents that share 85% of their four-word shingles, directly or through others."""
     scheme = Scheme(shingle_words=4, similarity=0.85)
     return similarity_components(read_table(spark, data_dir, "documents"), scheme)
 

@@ -100,7 +100,8 @@ def run(
             "output": (d_votes * states).sum(axis=(0, 2)),
             "output_bias": d_logits.sum(keepdims=True),
         }
-        d_states = weights["attention"][:, None] * d_relevance + weights["output"][:, None] * d_votes
+        d_states = weights["attention"][:, None] * d_relevance
+        d_states += weights["output"][:, None] * d_votes
         d_inputs = np.zeros_like(inputs)
         for way, order in _DIRECTIONS.items():
             part = order, halves[way]
@@ -126,4 +127,5 @@ class Adam:
             (mean, square), weights = self._moments[name], self._weights[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            weights -= self._rate * (correction * mean / (square**0.5 + 1e-6) + self._decay * weights)
+            direction = correction * mean / (square**0.5 + 1e-6)
+            weights -= self._rate * (direction + self._decay * weights)

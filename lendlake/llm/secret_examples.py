@@ -36,7 +36,7 @@ _PATHS = ["", "", "", "pages/index", ".env", "config/app.yml", "docs/setup.md",
 # What stands where a secret would, with {} for a name.
 _PLACEHOLDERS = "changeme xxxxxxxx ******** [REDACTED] YOUR_{} <{}> ${} ${{{}}} get_{}()".split()
 # Ordinary words, for a corpus that has few of its own.
-_PLAIN_WORDS = "account service request handler default required manager storage network user".split()
+_PLAIN_WORDS = "account service request handler default required manager storage network".split()
 
 
 def _secret(draw: random.Random, words: list[str]) -> tuple[str, str]:
@@ -47,12 +47,14 @@ def _secret(draw: random.Random, words: list[str]) -> tuple[str, str]:
 
     prefix, alphabet, length = draw.choice(_TOKEN_FORMATS)
     token = prefix + of(alphabet, length)
-    signed = ".".join(["eyJ" + of(_URL_SAFE, 20, 40), "eyJ" + of(_URL_SAFE, 30, 120), of(_URL_SAFE, 43)])
+    claims = ["eyJ" + of(_URL_SAFE, 20, 40), "eyJ" + of(_URL_SAFE, 30, 120)]
+    signed = ".".join([*claims, of(_URL_SAFE, 43)])
     body = base64.encodebytes(draw.randbytes(draw.randint(48, 600))).decode()
     label = draw.choice(["PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY"])
     key_block = f"-----BEGIN {label}-----\n{body}-----END {label}-----"
     chosen = words[0].capitalize() + of(string.digits, 1, 4) + of("!#$%", 0, 1)
-    password = draw.choice([of(_HEX, 8, 24), of(_ALPHANUMERIC, 8, 32), of(_URL_SAFE + "!#$%*", 8, 20), chosen])
+    generated = [of(_HEX, 8, 24), of(_ALPHANUMERIC, 8, 32), of(_URL_SAFE + "!#$%*", 8, 20)]
+    password = draw.choice([*generated, chosen])
     assigned = draw.choice([password, password, token, of(_HEX, 24, 64), of(_BASE64, 24, 88)])
     kinds = [
         (token, token),
@@ -71,12 +73,15 @@ def _false_alarm(draw: random.Random, words: list[str]) -> tuple[str, str]:
     compound = spelling(draw.choice(["", "", "", "_", "-", "/"]).join(parts))
     wordy = draw.choice([compound, compound, compound, "".join(map(str.capitalize, parts))])
     digest = draw.randbytes(draw.choice([16, 20, 32]))
-    opaque = draw.choice([digest.hex(), str(uuid.UUID(bytes=digest[:16])), base64.b64encode(digest).decode()])
-    bare = draw.choice([digest.hex(), str(uuid.UUID(bytes=digest[:16]))])
-    number = draw.choice(["", "-"]).join(f"{draw.randrange(10**4):04d}" for _ in range(draw.randint(4, 5)))
+    identifiers = [digest.hex(), str(uuid.UUID(bytes=digest[:16]))]
+    opaque = draw.choice([*identifiers, base64.b64encode(digest).decode()])
+    bare = draw.choice(identifiers)
+    groups = [f"{draw.randrange(10**4):04d}" for _ in range(draw.randint(4, 5))]
+    number = draw.choice(["", "-"]).join(groups)
     name = draw.choice([draw.choice(_SECRET_NAMES).upper(), "_".join(words[:2])])
     stand_in = draw.choice([*_PLACEHOLDERS, "settings.{}"]).format(name)
-    setting = draw.choice([words[0], wordy, number, f"{words[0]}@example.com", str(draw.getrandbits(30))])
+    plain = [words[0], wordy, number, f"{words[0]}@example.com", str(draw.getrandbits(30))]
+    setting = draw.choice(plain)
     filler = "".join(draw.choices(_BASE64 + "=-:.", k=draw.randint(1, 3))) * 2 ** draw.randint(3, 8)
     assignment = draw.choice(_ASSIGNMENTS)
     kinds = [
@@ -91,7 +96,9 @@ def _false_alarm(draw: random.Random, words: list[str]) -> tuple[str, str]:
     return draw.choices(kinds, weights=[9, 3, 1, 1, 3, 3, 1])[0]
 
 
-def made_up_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterator[tuple[Candidate, bool]]:
+def made_up_findings(
+    words: Sequence[str], count: int, seed: int = 0
+) -> Iterator[tuple[Candidate, bool]]:
     """About `count` candidates, as the scanner finds them, each with whether it is a secret."""
     draw, words = random.Random(seed), [*filter(str.isascii, words), *_PLAIN_WORDS]
     for number in range(count):
@@ -100,7 +107,9 @@ def made_up_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterato
         before, after = draw.choices(words, k=6), draw.choices(words, k=6)
         # A cue somewhere near a value must not settle the matter alone.
         if draw.random() < 0.2:
-            draw.choice([before, after])[draw.randrange(1, 5)] = draw.choice(_SECRET_NAMES + _DIGEST_NAMES)
-        for _, candidate in find_candidates(" ".join([*before, phrase, *after]), draw.choice(_PATHS)):
+            cue = draw.choice(_SECRET_NAMES + _DIGEST_NAMES)
+            draw.choice([before, after])[draw.randrange(1, 5)] = cue
+        text = " ".join([*before, phrase, *after])
+        for _, candidate in find_candidates(text, draw.choice(_PATHS)):
             if candidate.value == value:
                 yield candidate, is_secret

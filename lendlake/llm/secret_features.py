@@ -13,7 +13,7 @@ import numpy as np
 CONTEXT_CHARACTERS = 48
 
 # The patterns are generous on purpose. Of overlapping matches the first to start stays.
-_KEY_BLOCK = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!-))*+(?:-----END [A-Z ]+-----)?)"
+_KEY_BLOCK = r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-{5}(?:[^-]++|-(?!-))*+(?:-{5}END [A-Z ]+-{5})?)"
 _ADDRESS_PASSWORD = r"://[^\s:/@]{1,64}:([^\s@/]{4,})@"
 _ASSIGNED_VALUE = r"""[:=](?!//)[=>]?[ \t]{0,8}["'`]?((?:[^\s"'`,;&]|&(?!\w+=)){6,}+)"""
 _LONG_TOKEN = r"(?<![\w+/-])([A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)*+={0,2})(?!\w)"
@@ -59,7 +59,8 @@ def find_candidates(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
     for start, end in sorted(matches, key=lambda span: span[0]):
         if done <= start < end:
             before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
-            yield start, Candidate(text[start:end], before, text[end : end + CONTEXT_CHARACTERS], path)
+            after = text[end : end + CONTEXT_CHARACTERS]
+            yield start, Candidate(text[start:end], before, after, path)
             done = end
 
 
@@ -71,8 +72,9 @@ class Dictionary:
         for word in words:
             self._automaton.add_word(word)
         self._automaton.make_automaton()
-        spelled = np.frombuffer(" ".join(words).encode(), np.uint8).astype(int)
-        counts = np.bincount(spelled[:-1] * 256 + spelled[1:], minlength=256**2).reshape(256, 256) + 0.1
+        spelled = np.frombuffer(" ".join(words).encode(), np.uint8)
+        counts = np.full((256, 256), 0.1)
+        np.add.at(counts, (spelled[:-1], spelled[1:]), 1)
         self._surprise = np.log2(counts.sum(axis=1, keepdims=True) / counts).tolist()
 
     def coverage(self, value: str) -> float:
@@ -93,6 +95,7 @@ def features(candidate: Candidate, dictionary: Dictionary) -> list[float]:
     length, classes = len(candidate.value), candidate.value.translate(_CLASS_OF)
     value, before, after, path = map(str.lower, candidate)
     last_word = _LAST_WORD.match(before[::-1])[1][::-1]
+    neighbours = last_word, f"{before} {after}", value
     return [
         length,
         sum(map(str.__ne__, classes, classes[1:])) / length,
@@ -104,5 +107,5 @@ def features(candidate: Candidate, dictionary: Dictionary) -> list[float]:
         dictionary.coverage(value),
         *(bool(kind.search(path)) for kind in _PATH_KINDS),
         *(bool(syntax.search(before)) for syntax in _SYNTAX),
-        *(bool(cue.search(near)) for near in (last_word, f"{before} {after}", value) for cue in _CUES),
+        *(bool(cue.search(near)) for near in neighbours for cue in _CUES),
     ]

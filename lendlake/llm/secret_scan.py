@@ -35,13 +35,16 @@ _COUNTED_BYTES = 32 << 20
 _CANDIDATES_AT_ONCE = 8192
 
 _FINDING = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
-_SCAN = pa.struct({"n_candidates": pa.int64(), "findings": pa.list_(_FINDING), "redacted": pa.string()})
+_SCAN = pa.struct(
+    {"n_candidates": pa.int64(), "findings": pa.list_(_FINDING), "redacted": pa.string()}
+)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, _COUNTED_BYTES):
         words, counts = word_lists(batch["text"]).flatten().value_counts().flatten()
-        is_plain = pc.and_(pc.utf8_is_alpha(words), pc.is_in(pc.utf8_length(words), pa.array(range(4, 25))))
+        has_usual_length = pc.is_in(pc.utf8_length(words), pa.array(range(4, 25)))
+        is_plain = pc.and_(pc.utf8_is_alpha(words), has_usual_length)
         yield pa.record_batch({"word": words, "count": counts}).filter(is_plain)
 
 
@@ -54,7 +57,8 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
 
 def starter_findings(spark: SparkSession, words: list[str], count: int = 8000) -> DataFrame:
     """Made-up labelled findings for `train_scanner`. Reviewed ones can be added with a union."""
-    rows = [found._asdict() | {"is_secret": label} for found, label in made_up_findings(words, count)]
+    findings = made_up_findings(words, count)
+    rows = [candidate._asdict() | {"is_secret": label} for candidate, label in findings]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -64,7 +68,9 @@ class SecretScanner(NamedTuple):
     words: list[str]
     forest: Forest
 
-    def _scan(self, texts: pa.Array, paths: pa.Array, dictionary: Dictionary, least: float) -> pa.Array:
+    def _scan(
+        self, texts: pa.Array, paths: pa.Array, dictionary: Dictionary, least: float
+    ) -> pa.Array:
         results = [{"n_candidates": 0, "findings": []} for _ in range(len(texts))]
         candidates = (
             (result, start, candidate)
@@ -86,7 +92,10 @@ class SecretScanner(NamedTuple):
         return pa.array(results, _SCAN)
 
     def scan(
-        self, text: Column | str = "text", path: Column | str | None = None, min_probability: float = 0.5
+        self,
+        text: Column | str = "text",
+        path: Column | str | None = None,
+        min_probability: float = 0.5,
     ) -> Column:
         """A struct of the text's `n_candidates`, its `findings`, and the `redacted` text.
 
@@ -105,7 +114,9 @@ class SecretScanner(NamedTuple):
         return F.arrow_udf(secrets, from_arrow_type(_SCAN))(whole_text(text), paths)
 
 
-def train_scanner(findings: DataFrame, words: list[str], max_findings: int = 20_000) -> SecretScanner:
+def train_scanner(
+    findings: DataFrame, words: list[str], max_findings: int = 20_000
+) -> SecretScanner:
     """Fit on up to `max_findings` distinct findings of each label, given a corpus's `common_words`.
 
     A finding has a `value`, the text `before` and `after` it, a `path`, and a boolean `is_secret`.
@@ -123,7 +134,8 @@ def train_scanner(findings: DataFrame, words: list[str], max_findings: int = 20_
     if not len(sample):
         raise InvalidInput("There are no labelled findings to learn from")
     sample = sample.sort_by([("place", "ascending"), ("is_secret", "ascending")])
-    dictionary, columns = Dictionary(words), (sample[name].to_pylist() for name in Candidate._fields)
+    dictionary = Dictionary(words)
+    columns = (sample[name].to_pylist() for name in Candidate._fields)
     rows = np.array([features(candidate, dictionary) for candidate in map(Candidate, *columns)])
     return SecretScanner(words, fit_forest(rows, sample["is_secret"].to_numpy()))
 

@@ -195,7 +195,9 @@ class ToxicityModel(NamedTuple):
         return F.arrow_udf(toxicity, "double")(whole_text(text))
 
 
-def _texts_with_input(words: Words, kind: str, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _texts_with_input(
+    words: Words, kind: str, is_toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all inputs, and for each how many clean and how many toxic texts have it."""
     owners, hashes = _INPUTS[kind](words.distinct)
     hashes, rows = np.unique(hashes, return_inverse=True)

@@ -41,7 +41,7 @@ def labelled_sample(
     rows = staged(first_rows(rows, ["doc_id"], [F.xxhash64("text")], 1, "version"), "sample")
 
     so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("place"))
-    fitting = rows.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= size.text_bytes)
+    fitting = rows.select("doc_id", (so_far <= size.text_bytes).alias("fits")).where("fits")
     sample = rows.join(F.broadcast(fitting), "doc_id").select("text", "label", "place").toArrow()
     distinct = sample.group_by(["text", "label"]).aggregate([("place", "min")])
     distinct = distinct.sort_by([("place_min", "ascending"), ("label", "ascending")])

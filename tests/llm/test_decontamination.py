@@ -41,7 +41,8 @@ def test_texts_of_few_distinct_words_equal_brute_force(spark):
     draw = random.Random(0)
 
     def text(most: int) -> str:
-        return "".join(draw.choice("aAbcd") + draw.choice(" ,\n") for _ in range(draw.randint(2, most)))
+        count = draw.randint(2, most)
+        return "".join(draw.choice("aAbcd") + draw.choice(" ,\n") for _ in range(count))
 
     with settings(spark, AS_IF_LARGE):
         rows, items = [(n, text(40)) for n in range(200)], [(n, text(12)) for n in range(12)]
@@ -81,7 +82,8 @@ def test_a_longer_prefix_finds_windows_with_changed_words(spark):
     item = prose(10, "item")
     changes = [(a, b) for a in range(10) for b in range(a + 1)] + [(0, 4, 9)]
     rows = [(n, f"before {edited(item, places)} after") for n, places in enumerate(changes)]
-    found = benchmark_overlap(corpus(rows), frame(ITEMS, [(1, item)]), Matching(max_changed_words=2))
+    matching = Matching(max_changed_words=2)
+    found = benchmark_overlap(corpus(rows), frame(ITEMS, [(1, item)]), matching)
     assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [10] * 55 + [0]
 
 

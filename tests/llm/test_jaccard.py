@@ -37,7 +37,8 @@ def brute_force(rows: list[tuple], n: int, similarity: float) -> Counter:
     ids = defaultdict(set)
     for g, (doc_id, _) in zip(group, rows):
         ids[g] |= {doc_id} - {None}
-    return Counter((row[0], len(s), min(ids[g], default=None)) for row, s, g in zip(rows, sets, group))
+    least = [min(ids[g], default=None) for g in group]
+    return Counter(zip((doc_id for doc_id, _ in rows), map(len, sets), least))
 
 
 def crowded_rows(seed: int) -> list[tuple]:

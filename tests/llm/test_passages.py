@@ -97,20 +97,24 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_query_removes_all_exact_repeats_and_only_real_ones(spark, landed):
-    words = {d["doc_id"]: (d["text"] or "").encode().lower().split() for d in landed.rows("documents")}
-    cleaned = sorted(rows_of(queries.deduplicated_passages(spark, landed.path)), key=lambda r: r["doc_id"])
+    docs = landed.rows("documents")
+    words = {doc["doc_id"]: (doc["text"] or "").encode().lower().split() for doc in docs}
+    cleaned = rows_of(queries.deduplicated_passages(spark, landed.path))
+    cleaned.sort(key=lambda row: row["doc_id"])
     assert [row["doc_id"] for row in cleaned] == sorted(words)
     seen = set()
     for row in cleaned:
         own = words[row["doc_id"]]
         windows = [hash(tuple(own[at : at + 50])) for at in range(len(own) - 49)]
-        repeated = {at + i for at, window in enumerate(windows) if window in seen for i in range(50)}
+        starts = [at for at, window in enumerate(windows) if window in seen]
+        repeated = {at + i for at in starts for i in range(50)}
         seen.update(windows)
         removed = {at for p in row["passages"] for at in range(p["start"], p["end"])}
         left = repeated - removed
         assert not any(left.issuperset(range(at, at + 16)) for at in left)
         assert row["n_removed_words"] == len(removed)
-        assert row["text"].encode().lower().split() == [w for at, w in enumerate(own) if at not in removed]
+        kept = [word for at, word in enumerate(own) if at not in removed]
+        assert row["text"].encode().lower().split() == kept
         for p in (p for p in row["passages"] if p["end"] - p["start"] < 300):
             a = own[p["start"] : p["end"]]
             b = words[p["source_doc_id"]][p["source_start"] : p["source_end"]]

@@ -55,7 +55,7 @@ def test_without_labels_or_rows(spark):
 def test_the_query_is_accurate_on_held_out_labels_and_never_reads_them(spark, landed, own_data):
     scored = {row["doc_id"]: row for row in rows_of(queries.quality_scores(spark, landed.path))}
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in scored.items())
-    labels = [(r["doc_id"], r["quality"]) for r in landed.rows("labels") if r["quality"] is not None]
+    labels = [(r["doc_id"], r["quality"]) for r in landed.rows("labels") if r["quality"] in (0, 1)]
     right = [scored[n]["predicted"] == label for n, label in labels if scored[n]["held_out"]]
     assert np.mean(right) >= 0.97
 

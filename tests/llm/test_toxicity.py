@@ -22,7 +22,7 @@ def with_insult(count: int, seed: object, at: int, insult: str) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     insults = ["zorgnax", "zorgnaxy", "zorgnaxing", "quixwhozzle"]
-    rows = [(n, with_insult(90, n, n % 90, insults[n // 2 % 4] if n % 2 else "")) for n in range(300)]
+    rows = [(n, with_insult(90, n, n % 90, insults[n // 2 % 4] * (n % 2))) for n in range(300)]
     return train_toxicity_model(corpus(rows), frame(LABELS, [(n, n % 2) for n in range(300)]))
 
 
