@@ -28,7 +28,8 @@ class Preview:
     def rows_or_report(self, spark: SparkSession) -> DataFrame:
         if self.rows is not None:
             return self.rows
-        return spark.createDataFrame([(self.error, self.tables)], "error string, tables array<string>")
+        schema = "error string, tables array<string>"
+        return spark.createDataFrame([(self.error, self.tables)], schema)
 
 
 def query_marts(

@@ -51,7 +51,9 @@ def load_registry(lake: Lake, path: str) -> DataFrame:
     return registry.read_account_registry(documents)
 
 
-def ingest_with_registry(lake: Lake, path: str, responses: DataFrame, run_id: str = "") -> DataFrame:
+def ingest_with_registry(
+    lake: Lake, path: str, responses: DataFrame, run_id: str = ""
+) -> DataFrame:
     """Ingest for the accounts of a JSON registry, and return those accounts."""
     accounts = load_registry(lake, path)
     ingest_statements(lake, accounts, responses, run_id)

@@ -35,7 +35,7 @@ def mart(lake: Lake, name: str) -> Table:
 
 
 def day_summaries(lake: Lake) -> Table:
-    """The `login_days` behind the metrics. A full refresh replaces them, and a load adds to them."""
+    """The `login_days` behind the metrics. A full refresh replaces them; a load adds to them."""
     return lake.table("state/login_days")
 
 

@@ -115,7 +115,8 @@ def with_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     If these are few no row is shuffled. Otherwise the commonest logins are salted.
     """
     anchors, logins = with_known_size(anchors, "anchors"), rows.select("login_id").na.fill("")
-    return salted_join(cast_statement_types(rows), anchors, ["login_id"], "left", sampled_from=logins)
+    typed = cast_statement_types(rows)
+    return salted_join(typed, anchors, ["login_id"], "left", sampled_from=logins)
 
 
 def anchored_transactions(rows: DataFrame) -> DataFrame:

@@ -56,12 +56,13 @@ def reconcile_statement_balances(files: DataFrame, line_order: str = PER_FILE) -
 
     in_time = Window.partitionBy("file_name").orderBy("day", "_time_order")
     point = F.expr("nvl2(standing, struct(day, _time_order, standing, change, so_far), NULL)")
+    found_order = F.when(F.min("_time_order") < 0, NEWEST_FIRST).otherwise(OLDEST_FIRST)
     ends = (
         lines.withColumn("so_far", F.sum("change").over(in_time))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
-            F.when(F.min("_time_order") < 0, NEWEST_FIRST).otherwise(OLDEST_FIRST).alias("line_order"),
+            found_order.alias("line_order"),
             F.min(point).alias("first"),
             F.max(point).alias("last"),
         )

@@ -68,7 +68,8 @@ def stale_decisions(typed: DataFrame, decisions: DataFrame) -> DataFrame:
     again is as old as its first landing, but a corrected amount makes a new line.
     """
     line = [*APPLICATION, "account_number", "date", "description", "withdrawals", "deposits"]
-    lines = typed.groupBy(line).agg(F.min("ingested_at").alias("landed_at"), F.min("seq").alias("seq"))
+    first_landing = F.min("ingested_at").alias("landed_at"), F.min("seq").alias("seq")
+    lines = typed.groupBy(line).agg(*first_landing)
     decided = salted_join(lines, staged(decisions, "decisions"), APPLICATION, sampled_from=typed)
     is_late = F.col("landed_at") > F.col("decided_at")
     accounts = decided.groupBy(*decisions.columns, "account_number").agg(

@@ -63,8 +63,8 @@ def salted_join(
         return _join(lines, lookup, list(keys), how)
 
     lines, lookup = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (lines, lookup))
-    stored = (lines if sampled_from is None else sampled_from).select(F.xxhash64(*keys).alias("key"))
-    sampled = stored.sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    stored = lines if sampled_from is None else sampled_from
+    sampled = stored.select(*keys).sample(_SAMPLE_FRACTION, 0).groupBy(F.xxhash64(*keys)).count()
     commonest = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
     is_hot = F.col(_KEY_HASH).isin([key_hash for key_hash, _ in commonest])
 

@@ -124,7 +124,8 @@ def stage_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     names = source_columns(files)
     analysis.analyze_upload(lake, files, extra_columns=names)
     values = F.array(*(quoted(stored_name(name)) for name in names))
-    pairs = F.arrays_zip(F.lit(names), values).cast("array<struct<column_name string, value string>>")
+    pair_type = "struct<column_name string, value string>"
+    pairs = F.arrays_zip(F.lit(names), values).cast(f"array<{pair_type}>")
     return marts.mart(lake, marts.STAGING).read().select("seq.*", F.inline(pairs))
 
 

@@ -83,7 +83,10 @@ def write_bundles(exported: DataFrame, folder: str) -> None:
 def _bundle_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of a written folder, with the `bundle_id` and `email` of its document."""
     lines = spark.read.text(folder).select(
-        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        "value",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id(),
     )
     order = ["path", "split_start", "row_no"]
     lines = number_rows(lines.toDF("value", *order), order, "line_no").drop(*order)

@@ -204,7 +204,8 @@ def test_a_refresh_does_not_shuffle_untouched_applications(spark, lake):
 
 
 @pytest.mark.parametrize(
-    "spoil", [lambda rows: rows.limit(0), lambda rows: rows.drop("seq"), lambda rows: rows.drop("tag")]
+    "spoil",
+    [lambda rows: rows.limit(0), lambda rows: rows.drop("seq"), lambda rows: rows.drop("tag")],
 )
 def test_empty_or_incomplete_statements_leave_the_lake_as_it_was(lake, spoil):
     with pytest.raises(InvalidInput):
@@ -214,7 +215,8 @@ def test_empty_or_incomplete_statements_leave_the_lake_as_it_was(lake, spoil):
 
 def test_a_file_that_spark_would_pass_over_is_reported(lake, tmp_path):
     for name in ("a.csv", "_b.csv"):
-        (tmp_path / name).write_text("Email,Request ID,Date,Balance\na,R,2024-05-01,2\na,R,2024-05-01,1")
+        content = "Email,Request ID,Date,Balance\na,R,2024-05-01,2\na,R,2024-05-01,1"
+        (tmp_path / name).write_text(content)
     with pytest.warns(UserWarning, match="_b.csv"):
         metrics = analysis.analyze_csv_folder(lake, str(tmp_path), line_order="newest_first")
     assert values_of(lake.report("skipped_files").read(), "file_name") == [("_b.csv",)]
@@ -226,7 +228,9 @@ def test_source_columns_of_any_name_reach_staging(spark, own_data):
     own_data.land("statement_files", [("a", odd), ("b", "Date\nd\n"), ("c", "Amount\n")])
     own = {"a.b`c": "4", "amount": "", "debit": " 7", "extras": "2", "file_name": "3", "seq": "1"}
     assert values_of(models.stage_source_columns(spark, own_data.path), "*") == [
-        (file, 1, name, value if file == "a" else "") for file in "ab" for name, value in own.items()
+        (file, 1, name, value if file == "a" else "")
+        for file in "ab"
+        for name, value in own.items()
     ]
     assert values_of(spark.sql("SELECT debit FROM stg_transactions"), "*") == [("",), (" 7",)]
 

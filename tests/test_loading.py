@@ -69,7 +69,8 @@ def test_ingest_takes_a_json_registry_and_refuses_an_unusable_one(lake, tmp_path
         path.write_text('{"accounts": [')
     assert not Path(lake.root).exists()
 
-    entries = [{"Id": "a", "AccountNumber": n, "Holder": {"Email": "Ada"}} for n in ("123", "9", "")]
+    holder = {"Email": "Ada"}
+    entries = [{"Id": "a", "AccountNumber": n, "Holder": holder} for n in ("123", "9", "")]
     path.write_text(json.dumps({"accounts": [*entries, {"Id": "b", "AccountNumber": "123"}]}))
     verdicts = verify_registered_accounts(lake, ingest_with_registry(lake, str(path), reply))
     assert values_of(verdicts, "position", "row_count", "own_rows", "foreign_email", "verdict") == [
@@ -81,7 +82,8 @@ def test_ingest_takes_a_json_registry_and_refuses_an_unusable_one(lake, tmp_path
 
 def test_a_named_extra_key_reaches_silver_as_a_column(lake):
     reply = response(1, "123", {"Till No": "4", "Memo": "x"}, {})
-    ingest_statements(lake, frame("bank_accounts", [(1, "a", "123")]), reply, extra_columns=["Till No"])
+    accounts = frame("bank_accounts", [(1, "a", "123")])
+    ingest_statements(lake, accounts, reply, extra_columns=["Till No"])
     transform.transform_statements(lake)
     assert rows_of(lake.silver.read().orderBy("seq").select("till_no", "extras")) == [
         {"till_no": "4", "extras": {"memo": "x"}},

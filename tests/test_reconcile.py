@@ -22,7 +22,7 @@ pending,1,,
 
 
 def test_a_newest_first_file_closes_with_its_first_balance(spark):
-    files = frame("statement_files", [("a", NEWEST_FIRST), ("b", "Date\n2024-01-01"), ("c", "Date\nx")])
+    files = frame("statement_files", zip("abc", [NEWEST_FIRST, "Date\n2024-01-01", "Date\nx"]))
     assert values_of(reconcile_statement_balances(files), "*") == [
         ("a", 5, "newest_first", date(2024, 1, 13), 4001, date(2024, 1, 15), 4900, 900, -1, False),
         ("b", 1, "oldest_first", *[None] * 7),
@@ -67,7 +67,8 @@ def test_landed_files_reconcile_as_in_plain_python(spark, landed):
             (opened, amount, balance), (closed, _, closing) = lines[known[0]], lines[known[-1]]
             net = sum(line[1] for line in lines[known[0] : known[-1] + 1])
             gap = closing - (balance - amount) - net
-            figures = [opened, float(balance - amount), closed, *map(float, (closing, net, gap)), not gap]
+            opening, *sums = map(float, (balance - amount, closing, net, gap))
+            figures = [opened, opening, closed, *sums, gap == 0]
         if lines:
             order = "newest_first" if is_backwards else "oldest_first"
             expected.append((file["file_name"], len(lines), order, *figures))

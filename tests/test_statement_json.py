@@ -159,7 +159,8 @@ def test_no_arrangement_of_brackets_passes_for_json():
     texts = ["".join(some) for count in range(6) for some in product(pieces, repeat=count)]
     texts += ['{"data":{"credit_limit":5}},"metadata":{"decision_id":"1"}', '[{"Date":"d"}],"x":1']
     valid = frame("text string", zip(texts)).where(is_json("text"))
-    assert values_of(valid, "text") == sorted((t,) for t in texts if plain.parsed_json(t) is not None)
+    expected = [(text,) for text in texts if plain.parsed_json(text) is not None]
+    assert values_of(valid, "text") == sorted(expected)
 
 
 def test_feed_outcomes():

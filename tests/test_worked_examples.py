@@ -9,7 +9,15 @@ import pytest
 
 from lendlake.operators import links
 from lendlake.plans.graph import strong_components
-from lendlake.queries import accounts, cash_flow, portfolio, quality, service, statements, underwriting
+from lendlake.queries import (
+    accounts,
+    cash_flow,
+    portfolio,
+    quality,
+    service,
+    statements,
+    underwriting,
+)
 from tests.support import NOON, DataFolder, bronze_rows, seconds_later, values_of
 
 
@@ -158,7 +166,8 @@ def test_valid_accounts(run, own_data):
 
 
 def test_frequent_counterparties(run):
-    descriptions = [f" Corner\tshop #{n}" for n in range(1496)] + ["Rent"] * 3 + ["Once", "#1", None]
+    descriptions = [f" Corner\tshop #{n}" for n in range(1496)]
+    descriptions += ["Rent", "Rent", "Rent", "Once", "#1", None]
     assert run(portfolio.frequent_counterparties, *({"description": d} for d in descriptions)) == [
         ("CORNER SHOP", 1496, 1500),
         ("RENT", 3, 1500),
@@ -192,9 +201,9 @@ def test_only_new_lines_make_a_decision_stale(run, own_data):
 
 def test_circles_are_found_by_the_distributed_search_too(run, monkeypatch):
     monkeypatch.setattr(links, "strong_components", partial(strong_components, max_task_edges=1))
-    transfers = [("1", "2", "ada"), ("2", "3", "Ada"), ("3", "1", "bo"), ("3", "1", "bo"), ("3", "4", "bo")]
+    transfers = zip("12333", "23114", ["ada", "Ada", "bo", "bo", "bo"])
     lines = (
-        {"account_number": src, "description": f"TRANSFER TO {dst}", "email": email, "withdrawals": "5"}
+        dict(account_number=src, description=f"TRANSFER TO {dst}", email=email, withdrawals="5")
         for src, dst, email in transfers
     )
     assert run(portfolio.circular_transfer_groups, *lines) == [
