@@ -8,5 +8,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from lendlake import errors
+
 # Tasks carry this subpackage's code with them, so executors don't need it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
