@@ -18,21 +18,19 @@ from lendlake.llm.arrays import (
     binary_rows,
     bounds_of,
     flat_bytes,
-    list_rows,
     ranges,
     reduce_rows,
     row_numbers,
 )
 from lendlake.llm.corpus import plain
 from lendlake.llm.hilbert import hilbert_keys
-from lendlake.llm.vocabulary import Vocabulary, load_vocabulary, split_chunks
+from lendlake.llm.vocabulary import ChunkEncoder, Vocabulary, load_vocabulary, split_chunks
 from lendlake.llm.words import hash_strings, sliced, slices
 from lendlake.plans.staging import staged
 
 _KEY_BITS = 60
 # A distinct chunk is tokenized once for this much text.
 _SLICE_BYTES = 32 << 20
-_CHUNKS_PER_CALL = 1000
 
 _PIECE = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -40,16 +38,6 @@ _PIECE = (
 )
 
 
-def _ids_of_chunks(chunks: pa.Array, tokenizer: Tokenizer, id_type: np.dtype) -> pa.ListArray:
-    ids, counts = [np.zeros(0, id_type)], [np.zeros(0, np.int64)]
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, id_type))
-        counts.append(np.bincount(encoded.word_ids, minlength=len(some)))
-    return list_rows(np.concatenate(ids), bounds_of(np.concatenate(counts)))
-
-
 def _directions(chunks: pa.Array, dimensions: int) -> np.ndarray:
     """Each chunk's row of a random sign matrix, read from the bits of its hash."""
     bits = hash_strings(chunks)[:, None] >> np.arange(dimensions, dtype=np.uint64) & np.uint64(1)
@@ -71,12 +59,10 @@ def _encode(
     dimensions: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    encoder = ChunkEncoder(vocabulary, id_type)
     for batch in sliced(batches, _SLICE_BYTES):
         chunks = split_chunks(batch["text"], vocabulary)
-        chunk_ids = _ids_of_chunks(chunks.distinct, tokenizer, id_type)
+        chunk_ids = encoder.encode(chunks.distinct)
         directions = _directions(chunks.distinct, dimensions)
         for part in slices(batch["text"]):
             bounds = chunks.bounds[part.start : part.stop + 1]

@@ -6,17 +6,20 @@ The vocabulary's own pre-tokenizer does the rest inside each chunk.
 """
 
 import json
+import os
 import re
 import string
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lendlake.errors import InvalidInput
-from lendlake.llm.arrays import binary_rows, bounds_of, flat_bytes
+from lendlake.llm.arrays import binary_rows, bounds_of, flat_bytes, list_rows
 from lendlake.llm.words import Words, slices
 
 # Kinds of byte, as bits. A solid byte starts a character that surely isn't white space.
@@ -24,6 +27,8 @@ _BLANK, _SOLID, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8
 # The first bytes in UTF-8 of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+_CHUNKS_PER_TEXT, _TEXTS_PER_CALL = 64, 256
+
 
 def _byte_kinds() -> np.ndarray:
     kinds = np.zeros(256, np.uint8)
@@ -58,6 +63,8 @@ def load_vocabulary(path: str) -> Vocabulary:
         or not splitter.get("use_regex", True)
         or any(map(model.get, extras))
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        or any(" " in token["content"] for token in added)
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
     ):
         raise InvalidInput(f"{path} is not a plain byte-level BPE vocabulary")
     longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
@@ -94,3 +101,38 @@ def split_chunks(texts: pa.Array, vocabulary: Vocabulary) -> Words:
     encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
     distinct = encoded.dictionary.cast(pa.string())
     return Words(distinct, encoded.indices.to_numpy(), bounds_of(np.concatenate(counts)))
+
+
+class ChunkEncoder:
+    """Turns chunks into ids with the `tokenizers` library, inside a task."""
+
+    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype):
+        # A task has one core, so the library mustn't start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._id_type = Tokenizer.from_str(vocabulary.definition), id_type
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+        for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(added.content.encode())
+
+    def encode(self, chunks: pa.Array) -> pa.ListArray:
+        """Each chunk's ids.
+
+        The library is slow on tiny texts. A chunk that starts with a space and a word tokenizes
+        alike after any other, so such chunks are strung together, and their ids parted by length.
+        """
+        data, bounds = flat_bytes(chunks)
+        starts, second = bounds[:-1], data.take(bounds[:-1] + 1, mode="clip")
+        can_follow = (data[starts] == ord(" ")) & (_KINDS[second] & _SOLID > 0)
+        can_follow[np.diff(bounds) < 2] = can_follow[::_CHUNKS_PER_TEXT] = False
+        texts = binary_rows(data, np.append(starts[~can_follow], len(data))).cast(pa.string())
+
+        ids = [np.zeros(0, self._id_type)]
+        for some in batched(texts.to_pylist(), _TEXTS_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(e.ids for e in encoded), self._id_type))
+        ids = np.concatenate(ids)
+        return list_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))

@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,13 +11,14 @@ from tokenizers import Tokenizer
 from lendlake.errors import InvalidInput
 from lendlake.llm import queries
 from lendlake.llm.token_counts import count_after_merging, count_tokens, merge_ranks
-from lendlake.llm.vocabulary import load_vocabulary, split_chunks
+from lendlake.llm.vocabulary import ChunkEncoder, load_vocabulary, split_chunks
 from tests.llm.support import corpus, odd_rows
 from tests.support import assert_same_rows, final_plan, values_of
 
 PATH = queries.vocabulary_path()
 VOCABULARY = load_vocabulary(PATH)
 LIBRARY = Tokenizer.from_file(PATH)
+ENCODER = ChunkEncoder(VOCABULARY, np.dtype("u2"))
 RANKS = merge_ranks(VOCABULARY)
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　'.,-<|>é東🙂«…1sa", "'ll", "  ", "<|endoftext|>"]
@@ -31,6 +33,8 @@ def ids_of(text: str | None) -> list[int]:
 def assert_chunks_tokenize_alike(some: list[str]) -> None:
     chunks = split_chunks(pa.array(some), VOCABULARY)
     spelled = chunks.distinct.take(chunks.places).to_pylist()
+    encoded = ENCODER.encode(chunks.distinct).take(chunks.places).to_pylist()
+    assert encoded == [ids_of(chunk) for chunk in spelled]
     for text, start, end in zip(some, chunks.bounds, chunks.bounds[1:]):
         assert [token for chunk in spelled[start:end] for token in ids_of(chunk)] == ids_of(text)
 
