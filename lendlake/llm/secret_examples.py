@@ -32,7 +32,7 @@ _TOKEN_FORMATS = [
 _SECRET_NAMES = "password passwd DB_PASSWORD pwd secret client_secret token api_key apiKey".split()
 _DIGEST_NAMES = "commit sha256 md5 checksum digest etag request_id uuid integrity hash".split()
 _ASSIGNMENTS = ["{}={}", "{} = {}", '{} = "{}"', "{}: {}", '"{}": "{}",', "{}='{}'"]
-_PATHS = ["", "", "", "pages/index", ".env", "config/app.yml", "docs/setup.md", "tests/data.py", "yarn.lock"]
+_PATHS = ["", "", "", *"pages/index .env config/app.yml docs/a.md tests/data.py yarn.lock".split()]
 # What stands where a secret would, with {} for a name.
 _PLACEHOLDERS = "changeme xxxxxxxx ******** [REDACTED] YOUR_{} <{}> ${} ${{{}}} get_{}()".split()
 # Ordinary words, for a corpus that has few of its own.

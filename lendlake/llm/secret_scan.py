@@ -26,8 +26,8 @@ from lendlake.llm.secret_features import (
     features,
     find_candidates,
 )
+from lendlake.llm.training import least_hashes
 from lendlake.llm.words import sliced, word_lists
-from lendlake.plans.ordering import first_rows
 
 REDACTED = "[REDACTED]"
 
@@ -129,8 +129,7 @@ def train_scanner(
         whole_text("path").alias("path"),
         "is_secret",
     )
-    order = [F.xxhash64(*Candidate._fields)]
-    sample = first_rows(usable.distinct(), ["is_secret"], order, max_findings, "place").toArrow()
+    sample = least_hashes(usable.distinct(), "is_secret", Candidate._fields, max_findings).toArrow()
     if not len(sample):
         raise InvalidInput("There are no labelled findings to learn from")
     sample = sample.sort_by([("place", "ascending"), ("is_secret", "ascending")])

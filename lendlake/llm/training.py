@@ -1,5 +1,7 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,22 @@ class SampleSize(NamedTuple):
     text_bytes: int = 8 << 20
 
 
+def least_hashes(rows: DataFrame, label: str, key: Sequence[str], count: int) -> DataFrame:
+    """Up to `count` rows for each of a few labels, with the hash of their distinct key as `place`.
+
+    Counting first shows which hashes are too high to matter, so however many tasks there are, they
+    send on only about twice the sample between them.
+    """
+    rows = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64(*key), 1) / 2.0**63)
+    samples = (
+        rows.where((F.col(label) == value) & (F.col("place") <= (2 * count + 50) / total))
+        .orderBy("place", *key)
+        .limit(count)
+        for value, total in rows.groupBy(label).count().collect()
+    )
+    return reduce(DataFrame.union, samples, rows.limit(0))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, size: SampleSize
 ) -> tuple[pa.Array, np.ndarray]:
@@ -35,7 +53,7 @@ def labelled_sample(
         .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
         .dropna()
     )
-    picked = first_rows(agreed, ["label"], [F.xxhash64("doc_id")], size.documents, "place")
+    picked = least_hashes(agreed, "label", ["doc_id"], size.documents)
     rows = plain(docs).join(F.broadcast(picked), "doc_id")
     rows = rows.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= size.text_bytes)
     rows = staged(first_rows(rows, ["doc_id"], [F.xxhash64("text")], 1, "version"), "sample")
