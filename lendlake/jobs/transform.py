@@ -11,6 +11,7 @@ from lendlake.operators.merge import (
     pending_applications,
     with_first_batch,
 )
+from lendlake.plans.sizes import with_known_size
 from lendlake.schemas import APPLICATION
 from lendlake.sources.lake import Lake, Table
 
@@ -26,11 +27,13 @@ def _cleaned(bronze: DataFrame) -> DataFrame:
     return fill_missing_by_type(bronze)
 
 
-def merge_into_silver(lake: Lake, load: DataFrame, tag: str = "") -> None:
+def merge_into_silver(
+    lake: Lake, load: DataFrame, tag: str = "", applications: DataFrame | None = None
+) -> None:
     """Insert the rows whose key silver lacks. Stored rows never change."""
     rows = _cleaned(load)
     if lake.silver.exists():
-        rows = merge_transactions(lake.silver.read(), rows)
+        rows = merge_transactions(lake.silver.read(), rows, applications)
     lake.silver.append(rows, tag)
 
 
@@ -50,8 +53,9 @@ def _merged_version(table: Table) -> int:
 def _merge(lake: Lake, load: DataFrame, tag: str = "") -> None:
     # The ledger is fed from the whole load, not from what was new to silver. A run that stopped
     # between the two writes is therefore repaired by running it again.
-    merge_into_silver(lake, load, tag)
-    merge_into_ledger(lake, load, tag)
+    applications = with_known_size(pending_applications(_cleaned(load)), "applications")
+    merge_into_silver(lake, load, tag, applications)
+    merge_into_ledger(lake, applications, tag)
 
 
 def _merge_new_bronze(lake: Lake) -> None:

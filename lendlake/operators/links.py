@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import is_filled
 from lendlake.plans.graph import connected_components, strong_components
-from lendlake.plans.joins import lookup_join
+from lendlake.plans.joins import lookup_join, salted_join
 from lendlake.plans.staging import staged
 
 TRANSFER_PREFIX = "TRANSFER TO "
@@ -50,8 +50,11 @@ def circular_transfer_groups(typed: DataFrame) -> DataFrame:
         "transfers",
     )
     members = staged(strong_components(transfers), "circles")
-    from_members = transfers.join(members.withColumnRenamed("node", "src"), "src")
-    inside = from_members.join(members.withColumnRenamed("node", "dst"), ["dst", "component"])
+    inside = transfers
+    for end, opposite in (("src", "dst"), ("dst", "src")):
+        side = members.toDF(end, f"{end}_circle")
+        inside = salted_join(inside, side, [end], row_id=opposite, sampled_from=transfers)
+    inside = inside.where("src_circle = dst_circle").withColumnRenamed("src_circle", "component")
 
     circles = inside.groupBy("component").agg(
         F.min("src").alias("circle_id"),

@@ -9,9 +9,15 @@ from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
 
 
-def merge_transactions(silver: DataFrame, load: DataFrame) -> DataFrame:
-    """The rows that an insert-only merge adds: all those of the load whose key silver lacks."""
-    stored = prefiltered(silver, load, APPLICATION).select(TRANSACTION_KEY).distinct()
+def merge_transactions(
+    silver: DataFrame, load: DataFrame, applications: DataFrame | None = None
+) -> DataFrame:
+    """The rows that an insert-only merge adds: all those of the load whose key silver lacks.
+
+    Passing the load's `applications` saves a scan of it.
+    """
+    theirs = prefiltered(silver, load if applications is None else applications, APPLICATION)
+    stored = theirs.select(TRANSACTION_KEY).distinct()
     return salted_join(load, with_known_size(stored, "stored-keys"), TRANSACTION_KEY, "left_anti")
 
 
