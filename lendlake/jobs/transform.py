@@ -12,6 +12,7 @@ from lendlake.operators.merge import (
     with_first_batch,
 )
 from lendlake.plans.sizes import with_known_size
+from lendlake.plans.staging import run_together
 from lendlake.schemas import APPLICATION
 from lendlake.sources.lake import Lake, Table
 
@@ -52,10 +53,13 @@ def _merged_version(table: Table) -> int:
 
 def _merge(lake: Lake, load: DataFrame, tag: str = "") -> None:
     # The ledger is fed from the whole load, not from what was new to silver. A run that stopped
-    # between the two writes is therefore repaired by running it again.
+    # after either of the two writes is therefore repaired by running it again.
     applications = with_known_size(pending_applications(_cleaned(load)), "applications")
-    merge_into_silver(lake, load, tag, applications)
-    merge_into_ledger(lake, applications, tag)
+    run_together(
+        lake.spark,
+        lambda: merge_into_silver(lake, load, tag, applications),
+        lambda: merge_into_ledger(lake, applications, tag),
+    )
 
 
 def _merge_new_bronze(lake: Lake) -> None:

@@ -19,11 +19,6 @@ CURRENT_POLICY = "current"
 UNDERWRITING, DECISIONS = "underwriting", "decisions"
 
 
-def _require_rules(policy: Policy, bronze: DataFrame) -> None:
-    if not bronze.isEmpty():
-        policy.require_rules()
-
-
 def _decisions(days: DataFrame, policy: Policy, calendar: Calendar) -> DataFrame:
     return decimals_to_doubles(decide(credit_metrics(days, calendar), policy))
 
@@ -42,7 +37,7 @@ def underwrite_applications(
     unknown policy is refused before any write.
     """
     policy = Policy.load(policy_name, bands, tiers)
-    _require_rules(policy, bronze)
+    policy.require_rules(bronze)
 
     def write_decisions() -> DataFrame:
         days = application_days(bronze)
@@ -67,7 +62,7 @@ def decide_pending_applications(
     them, decides nothing again and only marks the ledger. An unknown policy is refused before any
     write.
     """
-    _require_rules(policy, bronze)
+    policy.require_rules(bronze)
     merge_into_ledger(lake, bronze)
     ledger, decisions = lake.ledger.read(), lake.table(DECISIONS)
     pending = ledger.where(F.col("status") == PENDING)

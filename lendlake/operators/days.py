@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.money import positive, to_cents, total
 from lendlake.operators.enrich import cast_statement_types, statement_anchor
-from lendlake.plans.staging import staged
+from lendlake.plans.barriers import unpruned
 from lendlake.schemas import ANCHOR, APPLICATION
 
 LOGIN_USE = [*APPLICATION, "login_id"]
@@ -48,14 +48,14 @@ def login_days(rows: DataFrame) -> DataFrame:
     return summarize_days(cast_statement_types(rows), LOGIN_USE)
 
 
-def anchor_days(stored_login_days: DataFrame) -> DataFrame:
-    """Summaries per application, anchor and date.
+def anchor_days(summaries: DataFrame) -> DataFrame:
+    """From `login_days` to summaries per application, anchor and date.
 
     An application with several logins can have several anchors, and so several rows on a date.
     """
-    return merge_days(statement_anchor(stored_login_days), [*APPLICATION, ANCHOR])
+    return merge_days(statement_anchor(summaries), [*APPLICATION, ANCHOR])
 
 
 def application_days(rows: DataFrame) -> DataFrame:
     """The `anchor_days` of bronze or silver. Its rows are read once, and none is shuffled."""
-    return anchor_days(staged(login_days(rows), "login-days"))
+    return anchor_days(unpruned(login_days(rows)))

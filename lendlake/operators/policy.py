@@ -48,9 +48,13 @@ class Policy:
         is_own = F.col("policy") == name
         return cls(name, bands.where(is_own), None if tiers is None else tiers.where(is_own))
 
-    def require_rules(self) -> None:
-        """A mistyped name would otherwise leave every application without a score or tier."""
-        if self.bands.isEmpty() and (self.tiers is None or self.tiers.isEmpty()):
+    def require_rules(self, to_decide: DataFrame | None = None) -> None:
+        """Refuse a mistyped name, which would leave every application without a score or tier.
+
+        If there are no rows `to_decide`, no rules are needed.
+        """
+        is_unknown = self.bands.isEmpty() and (self.tiers is None or self.tiers.isEmpty())
+        if is_unknown and (to_decide is None or not to_decide.isEmpty()):
             raise InvalidInput(f"The policy tables have no rules for {self.name!r}")
 
     def best_scores(self) -> DataFrame:

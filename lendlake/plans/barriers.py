@@ -1,4 +1,4 @@
-"""Keep Spark from evaluating a costly expression more than once per row."""
+"""Keep Spark from evaluating a costly expression or plan more than once."""
 
 from collections.abc import Callable
 
@@ -19,3 +19,12 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     one_row = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
     return rows.select("*", F.inline(one_row))
+
+
+def unpruned(rows: DataFrame) -> DataFrame:
+    """The same rows, with one plan for all who use them, whichever columns and rows each needs.
+
+    Spark shares a shuffle only between equal plans. Left alone it trims each user's plan to that
+    user's needs, and then scans the input once for each.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

@@ -71,8 +71,14 @@ def test_a_hot_login_is_spread_evenly_for_its_anchor(spark, seq):
     assert max(count for _, _, count in tasks) < 600_000 / 4
 
 
-@pytest.mark.parametrize("query", [models.credit_metrics, models.query_marts])
-def test_bronze_is_read_once_and_summarized_before_any_shuffle(spark, landed, query):
+def test_the_metrics_read_bronze_once_and_summarize_it_before_any_shuffle(spark, landed):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(Inputs(spark, landed.path).metrics())
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+    assert "partial_sum" in plan.partition("FileScan")[0].rpartition("Exchange")[2]
+
+
+def test_analyst_sql_reads_bronze_once_and_summarizes_it_before_any_shuffle(spark, landed):
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, *arguments, **options):
@@ -82,7 +88,7 @@ def test_bronze_is_read_once_and_summarized_before_any_shuffle(spark, landed, qu
     long_names = {"spark.sql.maxMetadataStringLength": "10000"}
     with settings(spark, AS_IF_LARGE | long_names):
         with mock.patch.object(DataFrameWriter, "parquet", recording):
-            query(spark, landed.path)
+            models.query_marts(spark, landed.path)
     (plan,) = [plan for plan in plans if "bronze_transactions" in plan]
     assert plan.count("FileScan") == 1 and "description" not in plan
     assert "partial_sum" in plan.rpartition("Exchange")[2]
@@ -92,10 +98,16 @@ def test_metrics_stay_in_the_jvm_and_read_few_columns(spark, landed):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = final_plan(Inputs(spark, landed.path).metrics())
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
-    # The timeline's edge markers are the only rows generated. The series itself is never built.
-    assert re.findall(r"Generate (\S+),", plan) == ["explode([0,1,-1])"]
+    # The timeline's edge markers are the only rows added, as the two uses of `unpruned` add none.
+    # The series itself is never built.
+    assert re.findall(r"Generate (explode\S+|inline)[,(]", plan) == [
+        "explode([0,1,-1])",
+        *["inline"] * 2,
+    ]
     assert "description" not in plan
-    assert plan.count("Exchange hashpartitioning(email") == 2
+    shuffles = re.findall(r" Exchange hashpartitioning\(email#\d+, request_id#\d+, (\w+)", plan)
+    assert shuffles == ["8", enrich.ANCHOR, "login_id", "login_id"]
+    assert plan.count("ReusedExchange") == 1
 
 
 def test_numbering_across_sort_ranges(spark):
