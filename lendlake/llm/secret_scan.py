@@ -28,6 +28,7 @@ from lendlake.llm.secret_features import (
 )
 from lendlake.llm.training import least_hashes
 from lendlake.llm.words import sliced, word_lists
+from lendlake.plans.staging import staged
 
 REDACTED = "[REDACTED]"
 
@@ -51,8 +52,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
     """The `size` commonest words of 4 to 24 letters, counted over all texts."""
     counts = plain(docs).select("text").mapInArrow(_count_words, "word string, count bigint")
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    return totals.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
+    totals = staged(counts.groupBy("word").agg(F.sum("count").alias("uses")), "word-counts")
+    # A histogram shows which words are too rare to matter, so that tasks don't all send their best.
+    level, least, above = F.floor(16 * F.log2("uses")), 0, 0
+    for least, words in sorted(totals.groupBy(level).count().collect(), reverse=True):
+        if (above := above + words) >= size:
+            break
+    commonest = totals.where(level >= least).orderBy(F.desc("uses"), "word").limit(size)
+    return commonest.toArrow()["word"].to_pylist()
 
 
 def starter_findings(spark: SparkSession, words: list[str], count: int = 8000) -> DataFrame:
