@@ -8,8 +8,8 @@ import pytest
 from lendlake.llm import jaccard, queries
 from lendlake.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from lendlake.llm.segments import Scheme
-from tests.llm.support import corpus, edited, made_up_words, odd_rows, prose
-from tests.support import AS_IF_LARGE, settings, values_of
+from tests.llm.support import corpus, defined, edited, made_up_words, odd_rows, prose
+from tests.support import AS_IF_LARGE, assert_same_rows, settings, values_of
 
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
@@ -117,7 +117,8 @@ def test_an_empty_table_has_no_components(spark):
     assert similarity_components(corpus([])).collect() == []
 
 
-def test_the_query_equals_brute_force(spark, landed):
+def test_the_query_equals_brute_force_and_its_definition(spark, landed):
     rows = [(doc["doc_id"], doc["text"]) for doc in landed.rows("documents")]
-    found = values_of(queries.near_duplicate_components(spark, landed.path), *COLUMNS)
-    assert Counter(found) == brute_force(rows, 4, 0.85)
+    found = queries.near_duplicate_components(spark, landed.path)
+    assert Counter(values_of(found, *COLUMNS)) == brute_force(rows, 4, 0.85)
+    assert_same_rows(found, defined(landed, "near_duplicate_components"))
