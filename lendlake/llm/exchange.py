@@ -53,23 +53,21 @@ def for_each(
 
 
 def _by_key(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Postings sorted by key, the keys' bounds, and which differ in text from their key's first."""
+    """Postings sorted by key, each with the least and the greatest handle that its key has."""
     postings = postings.take(np.argsort(postings["key"]))
-    bounds = run_bounds(postings["key"])
-    first_handle = np.repeat(postings["handle"][bounds[:-1]], np.diff(bounds))
-    return postings, bounds, postings["handle"] != first_handle
+    bounds, handles = run_bounds(postings["key"]), postings["handle"].copy()
+    ends = (reduce_rows(end, handles, bounds) for end in (np.minimum, np.maximum))
+    return postings, *(np.repeat(end, np.diff(bounds)) for end in ends)
 
 
 def _send(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Address postings to their key's bucket, but keep a hot key from flooding it.
 
-    If a key occurs here in two texts, all its postings are known to be shared. Two of them are
+    If a key occurs here in several texts, all its postings are known to be shared. Two texts are
     enough to tell its bucket so. The others pass through negative buckets, chosen by their text.
     """
-    postings, bounds, is_other = _by_key(postings)
-    last_other = reduce_rows(np.maximum, is_other * np.arange(len(postings)), bounds)
-    passes = np.repeat(last_other > 0, np.diff(bounds))
-    passes[bounds[:-1]] = passes[last_other] = False
+    postings, least, greatest = _by_key(postings)
+    passes = (least < postings["handle"]) & (postings["handle"] < greatest)
     address = bucket_of(postings["key"], buckets)
     address[passes] = -1 - bucket_of(postings["handle"][passes], buckets)
     return pack(postings, address)
@@ -78,8 +76,8 @@ def _send(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
 def _keep_shared(record_type: np.dtype, bucket: pa.Table) -> pa.Table:
     postings = unpack(bucket["records"], record_type)
     if bucket["bucket"][0].as_py() >= 0:
-        postings, bounds, is_other = _by_key(postings)
-        postings = postings[np.repeat(reduce_rows(np.maximum, is_other, bounds), np.diff(bounds))]
+        postings, least, greatest = _by_key(postings)
+        postings = postings[least < greatest]
     return pa.table({name: postings[name].copy() for name in record_type.names})
 
 
@@ -92,7 +90,8 @@ def shared_postings(
     """As rows, the distinct postings whose `key` occurs under more than one `handle`.
 
     `postings_of` turns a batch of texts into records of signed integers, with those two fields
-    among them. Most keys occur in one text only, and never become rows.
+    among them. Most keys occur in one text only, and never become rows. The texts must come from
+    storage, so that a task that is run again sees the same batches and addresses them alike.
     """
     buckets = bucket_count(texts, expected_postings)
 
