@@ -45,8 +45,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids. Every row is packed."""
-    return pack_along_curve(docs, vocabulary_path(), END_OF_DOCUMENT_ID, SEQUENCE_LENGTH)
+    """The pieces of the training sequences, with their token ids and a checksum of these."""
+    pieces = pack_along_curve(docs, vocabulary_path(), END_OF_DOCUMENT_ID, SEQUENCE_LENGTH)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
