@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendlake.llm.arrays import binary_rows, ranges, row_numbers, sorted_distinct
+from lendlake.llm.arrays import binary_rows, ranges, row_numbers, run_bounds, sorted_distinct
 from lendlake.llm.chaining import align, collinear_chains
 from lendlake.llm.corpus import identified, texts_of
 from lendlake.llm.exchange import shared_postings
@@ -79,8 +79,17 @@ def _sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return reduced
 
 
+def _thinned(seeds: np.ndarray, window: int) -> np.ndarray:
+    """A text that stutters has one seed at every word. Keep enough for every window to have it."""
+    step, at = max(window // 2, 1), seeds["at"]
+    repeats = (np.diff(seeds["key"]) == 0) & (np.diff(seeds["handle"]) == 0) & (np.diff(at) <= step)
+    is_needed = np.ones(len(seeds), bool)
+    is_needed[1:-1] = ~(repeats[:-1] & repeats[1:]) | (np.diff(at // step)[:-1] > 0)
+    return seeds[is_needed]
+
+
 def _minimizers(search: Search, texts: pa.RecordBatch) -> np.ndarray:
-    """The seeds of the texts that are long enough. All k-mers that tie for least are seeds."""
+    """The seeds of the texts that are long enough."""
     found = []
     for some in sliced([texts]):
         words = split_words(some["text"])
@@ -97,7 +106,7 @@ def _minimizers(search: Search, texts: pa.RecordBatch) -> np.ndarray:
         seeds, text_no = np.empty(len(picked), _SEED), row_numbers(words.bounds)[picked]
         seeds["key"], seeds["at"] = hashes[picked].view(np.int64), picked - words.bounds[text_no]
         seeds["handle"] = some["handle"].to_numpy()[text_no]
-        found.append(seeds)
+        found.append(_thinned(seeds, search.window))
     return np.concatenate(found)
 
 
@@ -198,7 +207,10 @@ def _in_unbroken_runs(seeds: DataFrame, search: Search) -> DataFrame:
 
 
 def _long_seeds(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of `min_words` words around a spot. It is `asking` if that one is unexplained."""
+    """The runs of `min_words` words around a spot. They are `asking` if that one is unexplained.
+
+    Of equal runs that start in one stretch of `min_words`, the first and last cover all the others.
+    """
     offsets = np.arange(search.min_words - search.seed_words + 1)
     for batch in batches:
         for row_no, row in enumerate(batch.to_pylist()):
@@ -206,9 +218,14 @@ def _long_seeds(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             keys = rolling_hashes(words, search.min_words).view(np.int64)
             at = sorted_distinct(np.subtract.outer(row["spots"], offsets).ravel())
             at = at[(at >= 0) & (at < len(keys))]
-            text = batch.select(["handle", "first_id"]).take(np.full(len(at), row_no))
             asking = np.isin(at, np.subtract.outer(row["unexplained"], offsets))
-            columns = [*text.columns, keys[at], at.astype("i4"), asking]
+
+            kinds = keys[at] + 2 * (at // search.min_words) + asking
+            order = np.argsort(kinds, kind="stable")
+            bounds = run_bounds(kinds[order])
+            kept = order[np.union1d(bounds[:-1], bounds[1:] - 1)]
+            text = batch.select(["handle", "first_id"]).take(np.full(len(kept), row_no))
+            columns = [*text.columns, keys[at[kept]], at[kept].astype("i4"), asking[kept]]
             yield pa.record_batch(columns, [*text.column_names, "key", "at", "asking"])
 
 
@@ -260,9 +277,12 @@ def _repeated_passages(docs: DataFrame, texts: DataFrame, search: Search) -> Dat
 
 def _without_passages(row: dict, min_words: int) -> dict:
     text = row["text"]
+    if not row["passages"] and (row["copies"] or 1) == 1:
+        return dict(zip(_RESULT.names, (row["doc_id"], bool(row["is_source"]), 0, [], text)))
+
     offsets = [word.start() for word in _WORD.finditer(text)]
     n_words, passages = len(offsets), row["passages"] or []
-    is_copied = (row["copies"] or 1) > 1 and n_words >= min_words
+    is_copied = row["copies"] > 1 and n_words >= min_words
     if is_copied and row["doc_id"] != row["first_id"]:
         passages = [dict(zip(_PASSAGE.names, (row["first_id"], 0, n_words, 0, n_words, 1.0)))]
 

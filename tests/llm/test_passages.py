@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -96,10 +97,9 @@ def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(corpus([])).collect() == []
 
 
-def test_the_query_removes_all_exact_repeats_and_only_real_ones(spark, landed):
-    docs = landed.rows("documents")
-    words = {doc["doc_id"]: (doc["text"] or "").encode().lower().split() for doc in docs}
-    cleaned = rows_of(queries.deduplicated_passages(spark, landed.path))
+def assert_removes_all_exact_repeats_and_only_real_ones(rows: list[tuple], result) -> None:
+    words = {doc_id: (text or "").encode().lower().split() for doc_id, text in rows}
+    cleaned = rows_of(result)
     cleaned.sort(key=lambda row: row["doc_id"])
     assert [row["doc_id"] for row in cleaned] == sorted(words)
     seen = set()
@@ -120,3 +120,20 @@ def test_the_query_removes_all_exact_repeats_and_only_real_ones(spark, landed):
             b = words[p["source_doc_id"]][p["source_start"] : p["source_end"]]
             assert p["source_doc_id"] < row["doc_id"] and len(a) >= 50
             assert longest_common_subsequence(a, b) >= 0.8 * max(len(a), len(b))
+
+
+def test_stuttering_texts_against_brute_force(spark):
+    draw, phrases = random.Random(0), ["la ", "di ", "la di ", "do re mi ", f"{prose(7, 1)} "]
+
+    def stutter() -> str:
+        return draw.choice(phrases) * draw.choice([3, 10, 25, 49, 70])
+
+    rows = [(n, f"{stutter()}{stutter()}{prose(n % 9, n)} {stutter()}") for n in range(80)]
+    cleaned = remove_repeated_passages(corpus(rows))
+    assert_removes_all_exact_repeats_and_only_real_ones(rows, cleaned)
+
+
+def test_the_query_against_brute_force(spark, landed):
+    rows = [(doc["doc_id"], doc["text"]) for doc in landed.rows("documents")]
+    cleaned = queries.deduplicated_passages(spark, landed.path)
+    assert_removes_all_exact_repeats_and_only_real_ones(rows, cleaned)
