@@ -1,8 +1,8 @@
 """How the operators see a table of documents.
 
 A text is known by its `digest`, so exact copies are one text whatever their ids, and ids need be
-neither unique nor present. Where there are many rows for each text, they carry the shorter
-`handle` instead. A handle only ever proposes a text: results are checked on the text itself.
+neither unique nor present. Where there are many rows for each text, they carry its 64-bit
+`handle` instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,12 +50,12 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`handle`, `digest` and `text`, once for each text whose handle is wanted.
+    """`handle`, `digest` and `text`, once for each wanted handle.
 
     Other texts are sifted out before the shuffle, and each task sends one copy of a text at most.
     """
     likely = sifted(identified(docs), wanted, ["handle"])
-    once = first_rows(likely, ["digest"], ["doc_id"], 1, "copy_no")
+    once = first_rows(likely, ["handle"], ["digest"], 1, "copy_no")
     return once.join(wanted, "handle", "left_semi").select("handle", "digest", "text")
 
 
