@@ -8,6 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.session import default_settings
+
+# Otherwise a finished step's shuffle files stay until Spark happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,7 +37,8 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     real size of the result, so that it broadcasts it only if it is small.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
