@@ -66,16 +66,18 @@ def salted_join(
     stored = lines if sampled_from is None else sampled_from
     sampled = stored.select(*keys).sample(_SAMPLE_FRACTION, 0).groupBy(F.xxhash64(*keys)).count()
     commonest = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
-    is_hot = F.col(_KEY_HASH).isin([key_hash for key_hash, _ in commonest])
 
-    # Several salts per partition, because salts are hashed to partitions and some collide.
-    salts = 8 * shuffle_partitions(lines)
+    # A salt for each sampled line, up to several per partition, as some salts hash to the same one.
+    most = 8 * shuffle_partitions(lines)
+    hot = {key_hash: min(count, most) for key_hash, count in commonest} or {0: 1}
+    salts_of = "map(" + ", ".join(f"{key_hash}L, {count}" for key_hash, count in hot.items()) + ")"
+    salts = F.when(F.col(_KEY_HASH).isin(*hot), F.expr(f"{salts_of}[{_KEY_HASH}]")).otherwise(1)
     # Neither choice changes when a lost task is run again.
     origin = F.hash(row_id) if row_id in lines.columns else F.spark_partition_id()
-    own_salt = F.when(is_hot, F.pmod(origin, F.lit(salts))).otherwise(0)
-    each_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    on = [_KEY_HASH, _SALT, *keys]
-    return _join(lines.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, each_salt), on, how)
+    lines = lines.withColumn(_SALT, F.pmod(origin, salts))
+    each_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
+    lookup = lookup.withColumn(_SALT, salts).withColumn(_SALT, each_salt)
+    return _join(lines, lookup, [_KEY_HASH, _SALT, *keys], how)
 
 
 def fan_out_join(

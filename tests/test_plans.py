@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendlake.operators import enrich
-from lendlake.plans import graph, ordering, staging
+from lendlake.plans import graph, joins, ordering, staging
 from lendlake.plans.joins import lookup_join, prefiltered, salted_join
 from lendlake.queries import models
 from lendlake.queries.inputs import Inputs
@@ -45,6 +45,14 @@ def test_a_salted_join_is_even_and_exact(spark, how):
     assert values_of(joined, "*") == values_of(lines.join(lookup, "key", how), *joined.columns)
 
 
+def test_a_key_is_copied_in_proportion_to_its_lines(spark):
+    lines = spark.range(30_000).selectExpr("id AS seq", "id % 100 AS key")
+    spy = mock.patch.object(joins, "_join", wraps=joins._join)
+    with settings(spark, AS_IF_LARGE), spy as join:
+        assert salted_join(lines, spark.range(100).toDF("key"), ["key"]).count() == 30_000
+    assert join.call_args.args[1].count() < 30_000 / 50
+
+
 def test_a_small_lookup_spares_the_lines_a_shuffle(spark):
     joined = salted_join(spark.range(10**7).toDF("key"), spark.range(5).toDF("key"), ["key"])
     assert "hashpartitioning" not in final_plan(joined)
