@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendlake.llm.arrays import binary_rows, flat_bytes, reduce_rows, run_bounds, scramble
+from lendlake.llm.words import sliced
 
 PACKED = "bucket int, records binary"
 
 # What one bucket is meant to hold. A task has one bucket in memory at a time.
 _BUCKET_RECORDS = 400_000
+# The postings of this much text are sorted and sent together.
+_SENT_BYTES = 6 << 20
 
 
 def bucket_count(rows: DataFrame, expected_records: float) -> int:
@@ -96,7 +99,7 @@ def shared_postings(
     buckets = bucket_count(texts, expected_postings)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, _SENT_BYTES):
             _, firsts = np.unique(batch["handle"].to_numpy(), return_index=True)
             yield _send(postings_of(batch.take(firsts)), buckets)
 

@@ -31,6 +31,8 @@ def sliced(
     """Cut batches into slices by the size of their `text` column."""
     for batch in batches:
         yield from (batch[part] for part in slices(batch["text"], max_bytes))
+    # A worker outlives its task, and would otherwise sit on the memory that this one needed.
+    pa.default_memory_pool().release_unused()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
