@@ -11,7 +11,7 @@ from lendlake.jobs import ad_hoc, analysis, marts, refresh
 from lendlake.jobs.refresh import refresh_metrics
 from lendlake.queries import models, quality
 from lendlake.queries.inputs import Inputs
-from lendlake.schemas import BRONZE_SCHEMA, TRANSACTION_KEY
+from lendlake.schemas import BRONZE_SCHEMA, STATEMENT_COLUMNS, TRANSACTION_KEY
 from lendlake.streaming.metrics import stream_credit_metrics
 from tests import plain
 from tests.support import (
@@ -235,6 +235,23 @@ def test_source_columns_of_any_name_reach_staging(spark, own_data):
     assert values_of(spark.sql("SELECT debit FROM stg_transactions"), "*") == [("",), (" 7",)]
 
 
+def test_staged_source_columns_equal_those_of_the_csv_module(spark, landed):
+    files = landed.rows("statement_files")
+    headers = (name for file in files for name in plain.csv_table(file["content"])[0])
+    names = sorted(set(map(plain.normalized, headers)) - {"", *STATEMENT_COLUMNS})
+    assert values_of(models.stage_source_columns(spark, landed.path), "*") == sorted(
+        (file["file_name"], line["record_no"], name, line[name] or "")
+        for file in files
+        for line in plain.csv_lines(file["content"], names)
+        for name in names
+    )
+
+
+def test_an_upload_without_source_columns_stages_none(spark, own_data):
+    own_data.land("statement_files", [("a", "Email,Request ID\ne,R\n")])
+    assert models.stage_source_columns(spark, own_data.path).collect() == []
+
+
 def test_models_are_built_from_a_plain_folder(spark, lake, tmp_path):
     rows = bronze({"deposits": "5"}, {"date": "never"}, {"email": "bo", "date": ""}).drop("seq")
     rows.write.orc(folder := str(tmp_path / "theirs"))
