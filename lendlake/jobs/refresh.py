@@ -19,7 +19,7 @@ from lendlake.operators.series import Calendar
 from lendlake.plans.joins import lookup_join, prefiltered, salted_join
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import ANCHOR, APPLICATION, MONEY_COLUMNS
-from lendlake.sources.lake import Lake, Table
+from lendlake.sources.lake import Lake
 
 # Why an application is recomputed. The first that applies is reported.
 NEW, NEW_ROWS, ANCHOR_MOVED = "new", "new_rows", "anchor_moved"
@@ -69,10 +69,11 @@ def _not_yet_counted(lake: Lake, load: DataFrame) -> DataFrame:
         return load
     values = map(or_empty, [*LOGIN_USE, "date", *MONEY_COLUMNS])
     line = F.to_json(F.struct("seq", *values))
-    load = load.withColumn("_line", line)
-    counted = prefiltered(mart(lake, STAGING).read().select(line.alias("_line")), load, ["_line"])
-    counted = staged(counted.distinct(), "counted")
-    return salted_join(load, counted, ["_line"], "left_anti").drop("_line")
+    keys = [*APPLICATION, "date"]
+    near = prefiltered(mart(lake, STAGING).read().na.fill("", keys), load.na.fill("", keys), keys)
+    counted = staged(near.select(line.alias("_line")).distinct(), "counted")
+    uncounted = salted_join(load.withColumn("_line", line), counted, ["_line"], "left_anti")
+    return uncounted.drop("_line")
 
 
 def refresh_metrics(
