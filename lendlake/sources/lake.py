@@ -164,8 +164,8 @@ class Table:
 
         A folder's tag goes with it, so keep those of runs that might still be repeated.
         """
-        current = self._current()
-        return [self._folder(write) for write in self._finished() if write not in current]
+        current, present = self._current(), self._writes_after([], "/_SUCCESS")
+        return [self._folder(w) for w in present if w < current[-1] and w not in current]
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"
