@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
-Documents are rows with an integer `doc_id` and a `text`. Several operators scan them more than once,
-so pass a stored table rather than the result of a shuffle. Nothing else in the library depends on
-this subpackage.
+Documents are rows with an integer `doc_id` and a `text`. Several operators scan them repeatedly, so
+pass a stored table rather than the result of a shuffle. Nothing else in the library depends on this
+subpackage.
 """
 
 import sys

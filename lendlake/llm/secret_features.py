@@ -34,7 +34,7 @@ _PATH_KINDS = [
 # What comes just before a value that is assigned, quoted, or the password of an address.
 _SYNTAX = [re.compile(r"[:=>]\s*[\"'`]?\Z"), re.compile(r"[\"'`]\Z"), re.compile(r"://[^\s/]*:\Z")]
 # A variable, a template's gap or a call, in place of a value.
-_REFERENCE = re.compile(r"\$[A-Z_]+|[$\w.]*+[(<{\[].*[)>}\]]")
+_STAND_IN = re.compile(r"\$[A-Z_]+|[$\w.]*+[(<{\[].*[)>}\]]")
 _LAST_WORD = re.compile(r"\W*([\w-]*)")
 
 _CLASS_OF = str.maketrans(
@@ -102,7 +102,7 @@ def features(candidate: Candidate, dictionary: Dictionary) -> list[float]:
         sum(map(str.__eq__, value, value[1:])) / length,
         *(classes.count(kind) / length for kind in "aA0."),
         len(set(value)),
-        bool(_REFERENCE.fullmatch(candidate.value)),
+        bool(_STAND_IN.fullmatch(candidate.value)),
         dictionary.surprise(value),
         dictionary.coverage(value),
         *(bool(kind.search(path)) for kind in _PATH_KINDS),

@@ -29,7 +29,6 @@ from lendlake.llm.arrays import (
     row_numbers,
     run_bounds,
     scramble,
-    sorted_distinct,
 )
 from lendlake.llm.corpus import whole_text
 from lendlake.llm.training import SampleSize, labelled_sample, logistic
@@ -229,6 +228,7 @@ def _choose_inputs(words: Words, kind: str, is_toxic: np.ndarray) -> tuple[np.nd
     common = np.argsort(-counts.sum(axis=0), kind="stable")[: _COMMON_WORDS * (kind == "words")]
     guess = np.zeros(len(hashes))
     rates = (counts[:, telling] + 1) / (counts.sum(axis=1, keepdims=True) + 1)
+    # The power leaves a high guess only to inputs that clean texts hardly ever have.
     guess[telling] = (rates[1] / rates.sum(axis=0)) ** 8
     chosen = np.union1d(telling, common)
     return hashes[chosen], guess[chosen]
@@ -275,6 +275,7 @@ def fit_texts(texts: pa.Array, is_toxic: np.ndarray, seed: int = 0) -> ToxicityM
     if in_toxic_text.all() or not in_toxic_text.any():
         return ToxicityModel(known, weights)
 
+    # The network knows nothing yet, so the first search for worst windows goes by the guesses.
     suspicion = sum(windows.spellings[kind].embed(guesses[kind][:, None])[:, 0] for kind in _INPUTS)
     logits = np.concatenate([(suspicion[some] ** 2).sum(axis=0) for some in windows.in_batches()])
     optimizer = recurrent.Adam(weights, _LEARNING_RATE, _WEIGHT_DECAY)
