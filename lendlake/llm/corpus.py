@@ -13,6 +13,9 @@ from lendlake.plans.barriers import with_computed_once
 from lendlake.plans.joins import salted_join, sifted
 from lendlake.plans.ordering import first_rows
 
+# Spark's default batch of 10,000 texts is held several times over outside the executor's heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3800k"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text with null as empty, and broken UTF-8 as the replacement character."""
@@ -29,7 +32,12 @@ def handle(of_digest: Column | str = "digest") -> Column:
 
 
 def plain(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, so that no other column can clash with a working column."""
+    """Just `doc_id` and `text`, so that no other column can clash with a working column.
+
+    Unless the session has a limit on the bytes of an Arrow batch, this gives it one.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, None) or _BATCH_BYTES)
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendlake.llm.arrays import binary_rows, flat_bytes, reduce_rows, run_bounds, scramble
-from lendlake.llm.words import sliced
+from lendlake.llm.words import gathered
 
 PACKED = "bucket int, records binary"
 
@@ -99,7 +99,7 @@ def shared_postings(
     buckets = bucket_count(texts, expected_postings)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _SENT_BYTES):
+        for batch in gathered(batches, _SENT_BYTES):
             _, firsts = np.unique(batch["handle"].to_numpy(), return_index=True)
             yield _send(postings_of(batch.take(firsts)), buckets)
 

@@ -25,7 +25,7 @@ from lendlake.llm import context_tree
 from lendlake.llm.arrays import bounds_of, flat_bytes, ranges, reduce_rows, sorted_distinct
 from lendlake.llm.corpus import total_bytes, whole_text
 from lendlake.llm.exchange import PACKED, bucket_count, bucket_of, for_each, pack, unpack
-from lendlake.llm.words import hash_strings, sliced, slices, split_words, word_lists
+from lendlake.llm.words import gathered, hash_strings, sliced, slices, split_words, word_lists
 from lendlake.plans.staging import run_together, staged
 
 _BLOCK_BYTES = 16 << 20
@@ -106,7 +106,7 @@ def _make_blocks(
     depth: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each block, a row with its documents and rows with its counts for each bucket."""
-    for number, block in enumerate(sliced(batches, _BLOCK_BYTES)):
+    for number, block in enumerate(gathered(batches, _BLOCK_BYTES)):
         lists = word_lists(block["text"].cast(pa.string()))
         spaced = pc.binary_join(lists, " ").fill_null("")
         block = block.drop_columns("text").append_column("text", spaced)

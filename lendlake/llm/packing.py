@@ -25,7 +25,7 @@ from lendlake.llm.arrays import (
 from lendlake.llm.corpus import plain
 from lendlake.llm.hilbert import hilbert_keys
 from lendlake.llm.vocabulary import ChunkEncoder, Vocabulary, load_vocabulary, split_chunks
-from lendlake.llm.words import hash_strings, sliced, slices
+from lendlake.llm.words import gathered, hash_strings, slices
 from lendlake.plans.staging import staged
 
 _KEY_BITS = 60
@@ -60,7 +60,7 @@ def _encode(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     encoder = ChunkEncoder(vocabulary, id_type)
-    for batch in sliced(batches, _SLICE_BYTES):
+    for batch in gathered(batches, _SLICE_BYTES):
         chunks = split_chunks(batch["text"], vocabulary)
         chunk_ids = encoder.encode(chunks.distinct)
         directions = _directions(chunks.distinct, dimensions)

@@ -27,12 +27,12 @@ from lendlake.llm.secret_features import (
     find_candidates,
 )
 from lendlake.llm.training import least_hashes
-from lendlake.llm.words import sliced, word_lists
+from lendlake.llm.words import gathered, word_lists
 from lendlake.plans.staging import staged
 
 REDACTED = "[REDACTED]"
 
-_COUNTED_BYTES = 32 << 20
+_COUNTED_BYTES = 8 << 20
 _CANDIDATES_AT_ONCE = 8192
 
 _FINDING = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
@@ -42,7 +42,7 @@ _SCAN = pa.struct(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, _COUNTED_BYTES):
+    for batch in gathered(batches, _COUNTED_BYTES):
         words, counts = word_lists(batch["text"]).flatten().value_counts().flatten()
         has_usual_length = pc.is_in(pc.utf8_length(words), pa.array(range(4, 25)))
         is_plain = pc.and_(pc.utf8_is_alpha(words), has_usual_length)

@@ -13,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from lendlake.llm.arrays import reduce_rows
 from lendlake.llm.corpus import plain
 from lendlake.llm.vocabulary import Vocabulary, load_vocabulary, split_chunks
-from lendlake.llm.words import sliced
+from lendlake.llm.words import gathered
 
 Ranks = dict[str, dict[str, int]]
 
@@ -84,7 +84,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 return 1
             return sum([count_after_merging(piece, ranks) for piece, _ in pieces_of(chunk)])
 
-        for batch in sliced(batches, _SLICE_BYTES):
+        for batch in gathered(batches, _SLICE_BYTES):
             chunks = split_chunks(batch["text"], vocabulary)
             distinct = chunks.distinct.to_numpy(zero_copy_only=False)
             counts = np.fromiter(map(count_chunk, distinct), np.int32, len(distinct))

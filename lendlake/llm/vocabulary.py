@@ -99,6 +99,9 @@ def split_chunks(texts: pa.Array, vocabulary: Vocabulary) -> Words:
         chunks.append(binary_rows(data, cuts))
         counts.append(np.diff(np.searchsorted(cuts, bounds)))
     encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    # The hash table was several times the size of the result.
+    chunks.clear()
+    pa.default_memory_pool().release_unused()
     distinct = encoded.dictionary.cast(pa.string())
     return Words(distinct, encoded.indices.to_numpy(), bounds_of(np.concatenate(counts)))
 

@@ -25,16 +25,28 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def sliced(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices by the size of their `text` column."""
     for batch in batches:
-        yield from (batch[part] for part in slices(batch["text"], max_bytes))
+        yield from (batch[part] for part in slices(batch["text"]))
     # A worker outlives its task, and would otherwise sit on the memory that this one needed.
     pa.default_memory_pool().release_unused()
 
 
+def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size into ones of up to `max_bytes`, or of one slice if larger."""
+    held, size = [], 0
+    for some in sliced(batches):
+        if held and size + some.nbytes > max_bytes:
+            whole, held, size = pa.concat_batches(held), [], 0
+            yield whole
+        held.append(some)
+        size += some.nbytes
+    if held:
+        whole, held = pa.concat_batches(held), []
+        yield whole
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.llm import language_model, queries
 from lendlake.llm.language_model import score_texts
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import assert_same_rows, rows_of, settings, values_of
 
 
 def decisions(text: str, depth: int) -> list[tuple[str, bytes, int]]:
@@ -76,7 +76,8 @@ def test_odd_rows_score_alike_in_blocks_of_any_size(spark, monkeypatch):
     in_large_blocks = sorted(row["score"] for row in rows_of(scored))
 
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 2000)
-    scored = score_texts(corpus(rows), F.col("doc_id") % 2 == 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        scored = score_texts(corpus(rows), F.col("doc_id") % 2 == 1)
     assert sorted(row["score"] for row in rows_of(scored)) == pytest.approx(in_large_blocks)
 
 
