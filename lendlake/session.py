@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Merges and streams run the same plans again and again. Keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stage here chains many sorts and aggregates, and each of them takes a whole page at least.
+    "spark.buffer.pageSize": "2m",
+    # That extra map pays only for few groups, and is slow to compile for wide keys.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
