@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.plans.memory import release_freed_memory
 from lendlake.session import default_settings
 
 # Otherwise a finished step's shuffle files stay until Spark happens to collect its garbage.
@@ -39,6 +40,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(rows.sparkSession, purpose)
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
+    release_freed_memory(rows.sparkSession)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
