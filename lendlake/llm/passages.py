@@ -7,8 +7,10 @@ and aligned (`lendlake.llm.chaining`).
 
 A repeat pieced together from short phrases, each first seen somewhere else, has no chain to its
 true source. A second pass is made for these, with seeds as long as the shortest passage, around
-just those anchors that are still unexplained. So every exact repeat is found: of one, fewer than
-`seed_words + window - 1` words in a row can be left.
+just those anchors that are still unexplained.
+
+These two passes settle most repeats cheaply. The last one takes every k-mer as a seed, and compares
+what is left with all earlier texts that could be its source (`lendlake.llm.seed_pairs`).
 
 Words are split at ASCII white space, with A-Z in lower case, and compared by their hashes.
 """
@@ -16,6 +18,7 @@ Words are split at ASCII white space, with A-Z in lower case, and compared by th
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -28,13 +31,17 @@ from lendlake.llm.arrays import binary_rows, ranges, row_numbers, run_bounds, so
 from lendlake.llm.chaining import align, collinear_chains
 from lendlake.llm.corpus import identified, texts_of
 from lendlake.llm.exchange import shared_postings
+from lendlake.llm.seed_pairs import SEED, STRETCH, WORD_HASH, Rule, all_seeds, compared, stretches
 from lendlake.llm.words import rolling_hashes, sliced, split_words
 from lendlake.plans.joins import salted_join, sifted
+from lendlake.plans.sizes import shuffle_partitions
 from lendlake.plans.staging import staged
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SEED = np.dtype([("key", "i8"), ("handle", "i8"), ("at", "i4")])
-_WORD_HASH = np.dtype("u4")
+_AGE = "struct(first_id IS NULL AS has_no_id, first_id, handle)"
+# The stretches that ask for one pair of seeds are dealt out in groups of about this size.
+_ASKERS_TOGETHER = 500
 
 _PAIR = {"handle": pa.int64(), "source": pa.int64(), "source_doc_id": pa.int64()}
 _SPANS = dict.fromkeys(["start", "end", "source_start", "source_end"], pa.int32())
@@ -152,7 +159,7 @@ def _hashed_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = split_words(batch["text"])
-            hashes = binary_rows(words.hashes().astype(_WORD_HASH), words.bounds)
+            hashes = binary_rows(words.hashes().astype(WORD_HASH), words.bounds)
             yield pa.record_batch({"handle": batch["handle"], "words": hashes})
 
     texts = texts_of(docs, wanted)
@@ -163,8 +170,8 @@ def _align(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         found = []
         for row in (scalar.as_py() for scalar in batch.to_struct_array()):
-            a = np.frombuffer(row["handle_words"], _WORD_HASH).tolist()
-            b = np.frombuffer(row["source_words"], _WORD_HASH).tolist()
+            a = np.frombuffer(row["handle_words"], WORD_HASH).tolist()
+            b = np.frombuffer(row["source_words"], WORD_HASH).tolist()
             x0, y0 = row["handle_from"], row["source_from"]
             chain = [(x - x0, y - y0) for x, y in zip(row["handle_at"], row["source_at"])]
             for passage in align(a, b, chain, search.reach, search.min_identity):
@@ -177,7 +184,7 @@ def _align(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _aligned(chains: DataFrame, words: DataFrame, search: Search) -> DataFrame:
     """The chains' passages. A text is cut down to a chain's surroundings before it moves on."""
-    fetched, width = chains, _WORD_HASH.itemsize
+    fetched, width = chains, WORD_HASH.itemsize
     for end, opposite in (("handle", "source"), ("source", "handle")):
         needed = sifted(words.toDF(end, "words"), chains, [end])
         start = F.greatest(F.array_min(f"{end}_at") - search.reach, F.lit(0))
@@ -214,7 +221,7 @@ def _long_seeds(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     offsets = np.arange(search.min_words - search.seed_words + 1)
     for batch in batches:
         for row_no, row in enumerate(batch.to_pylist()):
-            words = np.frombuffer(row["words"], _WORD_HASH).astype(np.uint64)
+            words = np.frombuffer(row["words"], WORD_HASH).astype(np.uint64)
             keys = rolling_hashes(words, search.min_words).view(np.int64)
             at = sorted_distinct(np.subtract.outer(row["spots"], offsets).ravel())
             at = at[(at >= 0) & (at < len(keys))]
@@ -263,16 +270,97 @@ def _pieced_passages(
     return _aligned(_chains(anchors, search.max_gap, min_span=0), words, search)
 
 
+def _shared_seeds(docs: DataFrame, texts: DataFrame, size: int, rule: Rule) -> DataFrame:
+    """For each text, the `places` of all k-mers that another has too, and which are `heads`."""
+    seeds = shared_postings(identified(docs), partial(all_seeds, rule), SEED, size / 6)
+    seeds = staged(seeds.join(texts.select("handle", "first_id"), "handle"), "all-seeds")
+    keys = seeds.groupBy("key").agg(
+        F.expr(f"min({_AGE}).handle AS first"), F.expr("min(before) != max(before) AS is_head")
+    )
+    return (
+        salted_join(seeds, keys, ["key"], row_id="handle")
+        .groupBy("handle", "first_id")
+        .agg(
+            F.expr("sort_array(collect_list(2L * at + int(handle != first))) AS places"),
+            F.expr("sort_array(collect_list(if(is_head, struct(at, key), NULL))) AS heads"),
+        )
+    )
+
+
+def _with_words(spots: DataFrame, words: DataFrame) -> DataFrame:
+    """The staged stretches with their `words` from `start` to `end`."""
+    width = WORD_HASH.itemsize
+    cut = F.expr(f"substring(words, int(start * {width} + 1), int((end - start) * {width}))")
+    needed = sifted(words, spots, ["handle"])
+    return salted_join(spots, needed, ["handle"], row_id="key").withColumn("words", cut)
+
+
+def _remaining_passages(
+    docs: DataFrame, shared: DataFrame, found: DataFrame, rule: Rule
+) -> DataFrame:
+    """The repeats, of any earlier text, that hold a seed which no passage `found` so far covers."""
+    covered = found.groupBy("handle").agg(F.expr("collect_set(struct(start, end)) AS spans"))
+    shared = staged(shared.join(covered, "handle", "left"), "shared-seeds")
+    schema = from_arrow_schema(STRETCH)
+    askers = staged(shared.mapInArrow(partial(stretches, rule, True), schema), "askers")
+    if askers.isEmpty():
+        return found.limit(0)
+
+    asked = askers.groupBy("key").agg(
+        F.expr(f"max({_AGE}) AS last"), F.expr(f"ceil(count(*) / {_ASKERS_TOGETHER}) AS salts")
+    )
+    sources = sifted(shared.mapInArrow(partial(stretches, rule, False), schema), askers, ["key"])
+    sources = salted_join(sources, asked, ["key"], row_id="handle", sampled_from=askers)
+    sources = staged(sources.where(f"{_AGE} < last").drop("last"), "sources")
+    offered = sources.groupBy("key", "salts").agg(F.expr(f"min({_AGE}) AS first"))
+    askers = salted_join(askers, offered, ["key"], row_id="handle")
+    askers = staged(askers.where(f"{_AGE} > first").drop("first"), "askers")
+
+    words = _hashed_words(docs, askers.select("handle").union(sources.select("handle")).distinct())
+    askers = _with_words(askers, words.join(covered, "handle", "left")).selectExpr(
+        "* EXCEPT (salts, spans)",
+        "filter(spans, s -> s.start < end AND start < s.end) AS spans",
+        "pmod(xxhash64(handle, start), salts) AS salt",
+        "false AS is_source",
+    )
+    # Of the sources with the same words, the earliest stands for all.
+    sources = (
+        _with_words(sources, words)
+        .groupBy("key", "salts", "words")
+        .agg(F.expr("min(struct(first_id IS NULL, first_id, handle, start)) AS first"))
+        .select("*", "first.first_id", "first.handle", "first.start")
+        .selectExpr("* EXCEPT (salts, first)", "explode(sequence(0L, salts - 1)) AS salt")
+        .withColumn("is_source", F.lit(True))
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for passages in batched(compared(rule, batches), 10_000):
+            yield pa.RecordBatch.from_pylist(list(passages), _ALIGNED)
+
+    return (
+        askers.unionByName(sources, allowMissingColumns=True)
+        .repartition(shuffle_partitions(docs), "key", "salt")
+        .sortWithinPartitions("key", "salt", "is_source", F.expr(_AGE), "start")
+        .mapInArrow(compare, from_arrow_schema(_ALIGNED))
+        .distinct()
+        .transform(staged, "passages")
+    )
+
+
 def _repeated_passages(docs: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    size = texts.agg(F.sum("bytes")).first()[0] or 0
     # Words take about six bytes, and 2 in `window + 1` of them start a seed.
-    expected = (texts.agg(F.sum("bytes")).first()[0] or 0) / 3 / (search.window + 1)
+    expected = size / 3 / (search.window + 1)
     seeds = shared_postings(identified(docs), partial(_minimizers, search), _SEED, expected)
     seeds = staged(seeds.join(texts.select("handle", "first_id"), "handle"), "seeds")
     anchors = staged(_anchors(seeds), "anchors")
     chains = _chains(anchors, search.max_gap, min_span=search.min_words // 4)
     wanted = chains.selectExpr("explode(array(handle, source)) AS handle").distinct()
     found = _aligned(chains, _hashed_words(docs, wanted), search)
-    return found.union(_pieced_passages(docs, seeds, anchors, found, search))
+    found = found.union(_pieced_passages(docs, seeds, anchors, found, search))
+    rule = Rule(search.min_words, search.min_identity, search.seed_words, search.max_gap)
+    shared = _shared_seeds(docs, texts, size, rule)
+    return found.union(_remaining_passages(docs, shared, found, rule))
 
 
 def _without_passages(row: dict, min_words: int) -> dict:

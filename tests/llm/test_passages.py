@@ -75,6 +75,15 @@ def test_a_repeat_whose_phrases_were_all_first_seen_elsewhere_is_found(spark):
     assert spans_by_id(remove_repeated_passages(corpus(rows))) == {101: [(10, 70, 100)]}
 
 
+def test_an_edited_repeat_whose_phrases_were_all_first_seen_elsewhere_is_found(spark):
+    words = made_up_words(60, "pieced")
+    rows = [(at, f"{prose(40, at)} {' '.join(words[at : at + 20])}") for at in range(41)]
+    # The edit is made up for the test, and leaves no 50 words in a row as they were.
+    versions = {100: " ".join(words), 101: edited(" ".join(words), [30])}
+    rows += [(n, f"{prose(10, n)} {text} {prose(10, -n)}") for n, text in versions.items()]
+    assert spans_by_id(remove_repeated_passages(corpus(rows))) == {101: [(10, 70, 100)]}
+
+
 def test_a_passage_in_many_documents_and_a_periodic_one_stay_only_in_the_first(spark):
     rows = [(n, f"start{n} {prose(60, 'hot')} end{n}") for n in range(300)]
     rows += [(n, f"start{n} {'la di ' * 200}end{n}") for n in (300, 301)]
