@@ -15,9 +15,10 @@ what is left with all earlier texts that could be its source (`lendlake.llm.seed
 Words are split at ASCII white space, with A-Z in lower case, and compared by their hashes.
 """
 
+import math
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -42,6 +43,10 @@ _SEED = np.dtype([("key", "i8"), ("handle", "i8"), ("at", "i4")])
 _AGE = "struct(first_id IS NULL AS has_no_id, first_id, handle)"
 # The stretches that ask for one pair of seeds are dealt out in groups of about this size.
 _ASKERS_TOGETHER = 500
+# All k-mers take several times the room of their text. For a corpus over this size they are
+# shuffled in parts, one after another, so that only one part is on disk at a time.
+_ONE_PART_BYTES = 32 << 20
+_PARTS = 3
 
 _PAIR = {"handle": pa.int64(), "source": pa.int64(), "source_doc_id": pa.int64()}
 _SPANS = dict.fromkeys(["start", "end", "source_start", "source_end"], pa.int32())
@@ -62,8 +67,9 @@ _RESULT = pa.schema(
 class Search(NamedTuple):
     """A passage has `min_words` words or more, and an alignment with `min_identity` or more.
 
-    Of every `window` consecutive k-mers of `seed_words` words, the one of least hash is a seed.
-    Anchors over `max_gap` words apart aren't chained.
+    It begins and ends with `sure_words` unedited words, and has such a run every `max_gap` words.
+    In the first pass, of every `window` consecutive k-mers of `seed_words` words, the one of least
+    hash is a seed. In the last pass, every run of `sure_words` is.
     """
 
     min_words: int = 50
@@ -77,6 +83,13 @@ class Search(NamedTuple):
         """How far beyond its chain a passage is followed."""
         return self.min_words + self.window + self.seed_words
 
+    @property
+    def sure_words(self) -> int:
+        """So many words in a row are unedited somewhere in a passage, however its edits fall."""
+        runs = (1 - self.min_identity) * self.min_words + 1
+        longest = math.ceil(round(self.min_identity * self.min_words / runs, 9))
+        return max(min(longest, self.seed_words), 1)
+
 
 def _sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     count = len(values) - width + 1
@@ -272,19 +285,28 @@ def _pieced_passages(
 
 def _shared_seeds(docs: DataFrame, texts: DataFrame, size: int, rule: Rule) -> DataFrame:
     """For each text, the `places` of all k-mers that another has too, and which are `heads`."""
-    seeds = shared_postings(identified(docs), partial(all_seeds, rule), SEED, size / 6)
-    seeds = staged(seeds.join(texts.select("handle", "first_id"), "handle"), "all-seeds")
-    keys = seeds.groupBy("key").agg(
-        F.expr(f"min({_AGE}).handle AS first"), F.expr("min(before) != max(before) AS is_head")
-    )
-    return (
-        salted_join(seeds, keys, ["key"], row_id="handle")
-        .groupBy("handle", "first_id")
-        .agg(
-            F.expr("sort_array(collect_list(2L * at + int(handle != first))) AS places"),
-            F.expr("sort_array(collect_list(if(is_head, struct(at, key), NULL))) AS heads"),
+    parts = _PARTS if size > _ONE_PART_BYTES else 1
+
+    def shared_in(part: int) -> DataFrame:
+        seeds_of = partial(all_seeds, rule, part, parts)
+        seeds = shared_postings(identified(docs), seeds_of, SEED, size / 6 / parts)
+        seeds = staged(seeds.join(texts.select("handle", "first_id"), "handle"), "all-seeds")
+        keys = seeds.groupBy("key").agg(
+            F.expr(f"min({_AGE}).handle AS first"), F.expr("min(before) != max(before) AS is_head")
+        )
+        return (
+            salted_join(seeds, keys, ["key"], row_id="handle")
+            .groupBy("handle", "first_id")
+            .agg(
+                F.expr("collect_list(2L * at + int(handle != first)) AS places"),
+                F.expr("collect_list(if(is_head, struct(at, key), NULL)) AS heads"),
+            )
+            .transform(staged, "shared-seeds")
         )
-    )
+
+    merged = (F.sort_array(F.flatten(F.collect_list(n))).alias(n) for n in ("places", "heads"))
+    shared = reduce(DataFrame.union, map(shared_in, range(parts)))
+    return shared.groupBy("handle", "first_id").agg(*merged)
 
 
 def _with_words(spots: DataFrame, words: DataFrame) -> DataFrame:
@@ -295,29 +317,38 @@ def _with_words(spots: DataFrame, words: DataFrame) -> DataFrame:
     return salted_join(spots, needed, ["handle"], row_id="key").withColumn("words", cut)
 
 
-def _remaining_passages(
-    docs: DataFrame, shared: DataFrame, found: DataFrame, rule: Rule
-) -> DataFrame:
-    """The repeats, of any earlier text, that hold a seed which no passage `found` so far covers."""
+def _with_spans(texts: DataFrame, found: DataFrame) -> DataFrame:
     covered = found.groupBy("handle").agg(F.expr("collect_set(struct(start, end)) AS spans"))
-    shared = staged(shared.join(covered, "handle", "left"), "shared-seeds")
-    schema = from_arrow_schema(STRETCH)
-    askers = staged(shared.mapInArrow(partial(stretches, rule, True), schema), "askers")
-    if askers.isEmpty():
-        return found.limit(0)
+    return texts.join(covered, "handle", "left")
+
+
+def _stretches(shared: DataFrame, rule: Rule, asking: bool) -> DataFrame:
+    return shared.mapInArrow(partial(stretches, rule, asking), from_arrow_schema(STRETCH))
+
 
+def _wanted_sources(sources: DataFrame, askers: DataFrame) -> DataFrame:
+    """The sources whose key a later text asks for, with the number of `salts` of that key."""
     asked = askers.groupBy("key").agg(
         F.expr(f"max({_AGE}) AS last"), F.expr(f"ceil(count(*) / {_ASKERS_TOGETHER}) AS salts")
     )
-    sources = sifted(shared.mapInArrow(partial(stretches, rule, False), schema), askers, ["key"])
+    sources = sifted(sources.select(*STRETCH.names), askers, ["key"])
     sources = salted_join(sources, asked, ["key"], row_id="handle", sampled_from=askers)
-    sources = staged(sources.where(f"{_AGE} < last").drop("last"), "sources")
+    return staged(sources.where(f"{_AGE} < last").drop("last"), "sources")
+
+
+def _answered_askers(askers: DataFrame, sources: DataFrame) -> DataFrame:
+    """The askers whose key an earlier text has, with the number of `salts` of that key."""
     offered = sources.groupBy("key", "salts").agg(F.expr(f"min({_AGE}) AS first"))
-    askers = salted_join(askers, offered, ["key"], row_id="handle")
-    askers = staged(askers.where(f"{_AGE} > first").drop("first"), "askers")
+    askers = salted_join(askers.select(*STRETCH.names), offered, ["key"], row_id="handle")
+    return staged(askers.where(f"{_AGE} > first").drop("first"), "askers")
 
-    words = _hashed_words(docs, askers.select("handle").union(sources.select("handle")).distinct())
-    askers = _with_words(askers, words.join(covered, "handle", "left")).selectExpr(
+
+def _paired_passages(
+    askers: DataFrame, sources: DataFrame, words: DataFrame, found: DataFrame, rule: Rule
+) -> DataFrame:
+    """Compare each staged asker with the sources of its key, until nothing of it is left."""
+    sources = _wanted_sources(sources, askers)
+    askers = _with_words(_answered_askers(askers, sources), _with_spans(words, found)).selectExpr(
         "* EXCEPT (salts, spans)",
         "filter(spans, s -> s.start < end AND start < s.end) AS spans",
         "pmod(xxhash64(handle, start), salts) AS salt",
@@ -339,7 +370,7 @@ def _remaining_passages(
 
     return (
         askers.unionByName(sources, allowMissingColumns=True)
-        .repartition(shuffle_partitions(docs), "key", "salt")
+        .repartition(shuffle_partitions(askers), "key", "salt")
         .sortWithinPartitions("key", "salt", "is_source", F.expr(_AGE), "start")
         .mapInArrow(compare, from_arrow_schema(_ALIGNED))
         .distinct()
@@ -347,6 +378,32 @@ def _remaining_passages(
     )
 
 
+def _remaining_passages(
+    docs: DataFrame, shared: DataFrame, found: DataFrame, rule: Rule
+) -> DataFrame:
+    """The repeats, of any earlier text, that hold a seed which no passage `found` so far covers."""
+    shared = staged(_with_spans(shared, found), "shared-seeds")
+    askers = staged(_stretches(shared, rule, asking=True), "askers")
+    if askers.isEmpty():
+        return found.limit(0)
+    sources = _wanted_sources(_stretches(shared, rule, asking=False), askers)
+    askers = _answered_askers(askers, sources)
+    words = _hashed_words(docs, askers.select("handle").union(sources.select("handle")).distinct())
+
+    # One passage has many pairs of seeds. Its longest go first, and settle most of the others.
+    longest = (
+        askers.groupBy("handle", F.expr(f"start DIV {rule.min_words:d}"))
+        .agg(F.max(F.struct(F.expr("end - start AS size"), *STRETCH.names)).alias("stretch"))
+        .select("stretch.*")
+        .transform(staged, "askers")
+    )
+    settled = _paired_passages(longest, sources, words, found, rule)
+    found = found.union(settled)
+    shared = _with_spans(sifted(shared.drop("spans"), askers, ["handle"]), found)
+    others = staged(_stretches(shared, rule, asking=True), "askers")
+    return settled.union(_paired_passages(others, sources, words, found, rule))
+
+
 def _repeated_passages(docs: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     size = texts.agg(F.sum("bytes")).first()[0] or 0
     # Words take about six bytes, and 2 in `window + 1` of them start a seed.
@@ -354,11 +411,12 @@ def _repeated_passages(docs: DataFrame, texts: DataFrame, search: Search) -> Dat
     seeds = shared_postings(identified(docs), partial(_minimizers, search), _SEED, expected)
     seeds = staged(seeds.join(texts.select("handle", "first_id"), "handle"), "seeds")
     anchors = staged(_anchors(seeds), "anchors")
+    # Shorter chains are mostly common phrases. The last pass finds the passages among them.
     chains = _chains(anchors, search.max_gap, min_span=search.min_words // 4)
     wanted = chains.selectExpr("explode(array(handle, source)) AS handle").distinct()
     found = _aligned(chains, _hashed_words(docs, wanted), search)
     found = found.union(_pieced_passages(docs, seeds, anchors, found, search))
-    rule = Rule(search.min_words, search.min_identity, search.seed_words, search.max_gap)
+    rule = Rule(search.min_words, search.min_identity, search.sure_words, search.max_gap)
     shared = _shared_seeds(docs, texts, size, rule)
     return found.union(_remaining_passages(docs, shared, found, rule))
 

@@ -17,9 +17,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lendlake.llm.arrays import bounds_of, find, ranges, reduce_rows, run_bounds, scramble
+from lendlake.llm.arrays import (
+    bounds_of,
+    find,
+    ranges,
+    reduce_rows,
+    row_numbers,
+    run_bounds,
+    scramble,
+)
 from lendlake.llm.chaining import Passage, common_words
-from lendlake.llm.words import ngram_hashes, sliced, split_words
+from lendlake.llm.words import rolling_hashes, sliced, split_words
 
 SEED = np.dtype([("key", "i8"), ("handle", "i8"), ("at", "i4"), ("before", "i4")])
 STRETCH = pa.schema(dict.fromkeys(["handle", "first_id", "key", "start", "end"], pa.int64()))
@@ -50,20 +58,23 @@ class Rule(NamedTuple):
         return 2 * self.min_words + self.max_gap
 
 
-def all_seeds(rule: Rule, texts: pa.RecordBatch) -> np.ndarray:
-    """Every k-mer with the word `before` it. At the start of a text, its handle stands there."""
+def all_seeds(rule: Rule, part: int, parts: int, texts: pa.RecordBatch) -> np.ndarray:
+    """One part of the k-mers, each with the word `before` it, or its handle at a text's start."""
     found = []
     for some in sliced([texts]):
         words = split_words(some["text"])
-        hashes = words.hashes()
-        keys, bounds = ngram_hashes(hashes, words.bounds, rule.seed_words)
-        counts = np.diff(bounds)
-        seeds = np.empty(len(keys), SEED)
-        seeds["key"], seeds["at"] = keys.view(np.int64), ranges(np.zeros_like(counts), counts)
-        seeds["handle"] = np.repeat(some["handle"].to_numpy(), counts)
-        before = hashes[ranges(words.bounds[:-1] - 1, counts)].view(np.int64)
+        hashes, lengths = words.hashes(), np.diff(words.bounds)
+        keys = rolling_hashes(hashes, rule.seed_words)
+        picked = np.flatnonzero(keys % np.uint64(parts) == part)
+        text_no = row_numbers(words.bounds)[picked]
+
+        seeds = np.empty(len(picked), SEED)
+        seeds["key"], seeds["at"] = keys[picked].view(np.int64), picked - words.bounds[text_no]
+        seeds["handle"] = some["handle"].to_numpy()[text_no]
+        before, length = hashes[picked - 1].view(np.int64), lengths[text_no]
         seeds["before"] = np.where(seeds["at"] > 0, before, seeds["handle"])
-        found.append(seeds[np.repeat(np.diff(words.bounds) >= rule.min_source_words, counts)])
+        is_inside = seeds["at"] + rule.seed_words <= length
+        found.append(seeds.compress(is_inside & (length >= rule.min_source_words)))
     return np.concatenate(found)
 
 

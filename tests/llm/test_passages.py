@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -84,6 +85,23 @@ def test_an_edited_repeat_whose_phrases_were_all_first_seen_elsewhere_is_found(s
     assert spans_by_id(remove_repeated_passages(corpus(rows))) == {101: [(10, 70, 100)]}
 
 
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_edited_repeats_are_found_down_to_the_least_identity(spark, monkeypatch, in_parts):
+    if in_parts:
+        monkeypatch.setattr("lendlake.llm.passages._ONE_PART_BYTES", 0)
+    # The edits are made up for the test: every n-th word is changed, missing or gains another.
+    cases = [*product([54, 60, 99, 400], [5, 6, 8, 10, 12], ["x", "", "{} x"]), (99, 4, "x")]
+    rows, expected = [], []
+    for n, (size, step, edit) in enumerate(cases):
+        words = [f"w{n}.{at}" for at in range(size)]
+        places = range(4, size - 4, step)
+        source = " ".join(edit.format(w) if at in places else w for at, w in enumerate(words))
+        copy = f"start{n} {' '.join(words)} end{n}"
+        rows += [(2 * n, source), (2 * n + 1, copy)]
+        expected += [(2 * n, source), (2 * n + 1, f"start{n} end{n}" if step >= 5 else copy)]
+    assert values_of(remove_repeated_passages(corpus(rows)), "doc_id", "text") == expected
+
+
 def test_a_passage_in_many_documents_and_a_periodic_one_stay_only_in_the_first(spark):
     rows = [(n, f"start{n} {prose(60, 'hot')} end{n}") for n in range(300)]
     rows += [(n, f"start{n} {'la di ' * 200}end{n}") for n in (300, 301)]
