@@ -1,9 +1,9 @@
 """Which rows of a load enter silver and the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.plans.joins import prefiltered, salted_join
+from lendlake.plans.joins import in_mixed_groups, prefiltered, salted_join, without_keys
 from lendlake.plans.sizes import with_known_size
 from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
@@ -32,15 +32,16 @@ def merge_ledger(ledger: DataFrame, load: DataFrame) -> DataFrame:
     return pending.join(prefiltered(ledger, pending, APPLICATION), APPLICATION, "left_anti")
 
 
-def _relanded_keys(loads: DataFrame) -> DataFrame:
+def _relanded_keys(loads: DataFrame, *figures: Column) -> DataFrame:
     """The keys that occur in several loads, with the first of these as `kept_batch_no`."""
-    relanded = (
-        loads.groupBy(TRANSACTION_KEY)
-        .agg(F.min("batch_no").alias("kept_batch_no"), F.max("batch_no").alias("last_batch_no"))
+    first, last = F.min("batch_no"), F.max("batch_no")
+    return (
+        in_mixed_groups(loads, APPLICATION, "batch_no")
+        .groupBy(TRANSACTION_KEY)
+        .agg(first.alias("kept_batch_no"), last.alias("last_batch_no"), *figures)
         .where(F.col("last_batch_no") > F.col("kept_batch_no"))
         .drop("last_batch_no")
     )
-    return with_known_size(relanded, "relanded-keys")
 
 
 def collapse_loads(loads: DataFrame) -> DataFrame:
@@ -48,12 +49,15 @@ def collapse_loads(loads: DataFrame) -> DataFrame:
 
     Each key keeps the rows of its lowest `batch_no`. A backlog then needs one pass over silver.
     """
-    kept = F.col("kept_batch_no")
-    return (
-        salted_join(loads, _relanded_keys(loads), TRANSACTION_KEY, "left")
-        .where(kept.isNull() | (F.col("batch_no") == kept))
-        .drop("kept_batch_no")
+    # Inside a struct, a missing number names a load too.
+    landing, loads = [*TRANSACTION_KEY, "_load"], loads.withColumn("_load", F.struct("batch_no"))
+    later = (
+        _relanded_keys(loads, F.collect_set("_load").alias("_loads"))
+        .withColumn("_load", F.explode("_loads"))
+        .where("_load.batch_no IS DISTINCT FROM kept_batch_no")
+        .select(landing)
     )
+    return without_keys(loads, with_known_size(later, "relanded-keys"), landing).drop("_load")
 
 
 def with_first_batch(load: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -82,8 +86,9 @@ def merge_losses(bronze: DataFrame) -> DataFrame:
     account = [*TRANSACTION_KEY, "account_number"]
     line = [*account, "withdrawals", "deposits"]
     rows = bronze.select("seq", "batch_no", *line).na.fill("")
+    relanded = with_known_size(_relanded_keys(rows), "relanded-keys")
     # Few keys land twice. Their rows are used three times below, so they are set apart once.
-    contested = staged(salted_join(rows, _relanded_keys(rows), TRANSACTION_KEY), "relanded")
+    contested = staged(salted_join(rows, relanded, TRANSACTION_KEY), "relanded")
 
     is_kept = F.col("batch_no") == F.col("kept_batch_no")
     kept = contested.where(is_kept)

@@ -12,7 +12,7 @@ from lendlake.functions.text import quoted
 from lendlake.plans.sizes import fits_broadcast, shuffle_partitions
 from lendlake.plans.staging import staged
 
-_KEY_HASH, _SALT = "_key_hash", "_salt"
+_KEY, _KEY_HASH, _SALT = "_whole_key", "_key_hash", "_salt"
 
 # A sample picks the commonest keys for salting. It has no influence on the result.
 _SAMPLE_FRACTION = 0.01
@@ -145,3 +145,39 @@ def prefiltered(history: DataFrame, load: DataFrame, keys: Sequence[str]) -> Dat
     The exact join that follows then shuffles about as much as the load holds.
     """
     return history if fits_broadcast(history.select(*keys)) else sifted(history, load, keys)
+
+
+def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Prefilter rows by the keys that occur with more than one value of `column`."""
+    groups = rows.groupBy(*keys).agg((F.min(column) < F.max(column)).alias("_is_mixed"))
+    return prefiltered(rows, groups.where("_is_mixed"), keys)
+
+
+def without_keys(lines: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact anti-join of wide, stored lines that shuffles their keys rather than the lines.
+
+    Lines that a bit set clears stay where they are. The others are settled by their keys alone,
+    and only those that were doubted in vain are fetched again.
+    """
+    if fits_broadcast(unwanted):
+        return _join(lines, unwanted, list(keys), "left_anti")
+
+    doubted = sifted(lines, unwanted, keys).select(*keys).distinct()
+    # Structs are equal even if they hold nulls, so a line with a null in its key is kept too.
+    spared = doubted.join(unwanted, list(keys), "left_anti").select(F.struct(*keys).alias(_KEY))
+    spared, keyed = staged(spared, "spared-keys"), lines.withColumn(_KEY, F.struct(*keys))
+    fetched = sparse_join(keyed, spared, [_KEY], "left_semi").drop(_KEY)
+    return sifted(lines, unwanted, keys, "left_anti").union(fetched)
+
+
+def sparse_join(
+    lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, semi or left `salted_join` that shuffles only the lines that may have a match."""
+    if fits_broadcast(lookup):
+        return _join(lines, lookup, list(keys), how)
+
+    joined = salted_join(sifted(lines, lookup, keys), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sifted(lines, lookup, keys, "left_anti"), allowMissingColumns=True)
