@@ -18,7 +18,7 @@ from lendlake.functions.dates import is_day, to_day
 from lendlake.functions.money import decimals_to_doubles, is_money, to_money
 from lendlake.functions.text import is_filled
 from lendlake.plans.joins import salted_join
-from lendlake.plans.sizes import with_known_size
+from lendlake.plans.sizes import spread, with_known_size
 from lendlake.schemas import ANCHOR, APPLICATION, LOOKBACK_DAYS, MONEY_COLUMNS, STATEMENT_COLUMNS
 
 # Rows that landed within 2^12 of each other share a salt, and a login has at most 2^16 salts.
@@ -100,7 +100,8 @@ def statement_anchor(dated: DataFrame) -> DataFrame:
     A window over the login would send all of a large customer's rows to one task. The dates are
     aggregated instead and joined back on login and salt, which splits that customer evenly.
     """
-    anchored = _with_salt(dated).join(_salted_anchors(dated), ["login_id", "_salt"], "left")
+    on = ["login_id", "_salt"]
+    anchored = spread(_with_salt(dated), on).join(_salted_anchors(dated), on, "left")
     return anchored.selectExpr(*dated.columns, ANCHOR)
 
 
@@ -116,7 +117,7 @@ def with_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """
     anchors, logins = with_known_size(anchors, "anchors"), rows.select("login_id").na.fill("")
     typed = cast_statement_types(rows)
-    return salted_join(typed, anchors, ["login_id"], "left", sampled_from=logins)
+    return salted_join(typed, anchors, ["login_id"], "left", sampled_from=logins, wide=True)
 
 
 def anchored_transactions(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import days_spanned, month_start
 from lendlake.functions.money import divide_cents, dollars
 from lendlake.operators.enrich import lookback_markers
+from lendlake.plans.sizes import spread
 from lendlake.schemas import ANCHOR, APPLICATION
 
 
@@ -78,7 +79,7 @@ def timeline(days: DataFrame, calendar: Calendar, figures: Mapping[str, Column])
     )
     measures = (name for name in days.columns if name not in (*APPLICATION, "date"))
     return (
-        days.repartition(*APPLICATION)
+        spread(days.repartition(*APPLICATION), APPLICATION)
         .selectExpr("*", "explode(array(0, 1, -1)) AS opened")
         .selectExpr(
             *APPLICATION,

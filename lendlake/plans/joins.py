@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import quoted
-from lendlake.plans.sizes import fits_broadcast, shuffle_partitions
+from lendlake.plans.sizes import fits_broadcast, shuffle_partitions, spread
 from lendlake.plans.staging import staged
 
 _KEY, _KEY_HASH, _SALT = "_whole_key", "_key_hash", "_salt"
@@ -51,6 +51,7 @@ def salted_join(
     how: str = "inner",
     row_id: str = "seq",
     sampled_from: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Equi-join the lines of a stored table to a lookup, dealing hot keys out over all tasks.
 
@@ -58,6 +59,7 @@ def salted_join(
     are scanned for the commonest keys. Their lines get a salt from `row_id`, or without that column
     from their partition, and their lookup rows a copy for each salt. This costs a second, narrow
     scan, so for computed lines name the stored rows that their keys can be `sampled_from`.
+    Lines that are `wide` are `spread` over tasks in proportion to their table.
     """
     if fits_broadcast(lookup):
         return _join(lines, lookup, list(keys), how)
@@ -77,7 +79,8 @@ def salted_join(
     lines = lines.withColumn(_SALT, F.pmod(origin, salts))
     each_salt = F.explode(F.sequence(F.lit(0), F.col(_SALT) - 1))
     lookup = lookup.withColumn(_SALT, salts).withColumn(_SALT, each_salt)
-    return _join(lines, lookup, [_KEY_HASH, _SALT, *keys], how)
+    on = [_KEY_HASH, _SALT, *keys]
+    return _join(spread(lines, on) if wide else lines, lookup, on, how)
 
 
 def fan_out_join(

@@ -1,9 +1,14 @@
 """What the planner knows about the size of a DataFrame."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lendlake.plans.staging import staged
 
+# Rows take about ten times their stored size in each sort or aggregate, and a task chains several.
+_STORED_BYTES_PER_TASK = 6 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the files behind the rows, scaled to their columns. Filters don't lower it."""
@@ -22,3 +27,22 @@ def with_known_size(rows: DataFrame, purpose: str) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind the rows, where known. Joins don't multiply it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size())}
+    return sum(sizes - {rows.sparkSession._jconf.defaultSizeInBytes()})
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows for a join or window on `keys`, so that more input means more tasks.
+
+    Adaptive execution sizes tasks by compressed bytes. Rows that are shuffled by application or
+    login compress so well that it would give each task millions of them. Rows of tables with no
+    more than one task's worth for each core are left as they are.
+    """
+    tasks = _stored_bytes(rows) // _STORED_BYTES_PER_TASK
+    is_small = tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if is_small else rows.repartition(tasks, *keys)

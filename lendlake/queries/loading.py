@@ -34,7 +34,7 @@ def split_off_last_load(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def silver_with_status(lake: Lake, *leading: str) -> DataFrame:
     statuses = lake.ledger.read().selectExpr(*APPLICATION, "status AS ledger_status")
-    silver = salted_join(lake.silver.read(), statuses, APPLICATION, "left")
+    silver = salted_join(lake.silver.read(), statuses, APPLICATION, "left", wide=True)
     return silver.selectExpr(*leading, *INGESTED_COLUMNS, "ledger_status")
 
 
