@@ -18,7 +18,7 @@ def merge_transactions(
     """
     theirs = prefiltered(silver, load if applications is None else applications, APPLICATION)
     stored = theirs.select(TRANSACTION_KEY).distinct()
-    return salted_join(load, with_known_size(stored, "stored-keys"), TRANSACTION_KEY, "left_anti")
+    return without_keys(load, with_known_size(stored, "stored-keys"), TRANSACTION_KEY)
 
 
 def pending_applications(rows: DataFrame) -> DataFrame:

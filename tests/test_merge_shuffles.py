@@ -44,3 +44,11 @@ def test_joins_stay_exact_when_the_bit_set_is_crowded(spark, monkeypatch):
         }
         for how, result in results.items():
             assert values_of(result, "*") == values_of(lines.join(lookup, ["a", "b"], how), "*")
+
+
+def test_a_load_is_merged_and_replayed_without_shuffling_its_lines(shuffled_lines):
+    lines = two_loads()
+    first, second = lines.where("batch_no = 1"), lines.where("batch_no = 2")
+    assert numbers(merge.merge_transactions(first, second)) == [*range(103, 201)]
+    assert numbers(merge.merge_transactions(lines, second)) == []
+    assert shuffled_lines() == 0
