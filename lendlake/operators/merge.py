@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.plans.joins import in_mixed_groups, prefiltered, salted_join, without_keys
+from lendlake.plans.joins import (
+    in_mixed_groups,
+    prefiltered,
+    salted_join,
+    sparse_join,
+    without_keys,
+)
 from lendlake.plans.sizes import with_known_size
 from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
@@ -72,7 +78,7 @@ def with_first_batch(load: DataFrame, history: DataFrame | None) -> DataFrame:
         .agg(F.min(F.coalesce("first_batch_no", "batch_no")).alias("first_batch_no"))
         .transform(with_known_size, "stored-keys")
     )
-    return salted_join(load, first_seen, TRANSACTION_KEY, "left").withColumn(
+    return sparse_join(load, first_seen, TRANSACTION_KEY, "left").withColumn(
         "first_batch_no", F.least("first_batch_no", "batch_no")
     )
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.errors import InvalidInput
-from lendlake.plans.joins import lookup_join, salted_join
-from lendlake.plans.sizes import estimated_bytes
+from lendlake.plans.joins import in_mixed_groups, lookup_join, without_keys
+from lendlake.plans.sizes import estimated_bytes, with_known_size
 from lendlake.plans.staging import new_folder
 from lendlake.schemas import APPLICATION, TRANSACTION_KEY
 from lendlake.sources.folders import locate, matching_paths
@@ -78,6 +78,21 @@ def _kinds(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.typeName() for field in schema}
 
 
+def _unreplaced_lines(lines: DataFrame, upserts: list[_Write]) -> DataFrame:
+    """The statement lines whose key is in no upsert after their own `_write`."""
+    write, key = F.col("_write"), [*TRANSACTION_KEY, "_write"]
+    newest = F.max(F.when(write.isin([upsert.number for upsert in upserts]), write))
+    replaced = (
+        in_mixed_groups(lines, APPLICATION, "_write")
+        .groupBy(TRANSACTION_KEY)
+        .agg(newest.alias("_newest"), F.collect_set(write).alias("_writes"))
+        .withColumn("_write", F.explode("_writes"))
+        .where("_write < _newest")
+        .select(key)
+    )
+    return without_keys(lines, with_known_size(replaced, "replaced-keys"), key)
+
+
 class Table:
     """One table of the lake.
 
@@ -112,13 +127,14 @@ class Table:
         if all(write.kind != "upsert" for write in writes):
             return self._scan(writes)
         self._require_key()
-        upserts = self._numbered([write for write in writes if write.kind == "upsert"])
-        newest = upserts.groupBy(self.key).agg(F.max("_write").alias("_newest"))
+        upserts = [write for write in writes if write.kind == "upsert"]
         rows = self._numbered(writes)
         # Only statement lines can repeat a key. The other keyed tables have one row for each.
-        join = salted_join if self.key == TRANSACTION_KEY else lookup_join
+        if self.key == TRANSACTION_KEY:
+            return _unreplaced_lines(rows, upserts).drop("_write")
+        newest = self._numbered(upserts).groupBy(self.key).agg(F.max("_write").alias("_newest"))
         return (
-            join(rows, newest, self.key, "left")
+            lookup_join(rows, newest, self.key, "left")
             .where("_newest IS NULL OR _write >= _newest")
             .drop("_write", "_newest")
         )

@@ -4,6 +4,7 @@ from unittest import mock
 
 import pytest
 
+from lendlake.jobs import transform
 from lendlake.operators import merge
 from lendlake.plans import joins
 from tests.support import AS_IF_LARGE, bronze, frame, settings, values_of
@@ -52,3 +53,12 @@ def test_a_load_is_merged_and_replayed_without_shuffling_its_lines(shuffled_line
     assert numbers(merge.merge_transactions(first, second)) == [*range(103, 201)]
     assert numbers(merge.merge_transactions(lines, second)) == []
     assert shuffled_lines() == 0
+
+
+def test_corrections_shuffle_only_the_lines_that_correct_others(lake, shuffled_lines):
+    for number in (1, 2):
+        transform.upsert_corrections(lake, two_loads().where(f"batch_no = {number}"))
+    assert values_of(lake.silver.read(), "seq", "first_batch_no") == [
+        (seq, 1 if seq <= 102 else 2) for seq in (*range(1, 99), *range(101, 201))
+    ]
+    assert shuffled_lines() == 2
