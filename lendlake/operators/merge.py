@@ -94,7 +94,7 @@ def merge_losses(bronze: DataFrame) -> DataFrame:
     rows = bronze.select("seq", "batch_no", *line).na.fill("")
     relanded = with_known_size(_relanded_keys(rows), "relanded-keys")
     # Few keys land twice. Their rows are used three times below, so they are set apart once.
-    contested = staged(salted_join(rows, relanded, TRANSACTION_KEY), "relanded")
+    contested = staged(sparse_join(rows, relanded, TRANSACTION_KEY), "relanded")
 
     is_kept = F.col("batch_no") == F.col("kept_batch_no")
     kept = contested.where(is_kept)

@@ -62,3 +62,10 @@ def test_corrections_shuffle_only_the_lines_that_correct_others(lake, shuffled_l
         (seq, 1 if seq <= 102 else 2) for seq in (*range(1, 99), *range(101, 201))
     ]
     assert shuffled_lines() == 2
+
+
+def test_the_loss_audit_shuffles_only_lines_that_landed_twice(shuffled_lines):
+    changed = bronze({"seq": 201, "batch_no": 3, "description": "0", "deposits": "1"})
+    losses = merge.merge_losses(two_loads().union(changed))
+    assert values_of(losses, "seq", "kept_batch_no", "reason") == [(201, 1, "amount_changed")]
+    assert shuffled_lines() == 6
