@@ -13,6 +13,7 @@ from lendlake.operators.cleaning import normalize_column_names
 from lendlake.operators.enrich import is_readable
 from lendlake.plans.barriers import with_computed_once
 from lendlake.plans.ordering import compare_with_previous
+from lendlake.plans.sizes import spread
 from lendlake.schemas import ANCHOR, APPLICATION, TRANSACTION_KEY
 from lendlake.sources.records import layout_of
 from lendlake.sources.statement_csv import column_names
@@ -136,6 +137,7 @@ def statement_coverage(anchored: DataFrame) -> DataFrame:
     return (
         anchored.groupBy(*account, "date")
         .agg(anchor.alias(ANCHOR))
+        .transform(spread, account)
         .withColumn("gap", F.zeroifnull(F.datediff("date", day_before) - 1))
         .groupBy(account)
         .agg(

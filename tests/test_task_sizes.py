@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lendlake.plans import sizes
-from lendlake.queries import cash_flow
+from lendlake.queries import cash_flow, quality
 from lendlake.queries.inputs import Inputs
 from lendlake.queries.loading import silver_with_status
 from tests.support import AS_IF_LARGE, assert_same_rows, bronze_rows, final_plan, settings
@@ -46,3 +46,9 @@ def test_whole_lines_are_joined_by_tasks_in_proportion_to_the_table(spark, lake,
         result = silver_with_status(lake, "seq")
         assert spread_by(result) == {"request_id"}
         assert [row.ledger_status for row in result.collect()] == ["SENT"] * 80
+
+
+def test_coverage_gets_tasks_in_proportion_to_the_table(spark, large):
+    result = quality.statement_coverage(spark, large.path)
+    assert spread_by(result) == {"_salt", "account_number"}
+    assert_same_rows(result, large.defined("statement_coverage"))
