@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lendlake.jobs import marts
 from lendlake.plans import sizes
 from lendlake.queries import cash_flow, quality
 from lendlake.queries.inputs import Inputs
@@ -52,3 +53,20 @@ def test_coverage_gets_tasks_in_proportion_to_the_table(spark, large):
     result = quality.statement_coverage(spark, large.path)
     assert spread_by(result) == {"_salt", "account_number"}
     assert_same_rows(result, large.defined("statement_coverage"))
+
+
+@pytest.fixture
+def large_summaries(large, monkeypatch):
+    """The same folder, when even its day summaries count as more than one task for each core."""
+    monkeypatch.setattr(sizes, "_STORED_BYTES_PER_TASK", sizes._STORED_BYTES_PER_TASK // 2)
+    return large
+
+
+def assert_written_by_many_tasks(table) -> None:
+    assert len(table.inputFiles()) > min(table.sparkSession.sparkContext.defaultParallelism, 16)
+    assert table.count() == 40 * 9
+
+
+def test_the_daily_table_of_an_adopted_silver_is_built_by_many_tasks(lake, large_summaries):
+    tables = marts.adopt_silver(lake, f"{large_summaries.path}/bronze_transactions.parquet")
+    assert_written_by_many_tasks(tables[marts.DAILY])
