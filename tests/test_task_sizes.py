@@ -6,7 +6,7 @@ import pytest
 
 from lendlake.jobs import marts
 from lendlake.plans import sizes
-from lendlake.queries import cash_flow, quality
+from lendlake.queries import cash_flow, models, quality
 from lendlake.queries.inputs import Inputs
 from lendlake.queries.loading import silver_with_status
 from tests.support import AS_IF_LARGE, assert_same_rows, bronze_rows, final_plan, settings
@@ -70,3 +70,7 @@ def assert_written_by_many_tasks(table) -> None:
 def test_the_daily_table_of_an_adopted_silver_is_built_by_many_tasks(lake, large_summaries):
     tables = marts.adopt_silver(lake, f"{large_summaries.path}/bronze_transactions.parquet")
     assert_written_by_many_tasks(tables[marts.DAILY])
+
+
+def test_the_daily_table_is_built_by_many_tasks(spark, large):
+    assert_written_by_many_tasks(models.daily_transactions(spark, large.path))
