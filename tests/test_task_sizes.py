@@ -74,3 +74,8 @@ def test_the_daily_table_of_an_adopted_silver_is_built_by_many_tasks(lake, large
 
 def test_the_daily_table_is_built_by_many_tasks(spark, large):
     assert_written_by_many_tasks(models.daily_transactions(spark, large.path))
+
+
+def test_a_full_refresh_builds_the_daily_table_by_many_tasks(spark, lake, large_summaries):
+    lake.silver.replace(Inputs(spark, large_summaries.path).bronze())
+    assert_written_by_many_tasks(marts.materialize_marts(lake)[marts.DAILY])
