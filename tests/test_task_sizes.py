@@ -79,3 +79,8 @@ def test_the_daily_table_is_built_by_many_tasks(spark, large):
 def test_a_full_refresh_builds_the_daily_table_by_many_tasks(spark, lake, large_summaries):
     lake.silver.replace(Inputs(spark, large_summaries.path).bronze())
     assert_written_by_many_tasks(marts.materialize_marts(lake)[marts.DAILY])
+
+
+def test_a_profile_gets_tasks_in_proportion_to_the_table(spark, large_summaries):
+    profile = models.profile_marts(spark, large_summaries.path, (marts.DAILY,))
+    assert spread_by(profile) == {"_salt", "request_id"}
