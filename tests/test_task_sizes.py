@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lendlake.jobs import marts
+from lendlake.jobs import analysis, marts
 from lendlake.plans import sizes
 from lendlake.queries import cash_flow, models, quality
 from lendlake.queries.inputs import Inputs
@@ -84,3 +84,8 @@ def test_a_full_refresh_builds_the_daily_table_by_many_tasks(spark, lake, large_
 def test_a_profile_gets_tasks_in_proportion_to_the_table(spark, large_summaries):
     profile = models.profile_marts(spark, large_summaries.path, (marts.DAILY,))
     assert spread_by(profile) == {"_salt", "request_id"}
+
+
+def test_an_analysis_builds_the_daily_table_by_many_tasks(spark, lake, large_summaries):
+    analysis.run_analysis(lake, Inputs(spark, large_summaries.path).bronze())
+    assert_written_by_many_tasks(marts.mart(lake, marts.DAILY).read())
