@@ -89,3 +89,9 @@ def test_a_profile_gets_tasks_in_proportion_to_the_table(spark, large_summaries)
 def test_an_analysis_builds_the_daily_table_by_many_tasks(spark, lake, large_summaries):
     analysis.run_analysis(lake, Inputs(spark, large_summaries.path).bronze())
     assert_written_by_many_tasks(marts.mart(lake, marts.DAILY).read())
+
+
+def test_closing_balances_get_tasks_in_proportion_to_the_table(spark, large):
+    result = cash_flow.daily_balance_across_accounts(spark, large.path)
+    assert spread_by(result) == {"_salt", "account_number", "request_id"}
+    assert_same_rows(result, large.defined("daily_balance_across_accounts"))
