@@ -1,17 +1,20 @@
 """The last pass of the passage search. All texts are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendlake.llm import passages, seed_pairs, shared_seeds
+from lendlake.llm.arrays import may_hold
 from lendlake.llm.chaining import common_words
+from lendlake.llm.exchange import key_bits
 from lendlake.llm.seed_pairs import EARLIER, HEAD, LATER, STEM_SHIFT, WORD_HASH, Rule
 from tests.llm.support import corpus
 from tests.support import frame, values_of
@@ -41,6 +44,53 @@ def test_common_phrases_alone_are_not_shuffled_as_stretches(spark):
     assert stretches == [0]
 
 
+def test_near_copies_list_only_the_sources_that_are_compared(spark):
+    def version(name: int, changed: range) -> tuple[int, str]:
+        return name, " ".join(f"new{name}" if at in changed else f"w{at}" for at in range(149))
+
+    # The last text has no five unedited words in a row, so only the last pass can find it.
+    rows = [version(n, range(20 + 2 * n, 21 + 2 * n)) for n in range(50)]
+    rows = [version(-1, range(0)), *rows, version(50, range(4, 149, 5))]
+    written, stage = Counter(), passages.staged
+
+    def recording(table, purpose):
+        table = stage(table, purpose)
+        written[purpose] += table.count()
+        return table
+
+    with mock.patch.object(passages, "staged", recording):
+        cleaned = values_of(passages.remove_repeated_passages(corpus(rows)), "doc_id", "text")
+    assert sorted(cleaned) == [rows[0], *((n, "") for n in range(51))]
+    assert 0 < written["sources"] + written["offers"] < 10 * len(rows)
+
+
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_a_bit_set_holds_all_wanted_keys_and_few_others(spark, count):
+    keys = np.random.default_rng(count).integers(-(1 << 63), 1 << 63, count + 5000)
+    with key_bits(frame("key bigint", zip(keys[:count].tolist()))) as bits:
+        held = may_hold(bits.value, keys)
+    assert held[:count].all() and held[count:].mean() < 0.01
+
+
+@pytest.mark.parametrize("at_once", [1, 3000, 1 << 20])
+def test_offers_keep_every_text_and_the_earliest_of_each_key(monkeypatch, at_once):
+    monkeypatch.setattr(seed_pairs, "_OFFERS_AT_ONCE", at_once)
+    draw, marks = np.random.default_rng(0), bytes([LATER | HEAD | LATER << STEM_SHIFT]) * 90
+    texts = [
+        dict.fromkeys(seed_pairs.TEXT, age)
+        | {"marks": marks, "head_keys": draw.integers(0, 40, 90).tobytes()}
+        for age in draw.permutation(30).tolist()
+    ]
+    batches, everything = pa.Table.from_pylist(texts).to_batches(2), np.uint8([255])
+
+    def summary(listed) -> tuple[dict, set]:
+        rows = pa.Table.from_batches(listed).sort_by([("age", "descending")]).to_pydict()
+        return dict(zip(rows["key"], rows["age"])), set(rows["age"])
+
+    expected = summary(seed_pairs.stretches(RULE, False, batches))
+    assert summary(seed_pairs.offers(RULE, batches, everything)) == expected
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_marks_across_blocks_against_brute_force(spark, monkeypatch, parts):
     monkeypatch.setattr(shared_seeds, "_BLOCK_BYTES", 200)
@@ -125,6 +175,13 @@ def test_new_passages_are_those_that_trying_all_matches_finds(a, b, done):
     assert found == expected
 
 
+@settings(deadline=None)
+@given(few_words, few_words, st.integers(1, 5))
+def test_long_and_short_stretches_get_their_matches_alike(a, b, k):
+    case = min(k, len(a), len(b)), np.array(a), np.array(b)
+    assert np.array_equal(seed_pairs._matches(*case), seed_pairs._matches_by_sorting(*case))
+
+
 def test_stuttering_texts_that_are_not_alike_are_never_aligned():
     a, b = np.repeat([1, 2], [60, 10]), np.repeat([1, 2], [10, 60])
     assert not list(seed_pairs._likely_passages(RULE, a, b, np.zeros(70, bool)))
