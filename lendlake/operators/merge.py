@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.plans.joins import (
+    estimated_counts,
     in_mixed_groups,
     prefiltered,
     salted_join,
     sparse_join,
     without_keys,
 )
-from lendlake.plans.sizes import with_known_size
+from lendlake.plans.sizes import fits_broadcast, with_known_size
 from lendlake.plans.staging import staged
 from lendlake.schemas import APPLICATION, PENDING, TRANSACTION_KEY
 
@@ -72,13 +73,17 @@ def with_first_batch(load: DataFrame, history: DataFrame | None) -> DataFrame:
         return load.withColumn("first_batch_no", F.col("batch_no"))
     if "first_batch_no" not in history.columns:
         history = with_first_batch(history, None)
+    counts = estimated_counts(load, TRANSACTION_KEY, APPLICATION)
+    if not fits_broadcast(history.select(APPLICATION)):
+        # One scan of the load tells both which applications to look up and which keys to salt.
+        counts = with_known_size(counts, "load-keys")
     first_seen = (
-        prefiltered(history, load, APPLICATION)
+        prefiltered(history, counts, APPLICATION)
         .groupBy(TRANSACTION_KEY)
         .agg(F.min(F.coalesce("first_batch_no", "batch_no")).alias("first_batch_no"))
         .transform(with_known_size, "stored-keys")
     )
-    return sparse_join(load, first_seen, TRANSACTION_KEY, "left").withColumn(
+    return sparse_join(load, first_seen, TRANSACTION_KEY, "left", counts).withColumn(
         "first_batch_no", F.least("first_batch_no", "batch_no")
     )
 

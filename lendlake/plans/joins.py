@@ -4,6 +4,8 @@ Keys must have the same types on either side. A lookup's columns come after thos
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from lendlake.functions.text import quoted
 from lendlake.plans.sizes import fits_broadcast, shuffle_partitions, spread
 from lendlake.plans.staging import staged
 
-_KEY, _KEY_HASH, _SALT = "_whole_key", "_key_hash", "_salt"
+_KEY, _KEY_HASH, _SALT, _LINES = "_whole_key", "_key_hash", "_salt", "_line_count"
 
 # A sample picks the commonest keys for salting. It has no influence on the result.
 _SAMPLE_FRACTION = 0.01
@@ -44,6 +46,19 @@ def lookup_join(
     return _join(rows, lookup, [_KEY_HASH, *keys], how)
 
 
+def estimated_counts(lines: DataFrame, keys: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """From one scan, every `group` of the lines and about how many lines their common keys have.
+
+    `group` is a part of the key. Lines outside the sample count as 0, with the rest of it null.
+    """
+    rest = (F.when(F.col("_sampled"), F.col(key)).alias(key) for key in keys if key not in group)
+    return (
+        lines.select(*keys, (F.rand(0) < _SAMPLE_FRACTION).alias("_sampled"))
+        .groupBy(*group, *rest)
+        .agg((F.count_if("_sampled") / _SAMPLE_FRACTION).alias(_LINES))
+    )
+
+
 def salted_join(
     lines: DataFrame,
     lookup: DataFrame,
@@ -52,6 +67,7 @@ def salted_join(
     row_id: str = "seq",
     sampled_from: DataFrame | None = None,
     wide: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join the lines of a stored table to a lookup, dealing hot keys out over all tasks.
 
@@ -59,14 +75,19 @@ def salted_join(
     are scanned for the commonest keys. Their lines get a salt from `row_id`, or without that column
     from their partition, and their lookup rows a copy for each salt. This costs a second, narrow
     scan, so for computed lines name the stored rows that their keys can be `sampled_from`.
+    Passing the lines' `counts`, such as their `estimated_counts`, saves that scan.
     Lines that are `wide` are `spread` over tasks in proportion to their table.
     """
     if fits_broadcast(lookup):
         return _join(lines, lookup, list(keys), how)
 
     lines, lookup = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (lines, lookup))
-    stored = lines if sampled_from is None else sampled_from
-    sampled = stored.select(*keys).sample(_SAMPLE_FRACTION, 0).groupBy(F.xxhash64(*keys)).count()
+    if counts is None:
+        stored = (lines if sampled_from is None else sampled_from).select(*keys)
+        sampled = stored.sample(_SAMPLE_FRACTION, 0).groupBy(F.xxhash64(*keys)).count()
+    else:
+        in_sample = F.round(F.col(_LINES) * _SAMPLE_FRACTION).cast("bigint")
+        sampled = counts.select(F.xxhash64(*keys), in_sample.alias("count"))
     commonest = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
 
     # A salt for each sampled line, up to several per partition, as some salts hash to the same one.
@@ -133,6 +154,7 @@ def sifted(
 
     The wanted keys are hashed into a broadcast bit set of bounded size. The more there are, the
     more rows pass in vain. With `how="left_anti"` the result is the rest, which surely aren't.
+    With `how="left"` it is all rows, and the rest have null in the added column `_bits`.
     """
     key_hash = F.xxhash64(*keys)
     word = F.shiftrightunsigned(key_hash, 64 - _FILTER_WORD_BITS)
@@ -156,31 +178,55 @@ def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFr
     return prefiltered(rows, groups.where("_is_mixed"), keys)
 
 
+def _unmatched_counts(lines: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many lines each key has that `others` lack. As in a join, a null matches nothing."""
+    is_complete = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    return (
+        lines.select(*keys, F.lit(False).alias("_matched"))
+        .union(others.where(is_complete).select(*keys, F.lit(True)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias(_LINES), F.bool_or("_matched").alias("_matched"))
+        .where("NOT _matched")
+        .drop("_matched")
+    )
+
+
 def without_keys(lines: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An exact anti-join of wide, stored lines that shuffles their keys rather than the lines.
 
     Lines that a bit set clears stay where they are. The others are settled by their keys alone,
-    and only those that were doubted in vain are fetched again.
+    and those that were doubted in vain are kept in the same scan. Only if their keys are too many
+    to broadcast are they fetched again.
     """
     if fits_broadcast(unwanted):
         return _join(lines, unwanted, list(keys), "left_anti")
 
-    doubted = sifted(lines, unwanted, keys).select(*keys).distinct()
     # Structs are equal even if they hold nulls, so a line with a null in its key is kept too.
-    spared = doubted.join(unwanted, list(keys), "left_anti").select(F.struct(*keys).alias(_KEY))
-    spared, keyed = staged(spared, "spared-keys"), lines.withColumn(_KEY, F.struct(*keys))
-    fetched = sparse_join(keyed, spared, [_KEY], "left_semi").drop(_KEY)
+    whole_key = F.struct(*keys).alias(_KEY)
+    spared = _unmatched_counts(sifted(lines, unwanted, keys), unwanted, keys)
+    spared = staged(spared.select(whole_key, _LINES), "spared-keys")
+    keyed = lines.select("*", whole_key)
+    if fits_broadcast(spared):
+        marked = sifted(keyed, unwanted, keys, "left").join(spared, _KEY, "left")
+        is_cleared, is_spared = F.col("_bits").isNull(), F.col(_LINES).isNotNull()
+        return marked.where(is_cleared | is_spared).select(*map(quoted, lines.columns))
+
+    fetched = sparse_join(keyed, spared.drop(_LINES), [_KEY], "left_semi", spared).drop(_KEY)
     return sifted(lines, unwanted, keys, "left_anti").union(fetched)
 
 
 def sparse_join(
-    lines: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    lines: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, semi or left `salted_join` that shuffles only the lines that may have a match."""
     if fits_broadcast(lookup):
         return _join(lines, lookup, list(keys), how)
 
-    joined = salted_join(sifted(lines, lookup, keys), lookup, keys, how)
+    joined = salted_join(sifted(lines, lookup, keys), lookup, keys, how, counts=counts)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(sifted(lines, lookup, keys, "left_anti"), allowMissingColumns=True)
