@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lendlake.errors import InvalidInput
 from lendlake.operators.cleaning import fill_missing_by_type, require_columns
 from lendlake.operators.merge import (
+    applications_by_load,
     collapse_loads,
     merge_ledger,
     merge_transactions,
@@ -94,8 +95,11 @@ def transform_statements(
 
 def merge_backlog(lake: Lake, loads: DataFrame, tag: str = "") -> None:
     """Merge several loads at once, with the same result as one by one in `batch_no` order."""
-    merge_into_silver(lake, collapse_loads(_cleaned(loads)), tag)
-    merge_into_ledger(lake, loads, tag)
+    loads = _cleaned(loads)
+    # Every scan of a stream's batch reads all of its columns, so its applications are listed once.
+    applications = with_known_size(applications_by_load(loads), "applications")
+    merge_into_silver(lake, collapse_loads(loads, applications), tag, applications)
+    merge_into_ledger(lake, applications, tag)
 
 
 def upsert_corrections(lake: Lake, load: DataFrame) -> None:

@@ -39,11 +39,18 @@ def merge_ledger(ledger: DataFrame, load: DataFrame) -> DataFrame:
     return pending.join(prefiltered(ledger, pending, APPLICATION), APPLICATION, "left_anti")
 
 
-def _relanded_keys(loads: DataFrame, *figures: Column) -> DataFrame:
+def applications_by_load(loads: DataFrame) -> DataFrame:
+    """Each application, once for every `batch_no` in which it has lines."""
+    return loads.select(*APPLICATION, "batch_no").distinct()
+
+
+def _relanded_keys(
+    loads: DataFrame, *figures: Column, applications: DataFrame | None = None
+) -> DataFrame:
     """The keys that occur in several loads, with the first of these as `kept_batch_no`."""
     first, last = F.min("batch_no"), F.max("batch_no")
     return (
-        in_mixed_groups(loads, APPLICATION, "batch_no")
+        in_mixed_groups(loads, APPLICATION, "batch_no", applications)
         .groupBy(TRANSACTION_KEY)
         .agg(first.alias("kept_batch_no"), last.alias("last_batch_no"), *figures)
         .where(F.col("last_batch_no") > F.col("kept_batch_no"))
@@ -51,15 +58,16 @@ def _relanded_keys(loads: DataFrame, *figures: Column) -> DataFrame:
     )
 
 
-def collapse_loads(loads: DataFrame) -> DataFrame:
+def collapse_loads(loads: DataFrame, applications: DataFrame | None = None) -> DataFrame:
     """Turn several cleaned loads into one whose merge has the effect of merging them in turn.
 
     Each key keeps the rows of its lowest `batch_no`. A backlog then needs one pass over silver.
+    Passing the `applications_by_load` saves a scan of the loads.
     """
     # Inside a struct, a missing number names a load too.
     landing, loads = [*TRANSACTION_KEY, "_load"], loads.withColumn("_load", F.struct("batch_no"))
     later = (
-        _relanded_keys(loads, F.collect_set("_load").alias("_loads"))
+        _relanded_keys(loads, F.collect_set("_load").alias("_loads"), applications=applications)
         .withColumn("_load", F.explode("_loads"))
         .where("_load.batch_no IS DISTINCT FROM kept_batch_no")
         .select(landing)

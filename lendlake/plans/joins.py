@@ -172,9 +172,15 @@ def prefiltered(history: DataFrame, load: DataFrame, keys: Sequence[str]) -> Dat
     return history if fits_broadcast(history.select(*keys)) else sifted(history, load, keys)
 
 
-def in_mixed_groups(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Prefilter rows by the keys that occur with more than one value of `column`."""
-    groups = rows.groupBy(*keys).agg((F.min(column) < F.max(column)).alias("_is_mixed"))
+def in_mixed_groups(
+    rows: DataFrame, keys: Sequence[str], column: str, summary: DataFrame | None = None
+) -> DataFrame:
+    """Prefilter rows by the keys that occur with more than one value of `column`.
+
+    Passing a `summary`, the rows' distinct keys and values, saves a scan of them.
+    """
+    values = rows if summary is None else summary
+    groups = values.groupBy(*keys).agg((F.min(column) < F.max(column)).alias("_is_mixed"))
     return prefiltered(rows, groups.where("_is_mixed"), keys)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.jobs import transform
 from lendlake.plans import joins
-from lendlake.queries import loading
+from lendlake.queries import loading, streams
 from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
@@ -98,3 +98,28 @@ def test_large_upserts_of_odd_rows(spark, own_data, rows):
     with settings(spark, AS_IF_LARGE):
         result = loading.upsert_silver_corrections(spark, own_data.path)
         assert_same_rows(result, own_data.defined("upsert_silver_corrections"))
+
+
+def test_a_backlog_lists_its_applications_once_for_silver_and_the_ledger(spark, lake):
+    lake.ledger.replace(frame("application_ledger", [("ada@shop.example", "R1", "SENT")]))
+    lines = (
+        {"batch_no": number, "request_id": request, "description": "rent"}
+        for number in (2, 3)
+        for request in ("R1", "R2")
+    )
+    backlog, scans = watched(bronze(*lines))
+    with settings(spark, AS_IF_LARGE):
+        transform.merge_backlog(lake, backlog)
+    assert scans() <= 4
+    assert values_of(lake.silver.read(), "request_id", "batch_no") == [("R1", 2), ("R2", 2)]
+    statuses = values_of(lake.ledger.read(), "request_id", "status")
+    assert statuses == [("R1", "SENT"), ("R2", "PENDING")]
+
+
+@pytest.mark.parametrize("rows", [odd_loads() * 2, []], ids=["odd", "none"])
+def test_a_large_stream_of_odd_rows(spark, own_data, rows):
+    own_data.land("bronze_transactions", rows)
+    own_data.land("application_ledger", [("", "R1", "FAILED")])
+    with settings(spark, AS_IF_LARGE):
+        result = streams.incremental_transform(spark, own_data.path)
+        assert_same_rows(result, own_data.defined("incremental_transform"))
