profile_marts: anchor day summaries in their shuffle by application

Symptom: Profiling the model tables of 0.06 GB of statements shuffled 568 MB.
Evidence: The daily table and the metrics each shuffled all day summaries three times, 408 MB in all: by login for the anchor, to merge an application's logins, and by application.
Fix: An application with one login has nothing to merge, so it gets its anchor in the last of those shuffles. Applications with several logins are still merged first, once for both tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1668 -> 1535 s, shuffle 8.83 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.01 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7460 -> 6487 s, shuffle 67.76 -> 34.15 GB, spill 0.00 -> 0.00 GB, read 17.46 -> 21.39 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1822 -> 1509 s, shuffle 8.81 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.99 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from lendlake.functions.money import decimals_to_doubles
 from lendlake.operators import enrich
 from lendlake.operators.cleaning import normalize_column_names, require_columns
-from lendlake.operators.days import anchor_days, login_days
+from lendlake.operators.days import anchor_days, login_days, login_uses
 from lendlake.operators.metrics import credit_metrics
 from lendlake.operators.quality import profile_table
 from lendlake.operators.series import Calendar, calendar_dimension, daily_transactions
+from lendlake.plans.sizes import with_known_size
 from lendlake.plans.staging import run_together, staged
 from lendlake.schemas import APPLICATION, STATEMENT_COLUMNS
 from lendlake.sources.lake import Lake, Table
@@ -132,11 +133,12 @@ def stored_marts(lake: Lake) -> dict[str, DataFrame]:
 def live_marts(silver: DataFrame, calendar: Calendar = Calendar()) -> dict[str, DataFrame]:
     """The five tables as plans over silver and its day summaries, which are worked out once."""
     summaries = staged(login_days(silver), "login-days")
-    days = anchor_days(summaries)
+    uses = with_known_size(login_uses(summaries), "login-uses")
+    days = anchor_days(summaries, uses)
     return {
         STAGING: silver,
         CALENDAR: calendar_dimension(silver.sparkSession, calendar),
-        ENRICHED: _enriched(silver, enrich.latest_dates(summaries)),
+        ENRICHED: _enriched(silver, enrich.latest_dates(uses)),
         DAILY: daily_transactions(days, calendar),
         METRICS: decimals_to_doubles(credit_metrics(days, calendar)),
     }

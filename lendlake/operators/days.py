@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.money import positive, to_cents, total
 from lendlake.operators.enrich import cast_statement_types, statement_anchor
 from lendlake.plans.barriers import unpruned
+from lendlake.plans.joins import sifted
+from lendlake.plans.sizes import fits_broadcast, shuffle_partitions, spread, with_known_size
 from lendlake.schemas import ANCHOR, APPLICATION
 
 LOGIN_USE = [*APPLICATION, "login_id"]
@@ -48,11 +50,50 @@ def login_days(rows: DataFrame) -> DataFrame:
     return summarize_days(cast_statement_types(rows), LOGIN_USE)
 
 
-def anchor_days(summaries: DataFrame) -> DataFrame:
+def login_uses(summaries: DataFrame) -> DataFrame:
+    """From `login_days` to the last date and line of each application and login."""
+    latest = (F.max(name).alias(name) for name in ("date", "last_seq"))
+    return summaries.groupBy(LOGIN_USE).agg(*latest)
+
+
+def _anchor_by_application(summaries: DataFrame, uses: DataFrame) -> DataFrame:
+    """The `anchor_days`, partitioned by application as the series and the metrics need them.
+
+    An application with one login has one anchor and no days to merge, so this is its only shuffle.
+    The others are merged before it, which keeps a task small however many logins they have.
+    """
+    anchors = statement_anchor(uses).select(*LOGIN_USE, ANCHOR)
+    several = uses.groupBy(APPLICATION).count().where("count > 1")
+    merged = (
+        spread(sifted(summaries, several, APPLICATION), LOGIN_USE)
+        .join(sifted(anchors, several, APPLICATION), LOGIN_USE, "left")
+        .transform(merge_days, [*APPLICATION, ANCHOR])
+        .transform(with_known_size, "merged-days")
+    )
+    single = sifted(summaries, several, APPLICATION, "left_anti").drop("login_id")
+    days = merged.unionByName(single, allowMissingColumns=True)
+    if not fits_broadcast(summaries):
+        # With a stated count, partitions that compress well aren't merged into larger tasks.
+        days = days.repartition(shuffle_partitions(days), *APPLICATION)
+
+    sole = sifted(anchors, several, APPLICATION, "left_anti").withColumnRenamed(ANCHOR, "_sole")
+    # A task hashes one date for each of its applications, rather than sort all of their days.
+    return (
+        spread(days, APPLICATION)
+        .join(sole.hint("shuffle_hash"), APPLICATION, "left")
+        .withColumn(ANCHOR, F.coalesce(ANCHOR, "_sole"))
+        .select(merged.columns)
+    )
+
+
+def anchor_days(summaries: DataFrame, uses: DataFrame | None = None) -> DataFrame:
     """From `login_days` to summaries per application, anchor and date.
 
     An application with several logins can have several anchors, and so several rows on a date.
+    For stored summaries, passing their `login_uses` spares most of them two shuffles.
     """
+    if uses is not None:
+        return _anchor_by_application(summaries, uses)
     return merge_days(statement_anchor(summaries), [*APPLICATION, ANCHOR])
 
 
